@@ -1,0 +1,97 @@
+"""Checks on the raw feed, before mediation hides its faults."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
+
+from airtally.functions.aggregates import sum_or_zero
+from airtally.functions.phone import valid_msisdn
+from airtally.functions.utc import HOUR, seconds_between, utc_date
+from airtally.operators.quantiles import exact_percentiles
+from airtally.schemas import INSTANT, RECORD
+from airtally.scratch import materialize
+from airtally.sources.dataset import read_table
+
+PHONE_FIELDS = ("caller_id", "callee_id", "sender_id", "receiver_id", "user_id")
+
+
+def _describe(field: StructField) -> Column:
+    """A field's name, its value as text that is equal only for equal values, and its validity."""
+    value = F.col(field.name)
+    if field.dataType == INSTANT:
+        text, invalid = F.unix_micros(value), value > F.col("received_ts")
+    elif isinstance(field.dataType, NumericType):
+        # Adding zero turns -0.0 into 0.0.
+        text, invalid = value + 0, value < 0
+    else:
+        text, invalid = value, ~valid_msisdn(value) if field.name in PHONE_FIELDS else F.lit(False)
+    return F.struct(
+        F.lit(field.name).alias("field_name"),
+        text.cast("string").alias("value"),
+        invalid.alias("invalid"),
+    )
+
+
+def profile_fields(raw: DataFrame) -> DataFrame:
+    """Per record type and field, exact counts of null, empty, distinct and invalid values.
+
+    Invalid are phone numbers outside the numbering plan, negative measures, and event times later
+    than their arrival. All fields are counted by value in one pass and one large shuffle.
+    """
+    fields = [_describe(field) for field in RECORD if field.name != "record_type"]
+
+    def rows_where(condition: Column) -> Column:
+        return sum_or_zero(F.when(condition, F.col("count")))
+
+    return (
+        raw.select("record_type", F.inline(F.array(*fields)))
+        .groupBy("record_type", "field_name", "value", "invalid")
+        .count()
+        .groupBy("record_type", "field_name")
+        .agg(
+            F.sum("count").alias("records"),
+            rows_where(F.col("value").isNull()).alias("null_values"),
+            rows_where(F.col("value") == "").alias("empty_values"),
+            F.count("value").alias("distinct_values"),
+            rows_where(F.col("invalid")).alias("invalid_values"),
+        )
+    )
+
+
+def field_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing, empty and invalid values of each field in the dataset's raw feed."""
+    return profile_fields(read_table(spark, data_dir, "raw_cdrs"))
+
+
+def arrival_lags(raw: DataFrame) -> DataFrame:
+    """Per day of arrival, how late records come and how many a same-day cut-off would lose.
+
+    ``past_cutoff`` counts records of an earlier event day, and ``just_missed`` those of them that
+    were under an hour on the way. The percentiles are exact.
+    """
+    lag, records = F.col("lag"), F.col("records")
+    per_lag = (
+        raw.dropna(subset="event_ts")
+        .groupBy(
+            utc_date("received_ts").alias("received_date"),
+            seconds_between("event_ts", "received_ts").alias("lag"),
+        )
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(utc_date("event_ts") < utc_date("received_ts")).alias("late"),
+        )
+    )
+    per_lag = materialize(per_lag, "arrival-lags")
+    counts = per_lag.groupBy("received_date").agg(
+        F.sum(records).alias("records"),
+        sum_or_zero(F.when(lag < 0, records)).alias("future_dated"),
+        F.sum("late").alias("past_cutoff"),
+        sum_or_zero(F.when(lag < HOUR, F.col("late"))).alias("just_missed"),
+    )
+    wanted = {"median_lag_sec": 50, "p95_lag_sec": 95, "max_lag_sec": 100}
+    return counts.join(exact_percentiles(per_lag, "received_date", "lag", "records", wanted), "received_date")
+
+
+def arrival_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late the records of the dataset's raw feed arrive, day by day."""
+    return arrival_lags(read_table(spark, data_dir, "raw_cdrs"))
