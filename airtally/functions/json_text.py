@@ -1,39 +1,32 @@
 """Strict readings of JSON text, built on ``from_json``."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType
+from pyspark.sql.types import ArrayType, DataType
 
-from airtally.schemas import TEXT
+from airtally.functions.evaluation import evaluated_once
 
 _STANDARD_JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
-_KIND_BY_FIRST_CHARACTER = {
-    "s": "string",
-    "t": "boolean",
-    "f": "boolean",
-    "[": "array",
-    "{": "object",
-}
 
 
-def whole_object(text: Column, schema: DataType, text_field: str) -> Column:
-    """An array of the one JSON object that makes up ``text``; empty or null if there is none.
+def with_json_object(
+    rows: DataFrame, name: str, text: Column, schema: DataType, text_field: str
+) -> DataFrame:
+    """Add ``name``: ``text`` as a struct or map, or null unless it is exactly one JSON object.
 
     ``from_json`` stops after the first value and overlooks whatever follows it. So the text is
-    parsed as the first element of an array whose second element carries a checksum under
-    ``text_field``: the checksum comes out in second place only if the text was exactly one value.
-
-    Unpack the result with ``explode`` or ``inline``. Filters are not pushed through a generator,
-    so each message is parsed once however many of its fields are tested later.
+    parsed as the first element of an array whose second element carries a checksum under the key
+    ``text_field``. The checksum comes out in second place only if the text was just one value.
     """
-    checksum = F.hash(text).cast("string")
-    closed = F.concat(F.lit("["), text, F.lit(f',{{"{text_field}":"'), checksum, F.lit('"}]'))
-    parsed = F.array(F.from_json(closed, ArrayType(schema), _STANDARD_JSON_ONLY))
-    intact = F.filter(
-        parsed, lambda pair: F.get(pair, 0).isNotNull() & (F.get(pair, 1)[text_field] == checksum)
+    pieces = F.lit("["), "_text", F.lit(f',{{"{text_field}":"'), "_checksum", F.lit('"}]')
+    pair = F.from_json(F.concat(*pieces), ArrayType(schema), _STANDARD_JSON_ONLY)
+    intact = F.get("_pair", 1)[text_field] == F.col("_checksum")
+    return (
+        rows.withColumn("_text", text)
+        .withColumn("_checksum", F.xxhash64("_text").cast("string"))
+        .withColumn("_pair", evaluated_once(pair))
+        .select(*rows.columns, F.when(intact, F.get("_pair", 0)).alias(name))
     )
-    return F.transform(intact, lambda pair: pair[0])
 
 
 def json_integer(value: Column) -> Column:
@@ -44,29 +37,3 @@ def json_integer(value: Column) -> Column:
 def json_number(value: Column) -> Column:
     """The variant ``value`` if it is a JSON number, else null. Quoted digits are no number."""
     return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
-
-
-def key_kinds(text: Column) -> Column:
-    """The top-level keys of a JSON object, as an array of ``(json_key, json_kind)``.
-
-    Values are read as text, in which ``"7"`` and ``7`` look alike, so every string is first tagged
-    with a leading ``s``. Of a repeated key only the last value counts.
-    """
-    tagged = F.regexp_replace(text, _STRING_TOKEN, '"s$1"')
-    objects = whole_object(tagged, MapType(TEXT, TEXT), "checksum")
-    return F.flatten(F.transform(objects, _last_kind_of_each_key))
-
-
-def _last_kind_of_each_key(tagged: Column) -> Column:
-    keys, values = F.reverse(F.map_keys(tagged)), F.reverse(F.map_values(tagged))
-
-    def describe(key: Column) -> Column:
-        value = F.element_at(values, F.array_position(keys, key).cast("int"))
-        kind = F.when(value.isNull(), "null")
-        for character, name in _KIND_BY_FIRST_CHARACTER.items():
-            kind = kind.when(value.startswith(character), name)
-        return F.struct(
-            F.substr(key, F.lit(2)).alias("json_key"), kind.otherwise("number").alias("json_kind")
-        )
-
-    return F.transform(F.array_distinct(keys), describe)

@@ -13,6 +13,7 @@ from airtally.schemas import AMOUNT
 
 FLAT = "flat"
 TIERED = "tiered"
+TARIFF_TERMS = ("rate_type", "free_units", "unit_price", "tier_threshold", "tier_price")
 
 # Statuses of a priced record.
 RATED = "rated"
@@ -62,16 +63,15 @@ def tiered_cost(
 
 
 def tariff_cost(units: Column, result_type: DecimalType = AMOUNT) -> Column:
-    """What ``units`` cost under the tariff columns of the row, rounded half-up once.
+    """What ``units`` cost under the row's ``TARIFF_TERMS``, rounded half-up once.
 
     The cost is null under an unknown rate type, where it needs a tariff value that is missing, and
     where it does not fit ``result_type``.
     """
-    terms = units, F.col("free_units"), F.col("unit_price")
-    tier = F.col("tier_threshold"), F.col("tier_price")
+    rate_type, free, price, threshold, tier_price = map(F.col, TARIFF_TERMS)
     return (
-        F.when(F.col("rate_type") == FLAT, flat_cost(*terms))
-        .when(F.col("rate_type") == TIERED, tiered_cost(*terms, *tier))
+        F.when(rate_type == FLAT, flat_cost(units, free, price))
+        .when(rate_type == TIERED, tiered_cost(units, free, price, threshold, tier_price))
         .try_cast(result_type)
     )
 

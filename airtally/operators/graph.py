@@ -7,9 +7,8 @@ again, such as the result of ``materialize``.
 """
 
 from functools import reduce
-from itertools import count
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.operators.skew import (
@@ -57,52 +56,45 @@ class _Adjacency:
         return self._by_source
 
 
-def _save(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, float]:
-    """Materialize ``rows``, and take an aggregate of them in the same pass."""
-    observed = Observation()
-    saved = materialize(rows.observe(observed, measure.alias("measure")), label)
-    return saved, observed.get["measure"] or 0
-
-
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each ``node`` with its ``score`` and ``in_degree``, from distinct edges with a ``weight``.
 
     Nodes without outgoing edges spread their score evenly. Most called numbers are of that kind,
     and only their joint score matters, so they are left out until the last iteration.
     """
+    if iterations < 1:
+        raise ValueError("PageRank needs at least one iteration")
     ends = F.stack(F.lit(2), "src", "weight", F.lit(0), "dst", F.lit(None), F.lit(1))
     nodes = (
         edges.select(ends.alias("node", "sent", "received"))
         .groupBy("node")
         .agg(F.sum("sent").alias("sent"), F.sum("received").alias("in_degree"))
     )
-    nodes, node_count = _save(nodes, "nodes", F.count(F.lit(1)))
-    senders = nodes.dropna(subset="sent")
-    shares = join_lookup(edges, senders.select(F.col("node").alias("src"), "sent"), ["src"]).select(
-        "src", "dst", (damping * F.col("weight") / F.col("sent")).alias("share")
-    )
-    # An edge of no weight from each sender to itself keeps it in the table if it receives nothing.
-    among_senders = join_lookup(shares, senders.select(F.col("node").alias("dst")), ["dst"], "semi")
-    among_senders = among_senders.unionByName(
-        senders.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("share"))
+    nodes = materialize(nodes, "nodes")
+    node_count = max(nodes.count(), 1)
+    senders = nodes.dropna(subset="sent").select(F.col("node").alias("src"), "sent")
+    share = (F.col("weight") / F.col("sent")).alias("share")
+    shares = join_lookup(edges, senders, ["src"]).select("src", "dst", share)
+    # An empty edge from each sender to itself keeps it in the table if it receives nothing.
+    among_senders = join_lookup(shares, senders.toDF("dst", "sent"), ["dst"], "semi").unionByName(
+        senders.select("src", F.col("src").alias("dst"), F.lit(0.0).alias("share"))
     )
 
-    def even_share(senders_score: float) -> float:
-        return (1 - damping * senders_score) / max(node_count, 1)
+    def next_score(received: Column, previous: DataFrame) -> Column:
+        spread_evenly = 1 - damping * previous.agg(F.sum("score")).scalar()
+        return (damping * received + spread_evenly / node_count).alias("score")
 
-    received = F.sum(F.col("score") * F.col("share"))
-    held = F.sum("score")
-    scores, senders_score = _save(senders.select("node", F.lit(even_share(0)).alias("score")), "scores", held)
+    inflow = F.sum(F.col("score") * F.col("share")).alias("received")
+    scores = senders.select(F.col("src").alias("node"), F.lit(1 / node_count).alias("score"))
     with _Adjacency(materialize(among_senders, "shares")) as adjacency:
         for _ in range(iterations - 1):
-            score = (received + even_share(senders_score)).alias("score")
-            passed = adjacency.follow(scores).groupBy("node").agg(score)
-            scores, senders_score = _save(passed, "scores", held)
+            passed = adjacency.follow(scores).groupBy("node").agg(inflow)
+            scores = materialize(passed.select("node", next_score(F.col("received"), scores)), "scores")
 
-    last = join_lookup(shares, scores.withColumnRenamed("node", "src"), ["src"])
-    last = last.groupBy(F.col("dst").alias("node")).agg(received.alias("received"))
-    score = F.coalesce("received", F.lit(0.0)) + even_share(senders_score)
-    return nodes.join(last, "node", "left").select("node", score.alias("score"), "in_degree")
+    last_step = join_lookup(shares, scores.toDF("src", "score"), ["src"])
+    passed = last_step.groupBy(F.col("dst").alias("node")).agg(inflow)
+    score = next_score(F.coalesce("received", F.lit(0.0)), scores)
+    return nodes.join(passed, "node", "left").select("node", score, "in_degree")
 
 
 def propagate_labels(links: DataFrame, iterations: int = 10) -> DataFrame:
@@ -128,19 +120,19 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     Of equally near sources the smallest is given. Links must be symmetric: a neighbour then lies in
     the previous, the same or the next layer, and only two layers have to be ruled out.
     """
-    size = F.count(F.lit(1))
-    layer, found = _save(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")), "layer", size)
-    layers = [layer]
+    start = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
+    layers = [materialize(start, "layer")]
     with _Adjacency(links) as adjacency:
-        while found:
+        while not layers[-1].isEmpty():
             visited = reduce(DataFrame.union, layers[-2:]).select("node")
             reached = (
                 adjacency.follow(layers[-1])
                 .groupBy("node")
                 .agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
             )
-            layer, found = _save(reached.join(visited, "node", "anti"), "layer", size)
-            layers.append(layer)
+            # Spark would move an anti join ahead of the aggregation, where hubs make it lopsided.
+            known = reached.join(visited.withColumn("visited", F.lit(True)), "node", "left")
+            layers.append(materialize(known.where(F.isnull("visited")).drop("visited"), "layer"))
     return reduce(DataFrame.union, layers)
 
 
@@ -151,27 +143,29 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
+def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` and, as its ``leader``, whichever of it and its neighbours hashes lowest."""
+
+    def ranked(name: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), name).alias("rank"), F.col(name).alias("node"))
+
+    lowest = F.least(F.min(ranked("dst")), ranked("src"))["node"]
+    return links.groupBy("src").agg(lowest).toDF("node", "leader")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of a symmetric graph with a ``leader`` shared by just its whole component.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into the
-    neighbour with the lowest hash, which shrinks the graph by a constant factor, so even a long
-    chain takes a logarithmic number of steps. The merges are then traced back from the last.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into its
+    leader's leader, which shrinks the graph by a constant factor, so even a long chain takes a
+    logarithmic number of steps. The merges are then traced back from the last.
     """
     merges = []
-    for step in count():
-
-        def ranked(name: str, seed: int = step) -> Column:
-            return F.struct(F.xxhash64(F.lit(seed), name).alias("rank"), F.col(name).alias("node"))
-
-        lowest = F.least(F.min(ranked("dst")), ranked("src"))["node"]
-        leaders = links.groupBy("src").agg(lowest.alias("leader")).withColumnRenamed("src", "node")
+    while not merges or not links.isEmpty():
+        leaders = _lowest_neighbours(links, seed=len(merges))
         merges.append(materialize(_relabel(leaders, "leader", leaders), "leaders"))
         contracted = _relabel(_relabel(links, "src", merges[-1]), "dst", merges[-1])
-        between_leaders = contracted.where(F.col("src") != F.col("dst")).distinct()
-        links, remaining = _save(between_leaders, "links", F.count(F.lit(1)))
-        if not remaining:
-            break
+        links = materialize(contracted.where(F.col("src") != F.col("dst")).distinct(), "links")
     leaders = merges.pop()
     while merges:
         leaders = materialize(_relabel(merges.pop(), "leader", leaders), "leaders")

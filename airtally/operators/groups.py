@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtally.operators.skew import join_lookup
+from airtally.scratch import materialize
+
 
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -26,3 +29,33 @@ def first_of_each_group(
     """
     ranked = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by)))
     return ranked.where(F.col(place) <= count)
+
+
+def contenders_for_least(
+    rows: DataFrame, keys: Sequence[str], value: Column, count: int, fraction: float = 0.01
+) -> DataFrame:
+    """Few of ``rows``, yet surely those with the ``count`` least values of each group, nulls last.
+
+    The ``count``-th least value of any sample bounds that of the whole group. Filtering by it spares
+    ``first_of_each_group`` nearly all its sorting. Groups too small to give a bound stay whole.
+    """
+    keyed = rows.withColumn("_group", F.struct(*keys))
+    sample = keyed.sample(fraction, seed=0).select("_group", value.alias("_bound")).dropna(subset="_bound")
+    least = first_of_each_group(sample, ["_group"], ["_bound"], count, "_place")
+    bounds = materialize(least.where(F.col("_place") == count).drop("_place"), "bounds")
+    bounded = join_lookup(keyed, bounds, ["_group"], "left")
+    return bounded.where(F.col("_bound").isNull() | (value <= F.col("_bound"))).select(rows.columns)
+
+
+def possibly_repeated(
+    rows: DataFrame, keys: Sequence[str], profile: DataFrame | None = None
+) -> DataFrame:
+    """All rows whose ``keys`` occur more than once, and hardly any others.
+
+    Repeats are rare, so they are found by shuffling 64-bit hashes instead of whole rows. The hashes
+    can be taken from ``profile``, a cheaper frame that has at least the same keys, as often.
+    """
+    digest = F.xxhash64(*keys).alias("_digest")
+    counts = (rows if profile is None else profile).groupBy(digest).count()
+    repeated = materialize(counts.where(F.col("count") > 1).drop("count"), "repeated-keys")
+    return join_lookup(rows.select("*", digest), repeated, ["_digest"], "semi").drop("_digest")

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from airtally import schemas
 from airtally.functions.csv_text import parse_value, split_fields, unquote
+from airtally.functions.evaluation import evaluated_once
 from airtally.operators.skew import join_lookup
 
 ACCEPTED = "accepted"
@@ -118,8 +119,7 @@ def _parse_lines(lines: DataFrame, lookup: Lookup) -> DataFrame:
         checks.append(value.isNotNull() if is_key else text.isNull() | value.isNotNull())
     return (
         lines.where((F.col("line_no") != 1) & (F.trim("line_text") != ""))
-        # As a generator, so that later filters reuse the split instead of repeating it.
-        .withColumn("fields", F.explode(F.array(_fields(lookup))))
+        .withColumn("fields", evaluated_once(_fields(lookup)))
         .withColumn("sound", reduce(and_, checks))
         .withColumns({name: F.when(F.col("sound"), value) for name, value in values.items()})
     )

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, VariantType
 
-from airtally.functions.json_text import json_integer, json_number, whole_object
+from airtally.functions.evaluation import evaluated_once
+from airtally.functions.json_text import json_integer, json_number, with_json_object
 from airtally.functions.utc import parse_instant
 from airtally.schemas import DOUBLE, INSTANT, INT, JSON_KEYS, RECORD, TEXT, struct_of
 
@@ -23,7 +24,7 @@ _TIME_ON_THE_WIRE = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZon
 def _typed(field: StructField) -> Column:
     value = F.col(f"_json.{JSON_KEYS[field.name]}")
     convert = _CONVERTERS.get(field.dataType)
-    return convert(value) if convert else value
+    return (convert(value) if convert else value).alias(field.name)
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -32,13 +33,10 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     No message is dropped. One that is not exactly one JSON object gets 14 nulls; in the others, a
     missing or unfit value nulls that field alone. Keys are case-sensitive and extra ones ignored.
     """
-    objects = whole_object(F.col("msg_value"), _WIRE_SCHEMA, JSON_KEYS["record_id"])
-    fields = {field.name: _typed(field) for field in RECORD}
-    return (
-        messages.withColumn("_json", F.explode_outer(objects))
-        .withColumns({**fields, "decodable": F.col("_json").isNotNull()})
-        .drop("_json")
-    )
+    id_key = JSON_KEYS["record_id"]
+    parsed = with_json_object(messages, "_json", F.col("msg_value"), _WIRE_SCHEMA, id_key)
+    record = F.struct(*map(_typed, RECORD), F.col("_json").isNotNull().alias("decodable"))
+    return parsed.withColumn("_record", evaluated_once(record)).select(*messages.columns, "_record.*")
 
 
 def encode_records(records: DataFrame, key: str = "record_id") -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.operators.groups import first_of_each_group
+from airtally.operators.groups import contenders_for_least, first_of_each_group
 from airtally.operators.mediation import is_accepted
 
 PREVIEW_ROWS = 20
@@ -27,7 +27,8 @@ def preview(rows: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
 
 
 def preview_by_type(records: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
-    """A ``preview`` of each record type, its rows numbered in ``row_no``."""
-    order = [F.asc_nulls_last(name) for name in records.columns if name != "record_type"]
-    first = first_of_each_group(records, ["record_type"], order, count, "row_no")
+    """The first rows of each type, by record id and then all columns, numbered in ``row_no``."""
+    order = [F.asc_nulls_last(name) for name in ("record_id", *records.columns)]
+    contenders = contenders_for_least(records, ["record_type"], F.col("record_id"), count)
+    first = first_of_each_group(contenders, ["record_type"], order, count, "row_no")
     return first.select("row_no", *records.columns)

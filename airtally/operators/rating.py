@@ -63,7 +63,7 @@ def eligible_subscribers(subscribers: DataFrame) -> DataFrame:
 def volume_totals(cleaned: DataFrame) -> DataFrame:
     """``volume_sum`` and ``volume_count`` of the known volumes in each customer's data records."""
     return (
-        cleaned.where(is_type("data"))
+        cleaned.where(is_type("data") & F.col("user_id").isNotNull())
         .select(F.col("user_id").alias("customer_id"), known_volume().alias("volume"))
         .groupBy("customer_id")
         .agg(F.sum("volume").alias("volume_sum"), F.count("volume").alias("volume_count"))

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from airtally.functions.aggregates import ratio, total
 from airtally.functions.records import NEEDS_REVIEW
 from airtally.functions.utc import utc_date, utc_month
+from airtally.operators.groups import possibly_repeated
 from airtally.operators.rating import RECORDED
-from airtally.plans.inputs import rated_history
+from airtally.plans.inputs import rated_history, stored_usage
 from airtally.schemas import TOTAL
 
 
@@ -38,10 +39,13 @@ def imputation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimated_revenue(rated_history(spark, data_dir, "data"))
 
 
-def repeated_charges(rated: DataFrame) -> DataFrame:
-    """Records charged to a customer more than once. The cheapest copy is due, the rest refunded."""
+def repeated_charges(rated: DataFrame, profile: DataFrame | None = None) -> DataFrame:
+    """Records charged to a customer more than once. The cheapest copy is due, the rest refunded.
+
+    The unpriced records as ``profile`` make it cheaper to find the repeated ids.
+    """
     return (
-        rated.dropna(subset="record_id")
+        possibly_repeated(rated.dropna(subset="record_id"), ["record_id"], profile)
         .groupBy("customer_id", "record_id")
         .agg(
             F.count("*").alias("copies"),
@@ -56,7 +60,7 @@ def repeated_charges(rated: DataFrame) -> DataFrame:
 
 def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refunds owed because neither mediation nor rating removes repeated records."""
-    return repeated_charges(rated_history(spark, data_dir))
+    return repeated_charges(rated_history(spark, data_dir), stored_usage(spark, data_dir))
 
 
 def charges_before_activation(rated: DataFrame) -> DataFrame:

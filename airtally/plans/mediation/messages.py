@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from airtally.config import FEED_START
 from airtally.operators.mediation import rejection_reason
@@ -12,7 +13,7 @@ from airtally.scratch import scratch_path
 from airtally.sources.channels import Channel, MessageFolder
 from airtally.sources.dataset import read_table
 from airtally.sources.table import ParquetTable
-from airtally.streaming.runner import StreamRun, wait_for
+from airtally.streaming.runner import StreamRun
 
 QUARANTINE = struct_of(
     message_id=LONG, received_ts=INSTANT, record_id=TEXT, reason=TEXT, msg_value=TEXT
@@ -43,21 +44,19 @@ def quarantine_rejects(spark: SparkSession, data_dir: str, cutoff: date = FEED_S
     return quarantine(messages, scratch_path(spark, "quarantine"), cutoff)
 
 
-def publish(
-    records: DataFrame, target: Channel, run: StreamRun | None = None, key: str = "record_id"
-) -> None:
-    """Send a table or a stream of records as JSON messages keyed by the column ``key``.
+def publish(records: DataFrame, target: Channel, key: str = "record_id") -> None:
+    """Send a table of records as JSON messages keyed by the column ``key``.
 
-    The call returns once every message is delivered, and raises if any could not be. A stream
-    needs a ``run``, which also says whether to stop when the source is exhausted.
+    The call returns once every message is delivered, and raises if any could not be.
     """
-    messages = encode_records(records, key)
-    if not records.isStreaming:
-        target.write(messages)
-    elif run is None:
-        raise ValueError("Publishing a stream needs a checkpoint")
-    else:
-        wait_for(run.start(messages.sparkSession, target.stream_writer(messages)))
+    target.write(encode_records(records, key))
+
+
+def start_publishing(
+    records: DataFrame, target: Channel, run: StreamRun, key: str = "record_id"
+) -> StreamingQuery:
+    """Like ``publish``, for a stream of records. A failed delivery fails the query."""
+    return run.start(records.sparkSession, target.stream_writer(encode_records(records, key)))
 
 
 def publish_cdrs(spark: SparkSession, data_dir: str) -> DataFrame:

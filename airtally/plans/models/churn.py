@@ -3,11 +3,9 @@
 import logging
 from datetime import date, timedelta
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,8 +53,9 @@ def score_churn(usage: DataFrame, as_of: date, days: int = 28) -> DataFrame:
     churn_rate = earlier.agg(F.avg("label")).first()[0] or 0.0
     if 0 < churn_rate < 1:
         assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-        model = Pipeline(stages=[assembler, LogisticRegression(regParam=0.01, tol=1e-4)]).fit(earlier)
-        current, score = model.transform(current), vector_to_array("probability")[1]
+        model = LogisticRegression(regParam=0.01, tol=1e-4).fit(assembler.transform(earlier))
+        terms = (F.col(name) * float(weight) for name, weight in zip(_FEATURES, model.coefficients))
+        score = 1 / (1 + F.exp(-(sum(terms) + model.intercept)))
     else:
         # With a single outcome there is nothing to learn, so silence alone decides.
         score = 1 - F.exp(-F.col("missed_records"))

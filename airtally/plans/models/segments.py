@@ -26,10 +26,8 @@ def usage_shares(usage: DataFrame, min_records: int = 10) -> DataFrame:
     )
 
 
-def segment_customers(
-    usage: DataFrame, summary_path: str, segments: int = 5, attempts: int = 2
-) -> DataFrame:
-    """Each customer's shares and ``segment``, from the best of some k-means ``attempts``.
+def segment_customers(usage: DataFrame, summary_path: str, segments: int = 5) -> DataFrame:
+    """Each customer's shares, and the ``segment`` that k-means makes of them.
 
     The size and mean shares of each segment are written to the new folder ``summary_path``.
     """
@@ -38,10 +36,8 @@ def segment_customers(
         assigned = shares.withColumn("segment", F.lit(0))
     else:
         points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(shares)
-        kmeans = KMeans(k=segments, predictionCol="segment", tol=1e-3)
-        models = (kmeans.setSeed(seed).fit(points) for seed in range(attempts))
-        best = min(models, key=lambda model: model.summary.trainingCost)
-        assigned = best.transform(points).drop("features")
+        model = KMeans(k=segments, predictionCol="segment", tol=1e-3, seed=0).fit(points)
+        assigned = model.transform(points).drop("features")
     means = [F.avg(name).alias(name) for name in SHARES]
     assigned.groupBy("segment").agg(F.count("*").alias("customers"), *means).write.parquet(summary_path)
     return assigned

@@ -3,10 +3,9 @@
 import logging
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.records import is_type
@@ -20,6 +19,47 @@ log = logging.getLogger(__name__)
 # A customer's own appetite is damped as if they also had this many perfectly average records.
 _PRIOR_RECORDS = 1
 _MAX_LOG_MB = 25
+# Products and technologies are hashed into slots, so misspellings cannot make the model grow.
+_SLOTS = 128
+
+
+def _fit_typical_log_mb(training: DataFrame) -> Column:
+    """The log volume to expect of a record's product, technology and session length.
+
+    Records that nearly agree in these are averaged first, so the regression sees few, weighted rows.
+    The fit is returned as a plain expression, so scoring needs no vectors.
+    """
+    seconds = F.col("session_duration_sec")
+    slots = {
+        "product": F.pmod(F.hash("product_code"), F.lit(_SLOTS)),
+        "generation": F.pmod(F.hash("technology"), F.lit(_SLOTS)) + _SLOTS,
+    }
+    numbers = {
+        "log_seconds": F.when(seconds > 0, F.log(seconds)).otherwise(0.0),
+        "timed": F.when(seconds > 0, 1.0).otherwise(0.0),
+    }
+    one_hot = F.transform(
+        F.sequence(F.lit(0), F.lit(2 * _SLOTS - 1)),
+        lambda slot: slot.isin(*map(F.col, slots)).cast("double"),
+    )
+    groups = (
+        training.withColumns(slots | numbers)
+        .groupBy(*slots, "timed", F.round("log_seconds", 1))
+        .agg(
+            F.avg("log_seconds").alias("log_seconds"),
+            F.avg("log_mb").alias("label"),
+            F.count("*").alias("weight"),
+        )
+        .select("label", "weight", array_to_vector(F.concat(one_hot, F.array(*numbers))).alias("features"))
+    )
+    groups = materialize(groups, "volume-examples")
+    if groups.isEmpty():
+        return F.lit(0.0)
+    model = LinearRegression(solver="normal", regParam=0.001, weightCol="weight").fit(groups)
+    *by_slot, per_log_second, if_timed = model.coefficients.toArray().tolist()
+    effects = F.lit(by_slot)
+    of_length = per_log_second * numbers["log_seconds"] + if_timed * numbers["timed"]
+    return sum(F.get(effects, slot) for slot in slots.values()) + of_length + model.intercept
 
 
 def estimate_volumes(cleaned: DataFrame, train_before: date) -> DataFrame:
@@ -31,25 +71,13 @@ def estimate_volumes(cleaned: DataFrame, train_before: date) -> DataFrame:
     The estimate is thus a median, which minimises absolute error and does not overcharge for the
     long tail.
     """
-    volume, seconds = F.col("data_volume_mb"), F.col("session_duration_sec")
-    records = cleaned.where(is_type("data")).withColumns(
-        {
-            "usable": ((volume >= 0) & (volume < float("inf"))).eqNullSafe(True),
-            "label": F.log1p(volume),
-            "log_seconds": F.when(seconds > 0, F.log(seconds)).otherwise(0.0),
-            "timed": (seconds > 0).eqNullSafe(True),
-        }
-    )
+    volume = F.col("data_volume_mb")
+    usable = ((volume >= 0) & (volume < float("inf"))).eqNullSafe(True)
+    records = cleaned.where(is_type("data")).withColumns({"usable": usable, "log_mb": F.log1p(volume)})
     learned_from = F.col("usable") & (F.col("event_ts") < midnight(train_before))
-    if records.where(learned_from).isEmpty():
-        fitted = records.withColumn("prediction", F.lit(0.0))
-    else:
-        fields = ["product_code", "technology", "log_seconds", "timed"]
-        hasher = FeatureHasher(inputCols=fields, outputCol="features", numFeatures=512)
-        regression = LinearRegression(solver="normal", regParam=0.001)
-        fitted = Pipeline(stages=[hasher, regression]).fit(records.where(learned_from)).transform(records)
-
-    residual = F.col("label") - F.col("prediction")
+    fitted = records.withColumn("typical", _fit_typical_log_mb(records.where(learned_from)))
+
+    residual = F.col("log_mb") - F.col("typical")
     customers = (
         fitted.where(learned_from)
         .groupBy("user_id")
@@ -58,7 +86,7 @@ def estimate_volumes(cleaned: DataFrame, train_before: date) -> DataFrame:
             (F.sum(residual) / (F.count("*") + _PRIOR_RECORDS)).alias("appetite"),
         )
     )
-    log_mb = F.col("prediction") + F.coalesce("appetite", F.lit(0.0))
+    log_mb = F.col("typical") + F.coalesce("appetite", F.lit(0.0))
     return join_lookup(fitted.where(~learned_from), customers, ["user_id"], "left").select(
         *("record_id", "user_id", "event_ts", "data_volume_mb"),
         F.col("usable").alias("held_out"),

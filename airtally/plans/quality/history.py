@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airtally.config import HISTORY_END, HISTORY_START, UNKNOWN
 from airtally.functions.records import originator
 from airtally.functions.utc import DAY, HOUR, MICROS, dated_within, micros_between, seconds_between, slot_of
+from airtally.operators.groups import possibly_repeated
 from airtally.operators.running import with_last_before
 from airtally.plans.inputs import stored_usage
 from airtally.schemas import CLEANED
@@ -74,7 +75,8 @@ def reissues(cleaned: DataFrame) -> DataFrame:
     """Groups of records that are equal in everything but their ids, of which they have several."""
     content = [name for name in CLEANED.names if name != "record_id"]
     return (
-        cleaned.groupBy(*content, "record_id")
+        possibly_repeated(cleaned, content)
+        .groupBy(*content, "record_id")
         .count()
         .groupBy(content)
         .agg(

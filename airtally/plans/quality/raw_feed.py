@@ -45,15 +45,15 @@ def profile_fields(raw: DataFrame) -> DataFrame:
 
     return (
         raw.select("record_type", F.inline(F.array(*fields)))
-        .groupBy("record_type", "field_name", "value", "invalid")
-        .count()
+        .groupBy("record_type", "field_name", "value")
+        .agg(F.count("*").alias("count"), F.count_if("invalid").alias("invalid"))
         .groupBy("record_type", "field_name")
         .agg(
             F.sum("count").alias("records"),
             rows_where(F.col("value").isNull()).alias("null_values"),
             rows_where(F.col("value") == "").alias("empty_values"),
             F.count("value").alias("distinct_values"),
-            rows_where(F.col("invalid")).alias("invalid_values"),
+            F.sum("invalid").alias("invalid_values"),
         )
     )
 

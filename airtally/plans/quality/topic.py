@@ -1,22 +1,50 @@
 """Checks on the message topic, for faults that mediation passes over without failing."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
-from airtally.functions.json_text import key_kinds
-from airtally.schemas import JSON_KEYS
+from airtally.functions.json_text import with_json_object
+from airtally.schemas import JSON_KEYS, TEXT
 from airtally.sources.dataset import read_table
 
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_KIND_BY_INITIAL = {"s": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
+
+
+def _kind(initial: Column) -> Column:
+    kind = F.when(initial.isNull(), "null")
+    for character, name in _KIND_BY_INITIAL.items():
+        kind = kind.when(initial == character, name)
+    return kind.otherwise("number")
+
 
 def key_inventory(messages: DataFrame) -> DataFrame:
-    """Each top-level JSON key and kind of value, when it was seen, and whether it is decoded."""
+    """Each top-level JSON key and kind of value, when it was seen, and whether it is decoded.
+
+    Every string, keys included, is tagged with a leading ``s``, after which a value's first
+    character tells its kind. Messages come in few shapes, so shapes are counted first and only
+    then taken apart into keys. Of a key repeated within a message, the last value counts.
+    """
+    tagged = F.regexp_replace("msg_value", _JSON_STRING, '"s$1"')
+    members = with_json_object(messages, "members", tagged, MapType(TEXT, TEXT), "checksum")
+    initials = F.transform(F.map_values("members"), lambda value: F.substring(value, 1, 1))
+    shapes = members.groupBy(F.map_keys("members").alias("keys"), initials.alias("initials")).agg(
+        F.count("*").alias("messages"),
+        F.min("received_ts").alias("first_seen"),
+        F.max("received_ts").alias("last_seen"),
+    )
+    from_end = F.array_position(F.reverse("keys"), F.col("key")).cast("int")
     return (
-        messages.select("received_ts", F.inline(key_kinds(F.col("msg_value"))))
-        .groupBy("json_key", "json_kind")
+        shapes.withColumn("key", F.explode(F.array_distinct("keys")))
+        .groupBy(
+            F.substr("key", F.lit(2)).alias("json_key"),
+            _kind(F.element_at("initials", -from_end)).alias("json_kind"),
+        )
         .agg(
-            F.count("*").alias("messages"),
-            F.min("received_ts").alias("first_seen"),
-            F.max("received_ts").alias("last_seen"),
+            F.sum("messages").alias("messages"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
         .withColumn("declared", F.col("json_key").isin(*JSON_KEYS.values()))
     )

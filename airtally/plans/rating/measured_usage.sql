@@ -17,8 +17,8 @@ WITH scopes(scope, feed, in_mean) AS (
 ), volumes AS (
     SELECT *,
            try_cast(data_volume_mb::VARCHAR AS DECIMAL(18, 6)) AS volume,
-           if(in_mean AND record_type = 'data', volume::DECIMAL(28, 6) * 1000000, NULL)::HUGEINT
-               AS millionths
+           if(in_mean AND record_type = 'data' AND customer_id IS NOT NULL,
+              volume::DECIMAL(28, 6) * 1000000, NULL)::HUGEINT AS millionths
     FROM cleaned JOIN scopes USING (feed)
 ), means AS (
     SELECT *,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from airtally.config import FEED_START
-from airtally.functions.pricing import tariff_cost
+from airtally.functions.pricing import TARIFF_TERMS, tariff_cost
 from airtally.functions.utc import utc_date, utc_month
 from airtally.operators.mediation import mediate
 from airtally.operators.rating import (
@@ -40,7 +40,7 @@ def pool_allowances(rated: DataFrame, profile: DataFrame | None = None) -> DataF
     pools = with_total_before(
         rated.select(
             *("record_id", "customer_id", "product_code", "event_ts", "billable_units"),
-            *("rate_type", "unit_price", "free_units", "tier_threshold", "tier_price"),
+            *TARIFF_TERMS,
             utc_month().alias("usage_month"),
         ),
         "used_before",

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.aggregates import total
-from airtally.functions.pricing import tariff_cost
+from airtally.functions.evaluation import evaluated_once
+from airtally.functions.pricing import TARIFF_TERMS, tariff_cost
 from airtally.functions.utc import MINUTE
 from airtally.operators.rating import Tariff, apply_tariff, tariff_columns
 from airtally.operators.skew import join_lookup
@@ -17,20 +18,28 @@ def compare_call_increments(rated_calls: DataFrame, increment_sec: int = MINUTE)
     """Per plan and product, call revenue by the second and by each started increment.
 
     The allowance applies after rounding up. Only calls that have a price both ways are counted.
+    Calls are counted by length first, so that each length is priced once.
     """
-    seconds = F.col("billable_units").cast("long")
+    seconds, calls = F.col("billable_units").cast("long"), F.col("calls")
+    rounded = seconds + F.pmod(-seconds, F.lit(increment_sec))
+    costs = F.struct(
+        tariff_cost(F.col("billable_units")).alias("exact"),
+        tariff_cost(F.col("rounded").cast(AMOUNT)).alias("rounded"),
+    )
+    by_second, by_increment = (total(F.col(f"costs.{way}") * calls) for way in ("exact", "rounded"))
     return (
-        rated_calls.withColumn("rounded", seconds + F.pmod(-seconds, F.lit(increment_sec)))
-        .withColumn("rounded_cost", tariff_cost(F.col("rounded").cast(AMOUNT)))
-        .dropna(subset=["cost", "rounded_cost"])
+        rated_calls.groupBy("rate_plan_id", "product_code", "billable_units", *TARIFF_TERMS)
+        .agg(F.count("*").alias("calls"), rounded.alias("rounded"))
+        .withColumn("costs", evaluated_once(costs))
+        .where(F.col("costs.exact").isNotNull() & F.col("costs.rounded").isNotNull())
         .groupBy("rate_plan_id", "product_code")
         .agg(
-            F.count("*").alias("calls"),
-            F.sum(seconds).alias("actual_sec"),
-            F.sum("rounded").alias("rounded_sec"),
-            total("cost").alias("cost_by_second"),
-            total("rounded_cost").alias("cost_by_minute"),
-            (total("rounded_cost") - total("cost")).cast(TOTAL).alias("cost_change"),
+            F.sum(calls).alias("calls"),
+            F.sum(seconds * calls).alias("actual_sec"),
+            F.sum(F.col("rounded") * calls).alias("rounded_sec"),
+            by_second.alias("cost_by_second"),
+            by_increment.alias("cost_by_minute"),
+            (by_increment - by_second).cast(TOTAL).alias("cost_change"),
         )
     )
 

@@ -10,7 +10,7 @@ from airtally.functions.utc import utc_month
 from airtally.scratch import materialize
 from airtally.sources.table import ParquetTable
 
-TARGET_FILE_BYTES = 512 * 2**20
+TARGET_FILE_BYTES = 128 * 2**20
 
 
 class ControlTotalsError(RuntimeError):

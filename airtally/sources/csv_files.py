@@ -4,9 +4,12 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
+from airtally.functions.csv_text import parse_value
 from airtally.operators.lookups import CATALOG, RATE_PLANS, SUBSCRIPTIONS, Lookup
 from airtally.operators.skew import join_lookup
+from airtally.schemas import TEXT, struct_of
 from airtally.scratch import materialize
 
 _DIALECT = {
@@ -28,14 +31,20 @@ def read_lookup(
     ``multiline`` allows line breaks within quoted fields, at the price of one task per file. Files
     that may hold broken lines are better taken through ``read_lines`` and ``judge_lines``.
     """
-    reader = spark.read.schema(lookup.schema).options(**_DIALECT)
-    return reader.csv(
-        path,
-        mode="FAILFAST",
-        enforceSchema=False,
-        multiLine=multiline,
-        nullValue=_UNUSED_NULL_MARKER,
-    )
+    as_text = struct_of(**dict.fromkeys(lookup.schema.names, TEXT))
+    reader = spark.read.schema(as_text).options(nullValue=_UNUSED_NULL_MARKER, **_DIALECT)
+    rows = reader.csv(path, mode="FAILFAST", enforceSchema=False, multiLine=multiline)
+    return rows.select([_typed_or_fail(field, lookup) for field in lookup.schema])
+
+
+def _typed_or_fail(field: StructField, lookup: Lookup) -> Column:
+    """Spark's own conversion would drop the comma of the price ``0,5`` and charge 5."""
+    text = F.col(field.name)
+    if field.dataType == TEXT:
+        return text
+    complaint = F.raise_error(F.concat(F.lit(f"Unreadable {field.name} in {lookup.name}: "), text))
+    value = F.coalesce(parse_value(text, field.dataType), complaint)
+    return F.when(text != "", value).alias(field.name)
 
 
 def read_subscriptions(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:

@@ -11,6 +11,11 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW).parquet(path)
 
 
+def stream_raw(spark: SparkSession, path: str) -> DataFrame:
+    """Raw records as their Parquet files appear in a folder."""
+    return spark.readStream.schema(RAW).parquet(path)
+
+
 def cleaned_store(spark: SparkSession, path: str) -> ParquetTable:
     """The store, with a folder per record type: jobs on one service read only that service."""
     return ParquetTable(spark, path, CLEANED, ["record_type"])

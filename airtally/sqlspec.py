@@ -20,13 +20,20 @@ def statement_names() -> list[str]:
     return sorted(_statements())
 
 
-def _with_dependencies(name: str) -> list[str]:
-    declared = " ".join(re.findall(r"^-- uses:(.*)$", _statements()[name], re.MULTILINE))
-    earlier = [step for used in re.findall(r"\w+", declared) for step in _with_dependencies(used)]
-    return list(dict.fromkeys([*earlier, name]))
+def _dependencies(sql: str) -> list[str]:
+    declared = " ".join(re.findall(r"^-- uses:(.*)$", sql, re.MULTILINE))
+    ordered = []
+    for name in re.findall(r"\w+", declared):
+        ordered += [*_dependencies(_statements()[name]), name]
+    return list(dict.fromkeys(ordered))
+
+
+def self_contained(sql: str) -> str:
+    """``sql`` together with the statements it uses, as one query over the tables of a dataset."""
+    steps = [f"{name} AS (\n{_statements()[name]})" for name in _dependencies(sql)]
+    return "WITH " + ",\n".join([*steps, f"result AS (\n{sql})"]) + "\nSELECT * FROM result"
 
 
 def statement(name: str) -> str:
-    """The statement ``name`` as one self-contained query over the tables of a dataset."""
-    steps = ",\n".join(f"{step} AS (\n{_statements()[step]})" for step in _with_dependencies(name))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    """The statement in the file ``<name>.sql``, made self-contained."""
+    return self_contained(_statements()[name])
