@@ -14,7 +14,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for name in TABLES:
             connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def _in_order(table: pa.Table) -> pa.Table:
@@ -47,5 +47,7 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
 
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
-    """The DataFrame holds the rows that the statement gives on the dataset."""
-    assert_same_tables(actual.toArrow(), run_sql(sql, data_dir))
+    """The DataFrame holds the rows that the statement gives on the dataset, and there are some."""
+    expected = run_sql(sql, data_dir)
+    assert expected.num_rows > 0
+    assert_same_tables(actual.toArrow(), expected)
