@@ -7,8 +7,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airtally.operators.lookups import SUBSCRIPTIONS, unambiguous
 from airtally.operators.metrics import PREVIEW_ROWS, count_by_type, preview
-from airtally.operators.rating import rate
+from airtally.operators.rating import Tariff, eligible_subscribers, rate
 from airtally.plans.billing.bills import write_bills
 from airtally.plans.mediation.feed import mediate_files
 from airtally.plans.mediation.messages import publish, quarantine, start_publishing
@@ -22,6 +23,7 @@ from airtally.session import build_session
 from airtally.sources.channels import open_channel
 from airtally.sources.csv_files import read_lines
 from airtally.sources.store import cleaned_store, daily_store, read_cleaned, read_raw, stream_raw
+from airtally.streaming import callbacks, charging, dedup, sessions, windows
 from airtally.streaming.mediation import start_mediation
 from airtally.streaming.runner import StreamRun, run_until_interrupted
 
@@ -60,7 +62,9 @@ _ARGUMENTS = {
     "--versions": {"required": True, "help": "folder of the subscriber version table"},
 }
 _LOOKUPS = ("subscriptions", "catalog", "rate_plans", "--multiline")
-_STREAMING = ("--checkpoint", "--interval", "--once", "--format")
+_STREAMING = ("--checkpoint", "--interval", "--once")
+_FROM_FILES = ("raw", "table", *_STREAMING, "--cutoff")
+_FROM_MESSAGES = ("channel", "table", *_STREAMING, "--format", "--cutoff")
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
@@ -80,6 +84,21 @@ def _stream_run(args: Args) -> StreamRun:
     return StreamRun(args.checkpoint, None if args.once else args.interval)
 
 
+def _message_stream(spark: SparkSession, args: Args) -> DataFrame:
+    return open_channel(args.channel, args.format).read_stream(spark)
+
+
+def _price_list(spark: SparkSession, args: Args) -> charging.PriceList:
+    subscriptions, catalog, plans = _lookup_files(args).read(spark)
+    subscribers = eligible_subscribers(unambiguous(subscriptions, SUBSCRIPTIONS))
+    tariff = Tariff.from_tables(catalog, plans)
+    return charging.PriceList.fix(read_cleaned(spark, args.store), subscribers, tariff)
+
+
+def _follow(start: Callable, stream: DataFrame, args: Args, *prices: charging.PriceList) -> None:
+    run_until_interrupted(start(stream, args.table, _stream_run(args), *prices, cutoff=args.cutoff))
+
+
 def _show(rows: DataFrame, output: str | None = None) -> None:
     if output:
         rows.write.parquet(output)
@@ -93,10 +112,10 @@ def _mediate(spark: SparkSession, args: Args) -> None:
     _show(count_by_type(mediate_files(spark, args.raw, args.store, args.cutoff, args.delivery_id)))
 
 
-@_command("mediate-stream", "channel", "store", *_STREAMING, "--cutoff")
+@_command("mediate-stream", "channel", "store", *_STREAMING, "--format", "--cutoff")
 def _mediate_stream(spark: SparkSession, args: Args) -> None:
     """Clean messages into the store until interrupted."""
-    messages = open_channel(args.channel, args.format).read_stream(spark)
+    messages = _message_stream(spark, args)
     run_until_interrupted(start_mediation(messages, args.store, _stream_run(args), args.cutoff))
 
 
@@ -132,7 +151,7 @@ def _publish(spark: SparkSession, args: Args) -> None:
     publish(read_raw(spark, args.raw), open_channel(args.channel, args.format))
 
 
-@_command("publish-stream", "raw", "channel", *_STREAMING)
+@_command("publish-stream", "raw", "channel", *_STREAMING, "--format")
 def _publish_stream(spark: SparkSession, args: Args) -> None:
     """Send records as JSON messages as their files appear, until interrupted."""
     target = open_channel(args.channel, args.format)
@@ -177,6 +196,57 @@ def _load_extract(spark: SparkSession, args: Args) -> None:
     _show(judged.groupBy("verdict").count())
 
 
+@_command("live-dedup", *_FROM_MESSAGES)
+def _live_dedup(spark: SparkSession, args: Args) -> None:
+    """Clean messages into a store, letting each record id through once."""
+    _follow(dedup.start_dedup, _message_stream(spark, args), args)
+
+
+@_command("live-callbacks", *_FROM_MESSAGES)
+def _live_callbacks(spark: SparkSession, args: Args) -> None:
+    """Match calls with their call-backs."""
+    _follow(callbacks.start_returned_calls, _message_stream(spark, args), args)
+
+
+@_command("live-charges", *_FROM_MESSAGES, "store", *_LOOKUPS)
+def _live_charges(spark: SparkSession, args: Args) -> None:
+    """Price messages on arrival, estimating unknown volumes from the store."""
+    _follow(charging.start_rating, _message_stream(spark, args), args, _price_list(spark, args))
+
+
+@_command("live-balances", *_FROM_MESSAGES, "store", *_LOOKUPS)
+def _live_balances(spark: SparkSession, args: Args) -> None:
+    """Open monthly balances from the store and keep them up to date from messages."""
+    prices = _price_list(spark, args)
+    charging.open_balances(read_cleaned(spark, args.store), args.table, prices)
+    _follow(charging.start_balances, _message_stream(spark, args), args, prices)
+
+
+@_command("live-alerts", *_FROM_MESSAGES, "store", *_LOOKUPS)
+def _live_alerts(spark: SparkSession, args: Args) -> None:
+    """Raise an alert as a customer's charges for the month reach each spending level."""
+    _follow(charging.start_spend_alerts, _message_stream(spark, args), args, _price_list(spark, args))
+
+
+@_command("live-traffic", *_FROM_FILES)
+def _live_traffic(spark: SparkSession, args: Args) -> None:
+    """Keep hourly traffic totals per cell."""
+    _follow(windows.start_cell_traffic, stream_raw(spark, args.raw), args)
+
+
+@_command("live-bursts", *_FROM_FILES)
+def _live_bursts(spark: SparkSession, args: Args) -> None:
+    """Flag numbers that place many calls within ten minutes."""
+    _follow(windows.start_call_bursts, stream_raw(spark, args.raw), args)
+
+
+@_command("live-sessions", *_FROM_FILES)
+def _live_sessions(spark: SparkSession, args: Args) -> None:
+    """Group each subscriber's records into spells of activity."""
+    _follow(sessions.start_activity_sessions, stream_raw(spark, args.raw), args)
+    sessions.snapshot_open_sessions(spark, args.table, _stream_run(args))
+
+
 @_command("report", "name", "data_dir", "--output")
 def _report(spark: SparkSession, args: Args) -> None:
     """Run a report on a dataset folder."""

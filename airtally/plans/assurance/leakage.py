@@ -5,25 +5,33 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.config import FEED_START
-from airtally.functions.aggregates import sum_or_zero, total
+from airtally.config import FEED_START, UNKNOWN
+from airtally.functions.aggregates import ratio, sum_or_zero, total
 from airtally.functions.pricing import TIERED, has_known_rate_type, known_volume
-from airtally.functions.records import call_seconds, is_type
-from airtally.functions.utc import utc_date
+from airtally.functions.records import INTERNATIONAL_CALL, call_seconds, is_type
+from airtally.functions.utc import utc_date, utc_month
 from airtally.operators.lookups import CATALOG, RATE_PLANS, SUBSCRIPTIONS, one_row_per_key, unambiguous
 from airtally.operators.mediation import mediate, rejection_reason
 from airtally.operators.rating import (
     ACTIVE,
     POSTPAID,
     Tariff,
+    apply_tariff,
     attach_plan,
     eligible_subscribers,
     mean_volume,
     price,
+    rate,
     with_customer,
 )
 from airtally.operators.skew import shuffle_partitions
-from airtally.plans.inputs import billed_subscribers, current_tariff, rated_history, stored_usage
+from airtally.plans.inputs import (
+    billed_subscribers,
+    current_tariff,
+    lookup_tables,
+    rated_history,
+    stored_usage,
+)
 from airtally.sources.dataset import read_table
 
 
@@ -56,6 +64,72 @@ def record_reconciliation(
     return reconcile(raw, billed_subscribers(spark, data_dir), current_tariff(spark, data_dir), cutoff)
 
 
+def lost_to_cutoff(rated: DataFrame) -> DataFrame:
+    """Per day of arrival, the charges for usage of earlier days, which a same-day cut-off drops.
+
+    ``next_day_cost`` is the part of ``lost_cost`` that one day of grace would save.
+    """
+    days_late, cost = F.datediff(utc_date("received_ts"), utc_date()), F.col("cost")
+    return (
+        rated.groupBy(utc_date("received_ts").alias("received_date"))
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(days_late > 0).alias("lost_records"),
+            total(cost).alias("cost"),
+            total(F.when(days_late > 0, cost)).alias("lost_cost"),
+            total(F.when(days_late == 1, cost)).alias("next_day_cost"),
+        )
+        .withColumn("lost_share", ratio(F.col("lost_cost"), F.col("cost")))
+    )
+
+
+def cutoff_revenue_loss(spark: SparkSession, data_dir: str, cutoff: date = FEED_START) -> DataFrame:
+    """What mediation's default cut-off, today, would cost in revenue on each day of the raw feed."""
+    cleaned = mediate(read_table(spark, data_dir, "raw_cdrs"), cutoff)
+    return lost_to_cutoff(rate(cleaned, *lookup_tables(spark, data_dir)))
+
+
+def unknown_destinations(rated_calls: DataFrame, tariff: Tariff) -> DataFrame:
+    """Per month and plan, the revenue at stake in charging calls to unknown numbers as national.
+
+    ``worst_loss`` is what they would have cost in addition had they all gone abroad. ``likely_loss``
+    scales that, customer by customer, by the share of the month's other calls that did. Only calls
+    with a price both ways add to the amounts.
+    """
+    unknown = F.col("callee_id") == UNKNOWN
+    calls = rated_calls.select(
+        *("customer_id", "rate_plan_id", "event_ts", "callee_id", "billable_units"),
+        (F.col("product_code") == INTERNATIONAL_CALL).alias("abroad"),
+        F.col("cost").alias("charged"),
+        F.when(unknown, INTERNATIONAL_CALL).alias("product_code"),
+    )
+    per_customer = (
+        apply_tariff(calls, tariff)
+        .groupBy(utc_month().alias("usage_month"), "rate_plan_id", "customer_id")
+        .agg(
+            F.count_if(unknown).alias("calls"),
+            total(F.col("cost") - F.col("charged")).alias("loss"),
+            ratio(F.count_if(~unknown & F.col("abroad")), F.count_if(~unknown)).alias("share_abroad"),
+        )
+    )
+    likely = F.col("loss").cast("double") * F.col("share_abroad")
+    return (
+        per_customer.where(F.col("calls") > 0)
+        .groupBy("usage_month", "rate_plan_id")
+        .agg(
+            F.count("*").alias("customers"),
+            F.sum("calls").alias("calls"),
+            total("loss").alias("worst_loss"),
+            sum_or_zero(likely).alias("likely_loss"),
+        )
+    )
+
+
+def unknown_callee_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the history may have lost by giving calls to unknown numbers the national rate."""
+    return unknown_destinations(rated_history(spark, data_dir, "voice"), current_tariff(spark, data_dir))
+
+
 def unbilled(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """The usage of each originator whom rating leaves out, and the ``reason`` why."""
     per_customer = usage.groupBy("customer_id").agg(
@@ -164,5 +238,4 @@ def check_tariff(subscriptions: DataFrame, catalog: DataFrame, plans: DataFrame)
 
 def tariff_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every plan can price every product; a check to run before rating."""
-    tables = ("subscriptions", "product_catalog", "rate_plans")
-    return check_tariff(*(read_table(spark, data_dir, name) for name in tables))
+    return check_tariff(*lookup_tables(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.functions.records import is_type
-from airtally.operators.lookups import SUBSCRIPTIONS, unambiguous
+from airtally.operators.lookups import LOOKUPS, SUBSCRIPTIONS, unambiguous
 from airtally.operators.rating import Tariff, eligible_subscribers, rate, with_customer
 from airtally.sources.dataset import read_table
 
@@ -13,6 +13,11 @@ def stored_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_customer(read_table(spark, data_dir, "cdr_history"))
 
 
+def lookup_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The subscriptions, the catalog and the rate plans, as they are kept."""
+    return [read_table(spark, data_dir, lookup.name) for lookup in LOOKUPS]
+
+
 def known_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per subscriber of any status, without those whose rows contradict each other."""
     return unambiguous(read_table(spark, data_dir, "subscriptions"), SUBSCRIPTIONS)
@@ -33,9 +38,5 @@ def current_tariff(spark: SparkSession, data_dir: str) -> Tariff:
 def rated_history(spark: SparkSession, data_dir: str, record_type: str | None = None) -> DataFrame:
     """The priced history with all of rating's columns, for every service or for just one."""
     history = read_table(spark, data_dir, "cdr_history")
-    return rate(
-        history.where(is_type(record_type)) if record_type else history,
-        read_table(spark, data_dir, "subscriptions"),
-        read_table(spark, data_dir, "product_catalog"),
-        read_table(spark, data_dir, "rate_plans"),
-    )
+    usage = history.where(is_type(record_type)) if record_type else history
+    return rate(usage, *lookup_tables(spark, data_dir))

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from airtally.config import FEED_START
 from airtally.functions.pricing import legacy_status, price_band
-from airtally.operators.lookups import CATALOG, RATE_PLANS, SUBSCRIPTIONS, conflicting_keys
+from airtally.operators.lookups import LOOKUPS, conflicting_keys
 from airtally.operators.rating import RATED_COLUMNS, rate, rated_report
-from airtally.plans.inputs import rated_history
+from airtally.plans.inputs import lookup_tables, rated_history
 from airtally.scratch import scratch_path
 from airtally.sources.channels import Channel
 from airtally.sources.csv_files import (
@@ -28,8 +28,6 @@ from airtally.streaming.runner import StreamRun, wait_for
 
 log = logging.getLogger(__name__)
 
-LOOKUPS = (SUBSCRIPTIONS, CATALOG, RATE_PLANS)
-
 
 @dataclass(frozen=True)
 class LookupFiles:
@@ -95,8 +93,8 @@ def install_dataset(spark: SparkSession, data_dir: str, folder: str) -> tuple[st
     store_path = f"{folder}/cleaned"
     write_cleaned(read_table(spark, data_dir, "cdr_history"), store_path)
     paths = [f"{folder}/{lookup.name}" for lookup in LOOKUPS]
-    for lookup, path in zip(LOOKUPS, paths):
-        write_lookup(read_table(spark, data_dir, lookup.name), path)
+    for rows, path in zip(lookup_tables(spark, data_dir), paths):
+        write_lookup(rows, path)
     return store_path, LookupFiles(*paths, multiline=True)
 
 
@@ -116,7 +114,7 @@ def mediate_and_rate(spark: SparkSession, data_dir: str, cutoff: date = FEED_STA
 
 def lookup_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subscribers, products and prices that rating ignores because their rows differ."""
-    return rejected_keys(*(read_table(spark, data_dir, lookup.name) for lookup in LOOKUPS))
+    return rejected_keys(*lookup_tables(spark, data_dir))
 
 
 def explain_charges(rated: DataFrame) -> DataFrame:

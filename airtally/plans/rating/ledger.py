@@ -6,6 +6,7 @@ reads or rewrites the measured charges, which are the bulk.
 """
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,19 +74,22 @@ class RatedLedger:
             }
         )
         estimate = F.coalesce("user_mean_mb", F.lit(0))
+        moved = F.col("billable_units") != estimate
 
         def outdated(stored: DataFrame) -> DataFrame:
-            estimates = attach_mean_volume(stored.where("estimated"), means)
-            return estimates.where(F.col("billable_units") != estimate)
+            return attach_mean_volume(stored.where("estimated"), means).where(moved)
 
         def repriced_and_new(estimates: DataFrame) -> DataFrame:
+            unmoved = attach_mean_volume(estimates, means).where(~moved)
             repriced = (
-                attach_mean_volume(estimates.drop("unit_price"), means)
+                outdated(estimates)
+                .drop("unit_price")
                 .withColumn("billable_units", estimate)
                 .transform(apply_tariff, tariff)
                 .withColumn("rating_status", rated_status(F.col("mediation_status"), F.col("cost")))
             )
-            return repriced.select(CHARGE.names).union(new_charges.select(CHARGE.names))
+            parts = (part.select(CHARGE.names) for part in (unmoved, repriced, new_charges))
+            return reduce(DataFrame.union, parts)
 
         self.charges.rewrite(outdated, repriced_and_new, delivery_id)
 

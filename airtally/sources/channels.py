@@ -24,13 +24,15 @@ class KafkaTopic:
     topic: str
     starting_offsets: str = "latest"
     max_messages_per_batch: int = 50_000_000
+    max_messages_per_task: int = 250_000
 
     def source_options(self) -> dict[str, str]:
-        """Reader options. Offsets that retention has removed are passed over, not fatal."""
+        """Reader options. Lost offsets are passed over, and a busy partition feeds many tasks."""
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
             "failOnDataLoss": "false",
+            "maxRecordsPerPartition": str(self.max_messages_per_task),
         }
 
     def sink_options(self) -> dict[str, str]:

@@ -1,7 +1,13 @@
 """File operations that Spark has no API for, on whichever Hadoop file system a path names."""
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
+_MOVES_PER_THREAD = 64
+_MAX_THREADS = 32
+
 
 class Folder:
     """A folder whose entries are addressed by relative paths. It offers no way to delete."""
@@ -33,6 +39,21 @@ class Folder:
         if not self._fs.rename(self._at(source), destination):
             raise OSError(f"Could not move {source} to {target} within {self.path}")
 
+    def move_all(self, targets: Mapping[str, str]) -> None:
+        """Move each source that is still there to its target; many at a time if there are many."""
+
+        def move_if_present(source: str) -> None:
+            if self.exists(source):
+                self.move(source, targets[source])
+
+        threads = min(_MAX_THREADS, len(targets) // _MOVES_PER_THREAD)
+        if threads > 1:
+            with ThreadPoolExecutor(threads) as pool:
+                list(pool.map(move_if_present, targets))
+        else:
+            for source in targets:
+                move_if_present(source)
+
     def write_text(self, relative: str, text: str) -> None:
         """Create a small file. It is an error if one exists already."""
         stream = self._fs.create(self._at(relative), False)

@@ -229,10 +229,8 @@ class ParquetTable:
         return [_Change(**json.loads(self.folder.read_text(note))) for note in notes]
 
     def _complete(self, change: _Change) -> None:
-        for file in self._files_in(change.staged):
-            self.folder.move(f"{change.staged}/{file}", file)
-        for file in filter(self.folder.exists, change.replaces):
-            self.folder.move(file, f"{_REPLACED}/{file}")
+        self.folder.move_all({f"{change.staged}/{file}": file for file in self._files_in(change.staged)})
+        self.folder.move_all({file: f"{_REPLACED}/{file}" for file in change.replaces})
         note = _note_name(change.change_id)
         self.folder.move(f"{_PENDING}/{note}", f"{_APPLIED}/{note}")
 

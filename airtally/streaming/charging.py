@@ -19,10 +19,10 @@ from airtally.operators.skew import join_lookup
 from airtally.plans.inputs import billed_subscribers, current_tariff
 from airtally.schemas import AMOUNT, DATE, INSTANT, INT, LONG, PRICE, TEXT, TOTAL, struct_of
 from airtally.scratch import cached, materialize, scratch_path
-from airtally.sources.dataset import archived_messages, read_table
+from airtally.sources.dataset import read_table
 from airtally.sources.table import ParquetTable
-from airtally.streaming.replay import replay
-from airtally.streaming.runner import StreamRun, wait_for
+from airtally.streaming.replay import replay, stream_messages
+from airtally.streaming.runner import StreamRun
 
 SPEND_LEVELS = (10, 50, 200)
 
@@ -55,10 +55,11 @@ class PriceList:
 
     @classmethod
     def fix(cls, history: DataFrame, subscribers: DataFrame, tariff: Tariff) -> "PriceList":
-        """Take the means from ``history`` once; left lazy, it would be read for every batch."""
+        """Take a copy of the terms. Left lazy, ``history`` would be read again for every batch."""
         plans = subscribers.select("customer_id", "rate_plan_id")
         accounts = plans.join(mean_volume(history), "customer_id", "left")
-        return cls(materialize(accounts, "accounts"), tariff)
+        fixed_tariff = Tariff(materialize(tariff.catalog, "catalog"), materialize(tariff.plans, "plans"))
+        return cls(materialize(accounts, "accounts"), fixed_tariff)
 
     def charge(self, cleaned: DataFrame) -> DataFrame:
         """Price the records of billed subscribers."""
@@ -91,9 +92,8 @@ def start_rating(
 
 def stream_rate_usage(spark: SparkSession, data_dir: str, cutoff: date = FEED_START) -> DataFrame:
     """The dataset's messages priced on arrival, with unknown volumes estimated from its history."""
-    path, run = scratch_path(spark, "live-charges"), StreamRun(scratch_path(spark, "checkpoint"))
-    messages = archived_messages(data_dir).read_stream(spark)
-    wait_for(start_rating(messages, path, run, dataset_prices(spark, data_dir), cutoff))
+    path, prices = scratch_path(spark, "live-charges"), dataset_prices(spark, data_dir)
+    stream_messages(spark, data_dir, lambda stream, run: start_rating(stream, path, run, prices, cutoff))
     return ParquetTable(spark, path, LIVE_CHARGE).read()
 
 
@@ -141,11 +141,9 @@ def stream_usage_balances(
     spark: SparkSession, data_dir: str, cutoff: date = FEED_START
 ) -> DataFrame:
     """Balances opened from the dataset's history and kept up to date from its messages."""
-    path, run = scratch_path(spark, "balances"), StreamRun(scratch_path(spark, "checkpoint"))
-    prices = dataset_prices(spark, data_dir)
+    path, prices = scratch_path(spark, "balances"), dataset_prices(spark, data_dir)
     open_balances(read_table(spark, data_dir, "cdr_history"), path, prices)
-    messages = archived_messages(data_dir).read_stream(spark)
-    wait_for(start_balances(messages, path, run, prices, cutoff))
+    stream_messages(spark, data_dir, lambda stream, run: start_balances(stream, path, run, prices, cutoff))
     return balance_table(spark, path).read()
 
 

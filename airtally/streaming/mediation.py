@@ -14,10 +14,10 @@ from airtally.operators.mediation import mediate_with_verdicts
 from airtally.operators.messages import decode_messages
 from airtally.schemas import RECORD_TYPES
 from airtally.scratch import scratch_path
-from airtally.sources.dataset import archived_messages
 from airtally.sources.store import cleaned_store
 from airtally.sources.table import ParquetTable
-from airtally.streaming.runner import StreamRun, wait_for
+from airtally.streaming.replay import stream_messages
+from airtally.streaming.runner import StreamRun
 
 log = logging.getLogger(__name__)
 
@@ -66,11 +66,9 @@ def intake_totals(store: ParquetTable) -> DataFrame:
 
 
 def _mediate_archive(spark: SparkSession, data_dir: str, cutoff: date) -> ParquetTable:
-    folder = scratch_path(spark, "mediation")
-    messages = archived_messages(data_dir).read_stream(spark)
-    run = StreamRun(f"{folder}/checkpoint")
-    wait_for(start_mediation(messages, f"{folder}/cleaned", run, cutoff))
-    return cleaned_store(spark, f"{folder}/cleaned")
+    path = scratch_path(spark, "cleaned")
+    stream_messages(spark, data_dir, lambda stream, run: start_mediation(stream, path, run, cutoff))
+    return cleaned_store(spark, path)
 
 
 def mediate_stream(spark: SparkSession, data_dir: str, cutoff: date = FEED_START) -> DataFrame:

@@ -1,27 +1,32 @@
-"""Backfills: playing an archived feed through a streaming job in its order of arrival."""
+"""Backfills: playing an archived feed, unchanged, through a streaming job."""
 
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airtally.operators.skew import estimated_bytes
 from airtally.scratch import scratch_path
+from airtally.sources.dataset import archived_messages, read_table
 from airtally.sources.folder import Folder
 from airtally.streaming.runner import StreamRun, wait_for
 
+JobStarter = Callable[[DataFrame, StreamRun], StreamingQuery]
+
 MIN_BATCHES = 2
 BYTES_PER_BATCH = 64 * 2**30
 
 
-def replay(
-    archive: DataFrame,
-    start: Callable[[DataFrame, StreamRun], StreamingQuery],
-    batches: int | None = None,
-) -> StreamRun:
-    """Play the rows of ``archive``, unchanged, through a job; returns the run that was used.
+def stream_messages(spark: SparkSession, data_dir: str, start: JobStarter) -> None:
+    """Stream a dataset's messages straight from their files, for jobs that need no order."""
+    run = StreamRun.for_archive(read_table(spark, data_dir, "cdr_messages"))
+    wait_for(start(archived_messages(data_dir).read_stream(spark), run))
+
+
+def replay(archive: DataFrame, start: JobStarter, batches: int | None = None) -> StreamRun:
+    """Stream ``archive`` through a job in its order of arrival; returns the run that was used.
 
     The archive is cut by ``received_ts`` into equal periods, by default as many as its files call
     for. The file source does not order files reliably, so each period is put in place whole and
@@ -38,7 +43,7 @@ def replay(
     periods = sorted(
         int(name.removeprefix("period=")) for name in folder.sizes("held") if "period=" in name
     )
-    run = StreamRun(f"{folder.path}/checkpoint")
+    run = StreamRun.for_archive(archive)
     for number in periods:
         folder.move(f"held/period={number}", f"inbox/{number}")
         stream = spark.readStream.schema(archive.schema).parquet(f"{folder.path}/inbox/*")

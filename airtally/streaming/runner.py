@@ -3,18 +3,21 @@
 import json
 import signal
 import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from airtally.scratch import cached
+from airtally.operators.skew import estimated_bytes, shuffle_partitions
+from airtally.scratch import cached, scratch_path
+from airtally.session import session_settings
 from airtally.sources.folder import Folder
 
 BatchHandler = Callable[[DataFrame, str], None]
 
+_BYTES_PER_PARTITION = 8 * 2**20
+
 # State grows with the traffic, so it is kept off the heap and checkpointed by its changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,18 +35,32 @@ class StreamRun:
     """Where a job keeps its progress, and how it is triggered.
 
     With an ``interval`` such as ``"1 minute"`` the job runs until it is stopped. Without one it
-    works off what has arrived and ends, to be started again by a scheduler.
+    works off what has arrived and ends, to be started again by a scheduler. ``partitions``, by
+    default the session's shuffle partitions, is fixed for good when the checkpoint is created.
     """
 
     checkpoint: str
     interval: str | None = None
+    partitions: int | None = None
+
+    @classmethod
+    def for_archive(cls, archive: DataFrame) -> "StreamRun":
+        """A run in scratch space, with no more state partitions than the archive can fill."""
+        spark = archive.sparkSession
+        useful = max(spark.sparkContext.defaultParallelism, estimated_bytes(archive) // _BYTES_PER_PARTITION)
+        return cls(scratch_path(spark, "checkpoint"), partitions=min(shuffle_partitions(spark), useful))
 
     def start(
         self, spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str] | None = None
     ) -> StreamingQuery:
         """Start ``writer``, with ``settings`` for whatever the session leaves unset."""
+        defaults = {**_STATE_SETTINGS, **(settings or {})}
+        own = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+        if self.partitions:
+            own["spark.sql.shuffle.partitions"] = str(self.partitions)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _defaults(spark, {**_STATE_SETTINGS, **(settings or {})}):
+        # A query copies the session's settings as it starts, so they can be withdrawn right after.
+        with session_settings(spark, own):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def for_each_batch(
@@ -64,19 +81,6 @@ class StreamRun:
         return self.start(stream.sparkSession, writer, settings)
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they can be withdrawn right after."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def computed_once(handle: BatchHandler) -> BatchHandler:
     """Compute each batch in full and cache it for ``handle``, which is spared the empty ones.
 

@@ -66,7 +66,7 @@ def start_activity_sessions(
 
 def snapshot_open_sessions(spark: SparkSession, path: str, run: StreamRun) -> None:
     """Copy the sessions still open after a finished run from its checkpoint to the table."""
-    if not Folder(spark, run.checkpoint).exists("state"):
+    if not Folder(spark, run.checkpoint).sizes("commits"):
         return
     state = spark.read.format("statestore").load(run.checkpoint)
     sessions = state.select(F.col("value").cast(_SESSION_STATE).alias("session")).select("session.*")

@@ -1,8 +1,7 @@
 """Small inputs for tests. All phone numbers and records here are made up."""
 
 import json
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -135,19 +134,3 @@ def data_files(table_folder: Path) -> set[str]:
     """The Parquet files that a plain reader sees in a table."""
     files = (file.relative_to(table_folder).as_posix() for file in table_folder.rglob("*.parquet"))
     return {file for file in files if not file.startswith("_")}
-
-
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -6,9 +6,8 @@ from pathlib import Path
 import pytest
 
 from airtally.operators.skew import HOT_KEY_SETTING
-from airtally.session import build_session
+from airtally.session import build_session, session_settings
 from tests.awkward_dataset import write_awkward_dataset
-from tests.builders import settings
 
 
 @pytest.fixture(scope="session")
@@ -53,7 +52,7 @@ def as_if_large(spark):
         HOT_KEY_SETTING: "30",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    with settings(spark, large):
+    with session_settings(spark, large):
         yield
 
 

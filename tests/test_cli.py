@@ -60,6 +60,22 @@ def test_streaming_export_daily_store_and_extracts(spark, tmp_path, run):
     assert rows_of(spark.read.parquet(str(tmp_path / "accounts")), "customer_id") == [(ALICE,)]
 
 
+@pytest.mark.parametrize(
+    ("line", "rows"),
+    [
+        ("live-sessions @raw @out", 1),
+        ("live-dedup @messages @out", 2),
+        (f"live-balances @messages @out @store {LOOKUPS}", 2),
+    ],
+    ids=["from files", "from messages", "with prices"],
+)
+def test_live_jobs(spark, tmp_path, run, line, rows):
+    run("publish @raw @messages")
+    run(f"mediate @raw @store {CUTOFF}")
+    run(f"{line} --checkpoint @progress --once {CUTOFF}")
+    assert spark.read.parquet(str(tmp_path / "out")).count() == rows
+
+
 def test_reports_are_listed_and_run_by_name(run, sample_dir):
     assert "international_traffic" in run("reports")
     assert "country_code" in run(f"report international_traffic {sample_dir}")

@@ -9,8 +9,9 @@ from airtally.operators.lookups import RATE_PLANS, judge_lines
 from airtally.plans.subscribers.accounts import STATE, update_accounts, update_versions
 from airtally.plans.subscribers.loading import load_lines
 from airtally.schemas import CSV_LINE
+from airtally.session import session_settings
 from airtally.sources.csv_files import read_lines, read_rate_plans
-from tests.builders import ALICE, BOB, DAY, csv_lines, frame, rows_of, settings, subscriber
+from tests.builders import ALICE, BOB, DAY, csv_lines, frame, rows_of, subscriber
 
 HEADER = ",".join(RATE_PLANS.schema.names)
 WEEKS = [date(2024, 1, day) for day in (5, 12, 19, 26)]
@@ -76,7 +77,7 @@ def test_the_typed_reader_refuses_a_broken_file(spark, tmp_path, content):
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     for name in ("a.csv", "b.csv"):
         (tmp_path / name).write_text("".join(f"{number}\n" for number in range(1, 301)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
         lines = rows_of(read_lines(spark, str(tmp_path), DAY))
     places = [(name, number) for name in ("a.csv", "b.csv") for number in range(1, 301)]
     assert lines == [(i, name, DAY, n, str(n)) for i, (name, n) in enumerate(places, start=1)]

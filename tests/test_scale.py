@@ -13,8 +13,9 @@ from airtally.operators.running import with_last_before, with_total_before
 from airtally.operators.skew import HOT_KEY_SETTING, join_lookup
 from airtally.reports import all_reports
 from airtally.scratch import SHARED_FOLDER_SETTING, scratch_path
+from airtally.session import session_settings
 from airtally.sources.dataset import read_table
-from tests.builders import DAY, settings
+from tests.builders import DAY
 from tests.comparison import assert_same_rows
 
 REPORTS = all_reports()
@@ -30,14 +31,14 @@ def explain(spark, capsys):
         return capsys.readouterr().out
 
     whole_plans = {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "9999"}
-    with settings(spark, whole_plans):
+    with session_settings(spark, whole_plans):
         yield plan_of
 
 
 @pytest.fixture
 def lopsided(spark, as_if_large):
     """24,000 rows, of which half are copies of one row, with every shuffle partition kept."""
-    with settings(spark, {HOT_KEY_SETTING: "1000", "spark.sql.adaptive.enabled": "false"}):
+    with session_settings(spark, {HOT_KEY_SETTING: "1000", "spark.sql.adaptive.enabled": "false"}):
         number = F.when(F.col("id") % 2 == 1, F.col("id"))
         yield spark.range(0, 24_000, 1, 16).select(F.coalesce(number % 1000, F.lit(0)).alias("key"), number.alias("n"))
 
@@ -78,12 +79,14 @@ def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, explain):
     [
         "cheapest_plan",
         "field_quality_profile",
+        "invoice_lines",
         "rate_per_started_minute",
         "rate_pooled_allowance",
         "rating_audit_trail",
         "record_reconciliation",
         "rerate_next_tariff",
         "tariff_coverage",
+        "unknown_callee_exposure",
     ],
 )
 def test_the_heaviest_plans_stay_native_and_compilable(spark, sample_dir, explain, name):

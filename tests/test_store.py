@@ -116,6 +116,15 @@ def test_a_stopped_compaction_loses_and_repeats_no_row(spark, tmp_path, moves):
     assert (len(data_files(tmp_path)), store.read().count()) == (1, 3)
 
 
+def test_compacting_hundreds_of_files(spark, tmp_path):
+    records = frame(spark, [call(duration_sec=seconds) for seconds in range(200)], CLEANED)
+    records.write.option("maxRecordsPerFile", 1).partitionBy("record_type").parquet(str(tmp_path / "s"))
+    store = cleaned_store(spark, str(tmp_path / "s"))
+    compact(store)
+    assert len(data_files(tmp_path / "s")) == 1
+    assert_same_rows(store.read(), records)
+
+
 def test_compaction_keeps_the_old_files_if_the_control_totals_differ(spark, tmp_path, monkeypatch):
     store = store_of(spark, tmp_path, [call(record_id="a")], [call(record_id="b")])
     files, stage = data_files(tmp_path), ParquetTable.stage
