@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.operators.lookups import SUBSCRIPTIONS, unambiguous
@@ -22,7 +23,7 @@ from airtally.reports import all_reports, reports_by_area
 from airtally.session import build_session
 from airtally.sources.channels import open_channel
 from airtally.sources.csv_files import read_lines
-from airtally.sources.store import cleaned_store, daily_store, read_cleaned, read_raw, stream_raw
+from airtally.sources.store import daily_store, existing_store, read_cleaned, read_raw, stream_raw
 from airtally.streaming import callbacks, charging, dedup, sessions, windows
 from airtally.streaming.mediation import start_mediation
 from airtally.streaming.runner import StreamRun, run_until_interrupted
@@ -169,7 +170,7 @@ def _quarantine(spark: SparkSession, args: Args) -> None:
 def _merge_late(spark: SparkSession, args: Args) -> None:
     """Upsert the late and corrected records of some event days into the store."""
     changes = mediate_days(read_raw(spark, args.raw), args.first_day, args.last_day)
-    actions = merge_corrections(cleaned_store(spark, args.store), changes, args.unidentified)
+    actions = merge_corrections(existing_store(spark, args.store), changes, args.unidentified)
     _show(actions.groupBy("merge_action").count())
 
 
@@ -184,7 +185,7 @@ def _rebuild_days(spark: SparkSession, args: Args) -> None:
 @_command("compact", "store", "--target-mb")
 def _compact(spark: SparkSession, args: Args) -> None:
     """Merge the store's small files."""
-    _show(compact_with_report(cleaned_store(spark, args.store), args.target_mb << 20))
+    _show(compact_with_report(existing_store(spark, args.store), args.target_mb << 20))
 
 
 @_command("load-extract", "extract", "--file-date", "--judged", "--accounts", "--versions")
@@ -283,4 +284,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("airtally").setLevel(logging.INFO)
     command, _ = _COMMANDS[args.command]
-    command(build_session(f"airtally {args.command}"), args)
+    try:
+        command(build_session(f"airtally {args.command}"), args)
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
+        parser.exit(1, f"airtally {args.command}: {error}\n")

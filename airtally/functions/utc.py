@@ -55,6 +55,8 @@ def midnight(day: date | None) -> Column:
 
 def dated_within(first: date, last: date, ts: str = "event_ts") -> Column:
     """Whether ``ts`` lies on the days ``first`` to ``last``, in a form Parquet can push down."""
+    if last < first:
+        raise ValueError(f"The last day, {last}, is before the first, {first}")
     return (F.col(ts) >= midnight(first)) & (F.col(ts) < midnight(last + timedelta(days=1)))
 
 

@@ -162,7 +162,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     merges = []
     while not merges or not links.isEmpty():
-        leaders = _lowest_neighbours(links, seed=len(merges))
+        leaders = materialize(_lowest_neighbours(links, seed=len(merges)), "leaders")
         merges.append(materialize(_relabel(leaders, "leader", leaders), "leaders"))
         contracted = _relabel(_relabel(links, "src", merges[-1]), "dst", merges[-1])
         links = materialize(contracted.where(F.col("src") != F.col("dst")).distinct(), "links")

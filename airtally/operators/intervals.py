@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.functions.utc import MICROS, MINUTE, slot_of
+from airtally.functions.utc import DAY, MICROS, MINUTE, slot_of
 from airtally.operators.skew import hot_key_filter
 
-_SPLITS_PER_MINUTE = 8
+_PARTS_PER_MINUTE = 32
 
 
 def with_span(records: DataFrame, seconds: Column) -> DataFrame:
@@ -46,19 +46,18 @@ def merge_spans(
 ) -> DataFrame:
     """Join each key's spans that lie at most ``max_gap_us`` apart, adding up their ``totals``.
 
-    Merging is associative, so hot keys are merged minute by minute first. Their last pass then sees
-    a number of spans that the clock bounds, whatever the traffic. Hot keys are looked for in
-    ``profile``, a frame with the same key that is cheaper to read, or else in ``spans``.
+    Merging is associative, so hot keys are merged by parts of a minute first, and then by day. Their
+    last pass sees a number of spans that the clock bounds, whatever the traffic. Hot keys are looked
+    for in ``profile``, a frame with the same key that is cheaper to read, or else in ``spans``.
     """
     spans = spans.select(key, "start_us", "end_us", *totals)
     hot = hot_key_filter(spans if profile is None else profile, [key])
     if hot is not None:
-        parts = {
-            "minute": slot_at(F.col("start_us"), MINUTE),
-            "split": F.spark_partition_id() % _SPLITS_PER_MINUTE,
-        }
-        thinned = _merge(spans.where(hot).withColumns(parts), [key, *parts], max_gap_us, totals)
-        spans = spans.where(~hot).union(thinned.drop(*parts))
+        start, thinned = F.col("start_us"), spans.where(hot)
+        by_minute = {"minute": slot_at(start, MINUTE), "part": F.spark_partition_id() % _PARTS_PER_MINUTE}
+        for parts in (by_minute, {"day": slot_at(start, DAY)}):
+            thinned = _merge(thinned.withColumns(parts), [key, *parts], max_gap_us, totals).drop(*parts)
+        spans = spans.where(~hot).union(thinned)
     return _merge(spans, [key], max_gap_us, totals)
 
 

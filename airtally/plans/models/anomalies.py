@@ -1,6 +1,6 @@
 """Ranking subscriber-days by how unusual they are, to surface fraud that fixed rules miss."""
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.aggregates import sum_or_zero
@@ -42,18 +42,27 @@ def daily_behaviour(usage: DataFrame) -> DataFrame:
     )
 
 
-def _excess(measure: str, everyone: Row) -> Column:
-    """By how many standard deviations a day's measure exceeds the customer's other days."""
+def _with_excesses(days: DataFrame) -> DataFrame:
+    """Add ``signals``: by how many deviations each measure exceeds the customer's other days."""
+    moments = {f"{name}_{power}": F.log1p(name) ** power for name in MEASURES for power in (1, 2)}
+    logged = days.withColumns(moments)
+    everyone = logged.agg(*(F.avg(name).alias(name) for name in moments)).fillna(0.0).first()
+
     customer = Window.partitionBy("customer_id")
-    value = F.log1p(measure)
     weight = F.count("*").over(customer) - 1 + _PRIOR_DAYS
+    expected = {
+        name: (F.sum(name).over(customer) - F.col(name) + _PRIOR_DAYS * everyone[name]) / weight
+        for name in moments
+    }
 
-    def expected(term: Column, prior: float | None) -> Column:
-        return (F.sum(term).over(customer) - term + _PRIOR_DAYS * (prior or 0.0)) / weight
+    def signal(measure: str) -> Column:
+        mean, mean_square = F.col(f"{measure}_1"), F.col(f"{measure}_2")
+        deviation = F.sqrt(F.greatest(mean_square - mean * mean, F.lit(_MIN_VARIANCE)))
+        excess = F.greatest((F.log1p(measure) - mean) / deviation, F.lit(0.0))
+        return F.struct(excess.alias("excess"), F.lit(measure).alias("measure"))
 
-    mean, mean_square = expected(value, everyone.mean), expected(value * value, everyone.mean_square)
-    deviation = F.sqrt(F.greatest(mean_square - mean * mean, F.lit(_MIN_VARIANCE)))
-    return F.greatest((value - mean) / deviation, F.lit(0.0))
+    signals = F.array(*map(signal, MEASURES)).alias("signals")
+    return logged.withColumns(expected).select(*days.columns, signals)
 
 
 def rank_unusual_days(usage: DataFrame) -> DataFrame:
@@ -65,24 +74,17 @@ def rank_unusual_days(usage: DataFrame) -> DataFrame:
     The score is the length of the vector of excesses, and rank 1 is the most unusual day.
     """
     days = materialize(daily_behaviour(usage), "daily-behaviour")
-    moments = [
-        F.struct(F.avg(F.log1p(name)).alias("mean"), F.avg(F.log1p(name) ** 2).alias("mean_square"))
-        for name in MEASURES
-    ]
-    excesses = [
-        F.struct(F.round(_excess(name, everyone), 6).alias("excess"), F.lit(name).alias("measure"))
-        for name, everyone in zip(MEASURES, days.agg(*moments).first())
-    ]
     squares = sum(F.col("signals")[index]["excess"] ** 2 for index in range(len(MEASURES)))
     strongest = F.array_max("signals")
-    scored = days.withColumn("signals", F.array(*excesses)).select(
+    scored = _with_excesses(days).select(
         *days.columns,
-        F.sqrt(squares).alias("anomaly_score"),
+        # Rounded, so that the order in which sums were added up cannot swap two equal days.
+        F.round(F.sqrt(squares), 6).alias("anomaly_score"),
         F.when(strongest["excess"] > 0, strongest["measure"]).alias("main_signal"),
-        F.lit(True).alias("everyone"),
     )
+    one_group = materialize(scored, "anomaly-scores").withColumn("everyone", F.lit(True))
     order = [F.desc("anomaly_score"), "customer_id", "usage_date"]
-    ranked = with_total_before(materialize(scored, "anomaly-scores"), "ahead", F.lit(1), ["everyone"], order)
+    ranked = with_total_before(one_group, "ahead", F.lit(1), ["everyone"], order)
     return ranked.withColumn("anomaly_rank", F.col("ahead") + 1).drop("ahead", "everyone")
 
 

@@ -29,6 +29,8 @@ def compact(table: ParquetTable, target_file_bytes: int = TARGET_FILE_BYTES) ->
     Files of three quarters of the target or more are left alone, and nothing is shuffled. The old
     files give way only once the new ones have been read back with equal control totals.
     """
+    if target_file_bytes <= 0:
+        raise ValueError("The target file size must be positive")
     table.recover()
     merged, replaced = [], []
     for sizes in table.file_sizes().values():

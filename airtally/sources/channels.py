@@ -98,8 +98,9 @@ class MessageFolder:
         return self._load(spark.read)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        """Messages as their files appear."""
-        return self._load(spark.readStream.option("maxBytesPerTrigger", self.max_bytes_per_batch))
+        """Messages as their files appear. Like lost offsets, files that expire unread are passed over."""
+        options = {"maxBytesPerTrigger": self.max_bytes_per_batch, "ignoreMissingFiles": True}
+        return self._load(spark.readStream.options(**options))
 
     def write(self, messages: DataFrame) -> None:
         """Add all messages to the folder, or raise."""

@@ -19,7 +19,7 @@ TABLES = {
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies. It may be a single file or a folder, partitioned or not."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -21,6 +21,14 @@ def cleaned_store(spark: SparkSession, path: str) -> ParquetTable:
     return ParquetTable(spark, path, CLEANED, ["record_type"])
 
 
+def existing_store(spark: SparkSession, path: str) -> ParquetTable:
+    """The store at ``path``, which must be there: a mistyped path must not pass for an empty store."""
+    store = cleaned_store(spark, path)
+    if not store.folder.exists():
+        raise FileNotFoundError(f"There is no cleaned store at {path}")
+    return store
+
+
 def daily_store(spark: SparkSession, path: str) -> ParquetTable:
     """A store with a folder per event day and record type, in which days can be rebuilt singly."""
     schema = struct_of(CLEANED, event_date=DATE)
@@ -33,8 +41,5 @@ def write_cleaned(cleaned: DataFrame, path: str, delivery_id: str | None = None)
 
 
 def read_cleaned(spark: SparkSession, path: str) -> DataFrame:
-    """All stored records. A missing store is an error, so that a mistyped path bills nobody 0."""
-    store = cleaned_store(spark, path)
-    if not store.folder.exists():
-        raise FileNotFoundError(f"There is no cleaned store at {path}")
-    return store.read()
+    """All records of an existing store."""
+    return existing_store(spark, path).read()

@@ -2,7 +2,6 @@
 
 import json
 import signal
-import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -17,6 +16,7 @@ from airtally.sources.folder import Folder
 BatchHandler = Callable[[DataFrame, str], None]
 
 _BYTES_PER_PARTITION = 8 * 2**20
+_POLL_SEC = 0.1
 
 # State grows with the traffic, so it is kept off the heap and checkpointed by its changes.
 _STATE_SETTINGS = {
@@ -107,16 +107,26 @@ def wait_for(query: StreamingQuery) -> None:
 def run_until_interrupted(query: StreamingQuery) -> None:
     """Wait in the main thread until the query ends or SIGINT or SIGTERM arrives, then stop it.
 
-    A batch that is cut short is replayed by the next run.
+    The batch in progress may finish first. A second signal cuts it short, and the next run replays it.
     """
-    interrupted = threading.Event()
+    received = []
     previous = {
-        number: signal.signal(number, lambda *_: interrupted.set())
+        number: signal.signal(number, lambda number, _: received.append(number))
         for number in (signal.SIGINT, signal.SIGTERM)
     }
+
+    def last_batch() -> int | None:
+        progress = query.lastProgress
+        return progress["batchId"] if progress else None
+
     try:
-        while not (query.awaitTermination(1) or interrupted.is_set()):
-            pass
+        while not received:
+            if query.awaitTermination(_POLL_SEC):
+                return
+        finished = last_batch()
+        while len(received) == 1 and query.status["isTriggerActive"] and last_batch() == finished:
+            if query.awaitTermination(_POLL_SEC):
+                return
     finally:
         query.stop()
         for number, handler in previous.items():

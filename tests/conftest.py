@@ -20,9 +20,6 @@ def spark():
             "spark.driver.memory": "6g",
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",
-            # Tiny inputs spend most of their time compiling, so let queries share generated code.
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "2000",
         },
     )
     yield session

@@ -81,3 +81,19 @@ def test_reports_are_listed_and_run_by_name(run, sample_dir):
     assert "country_code" in run(f"report international_traffic {sample_dir}")
     with pytest.raises(SystemExit):
         run(f"report no_such_report {sample_dir}")
+
+
+@pytest.mark.parametrize(
+    ("line", "complaint"),
+    [
+        ("merge-late @raw @new --first-day 2024-01-01 --last-day 2024-01-02 --unidentified @x", "no cleaned"),
+        ("rebuild-days @raw @new --first-day 2024-01-02 --last-day 2024-01-01", "before the first"),
+        ("compact @new", "no cleaned store"),
+        ("mediate @nothing @new", "does not exist"),
+    ],
+)
+def test_a_mistake_gets_one_line_and_creates_nothing(tmp_path, run, capsys, line, complaint):
+    with pytest.raises(SystemExit):
+        run(line)
+    assert complaint in capsys.readouterr().err
+    assert not (tmp_path / "new").exists()

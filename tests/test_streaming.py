@@ -3,6 +3,7 @@
 import os
 import signal
 import threading
+import time
 
 import pytest
 
@@ -94,16 +95,36 @@ def test_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, tmp_path):
     assert cleaned_store(spark, str(tmp_path / "store")).read().count() == 2
 
 
-def test_a_signal_stops_a_continuous_job_and_the_session_is_left_as_it_was(spark, tmp_path):
+def test_a_file_that_expired_during_a_stop_does_not_block_the_job(spark, tmp_path):
+    def resume():
+        stream = MessageFolder(str(tmp_path / "inbox")).read_stream(spark)
+        wait_for(start_mediation(stream, str(tmp_path / "store"), StreamRun(str(tmp_path / "run")), DAY))
+
     write_file(tmp_path / "inbox" / "a.parquet", messages([call()]), MESSAGE)
-    stream, session_settings = MessageFolder(str(tmp_path / "inbox")).read_stream(spark), spark.conf.getAll
-    run = StreamRun(str(tmp_path / "checkpoint"), interval="1 second")
-    query = start_mediation(stream, str(tmp_path / "store"), run, DAY)
-    query.processAllAvailable()
-    threading.Timer(0.5, os.kill, [os.getpid(), signal.SIGTERM]).start()
+    with stopping_after(0):
+        resume()
+    (tmp_path / "inbox" / "a.parquet").unlink()
+    write_file(tmp_path / "inbox" / "b.parquet", messages([text()]), MESSAGE)
+    resume()
+    assert rows_of(cleaned_store(spark, str(tmp_path / "store")).read(), "record_type") == [("sms",)]
+
+
+def test_a_signal_lets_the_batch_finish_and_the_session_is_left_as_it_was(spark, tmp_path):
+    write_file(tmp_path / "inbox" / "a.parquet", messages([call()]), MESSAGE)
+    counts, settings = [], spark.conf.getAll
+
+    def interrupted_midway(batch, _):
+        os.kill(os.getpid(), signal.SIGTERM)
+        time.sleep(1)
+        counts.append(batch.count())
+
+    (tmp_path / "live").mkdir()
+    stream = MessageFolder(str(tmp_path / "live")).read_stream(spark)
+    query = StreamRun(str(tmp_path / "run"), "1 second", 3).for_each_batch(stream, interrupted_midway)
+    threading.Timer(1, os.link, [tmp_path / "inbox" / "a.parquet", tmp_path / "live" / "a.parquet"]).start()
     run_until_interrupted(query)
-    assert not query.isActive and query.exception() is None
-    assert spark.conf.getAll == session_settings
+    assert counts == [1] and not query.isActive and query.exception() is None
+    assert spark.conf.getAll == settings
 
 
 def test_the_first_usable_copy_of_an_id_wins_for_good(spark, tmp_path):
