@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _MOVES_PER_THREAD = 64
@@ -62,9 +63,14 @@ class Folder:
         finally:
             stream.close()
 
-    def read_text(self, relative: str) -> str:
-        """The content of a small file."""
-        stream = self._fs.open(self._at(relative))
+    def read_text(self, relative: str) -> str | None:
+        """The content of a small file; ``None`` if it is not, or no longer, there."""
+        try:
+            stream = self._fs.open(self._at(relative))
+        except Py4JJavaError:
+            if self.exists(relative):
+                raise
+            return None
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:

@@ -57,8 +57,11 @@ class ParquetTable:
         self.folder = Folder(spark, path)
 
     def read(self) -> DataFrame:
-        """The current rows. A change that was stopped midway is read as if it had completed."""
-        pending = self._pending()
+        """The current rows. A rewrite that was stopped midway is read as if it had completed.
+
+        The rows of an append show as their files arrive, so reading beside a stream is safe.
+        """
+        pending = [change for change in self._pending() if change.replaces]
         if not pending:
             return self.read_folder("") if self.folder.exists() else self._empty()
         replaced = {file for change in pending for file in change.replaces}
@@ -155,6 +158,8 @@ class ParquetTable:
         counters: Mapping[str, int] | None = None,
     ) -> None:
         """Put staged files in place of the files ``replaces``, recording ``counters`` with them."""
+        if replaces and not set(replaces) <= set(self._files_in("")):
+            raise RuntimeError(f"Another writer has rewritten {self.folder.path}; run the job again")
         change = _Change(change_id or uuid.uuid4().hex, staged, replaces, counters or {})
         self.folder.write_text(f"{staged}/_note", json.dumps(asdict(change)))
         self.folder.move(f"{staged}/_note", f"{_PENDING}/{_note_name(change.change_id)}")
@@ -225,8 +230,8 @@ class ParquetTable:
         return [self._relative(uri) for uri in self._scan(subfolder).inputFiles()]
 
     def _pending(self) -> list[_Change]:
-        notes = (f"{_PENDING}/{name}" for name in self.folder.sizes(_PENDING))
-        return [_Change(**json.loads(self.folder.read_text(note))) for note in notes]
+        notes = (self.folder.read_text(f"{_PENDING}/{name}") for name in self.folder.sizes(_PENDING))
+        return [_Change(**json.loads(note)) for note in notes if note is not None]
 
     def _complete(self, change: _Change) -> None:
         self.folder.move_all({f"{change.staged}/{file}": file for file in self._files_in(change.staged)})

@@ -27,7 +27,8 @@ LEARNED = [
 
 
 @pytest.mark.parametrize(("report", "facts", "learned", "bounds"), LEARNED)
-def test_facts_are_exact_and_estimates_in_range(spark, awkward_dir, as_if_large, report, facts, learned, bounds):
+@pytest.mark.usefixtures("as_if_large")
+def test_facts_are_exact_and_estimates_in_range(spark, awkward_dir, report, facts, learned, bounds):
     result = report(spark, awkward_dir)
     assert_matches_sql(result.drop(learned), statement(facts), awkward_dir)
     assert set(rows_of(result.selectExpr(f"{learned} {bounds} AS in_range"))) == {(True,)}
@@ -61,7 +62,7 @@ def test_generations_fall_back_from_customer_to_cell_to_network(spark):
     seen = [(ALICE, "A", "2G")] * 5 + [(BOB, "B", "5G")] * 9
     asked = [(ALICE, "new", "5G"), ("new", "A", "5G"), ("new", "new", "2G")]
     rows = [(*row, at(days=-9)) for row in seen] + [(*row, at()) for row in asked]
-    labelled = spark.createDataFrame(rows, "customer_id string, cell_id string, actual string, event_ts timestamp")
+    labelled = spark.createDataFrame(rows, ["customer_id", "cell_id", "actual", "event_ts"])
     predicted = technology.predict_generations(labelled, date(2024, 1, 1))
     assert [row[-1] for row in rows_of(predicted)] == ["2G", "2G", "5G"]
 
@@ -78,15 +79,16 @@ def test_segments_are_all_used_tight_and_summarised(spark, sample_dir, tmp_path)
 def test_churn_scores_rank_those_who_left_first(spark, sample_dir):
     scores = churn.predict_churn(spark, sample_dir)
     table = scores.toPandas()
-    margins = np.subtract.outer(*(table.churn_score[table.churned == left].to_numpy() for left in (True, False)))
-    area = (np.sign(margins).mean() + 1) / 2
+    left, stayed = table.churn_score[table.churned].to_numpy(), table.churn_score[~table.churned].to_numpy()
+    area = (np.sign(np.subtract.outer(left, stayed)).mean() + 1) / 2
     assert area >= 0.8 and churn.area_under_roc(scores) == pytest.approx(area)
 
 
 def test_churn_scores_ignore_later_usage(spark, sample_dir):
     usage = stored_usage(spark, sample_dir)
     earlier = usage.where(F.col("event_ts") < at("2023-12-06"))
-    assert_same_rows(*(churn.score_churn(rows, date(2023, 12, 6)).drop("churned") for rows in (usage, earlier)))
+    first, second = (churn.score_churn(rows, date(2023, 12, 6)) for rows in (usage, earlier))
+    assert_same_rows(first.drop("churned"), second.drop("churned"))
 
 
 def test_forecasts_beat_repeating_last_week(spark, sample_dir):

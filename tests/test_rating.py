@@ -1,19 +1,21 @@
 """The rules of rating on hand-worked cases, and the jobs built on them."""
 
 import math
-from decimal import Decimal
+import random
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from airtally import rate
 from airtally.functions.aggregates import rounded_mean
+from airtally.functions.pricing import tariff_cost
 from airtally.operators.rating import RATED_COLUMNS, Tariff, eligible_subscribers, final_status
 from airtally.plans.billing.bills import write_bills
 from airtally.plans.rating.job import install_dataset, rate_store
 from airtally.plans.rating.ledger import RatedLedger
 from airtally.plans.rating.variants import pool_allowances
-from airtally.schemas import CLEANED, PRODUCT, RATE_PLAN, SUBSCRIPTION
+from airtally.schemas import AMOUNT, CLEANED, PRODUCT, RATE_PLAN, SUBSCRIPTION, struct_of
 from tests.builders import (
     ALICE,
     BOB,
@@ -87,6 +89,21 @@ def test_prices_at_the_edges_of_each_band(spark):
     assert costs == [cost and Decimal(cost) for _, cost in cases]
 
 
+def test_under_any_sound_tariff_the_cost_is_the_sum_over_its_bands(spark):
+    rng, millionth = random.Random(6), Decimal("0.000001")
+    rows = []
+    for _ in range(2000):
+        free, threshold = sorted(rng.randrange(10 ** rng.randrange(1, 9)) for _ in range(2))
+        price, tier_price = (rng.randrange(10**9) * millionth for _ in range(2))
+        units = rng.choice([free, threshold, rng.randrange(10**8)]) + rng.randrange(-3, 4) * millionth
+        exact = max(min(units, threshold) - free, 0) * price + max(units - threshold, 0) * tier_price
+        wanted = exact.quantize(millionth, ROUND_HALF_UP)
+        rows.append(terms("X", price, free, threshold, tier_price) | {"units": units, "wanted": wanted})
+    tariffs = frame(spark, rows, struct_of(RATE_PLAN, units=AMOUNT, wanted=AMOUNT))
+    priced = tariffs.withColumn("rate_type", F.lit("tiered")).withColumn("cost", tariff_cost(F.col("units")))
+    assert rows_of(priced.where("cost IS DISTINCT FROM wanted")) == []
+
+
 def test_unknown_volumes_take_the_customers_mean_across_products(spark):
     records = [volume(400), volume(800, "VIDEO", rating_status="needs_review"), volume(None)]
     records += [volume(math.nan), volume(1e12), volume(None, "UNLISTED"), volume(None, user_id=BOB)]

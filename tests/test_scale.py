@@ -40,7 +40,8 @@ def lopsided(spark, as_if_large):
     """24,000 rows, of which half are copies of one row, with every shuffle partition kept."""
     with session_settings(spark, {HOT_KEY_SETTING: "1000", "spark.sql.adaptive.enabled": "false"}):
         number = F.when(F.col("id") % 2 == 1, F.col("id"))
-        yield spark.range(0, 24_000, 1, 16).select(F.coalesce(number % 1000, F.lit(0)).alias("key"), number.alias("n"))
+        key = F.coalesce(number % 1000, F.lit(0))
+        yield spark.range(0, 24_000, 1, 16).select(key.alias("key"), number.alias("n"))
 
 
 def busiest_task_share(rows):

@@ -56,6 +56,15 @@ def test_a_stopped_merge_loses_no_row_and_a_rerun_completes_it(spark, tmp_path,
     assert data_files(tmp_path / "record_type=sms") == untouched
 
 
+def test_a_rewrite_that_another_writer_has_overtaken_is_refused(spark, tmp_path):
+    store = store_of(spark, tmp_path, [call(record_id="a")], [call(record_id="b")])
+    files, staged = sorted(data_files(tmp_path)), store.stage(store.read())
+    compact(cleaned_store(spark, str(tmp_path)))
+    with pytest.raises(RuntimeError, match="Another writer"):
+        store.commit(staged, files)
+    assert store.read().count() == 2
+
+
 def test_the_last_correction_wins_and_those_without_id_are_set_aside_once(spark, tmp_path):
     store = store_of(spark, tmp_path / "store", [call(record_id="a")])
     changes = [
