@@ -8,22 +8,32 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.operators.lookups import SUBSCRIPTIONS, unambiguous
+from airtally.operators.lookups import CATALOG, RATE_PLANS, SUBSCRIPTIONS, unambiguous
+from airtally.operators.mediation import mediate
 from airtally.operators.metrics import PREVIEW_ROWS, count_by_type, preview
 from airtally.operators.rating import Tariff, eligible_subscribers, rate
 from airtally.plans.billing.bills import write_bills
 from airtally.plans.mediation.feed import mediate_files
 from airtally.plans.mediation.messages import publish, quarantine, start_publishing
 from airtally.plans.rating.job import LookupFiles, mediate_then_rate, rate_store
+from airtally.plans.rating.ledger import RatedLedger
 from airtally.plans.store.compaction import TARGET_FILE_BYTES, compact_with_report
 from airtally.plans.store.corrections import mediate_days, merge_corrections, rebuild_days
+from airtally.plans.store.migration import read_untyped_store
 from airtally.plans.subscribers.accounts import update_accounts, update_versions
-from airtally.plans.subscribers.loading import accepted, load_extracts
+from airtally.plans.subscribers.loading import accepted, load_extracts, load_lines, rejected
 from airtally.reports import all_reports, reports_by_area
 from airtally.session import build_session
 from airtally.sources.channels import open_channel
 from airtally.sources.csv_files import read_lines
-from airtally.sources.store import daily_store, existing_store, read_cleaned, read_raw, stream_raw
+from airtally.sources.store import (
+    daily_store,
+    existing_store,
+    read_cleaned,
+    read_raw,
+    stream_raw,
+    write_cleaned,
+)
 from airtally.streaming import callbacks, charging, dedup, sessions, windows
 from airtally.streaming.mediation import start_mediation
 from airtally.streaming.runner import StreamRun, run_until_interrupted
@@ -41,6 +51,8 @@ _ARGUMENTS = {
     "catalog": {"help": "product catalog CSV"},
     "rate_plans": {"help": "rate plans CSV"},
     "extract": {"help": "CSV files of one subscriber extract"},
+    "delivery": {"help": "name of this delivery, so that it is posted only once"},
+    "untyped_store": {"help": "folder of the store to take over"},
     "name": {"help": "a name from 'airtally reports'"},
     "data_dir": {"help": "dataset folder"},
     "--accounts": {"required": True, "help": "folder of the subscriber table"},
@@ -89,11 +101,13 @@ def _message_stream(spark: SparkSession, args: Args) -> DataFrame:
     return open_channel(args.channel, args.format).read_stream(spark)
 
 
-def _price_list(spark: SparkSession, args: Args) -> charging.PriceList:
+def _billing_terms(spark: SparkSession, args: Args) -> tuple[DataFrame, Tariff]:
     subscriptions, catalog, plans = _lookup_files(args).read(spark)
-    subscribers = eligible_subscribers(unambiguous(subscriptions, SUBSCRIPTIONS))
-    tariff = Tariff.from_tables(catalog, plans)
-    return charging.PriceList.fix(read_cleaned(spark, args.store), subscribers, tariff)
+    return eligible_subscribers(unambiguous(subscriptions, SUBSCRIPTIONS)), Tariff.from_tables(catalog, plans)
+
+
+def _price_list(spark: SparkSession, args: Args) -> charging.PriceList:
+    return charging.PriceList.fix(read_cleaned(spark, args.store), *_billing_terms(spark, args))
 
 
 def _follow(start: Callable, stream: DataFrame, args: Args, *prices: charging.PriceList) -> None:
@@ -146,6 +160,14 @@ def _bill(spark: SparkSession, args: Args) -> None:
     _show(write_bills(rated, args.table, args.month))
 
 
+@_command("post", "delivery", "raw", "table", *_LOOKUPS, "--cutoff")
+def _post(spark: SparkSession, args: Args) -> None:
+    """Clean and price a delivery into a ledger, adjusting earlier charges for estimated volumes."""
+    ledger = RatedLedger(spark, args.table)
+    ledger.post(args.delivery, mediate(read_raw(spark, args.raw), args.cutoff), *_billing_terms(spark, args))
+    _show(ledger.movements(args.delivery))
+
+
 @_command("publish", "raw", "channel", "--format")
 def _publish(spark: SparkSession, args: Args) -> None:
     """Send a table of records as JSON messages."""
@@ -188,6 +210,21 @@ def _compact(spark: SparkSession, args: Args) -> None:
     _show(compact_with_report(existing_store(spark, args.store), args.target_mb << 20))
 
 
+@_command("import-store", "untyped_store", "store", "--delivery-id")
+def _import_store(spark: SparkSession, args: Args) -> None:
+    """Append the records of a store that keeps its measures as text."""
+    write_cleaned(read_untyped_store(spark, args.untyped_store), args.store, args.delivery_id)
+    _show(count_by_type(read_cleaned(spark, args.store)))
+
+
+@_command("load-tariff", "catalog", "rate_plans", "--file-date", "--judged")
+def _load_tariff(spark: SparkSession, args: Args) -> None:
+    """Check proposed tariff files line by line, and show the lines that cannot be used."""
+    for path, lookup in ((args.catalog, CATALOG), (args.rate_plans, RATE_PLANS)):
+        judged = load_lines(read_lines(spark, path, args.file_date), lookup, f"{args.judged}/{lookup.name}")
+        _show(rejected(judged).select("file_name", "line_no", "verdict", "line_text"))
+
+
 @_command("load-extract", "extract", "--file-date", "--judged", "--accounts", "--versions")
 def _load_extract(spark: SparkSession, args: Args) -> None:
     """Check a subscriber extract and apply its sound lines to the subscriber tables."""

@@ -1,16 +1,19 @@
 """Iterative graph algorithms on edge tables with the columns ``src`` and ``dst``.
 
-Each iteration is a join and an aggregation, and its result is written to shared scratch space, so a
-lost executor costs part of one iteration. A hub is never gathered in one task: its outgoing edges
-are salted, and what flows into it is added up before the shuffle. Pass edges that are cheap to read
-again, such as the result of ``materialize``.
+Each iteration is a join and an aggregation. Results are written to shared scratch space at least
+every few iterations, which bounds what a lost executor costs. A hub is never gathered in one task:
+its outgoing edges are salted, and what flows into it is added up before the shuffle. Pass edges that
+are cheap to read again, such as the result of ``materialize``.
 """
 
+from collections.abc import Callable
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtally.config import UNKNOWN
 from airtally.operators.skew import (
     fits_broadcast,
     hot_key_filter,
@@ -20,6 +23,9 @@ from airtally.operators.skew import (
 )
 from airtally.scratch import materialize
 
+_ITERATIONS_PER_WRITE = 5
+_HOPS_PER_PRUNING = 12
+
 
 class _Adjacency:
     """Follows edges from one set of nodes after another, shuffling the edges at most once."""
@@ -36,16 +42,26 @@ class _Adjacency:
         if self._by_source is not None:
             self._by_source.unpersist()
 
-    def follow(self, nodes: DataFrame) -> DataFrame:
+    def follow(self, nodes: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
         """The edges out of each ``node``, with its other columns; ``node`` is then the far end."""
         sources = nodes.withColumnRenamed("node", "src")
-        if fits_broadcast(nodes):
+        if fits_broadcast(nodes if sized_like is None else sized_like):
             joined = self._edges.join(F.broadcast(sources), "src")
         else:
             edges = self._partitioned()
             joined = edges.join(with_every_salt(sources, self._hot), ["src", "_salt"])
         return joined.withColumnRenamed("dst", "node")
 
+    def iterate(self, nodes: DataFrame, gather: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
+        """Follow the edges ``times`` over, each time making one row per node again with ``gather``."""
+        written = nodes
+        for done in range(times):
+            nodes = gather(self.follow(nodes, sized_like=written))
+            # The first result is written too: start values are all alike and understate the size.
+            if done % _ITERATIONS_PER_WRITE == 0 or done == times - 1:
+                nodes = written = materialize(nodes, "nodes")
+        return nodes
+
     def _partitioned(self) -> DataFrame:
         if self._by_source is None:
             hot = hot_key_filter(self._edges, ["src"])
@@ -56,11 +72,38 @@ class _Adjacency:
         return self._by_source
 
 
+def _sender_chain(shares: DataFrame, senders: DataFrame, nodes: int, damping: float) -> DataFrame:
+    """Edges that carry the senders' scores, and the even share, from one iteration to the next.
+
+    The even share is what each of the ``nodes`` gets besides the flow along edges, namely
+    ``(1 - damping * all senders' scores) / nodes``. It is held by one more node, ``UNKNOWN``, so that
+    no iteration has to wait for a total. That node pays every sender, and keeps its value except
+    for ``damping / nodes`` of what the senders lose: their old scores, less the flow among them,
+    less what it paid them.
+    """
+    hub = F.lit(UNKNOWN)
+    inner = join_lookup(shares, senders.toDF("dst"), ["dst"], "semi").select("src", "dst", "share")
+    hub_edges = F.stack(
+        F.lit(3),
+        *(hub, "src", F.lit(1.0)),
+        *("src", hub, F.lit(damping / nodes)),
+        *(hub, hub, F.lit(-damping / nodes)),
+    )
+    to_and_from_hub = (
+        inner.select("src", hub.alias("dst"), (F.col("share") * -damping / nodes).alias("share"))
+        .union(senders.select(hub_edges))
+        .groupBy("src", "dst")
+        .agg(F.sum("share") + (F.col("src") == F.col("dst")).cast("double"))
+    )
+    return inner.union(to_and_from_hub)
+
+
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each ``node`` with its ``score`` and ``in_degree``, from distinct edges with a ``weight``.
 
     Nodes without outgoing edges spread their score evenly. Most called numbers are of that kind,
-    and only their joint score matters, so they are left out until the last iteration.
+    and only their joint score matters, so they are left out until the last iteration. No node may
+    be ``UNKNOWN``.
     """
     if iterations < 1:
         raise ValueError("PageRank needs at least one iteration")
@@ -71,30 +114,24 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         .agg(F.sum("sent").alias("sent"), F.sum("received").alias("in_degree"))
     )
     nodes = materialize(nodes, "nodes")
-    node_count = max(nodes.count(), 1)
+    node_count, sender_count = nodes.agg(F.greatest(F.count("*"), F.lit(1)), F.count("sent")).first()
     senders = nodes.dropna(subset="sent").select(F.col("node").alias("src"), "sent")
-    share = (F.col("weight") / F.col("sent")).alias("share")
+    share = (damping * F.col("weight") / F.col("sent")).alias("share")
     shares = join_lookup(edges, senders, ["src"]).select("src", "dst", share)
-    # An empty edge from each sender to itself keeps it in the table if it receives nothing.
-    among_senders = join_lookup(shares, senders.toDF("dst", "sent"), ["dst"], "semi").unionByName(
-        senders.select("src", F.col("src").alias("dst"), F.lit(0.0).alias("share"))
-    )
-
-    def next_score(received: Column, previous: DataFrame) -> Column:
-        spread_evenly = 1 - damping * previous.agg(F.sum("score")).scalar()
-        return (damping * received + spread_evenly / node_count).alias("score")
 
-    inflow = F.sum(F.col("score") * F.col("share")).alias("received")
-    scores = senders.select(F.col("src").alias("node"), F.lit(1 / node_count).alias("score"))
-    with _Adjacency(materialize(among_senders, "shares")) as adjacency:
-        for _ in range(iterations - 1):
-            passed = adjacency.follow(scores).groupBy("node").agg(inflow)
-            scores = materialize(passed.select("node", next_score(F.col("received"), scores)), "scores")
+    chain = materialize(_sender_chain(shares, senders.select("src"), node_count, damping), "chain")
+    first_even_share = (1 - damping * sender_count / node_count) / node_count
+    start = F.when(F.col("dst") == UNKNOWN, first_even_share).otherwise(1 / node_count)
+    scores = chain.where(F.col("src") == UNKNOWN).select(F.col("dst").alias("node"), start.alias("score"))
+    inflow = F.sum(F.col("score") * F.col("share")).alias("score")
+    with _Adjacency(chain) as adjacency:
+        scores = adjacency.iterate(scores, lambda flows: flows.groupBy("node").agg(inflow), iterations - 1)
 
-    last_step = join_lookup(shares, scores.toDF("src", "score"), ["src"])
-    passed = last_step.groupBy(F.col("dst").alias("node")).agg(inflow)
-    score = next_score(F.coalesce("received", F.lit(0.0)), scores)
-    return nodes.join(passed, "node", "left").select("node", score, "in_degree")
+    even_share = scores.where(F.col("node") == UNKNOWN).select("score").scalar()
+    last_flows = join_lookup(shares, scores.toDF("src", "score"), ["src"])
+    received = last_flows.groupBy(F.col("dst").alias("node")).agg(inflow)
+    score = (F.coalesce("score", F.lit(0.0)) + even_share).alias("score")
+    return nodes.join(received, "node", "left").select("node", score, "in_degree")
 
 
 def propagate_labels(links: DataFrame, iterations: int = 10) -> DataFrame:
@@ -107,39 +144,51 @@ def propagate_labels(links: DataFrame, iterations: int = 10) -> DataFrame:
     voters = materialize(links.unionByName(nodes.withColumn("dst", F.col("src"))), "voters")
     labels = nodes.select(F.col("src").alias("node"), F.col("src").alias("label"))
     winner = F.min(F.struct(-F.col("count"), "label"))["label"].alias("label")
+
+    def elect(votes: DataFrame) -> DataFrame:
+        return votes.groupBy("node", "label").count().groupBy("node").agg(winner)
+
     with _Adjacency(voters) as adjacency:
-        for _ in range(iterations):
-            votes = adjacency.follow(labels).groupBy("node", "label").count()
-            labels = materialize(votes.groupBy("node").agg(winner), "labels")
-    return labels
+        return adjacency.iterate(labels, elect, iterations)
+
+
+def _next_layer(adjacency: _Adjacency, recent: list[DataFrame]) -> DataFrame:
+    reached = (
+        adjacency.follow(recent[-1])
+        .groupBy("node")
+        .agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
+    )
+    # Spark would move an anti join ahead of the aggregation, where hubs make it lopsided.
+    visited = reduce(DataFrame.union, recent).select("node", F.lit(True).alias("visited"))
+    new = reached.join(visited, "node", "left").where(F.isnull("visited"))
+    return materialize(new.drop("visited"), "layer")
 
 
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` reachable from the distinct nodes ``sources``, its ``hops`` and its ``source``.
 
     Of equally near sources the smallest is given. Links must be symmetric: a neighbour then lies in
-    the previous, the same or the next layer, and only two layers have to be ruled out.
+    the previous, the same or the next layer, and only two layers have to be ruled out. Links into
+    visited nodes are dropped now and then, so a long tail is walked on what little is left.
     """
     start = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
     layers = [materialize(start, "layer")]
-    with _Adjacency(links) as adjacency:
-        while not layers[-1].isEmpty():
-            visited = reduce(DataFrame.union, layers[-2:]).select("node")
-            reached = (
-                adjacency.follow(layers[-1])
-                .groupBy("node")
-                .agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
-            )
-            # Spark would move an anti join ahead of the aggregation, where hubs make it lopsided.
-            known = reached.join(visited.withColumn("visited", F.lit(True)), "node", "left")
-            layers.append(materialize(known.where(F.isnull("visited")).drop("visited"), "layer"))
-    return reduce(DataFrame.union, layers)
-
-
-def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+    while True:
+        with _Adjacency(links) as adjacency:
+            for _ in range(_HOPS_PER_PRUNING):
+                if layers[-1].isEmpty():
+                    return reduce(DataFrame.union, layers)
+                layers.append(_next_layer(adjacency, layers[-2:]))
+        visited = reduce(DataFrame.union, layers[-_HOPS_PER_PRUNING:]).select(F.col("node").alias("dst"))
+        links = materialize(join_lookup(links, visited, ["dst"], "anti"), "links")
+
+
+def _relabel(
+    rows: DataFrame, column: str, leaders: DataFrame, sized_like: DataFrame | None = None
+) -> DataFrame:
     """Replace each node in ``column`` by its ``leader``, where it has one."""
     lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
-    joined = join_lookup(rows, lookup, [column], "left")
+    joined = join_lookup(rows, lookup, [column], "left", sized_like)
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
@@ -166,7 +215,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         merges.append(materialize(_relabel(leaders, "leader", leaders), "leaders"))
         contracted = _relabel(_relabel(links, "src", merges[-1]), "dst", merges[-1])
         links = materialize(contracted.where(F.col("src") != F.col("dst")).distinct(), "links")
-    leaders = merges.pop()
-    while merges:
-        leaders = materialize(_relabel(merges.pop(), "leader", leaders), "leaders")
-    return leaders
+    leaders = merges[-1]
+    for later, earlier in pairwise(reversed(merges)):
+        leaders = _relabel(earlier, "leader", leaders, sized_like=later)
+    return materialize(leaders, "components")

@@ -22,10 +22,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_broadcast(rows: DataFrame, parts: int = 1) -> bool:
+    """Whether ``rows``, or each of their equal ``parts``, is within the broadcast threshold."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold() * parts
 
 
 def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -77,14 +77,19 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``facts`` to a ``lookup`` that has few rows per key; inner, left, semi or anti.
 
-    A lookup that passes the size check is broadcast. A larger one is shuffled, with the hot keys of
-    ``facts`` salted. Spark overestimates the size of a join, so if the lookup is itself a smaller
-    table with a few columns joined on, name that table as ``sized_like``.
+    A lookup within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. A larger one is shuffled,
+    with the hot keys of ``facts`` salted. If its partitions pass the same check they become hash
+    tables, which saves sorting the facts; beyond that it is a sort-merge join, which can spill.
+
+    Spark overestimates the size of a join, so if the lookup is itself a smaller table with a few
+    columns joined on, name that table as ``sized_like``.
     """
-    if fits_broadcast(lookup if sized_like is None else sized_like):
+    measured = lookup if sized_like is None else sized_like
+    if fits_broadcast(measured):
         return facts.join(F.broadcast(lookup), list(keys), how)
     hot = hot_key_filter(facts, keys)
-    if hot is None:
-        return facts.join(lookup, list(keys), how)
-    salted = with_one_salt(facts, hot).join(with_every_salt(lookup, hot), [*keys, "_salt"], how)
-    return salted.drop("_salt")
+    if hot is not None:
+        facts, lookup, keys = with_one_salt(facts, hot), with_every_salt(lookup, hot), [*keys, "_salt"]
+    if fits_broadcast(measured, shuffle_partitions(facts.sparkSession)):
+        lookup = lookup.hint("shuffle_hash")
+    return facts.join(lookup, list(keys), how).drop("_salt")

@@ -53,6 +53,11 @@ def accepted(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("verdict") == ACCEPTED)
 
 
+def rejected(judged: DataFrame) -> DataFrame:
+    """The lines that are set aside."""
+    return judged.where(F.col("verdict") != ACCEPTED)
+
+
 def load_extracts(lines: DataFrame, path: str) -> DataFrame:
     """Load subscriber extracts. A customer may appear once among the files of each date."""
     return load_lines(lines, SUBSCRIPTIONS, path, scope=["file_date"])

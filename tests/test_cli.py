@@ -60,6 +60,25 @@ def test_streaming_export_daily_store_and_extracts(spark, tmp_path, run):
     assert rows_of(spark.read.parquet(str(tmp_path / "accounts")), "customer_id") == [(ALICE,)]
 
 
+def test_checking_a_tariff_and_posting_to_a_ledger(tmp_path, run):
+    (tmp_path / "next.csv").write_text((tmp_path / "plans.csv").read_text() + "Basic,WEB,data,free,0,,\n")
+    shown = run("load-tariff @catalog.csv @next.csv --file-date 2024-02-01 --judged @judged")
+    assert "Basic,WEB" in shown and "Basic,VOICE_NAT" not in shown
+    assert "25.000000" in run(f"post monday @raw @ledger {LOOKUPS} {CUTOFF}")
+
+
+def test_an_untyped_store_is_imported_with_nulls_for_its_markers(spark, tmp_path, run):
+    columns = ["record_ID", "record_type", "timestamp", "cell_id", "data_volume_mb", "session_duration_sec"]
+    rows = [("a", "data", at(), "inconnu", "inconnu", "60"), ("b", "data", at(), "A", "1.5E3", "inconnu")]
+    spark.createDataFrame(rows, columns).write.partitionBy("record_type").parquet(str(tmp_path / "old"))
+    run("import-store @old @store")
+    fields = "record_id", "event_ts", "cell_id", "data_volume_mb", "session_duration_sec"
+    assert rows_of(spark.read.parquet(str(tmp_path / "store")), *fields) == [
+        ("a", at(), "inconnu", None, 60),
+        ("b", at(), "A", 1500, None),
+    ]
+
+
 @pytest.mark.parametrize(
     ("line", "rows"),
     [

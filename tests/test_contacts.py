@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from airtally.operators.graph import connected_components
+from airtally.operators.graph import connected_components, nearest_sources
 from airtally.operators.similarity import similar_sets
 from airtally.plans.contacts import social
 from tests.builders import call, data, rows_of, subscriber, text, write_dataset
@@ -70,6 +70,13 @@ def test_a_long_chain_is_one_component(spark):
     assert (len(leaders), len(set(leaders))) == (2001, 1)
 
 
+def test_hops_go_on_after_the_links_are_pruned(spark):
+    steps = spark.range(28).selectExpr("id AS src", "id + 1 AS dst")
+    ends = spark.range(0, 29, 28).toDF("node")
+    reached = nearest_sources(steps.union(steps.select("dst", "src")), ends)
+    assert rows_of(reached) == [(node, *min((node, 0), (28 - node, 28))) for node in range(29)]
+
+
 def test_hops_from_suspended(spark, graph_dir, neighbours, either_size):
     routes = defaultdict(list)
     for source in SUSPENDED:

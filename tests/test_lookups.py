@@ -8,10 +8,11 @@ import pytest
 from airtally.operators.lookups import RATE_PLANS, judge_lines
 from airtally.plans.subscribers.accounts import STATE, update_accounts, update_versions
 from airtally.plans.subscribers.loading import load_lines
-from airtally.schemas import CSV_LINE
+from airtally.schemas import CSV_LINE, SUBSCRIPTION
 from airtally.session import session_settings
-from airtally.sources.csv_files import read_lines, read_rate_plans
+from airtally.sources.csv_files import read_lines, read_rate_plans, read_subscriptions, write_lookup
 from tests.builders import ALICE, BOB, DAY, csv_lines, frame, rows_of, subscriber
+from tests.comparison import assert_same_rows
 
 HEADER = ",".join(RATE_PLANS.schema.names)
 WEEKS = [date(2024, 1, day) for day in (5, 12, 19, 26)]
@@ -74,6 +75,14 @@ def test_the_typed_reader_refuses_a_broken_file(spark, tmp_path, content):
         read_rate_plans(spark, str(tmp_path / "plans.csv")).collect()
 
 
+def test_an_exported_lookup_is_read_back_exactly(spark, tmp_path):
+    texts = [None, "", " ", '"', '""', "\\", '\\"', "#", "null", "\r", "a\r\nb", "\n", "\t", "\0", "\ufeff"]
+    rows = [subscriber(text, region=text, rate_plan_id=text) for text in texts]
+    accounts = frame(spark, [*rows, {}, subscriber(activation_date=date.min)], SUBSCRIPTION)
+    write_lookup(accounts, str(tmp_path / "accounts"))
+    assert_same_rows(read_subscriptions(spark, str(tmp_path / "accounts"), multiline=True), accounts)
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     for name in ("a.csv", "b.csv"):
         (tmp_path / name).write_text("".join(f"{number}\n" for number in range(1, 301)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airtally import decode_messages, mediate
 from airtally.operators.groups import contenders_for_least, first_of_each_group
+from airtally.operators.rating import mean_volume
 from airtally.operators.running import with_last_before, with_total_before
 from airtally.operators.skew import HOT_KEY_SETTING, join_lookup
 from airtally.reports import all_reports
@@ -66,11 +67,26 @@ def test_rating_does_not_shuffle_usage_while_the_lookups_are_small(spark, sample
     assert "cell_id" not in plan
 
 
+def test_mean_volumes_read_two_columns_of_one_folder_of_the_store(spark, sample_dir, explain):
+    plan = explain(mean_volume(REPORTS["history_via_store"](spark, sample_dir)))
+    assert re.search(r"PartitionFilters: \[[^\]]*= data", plan)
+    assert "ReadSchema: struct<user_id:string,data_volume_mb:double>" in plan
+
+
 def test_rating_broadcasts_nothing_that_fails_the_size_check(spark, awkward_dir, as_if_large, explain):
     plan = explain(REPORTS["reported_charges"](spark, awkward_dir))
     assert "Broadcast" not in plan and "_salt" in plan
 
 
+@pytest.mark.parametrize(
+    ("threshold", "strategy"), [(8000, "BroadcastHash"), (7999, "ShuffledHash"), (999, "SortMerge")]
+)
+def test_the_size_of_a_lookup_decides_how_it_is_joined(spark, explain, threshold, strategy):
+    facts, lookup_of_8000_bytes = spark.range(100_000), spark.range(1000)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(threshold)}):
+        assert strategy in explain(join_lookup(facts, lookup_of_8000_bytes, ["id"]))
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, explain):
     assert re.search(r"WindowGroupLimit .* Partial", explain(REPORTS["top_spenders"](spark, sample_dir)))
 
