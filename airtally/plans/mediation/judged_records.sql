@@ -11,8 +11,12 @@ WITH arrived AS (
                AS customer_id,
            CASE record_type WHEN 'voice' THEN callee_id WHEN 'sms' THEN receiver_id END
                AS other_party,
-           '(2126|2127)[0-9]{8}|(33|34|966|971)[0-9]{9}|(1|7|39|44|81)[0-9]{10}|49[0-9]{11}'
-               AS number_pattern
+           regexp_full_match(customer_id,
+               '(2126|2127)[0-9]{8}|(33|34|966|971)[0-9]{9}|(1|7|39|44|81)[0-9]{10}|49[0-9]{11}'
+           ) AS customer_valid,
+           regexp_full_match(other_party,
+               '(2126|2127)[0-9]{8}|(33|34|966|971)[0-9]{9}|(1|7|39|44|81)[0-9]{10}|49[0-9]{11}'
+           ) AS other_valid
     FROM arrived
 )
 SELECT *,
@@ -20,7 +24,7 @@ SELECT *,
             WHEN event_ts < TIMESTAMPTZ '2024-01-03 00:00:00+00' THEN 'stale'
             WHEN record_type NOT IN ('voice', 'sms', 'data') THEN 'unknown_type'
             WHEN customer_id IS NULL THEN 'no_originator'
-            WHEN NOT regexp_full_match(customer_id, number_pattern) THEN 'invalid_originator'
+            WHEN NOT customer_valid THEN 'invalid_originator'
             WHEN record_type = 'voice' AND coalesce(duration_sec, 0) <= 0 THEN 'bad_duration'
        END AS reason
 FROM parties

@@ -2,12 +2,12 @@
 -- The billable records of both feeds, cleaned. Those from before the cut-off are not "fresh".
 WITH billable AS (
     SELECT *,
-           CASE WHEN regexp_full_match(other_party, number_pattern) THEN other_party
+           CASE WHEN other_valid THEN other_party
                 ELSE 'inconnu' END AS repaired_party
     FROM judged_records
     WHERE record_type IN ('voice', 'sms', 'data')
       AND event_ts IS NOT NULL
-      AND regexp_full_match(customer_id, number_pattern)
+      AND customer_valid
       AND (record_type <> 'voice' OR duration_sec > 0)
 )
 SELECT feed, reason IS NULL AS fresh, message_id, received_ts, customer_id,

@@ -1,8 +1,10 @@
 """Grouping subscribers by how they use the network, to design plans around them."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.records import INTERNATIONAL_CALL, is_type
@@ -11,6 +13,8 @@ from airtally.plans.inputs import stored_usage
 from airtally.scratch import materialize, scratch_path
 
 SHARES = ("sms_share", "data_share", "international_share", "night_share")
+_GRID_STEPS = 40
+_ATTEMPTS = 3
 
 
 def usage_shares(usage: DataFrame, min_records: int = 10) -> DataFrame:
@@ -26,18 +30,38 @@ def usage_shares(usage: DataFrame, min_records: int = 10) -> DataFrame:
     )
 
 
+def _nearest_centre(centres: Sequence[Sequence[float]]) -> Column:
+    def distance(centre: Sequence[float]) -> Column:
+        return sum((F.col(name) - float(value)) ** 2 for name, value in zip(SHARES, centre))
+
+    distances = F.array(*map(distance, centres))
+    return F.array_position(distances, F.array_min(distances)).cast("int") - 1
+
+
+def _fit_segments(shares: DataFrame, segments: int) -> Column:
+    """The best of a few k-means runs, as an expression of the shares.
+
+    Customers are first pooled on a grid, so that the many passes of k-means go over a bounded
+    number of weighted points.
+    """
+    cells = shares.groupBy(*(F.floor(F.col(name) * _GRID_STEPS) for name in SHARES)).agg(
+        array_to_vector(F.array(*map(F.avg, SHARES))).alias("features"), F.count("*").alias("weight")
+    )
+    points = materialize(cells.select("features", "weight"), "segment-points")
+    if points.isEmpty():
+        return F.lit(0)
+    runs = (KMeans(k=segments, weightCol="weight", tol=0.002, seed=seed) for seed in range(_ATTEMPTS))
+    best = min((run.fit(points) for run in runs), key=lambda model: model.summary.trainingCost)
+    return _nearest_centre(best.clusterCenters())
+
+
 def segment_customers(usage: DataFrame, summary_path: str, segments: int = 5) -> DataFrame:
     """Each customer's shares, and the ``segment`` that k-means makes of them.
 
     The size and mean shares of each segment are written to the new folder ``summary_path``.
     """
     shares = materialize(usage_shares(usage), "usage-shares")
-    if shares.isEmpty():
-        assigned = shares.withColumn("segment", F.lit(0))
-    else:
-        points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(shares)
-        model = KMeans(k=segments, predictionCol="segment", tol=1e-3, seed=0).fit(points)
-        assigned = model.transform(points).drop("features")
+    assigned = shares.withColumn("segment", _fit_segments(shares, segments))
     means = [F.avg(name).alias(name) for name in SHARES]
     assigned.groupBy("segment").agg(F.count("*").alias("customers"), *means).write.parquet(summary_path)
     return assigned

@@ -1,6 +1,6 @@
 -- uses: judged_records
 SELECT callee_id, count(*) AS records,
-       if(regexp_full_match(callee_id, number_pattern) AND callee_id NOT LIKE '212%',
+       if(other_valid AND callee_id NOT LIKE '212%',
           'VOICE_INT', 'VOICE_NAT') AS product_code
 FROM judged_records
 WHERE feed = 'files' AND record_type = 'voice'

@@ -1,6 +1,6 @@
 -- uses: judged_records
 SELECT other_party AS reported, count(*) AS records,
-       if(regexp_full_match(other_party, number_pattern), other_party, 'inconnu') AS stored
+       if(other_valid, other_party, 'inconnu') AS stored
 FROM judged_records
 WHERE feed = 'files' AND record_type IN ('voice', 'sms')
 GROUP BY ALL

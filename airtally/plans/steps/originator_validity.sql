@@ -1,5 +1,5 @@
 -- uses: judged_records
-SELECT customer_id, count(*) AS records, regexp_full_match(customer_id, number_pattern) AS valid
+SELECT customer_id, count(*) AS records, customer_valid AS valid
 FROM judged_records
 WHERE feed = 'files'
 GROUP BY ALL

@@ -2,6 +2,7 @@
 
 import json
 import signal
+import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -17,6 +18,7 @@ BatchHandler = Callable[[DataFrame, str], None]
 
 _BYTES_PER_PARTITION = 8 * 2**20
 _POLL_SEC = 0.1
+_STARTING = threading.Lock()
 
 # State grows with the traffic, so it is kept off the heap and checkpointed by its changes.
 _STATE_SETTINGS = {
@@ -60,7 +62,7 @@ class StreamRun:
             own["spark.sql.shuffle.partitions"] = str(self.partitions)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         # A query copies the session's settings as it starts, so they can be withdrawn right after.
-        with session_settings(spark, own):
+        with _STARTING, session_settings(spark, own):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def for_each_batch(

@@ -9,6 +9,7 @@ import random
 from datetime import date, timedelta
 from pathlib import Path
 
+from airtally.operators.skew import HOT_KEY_SETTING
 from tests.builders import (
     at,
     call,
@@ -22,6 +23,14 @@ from tests.builders import (
     write_dataset,
 )
 
+# Settings under which this dataset takes the plans for large inputs: nothing can be broadcast and
+# a few dozen rows make a key hot. For good measure, the clock is not on UTC.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    HOT_KEY_SETTING: "30",
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+}
+
 NUMBERS = [f"2126000000{index:02d}" for index in range(24)]
 GATEWAY, MACHINE = NUMBERS[0], "212799999999"
 FOREIGN = ["33600000001", "12025550100", "971500000001", "4915100000001", "79000000001"]

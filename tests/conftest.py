@@ -5,9 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from airtally.operators.skew import HOT_KEY_SETTING
 from airtally.session import build_session, session_settings
-from tests.awkward_dataset import write_awkward_dataset
+from tests.awkward_dataset import AS_IF_LARGE, write_awkward_dataset
 
 
 @pytest.fixture(scope="session")
@@ -43,13 +42,7 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Nothing can be broadcast, a few dozen rows make a key hot, and the clock is not on UTC."""
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        HOT_KEY_SETTING: "30",
-        "spark.sql.session.timeZone": "Asia/Kathmandu",
-    }
-    with session_settings(spark, large):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

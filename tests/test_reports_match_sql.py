@@ -1,20 +1,36 @@
 """Every report that has a SQL statement beside it returns exactly what that statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from airtally.reports import all_reports
+from airtally.session import session_settings
 from airtally.sqlspec import statement, statement_names
+from tests.awkward_dataset import AS_IF_LARGE
 from tests.comparison import assert_matches_sql
 
 REPORTS = all_reports()
 STATED = sorted(set(REPORTS) & set(statement_names()))
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, sample_dir, name):
-    assert_matches_sql(REPORTS[name](spark, sample_dir), statement(name), sample_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir):
+    """The selected comparisons, run a few at a time: on inputs this small, one uses a single core."""
+    datasets = {"sample": (sample_dir, {}), "awkward": (awkward_dir, AS_IF_LARGE)}
+
+    def compare(name: str, dataset: str) -> None:
+        session, (data_dir, settings) = spark.newSession(), datasets[dataset]
+        with session_settings(session, settings):
+            assert_matches_sql(REPORTS[name](session, data_dir), statement(name), data_dir)
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["dataset"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data_with_the_plans_for_large_inputs(spark, awkward_dir, as_if_large, name):
-    assert_matches_sql(REPORTS[name](spark, awkward_dir), statement(name), awkward_dir)
+@pytest.mark.parametrize("dataset", ["sample", "awkward"])
+def test_report_matches_its_statement(comparisons, name, dataset):
+    comparisons[name, dataset].result()
