@@ -24,7 +24,8 @@ from airtally.operators.skew import (
 from airtally.scratch import materialize
 
 _ITERATIONS_PER_WRITE = 5
-_HOPS_PER_PRUNING = 12
+_SINGLE_HOPS = 12
+_MAX_STRIDES_PER_LINK = 4
 
 
 class _Adjacency:
@@ -152,35 +153,63 @@ def propagate_labels(links: DataFrame, iterations: int = 10) -> DataFrame:
         return adjacency.iterate(labels, elect, iterations)
 
 
-def _next_layer(adjacency: _Adjacency, recent: list[DataFrame]) -> DataFrame:
-    reached = (
-        adjacency.follow(recent[-1])
-        .groupBy("node")
-        .agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
-    )
-    # Spark would move an anti join ahead of the aggregation, where hubs make it lopsided.
-    visited = reduce(DataFrame.union, recent).select("node", F.lit(True).alias("visited"))
-    new = reached.join(visited, "node", "left").where(F.isnull("visited"))
-    return materialize(new.drop("visited"), "layer")
+def _walk(edges: DataFrame, start: DataFrame, length: int, max_steps: int | None = None) -> list[DataFrame]:
+    """``start`` and the bands of nodes beyond it, up to the first empty band or ``max_steps``.
 
-
-def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
+    Each edge stands for ``length`` hops, and each band, ``start`` included, is that many hops deep.
+    As links are symmetric, a step can only lead back to the last two bands.
+    """
+    bands = [start]
+    nearest = F.min(F.struct((F.col("hops") + length).alias("hops"), "source")).alias("nearest")
+    with _Adjacency(edges) as adjacency:
+        while len(bands) - 1 != max_steps and not bands[-1].isEmpty():
+            reached = adjacency.follow(bands[-1]).groupBy("node").agg(nearest)
+            # Spark would move an anti join ahead of the aggregation, where hubs make it lopsided.
+            visited = reduce(DataFrame.union, bands[-2:]).select("node", F.lit(True).alias("visited"))
+            new = reached.join(visited, "node", "left").where(F.isnull("visited"))
+            bands.append(materialize(new.select("node", "nearest.*"), "band"))
+    return bands
+
+
+def _doubled(strides: DataFrame, max_rows: int) -> DataFrame | None:
+    """Strides joined end to end without turning back; ``None`` if there could be over ``max_rows``."""
+    first = strides.toDF("src", "second", "before", "middle")
+    then = strides.toDF("middle", "after", "second_last", "dst")
+    arriving = first.groupBy("middle").agg(F.count("*").cast("double").alias("arriving"))
+    meetings = arriving.join(then.groupBy("middle").count(), "middle")
+    if (meetings.agg(F.sum(F.col("arriving") * F.col("count"))).first()[0] or 0) > max_rows:
+        return None
+    onward = join_lookup(first, then, ["middle"]).where(F.col("before") != F.col("after"))
+    return materialize(onward.select(strides.columns).distinct(), "strides")
+
+
+def _walk_tails(links: DataFrame, frontier: DataFrame) -> list[DataFrame]:
+    """Like ``_walk``, but doubling the stride for as long as that does not multiply the edges."""
+    strides = links.select("src", F.col("dst").alias("second"), F.col("src").alias("second_last"), "dst")
+    max_rows = _MAX_STRIDES_PER_LINK * links.count()
+    covered, length = frontier, 1
+    while (longer := _doubled(strides, max_rows)) is not None:
+        _, beyond = _walk(strides, covered, length, max_steps=1)
+        if beyond.isEmpty():
+            return [covered]
+        covered, strides, length = covered.union(beyond), longer, 2 * length
+    return _walk(strides, covered, length)
+
+
+def nearest_sources(links: DataFrame, sources: DataFrame, single_hops: int = _SINGLE_HOPS) -> DataFrame:
     """Each ``node`` reachable from the distinct nodes ``sources``, its ``hops`` and its ``source``.
 
-    Of equally near sources the smallest is given. Links must be symmetric: a neighbour then lies in
-    the previous, the same or the next layer, and only two layers have to be ruled out. Links into
-    visited nodes are dropped now and then, so a long tail is walked on what little is left.
+    Of equally near sources the smallest is given. Links must be symmetric. A few ``single_hops``
+    cover nearly all of a contact graph. What lies further out is mostly thin chains, which are
+    crossed in a logarithmic number of steps on the links that are left.
     """
     start = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
-    layers = [materialize(start, "layer")]
-    while True:
-        with _Adjacency(links) as adjacency:
-            for _ in range(_HOPS_PER_PRUNING):
-                if layers[-1].isEmpty():
-                    return reduce(DataFrame.union, layers)
-                layers.append(_next_layer(adjacency, layers[-2:]))
-        visited = reduce(DataFrame.union, layers[-_HOPS_PER_PRUNING:]).select(F.col("node").alias("dst"))
-        links = materialize(join_lookup(links, visited, ["dst"], "anti"), "links")
+    bands = _walk(links, materialize(start, "band"), 1, single_hops)
+    if not bands[-1].isEmpty():
+        visited = reduce(DataFrame.union, bands).select(F.col("node").alias("dst"))
+        left = materialize(join_lookup(links, visited, ["dst"], "anti"), "links")
+        bands[-1:] = _walk_tails(left, bands[-1])
+    return reduce(DataFrame.union, bands)
 
 
 def _relabel(

@@ -10,6 +10,7 @@ import pytest
 from airtally.operators.graph import connected_components, nearest_sources
 from airtally.operators.similarity import similar_sets
 from airtally.plans.contacts import social
+from airtally.scratch import materialize
 from tests.builders import call, data, rows_of, subscriber, text, write_dataset
 
 SUSPENDED = ["n3", "n30", "chain0", "loner"]
@@ -70,20 +71,36 @@ def test_a_long_chain_is_one_component(spark):
     assert (len(leaders), len(set(leaders))) == (2001, 1)
 
 
-def test_hops_go_on_after_the_links_are_pruned(spark):
-    steps = spark.range(28).selectExpr("id AS src", "id + 1 AS dst")
-    ends = spark.range(0, 29, 28).toDF("node")
-    reached = nearest_sources(steps.union(steps.select("dst", "src")), ends)
-    assert rows_of(reached) == [(node, *min((node, 0), (28 - node, 28))) for node in range(29)]
-
-
-def test_hops_from_suspended(spark, graph_dir, neighbours, either_size):
+def nearest(neighbours, sources):
     routes = defaultdict(list)
-    for source in SUSPENDED:
+    for source in sources:
         for node, hops in distances(neighbours, source).items():
             routes[node].append((hops, source))
-    expected = sorted((node, *min(options)) for node, options in routes.items())
-    assert rows_of(social.hops_from_suspended(spark, graph_dir)) == expected
+    return sorted((node, *min(options)) for node, options in routes.items())
+
+
+def test_hops_from_suspended(spark, graph_dir, neighbours, either_size):
+    assert rows_of(social.hops_from_suspended(spark, graph_dir)) == nearest(neighbours, SUSPENDED)
+
+
+@pytest.mark.parametrize(
+    ("length", "extra"),
+    [
+        (3000, [(700, -1), (-1, -2)]),
+        (90, [(node, node + 2 + node % 3) for node in range(0, 88, 11)]),
+        (14, [(7, -leaf) for leaf in range(1, 60)]),
+    ],
+    ids=["a long chain", "shortcuts that stop the doubling", "a hub that forbids it"],
+)
+def test_hops_far_from_every_source(spark, length, extra):
+    pairs = [(node, node + 1) for node in range(length)] + extra
+    links = pairs + [pair[::-1] for pair in pairs]
+    linked = defaultdict(set)
+    for source, target in links:
+        linked[source].add(target)
+    ends = spark.range(0, length + 1, length).toDF("node")
+    reached = nearest_sources(materialize(spark.createDataFrame(links, ["src", "dst"]), "links"), ends, 2)
+    assert rows_of(reached) == nearest(linked, [0, length])
 
 
 def test_calling_communities(spark, graph_dir, neighbours, either_size):

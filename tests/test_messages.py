@@ -71,7 +71,7 @@ def test_integers_must_be_json_integers_of_32_bits(spark):
 
 def test_volumes_must_be_json_numbers(spark):
     fit = {"7": 7.0, "-0.1": -0.1, "1e-7": 1e-7, "0.30000000000000004": 0.1 + 0.2}
-    unfit = dict.fromkeys(['"7"', '"NaN"', "true", "[7]", '{"mb": 7}', '{"mb": 7, "mb": 8}', "null"])
+    unfit = dict.fromkeys(['"7"', '"NaN"', "true", "[7]", '{"mb": 7}', '{"a": {"b": 7, "b": 8}}', "null"])
     assert_decodes(spark, "data_volume_mb", fit | unfit)
 
 
