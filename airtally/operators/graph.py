@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.config import UNKNOWN
+from airtally.functions.aggregates import sum_or_zero
 from airtally.operators.skew import (
     fits_broadcast,
     hot_key_filter,
@@ -28,15 +29,15 @@ _SINGLE_HOPS = 12
 _MAX_STRIDES_PER_LINK = 4
 
 
-class _Adjacency:
+class Adjacency:
     """Follows edges from one set of nodes after another, shuffling the edges at most once."""
 
     def __init__(self, edges: DataFrame):
         self._edges = edges
         self._by_source: DataFrame | None = None
-        self._hot = F.lit(False)
+        self._hot: Column | None = None
 
-    def __enter__(self) -> "_Adjacency":
+    def __enter__(self) -> "Adjacency":
         return self
 
     def __exit__(self, *_) -> None:
@@ -49,8 +50,7 @@ class _Adjacency:
         if fits_broadcast(nodes if sized_like is None else sized_like):
             joined = self._edges.join(F.broadcast(sources), "src")
         else:
-            edges = self._partitioned()
-            joined = edges.join(with_every_salt(sources, self._hot), ["src", "_salt"])
+            joined = self._join_partitioned(sources)
         return joined.withColumnRenamed("dst", "node")
 
     def iterate(self, nodes: DataFrame, gather: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
@@ -63,14 +63,16 @@ class _Adjacency:
                 nodes = written = materialize(nodes, "nodes")
         return nodes
 
-    def _partitioned(self) -> DataFrame:
+    def _join_partitioned(self, sources: DataFrame) -> DataFrame:
         if self._by_source is None:
-            hot = hot_key_filter(self._edges, ["src"])
-            if hot is not None:
-                self._hot = hot
-            salted = with_one_salt(self._edges, self._hot).repartition("src", "_salt")
-            self._by_source = salted.sortWithinPartitions("src", "_salt").persist()
-        return self._by_source
+            self._hot = hot_key_filter(self._edges, ["src"])
+        edges, keys = self._edges, ["src"]
+        if self._hot is not None:
+            edges, sources = with_one_salt(edges, self._hot), with_every_salt(sources, self._hot)
+            keys.append("_salt")
+        if self._by_source is None:
+            self._by_source = edges.repartition(*keys).sortWithinPartitions(*keys).persist()
+        return self._by_source.join(sources, keys)
 
 
 def _sender_chain(shares: DataFrame, senders: DataFrame, nodes: int, damping: float) -> DataFrame:
@@ -78,25 +80,24 @@ def _sender_chain(shares: DataFrame, senders: DataFrame, nodes: int, damping: fl
 
     The even share is what each of the ``nodes`` gets besides the flow along edges, namely
     ``(1 - damping * all senders' scores) / nodes``. It is held by one more node, ``UNKNOWN``, so that
-    no iteration has to wait for a total. That node pays every sender, and keeps its value except
-    for ``damping / nodes`` of what the senders lose: their old scores, less the flow among them,
-    less what it paid them.
+    no iteration has to wait for a total. That node pays every sender. It grows by
+    ``damping / nodes`` of what the senders together lose: their old scores, less the flow that they
+    keep among themselves, less what it paid them.
     """
-    hub = F.lit(UNKNOWN)
+    hub, sender, rate = F.lit(UNKNOWN), F.col("src"), damping / nodes
+
+    def edges(rows: DataFrame, src: Column, dst: Column, share: Column) -> DataFrame:
+        return rows.select(src.alias("src"), dst.alias("dst"), share.alias("share"))
+
     inner = join_lookup(shares, senders.toDF("dst"), ["dst"], "semi").select("src", "dst", "share")
-    hub_edges = F.stack(
-        F.lit(3),
-        *(hub, "src", F.lit(1.0)),
-        *("src", hub, F.lit(damping / nodes)),
-        *(hub, hub, F.lit(-damping / nodes)),
-    )
-    to_and_from_hub = (
-        inner.select("src", hub.alias("dst"), (F.col("share") * -damping / nodes).alias("share"))
-        .union(senders.select(hub_edges))
-        .groupBy("src", "dst")
-        .agg(F.sum("share") + (F.col("src") == F.col("dst")).cast("double"))
-    )
-    return inner.union(to_and_from_hub)
+    kept = inner.unionByName(senders, allowMissingColumns=True).groupBy("src")
+    parts = [
+        inner,
+        edges(senders, hub, sender, F.lit(1.0)),
+        edges(kept.agg(sum_or_zero("share").alias("kept")), sender, hub, rate * (1 - F.col("kept"))),
+        edges(senders, hub, hub, 1 - rate * F.count("*")),
+    ]
+    return reduce(DataFrame.union, parts)
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -118,14 +119,14 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     node_count, sender_count = nodes.agg(F.greatest(F.count("*"), F.lit(1)), F.count("sent")).first()
     senders = nodes.dropna(subset="sent").select(F.col("node").alias("src"), "sent")
     share = (damping * F.col("weight") / F.col("sent")).alias("share")
-    shares = join_lookup(edges, senders, ["src"]).select("src", "dst", share)
+    shares = materialize(join_lookup(edges, senders, ["src"]).select("src", "dst", share), "shares")
 
     chain = materialize(_sender_chain(shares, senders.select("src"), node_count, damping), "chain")
     first_even_share = (1 - damping * sender_count / node_count) / node_count
     start = F.when(F.col("dst") == UNKNOWN, first_even_share).otherwise(1 / node_count)
     scores = chain.where(F.col("src") == UNKNOWN).select(F.col("dst").alias("node"), start.alias("score"))
     inflow = F.sum(F.col("score") * F.col("share")).alias("score")
-    with _Adjacency(chain) as adjacency:
+    with Adjacency(chain) as adjacency:
         scores = adjacency.iterate(scores, lambda flows: flows.groupBy("node").agg(inflow), iterations - 1)
 
     even_share = scores.where(F.col("node") == UNKNOWN).select("score").scalar()
@@ -149,7 +150,7 @@ def propagate_labels(links: DataFrame, iterations: int = 10) -> DataFrame:
     def elect(votes: DataFrame) -> DataFrame:
         return votes.groupBy("node", "label").count().groupBy("node").agg(winner)
 
-    with _Adjacency(voters) as adjacency:
+    with Adjacency(voters) as adjacency:
         return adjacency.iterate(labels, elect, iterations)
 
 
@@ -161,7 +162,7 @@ def _walk(edges: DataFrame, start: DataFrame, length: int, max_steps: int | None
     """
     bands = [start]
     nearest = F.min(F.struct((F.col("hops") + length).alias("hops"), "source")).alias("nearest")
-    with _Adjacency(edges) as adjacency:
+    with Adjacency(edges) as adjacency:
         while len(bands) - 1 != max_steps and not bands[-1].isEmpty():
             reached = adjacency.follow(bands[-1]).groupBy("node").agg(nearest)
             # Spark would move an anti join ahead of the aggregation, where hubs make it lopsided.
@@ -212,12 +213,10 @@ def nearest_sources(links: DataFrame, sources: DataFrame, single_hops: int = _SI
     return reduce(DataFrame.union, bands)
 
 
-def _relabel(
-    rows: DataFrame, column: str, leaders: DataFrame, sized_like: DataFrame | None = None
-) -> DataFrame:
-    """Replace each node in ``column`` by its ``leader``, where it has one."""
+def _relabel(rows: DataFrame, column: str, leaders: DataFrame, **hints: DataFrame) -> DataFrame:
+    """Replace each node in ``column`` by its ``leader``, if any. ``hints`` go to ``join_lookup``."""
     lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
-    joined = join_lookup(rows, lookup, [column], "left", sized_like)
+    joined = join_lookup(rows, lookup, [column], "left", **hints)
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
@@ -242,7 +241,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not merges or not links.isEmpty():
         leaders = materialize(_lowest_neighbours(links, seed=len(merges)), "leaders")
         merges.append(materialize(_relabel(leaders, "leader", leaders), "leaders"))
-        contracted = _relabel(_relabel(links, "src", merges[-1]), "dst", merges[-1])
+        contracted = _relabel(_relabel(links, "src", merges[-1]), "dst", merges[-1], profile=links)
         links = materialize(contracted.where(F.col("src") != F.col("dst")).distinct(), "links")
     leaders = merges[-1]
     for later, earlier in pairwise(reversed(merges)):

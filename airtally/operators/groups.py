@@ -56,6 +56,8 @@ def possibly_repeated(
     can be taken from ``profile``, a cheaper frame that has at least the same keys, as often.
     """
     digest = F.xxhash64(*keys).alias("_digest")
-    counts = (rows if profile is None else profile).groupBy(digest).count()
+    digests = (rows if profile is None else profile).select(digest)
+    counts = digests.groupBy("_digest").count()
     repeated = materialize(counts.where(F.col("count") > 1).drop("count"), "repeated-keys")
-    return join_lookup(rows.select("*", digest), repeated, ["_digest"], "semi").drop("_digest")
+    kept = join_lookup(rows.select("*", digest), repeated, ["_digest"], "semi", profile=digests)
+    return kept.drop("_digest")

@@ -27,7 +27,7 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
 
     sizes = members.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
     holders = members.groupBy("item").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    shareable = join_lookup(join_lookup(members, holders, ["item"]), sizes, ["owner"])
+    shareable = join_lookup(join_lookup(members, holders, ["item"]), sizes, ["owner"], profile=members)
     ranked = with_total_before(
         shareable, "ahead", F.lit(1), ["owner"], [F.desc("holders"), "item"], profile=members
     )

@@ -74,6 +74,7 @@ def join_lookup(
     keys: Sequence[str],
     how: str = "inner",
     sized_like: DataFrame | None = None,
+    profile: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a ``lookup`` that has few rows per key; inner, left, semi or anti.
 
@@ -82,12 +83,13 @@ def join_lookup(
     tables, which saves sorting the facts; beyond that it is a sort-merge join, which can spill.
 
     Spark overestimates the size of a join, so if the lookup is itself a smaller table with a few
-    columns joined on, name that table as ``sized_like``.
+    columns joined on, name that table as ``sized_like``. If ``facts`` are costly to compute, name a
+    cheaper frame with the same keys as the ``profile`` in which to look for hot ones.
     """
     measured = lookup if sized_like is None else sized_like
     if fits_broadcast(measured):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    hot = hot_key_filter(facts, keys)
+    hot = hot_key_filter(facts if profile is None else profile, keys)
     if hot is not None:
         facts, lookup, keys = with_one_salt(facts, hot), with_every_salt(lookup, hot), [*keys, "_salt"]
     if fits_broadcast(measured, shuffle_partitions(facts.sparkSession)):

@@ -35,11 +35,12 @@ def predict_generations(labelled: DataFrame, train_before: date) -> DataFrame:
     sums = [F.sum(generation).alias(generation) for generation in GENERATIONS]
     overall = pairs.agg(*sums).fillna(0).first()
 
-    scored = labelled.where(~learned_from)
+    scored = asked = labelled.where(~learned_from)
     levels = {"cell": ["cell_id"], "customer": ["customer_id"], "pair": ["customer_id", "cell_id"]}
     for level, keys in levels.items():
         counts = F.struct(*sums, sum(map(F.sum, GENERATIONS)).alias("all"))
-        scored = join_lookup(scored, pairs.groupBy(keys).agg(counts.alias(level)), keys, "left")
+        learned = materialize(pairs.groupBy(keys).agg(counts.alias(level)), f"{level}-counts")
+        scored = join_lookup(scored, learned, keys, "left", profile=asked)
 
     def share(level: str, generation: str, prior: Column | float) -> Column:
         count, records = (F.coalesce(F.col(level)[name], F.lit(0)) for name in (generation, "all"))

@@ -86,6 +86,7 @@ def estimate_volumes(cleaned: DataFrame, train_before: date) -> DataFrame:
             (F.sum(residual) / (F.count("*") + _PRIOR_RECORDS)).alias("appetite"),
         )
     )
+    customers = materialize(customers, "appetites")
     log_mb = F.col("typical") + F.coalesce("appetite", F.lit(0.0))
     return join_lookup(fitted.where(~learned_from), customers, ["user_id"], "left").select(
         *("record_id", "user_id", "event_ts", "data_volume_mb"),

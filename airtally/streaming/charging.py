@@ -172,7 +172,7 @@ def _advance_spend(charges: DataFrame, so_far: DataFrame, levels: Sequence[int])
         for level in levels
     ]
     return (
-        join_lookup(ordered, so_far, keys, "left")
+        join_lookup(ordered, so_far, keys, "left", profile=charges)
         .groupBy(keys)
         .agg(
             (F.max(opening) + F.sum("cost")).alias("spent"),

@@ -56,14 +56,15 @@ class StreamRun:
         self, spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str] | None = None
     ) -> StreamingQuery:
         """Start ``writer``, with ``settings`` for whatever the session leaves unset."""
-        defaults = {**_STATE_SETTINGS, **(settings or {})}
-        own = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-        if self.partitions:
-            own["spark.sql.shuffle.partitions"] = str(self.partitions)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        defaults = {**_STATE_SETTINGS, **(settings or {})}
         # A query copies the session's settings as it starts, so they can be withdrawn right after.
-        with _STARTING, session_settings(spark, own):
-            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        with _STARTING:
+            own = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+            if self.partitions:
+                own["spark.sql.shuffle.partitions"] = str(self.partitions)
+            with session_settings(spark, own):
+                return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def for_each_batch(
         self,

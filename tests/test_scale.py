@@ -8,12 +8,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from airtally import decode_messages, mediate
+from airtally.operators.graph import Adjacency
 from airtally.operators.groups import contenders_for_least, first_of_each_group
 from airtally.operators.rating import mean_volume
 from airtally.operators.running import with_last_before, with_total_before
 from airtally.operators.skew import HOT_KEY_SETTING, join_lookup
 from airtally.reports import all_reports
-from airtally.scratch import SHARED_FOLDER_SETTING, scratch_path
+from airtally.scratch import SHARED_FOLDER_SETTING, materialize, scratch_path
 from airtally.session import session_settings
 from airtally.sources.dataset import read_table
 from tests.builders import DAY
@@ -87,6 +88,14 @@ def test_the_size_of_a_lookup_decides_how_it_is_joined(spark, explain, threshold
         assert strategy in explain(join_lookup(facts, lookup_of_8000_bytes, ["id"]))
 
 
+@pytest.mark.parametrize("source", ["id", "id % 2"], ids=["no hub", "hubs"])
+def test_an_iteration_shuffles_the_nodes_but_not_the_edges(spark, as_if_large, explain, source):
+    edges = materialize(spark.range(200).selectExpr(f"{source} AS src", "id + 1 AS dst"), "edges")
+    with Adjacency(edges) as adjacency:
+        plan = explain(adjacency.follow(spark.range(200).toDF("node")))
+    assert plan.count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, explain):
     assert re.search(r"WindowGroupLimit .* Partial", explain(REPORTS["top_spenders"](spark, sample_dir)))
 
