@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from airtally.operators.groups import join_groups
 from airtally.operators.skew import hot_key_filter, shuffle_partitions
-from airtally.scratch import materialize
+from airtally.scratch import cached, materialize
 
 
 @dataclass(frozen=True)
@@ -93,23 +93,27 @@ def _look_back(
     )
     within_slice = fold.in_order(name).over(_earlier_rows(slice_keys, ["_position"]))
     combined = fold.combine(F.col("_carried"), within_slice).cast(ordinary.schema[name].dataType)
+    # One slice to a task: hashing their numbers would give some tasks several and others none.
+    spread = slices.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
     # There is at most one carry for each hot key plus one for each shuffle partition.
-    sliced = join_groups(slices, F.broadcast(carries), slice_keys).withColumn(name, combined)
+    sliced = join_groups(spread, F.broadcast(carries), slice_keys).withColumn(name, combined)
     return ordinary.union(sliced.select(ordinary.columns))
 
 
 def _cut_into_slices(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     """Add ``_slice`` and ``_position``, which both ascend with ``order_by``.
 
-    The input partition breaks ties, so even identical rows are cut apart. The result is written
-    out because range bounds are sampled and would differ from one reading to the next.
+    The input partition breaks ties, so even identical rows are cut apart. Range bounds are sampled:
+    the input is cached to serve that extra pass, and the result written because the bounds would
+    differ from one reading to the next.
     """
-    numbered = (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(shuffle_partitions(rows.sparkSession), *order_by, "_origin")
-        .sortWithinPartitions(*order_by)
-        .drop("_origin")
-        .withColumn("_slice", F.spark_partition_id())
-        .withColumn("_position", F.monotonically_increasing_id())
-    )
-    return materialize(numbered, "hot-slices")
+    with cached(rows):
+        numbered = (
+            rows.withColumn("_origin", F.spark_partition_id())
+            .repartitionByRange(shuffle_partitions(rows.sparkSession), *order_by, "_origin")
+            .sortWithinPartitions(*order_by)
+            .drop("_origin")
+            .withColumn("_slice", F.spark_partition_id())
+            .withColumn("_position", F.monotonically_increasing_id())
+        )
+        return materialize(numbered, "hot-slices")

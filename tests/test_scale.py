@@ -138,7 +138,7 @@ def test_a_running_total_spreads_identical_rows_and_equals_one_window(lopsided):
     earlier = Window.partitionBy("key").orderBy("n").rowsBetween(Window.unboundedPreceding, -1)
     totals = with_total_before(lopsided, "before", F.lit(2), ["key"], ["n"])
     assert_same_rows(totals, lopsided.withColumn("before", 2 * F.count("*").over(earlier)))
-    assert busiest_task_share(totals.where("before >= 0")) < 0.25
+    assert busiest_task_share(totals.where("before >= 0")) < 0.11
 
 
 def test_a_last_value_is_carried_across_slices_that_have_none(spark, as_if_large):

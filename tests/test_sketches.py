@@ -8,7 +8,7 @@ import pytest
 from airtally.plans.inputs import stored_usage
 from airtally.plans.sketches import summaries
 from airtally.sources.dataset import read_table
-from airtally.sqlspec import self_contained
+from airtally.sqlspec import statement
 from tests.builders import rows_of
 from tests.comparison import run_sql
 
@@ -18,15 +18,13 @@ def data_dir(request, sample_root, awkward_dir) -> str:
     return awkward_dir if request.param == "awkward" else str(sample_root / "sf0.1")
 
 
-def exact(sql: str, data_dir: str) -> list[tuple]:
-    table = run_sql(self_contained(f"-- uses: stored_usage\n{sql}"), data_dir)
+def exact(name: str, data_dir: str) -> list[tuple]:
+    table = run_sql(statement(name), data_dir)
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def test_active_subscribers_are_within_five_percent_at_every_level(spark, data_dir):
-    sql = """SELECT cell_id, usage_month, count(*), count(DISTINCT customer_id) FROM stored_usage
-             WHERE customer_id IS NOT NULL GROUP BY CUBE (cell_id, usage_month)"""
-    truth = {row[:3]: row[3] for row in exact(sql, data_dir)}
+    truth = {row[:3]: row[3] for row in exact("exact_active_subscribers", data_dir)}
     found = {row[:3]: row[3] for row in rows_of(summaries.approx_active_subscribers(spark, data_dir))}
     assert found == pytest.approx(truth, rel=0.05, abs=2)
 
@@ -42,11 +40,7 @@ def test_sketches_of_the_same_people_add_records_but_no_subscribers(spark, awkwa
 
 
 def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, data_dir):
-    sql = """SELECT record_type, product_code, list(units ORDER BY units)
-             FROM (SELECT *, CASE record_type WHEN 'voice' THEN duration_sec
-                                  WHEN 'data' THEN data_volume_mb END AS units FROM stored_usage)
-             WHERE isfinite(units) AND units >= 0 GROUP BY ALL"""
-    groups = {row[:2]: row[2] for row in exact(sql, data_dir)}
+    groups = {row[:2]: row[2] for row in exact("sorted_usage_values", data_dir)}
     found = rows_of(summaries.approx_usage_quantiles(spark, data_dir))
     assert {row[:3] for row in found} == {(*key, p) for key in groups for p in (25, 50, 75, 90, 99)}
     for record_type, code, percentile, records, units in found:
@@ -58,16 +52,12 @@ def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, data_dir):
 
 
 def test_heavy_callees_are_exactly_those_over_the_threshold(spark, data_dir):
-    sql = """SELECT other_party, count(*) AS contacts, sum(contacts) OVER () AS everyone
-             FROM stored_usage WHERE other_party IS NOT NULL GROUP BY other_party
-             QUALIFY contacts * 500 >= everyone"""
-    assert rows_of(summaries.approx_heavy_callees(spark, data_dir)) == sorted(exact(sql, data_dir))
+    truth = sorted(exact("approx_heavy_callees", data_dir))
+    assert rows_of(summaries.approx_heavy_callees(spark, data_dir)) == truth
 
 
 def test_the_replay_screen_misses_nothing_and_rarely_errs(spark, data_dir):
-    sql = """SELECT record_id, count(*), (record_id IN (SELECT record_id FROM stored_usage)) IS TRUE
-             FROM raw_cdrs WHERE record_id IS NOT NULL GROUP BY record_id"""
-    truth = sorted(exact(sql, data_dir))
+    truth = sorted(exact("exact_replays", data_dir))
     found = rows_of(summaries.approx_replay_screen(spark, data_dir))
     assert [row[:2] for row in found] == [row[:2] for row in truth]
     outcomes = [(stored, flagged) for (*_, stored), (*_, flagged) in zip(truth, found)]
