@@ -2,6 +2,7 @@
 
 Ordinary groups take a plain window. The rows of hot groups are range-partitioned into consecutive
 slices instead. Each slice gets a window of its own, plus what the slices before it carry forward.
+Without keys the whole table is one group, which is always sliced.
 """
 
 from collections.abc import Callable, Sequence
@@ -77,13 +78,20 @@ def _look_back(
     order_by: Sequence[Column | str],
     profile: DataFrame | None,
 ) -> DataFrame:
+    if not keys:
+        return _look_back_in_slices(rows, name, fold, keys, order_by)
     in_one_window = fold.in_order(name).over(_earlier_rows(keys, order_by))
     hot = hot_key_filter(rows if profile is None else profile, keys)
     if hot is None:
         return rows.withColumn(name, in_one_window)
     ordinary = rows.where(~hot).withColumn(name, in_one_window)
+    return ordinary.union(_look_back_in_slices(rows.where(hot), name, fold, keys, order_by))
 
-    slices = _cut_into_slices(rows.where(hot), [*keys, *order_by])
+
+def _look_back_in_slices(
+    rows: DataFrame, name: str, fold: _Fold, keys: Sequence[str], order_by: Sequence[Column | str]
+) -> DataFrame:
+    slices = _cut_into_slices(rows, [*keys, *order_by])
     slice_keys = [*keys, "_slice"]
     carried = fold.in_order(name).over(_earlier_rows(keys, ["_slice"]))
     carries = (
@@ -92,12 +100,13 @@ def _look_back(
         .select(*slice_keys, carried.alias("_carried"))
     )
     within_slice = fold.in_order(name).over(_earlier_rows(slice_keys, ["_position"]))
-    combined = fold.combine(F.col("_carried"), within_slice).cast(ordinary.schema[name].dataType)
+    result_type = rows.select(fold.in_order(name)).schema[0].dataType
+    combined = fold.combine(F.col("_carried"), within_slice).cast(result_type)
     # One slice to a task: hashing their numbers would give some tasks several and others none.
     spread = slices.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
     # There is at most one carry for each hot key plus one for each shuffle partition.
     sliced = join_groups(spread, F.broadcast(carries), slice_keys).withColumn(name, combined)
-    return ordinary.union(sliced.select(ordinary.columns))
+    return sliced.select(rows.columns)
 
 
 def _cut_into_slices(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 HOT_KEY_SETTING = "spark.airtally.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
-MAX_HOT_KEYS = 2_000
+HOT_KEYS_PER_PARTITION = 4
 MAX_SALTS = 4_096
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 
@@ -31,21 +31,17 @@ def fits_broadcast(rows: DataFrame, parts: int = 1) -> bool:
 def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the keys with very many rows; ``None`` if there are no such keys.
 
-    Keys are counted in a sample, and the hashes of at most ``MAX_HOT_KEYS`` are fetched. The answer
-    only decides how work is spread over tasks. It never changes a result.
+    Keys are counted in a sample. A hot one reaches the configured number of rows and fills a quarter
+    of an average shuffle partition, so there are at most ``HOT_KEYS_PER_PARTITION`` for each
+    partition and all are fetched. The answer spreads work over tasks; it never changes a result.
     """
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
     digest = F.xxhash64(*keys)
-    busiest = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(digest.alias("digest"))
-        .count()
-        .where(F.col("count") >= threshold * fraction)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
+    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(digest.alias("digest")).count()
+    shares = HOT_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    least = F.greatest(F.lit(threshold * fraction), counts.agg(F.sum("count") / shares).scalar())
+    busiest = counts.where(F.col("count") >= least).collect()
     return digest.isin([row.digest for row in busiest]) if busiest else None
 
 
