@@ -38,10 +38,10 @@ class Training:
     sample_bytes: int = 32 << 20
     max_languages: int = 256
     epochs: int = 2
-    alpha: float = 1.0
-    beta: float = 0.01
-    l1: float = 0.005
-    l2: float = 0.1
+    alpha: float = 0.3
+    beta: float = 0.1
+    l1: float = 0.05
+    l2: float = 1.0
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,8 @@ from tests.llm.corpora import ODD_TEXTS, document_rows, frame, tally
 
 def jumbled_texts(count: int) -> list[str]:
     """Deliberate nonsense, made up to mix every kind of white space, case and composition."""
-    parts = [*" \t\n\r\x0b\x1c\x85\xa0\u1680\u180e\u2000\u2028\u3000", " ", " ", "  ", "\n\n", "'s", "'LL", "'"]
+    parts = [*" \t\n\r\x0b\x1c\x85\xa0\u1680\u180e\u2000\u2028\u3000", " ", " ", "  ", "\n\n"]
+    parts += ["'s", "'LL", "'"]
     parts += [*"aAΣİßé\u0301\u0338가\u1161\u11a87²😀=!", "the", "ing", "<|endoftext|>", "<|", "|>"]
     draw = random.Random(5)
     return ["".join(draw.choices(parts, k=draw.randint(1, 20))) for _ in range(count)]

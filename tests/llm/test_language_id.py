@@ -44,7 +44,8 @@ def test_held_out_labels_and_sources_change_nothing(spark, tmp_path_factory):
 
 def test_calibrated_scores_match_the_share_of_right_answers(spark):
     # Three labels in ten are made wrong on purpose, so 0.7 is the honest confidence.
-    rows = [(at, text, "de" if at % 10 < 3 else "en", "site", 0) for at, text, *_ in labelled(range(0, 6_000, 3))]
+    english = labelled(range(0, 6_000, 3))
+    rows = [(at, text, "de" if at % 10 < 3 else "en", "site", 0) for at, text, *_ in english]
     model = train_language_classifier(frame(spark, rows))
     unseen = frame(spark, labelled(range(9_000, 9_900, 3)))
     scores = [row.score for (row,) in unseen.select(predict_language(spark, model)).collect()]
