@@ -8,12 +8,19 @@ import json
 import os
 import re
 import struct
+import unicodedata
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from pathlib import Path
 
+import tiktoken
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
+# What a byte-level pre-tokenizer takes for a word.
+BYTE_LEVEL_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 _REMEMBERED_CHUNKS = 500_000
 _REMEMBERED_CHARS = 64
 
@@ -48,6 +55,25 @@ def packed_ids(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def merge_pairs(model: dict) -> list[list[str]]:
+    """A BPE model's merges in order of rank, whichever of the two notations its file uses."""
+    return [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+
+
+def steps_of(component: dict | None) -> list[dict]:
+    """The steps of a normalizer or pre-tokenizer, which may be absent, single or a sequence."""
+    return component.get("normalizers", component.get("pretokenizers", [component])) if component else []
+
+
+def unsupported_options(settings: dict) -> list[str]:
+    """What sets a tokenizer apart from plain byte-pair encoding."""
+    model, splitters = settings["model"], steps_of(settings["pre_tokenizer"])
+    used = [name for name in _MODEL_OPTIONS if model.get(name)]
+    used += [name for name in _TOKEN_OPTIONS if any(token[name] for token in settings["added_tokens"])]
+    used += ["add_prefix_space" for step in splitters if step.get("add_prefix_space")]
+    return used if model["type"] == "BPE" else [model["type"]]
+
+
 def _encodes_word_by_word(settings: dict) -> bool:
     """Whether cutting a text at the end of each word is sure to leave its tokens unchanged."""
     normalizer, splitter = settings["normalizer"], settings["pre_tokenizer"] or {}
@@ -86,9 +112,50 @@ def remembering(encode: Callable[[str], Sequence[int]], settings: dict) -> Calla
     return lambda text: b"".join(map(memo.__getitem__, _CHUNK.findall(text)))
 
 
+def byte_spellings() -> dict[str, int]:
+    """Byte-level vocabularies spell visible Latin-1 bytes as themselves and the rest from U+0100 on."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [byte for byte in range(0x100) if byte not in visible]
+    return {chr(byte): byte for byte in visible} | {chr(0x100 + at): byte for at, byte in enumerate(hidden)}
+
+
+def _is_settled(character: str) -> bool:
+    category = unicodedata.category(character)
+    return category[0] in "PS" or "Cn" != category == unicodedata.ucd_3_2_0.category(character)
+
+
+def has_settled_characters(text: str) -> bool:
+    """Whether all Unicode versions since 3.2, and so all libraries, split and normalize ``text`` alike."""
+    return text.isascii() or all(map(_is_settled, set(text)))
+
+
+def _as_ranks(settings: dict) -> tiktoken.Encoding | None:
+    """The same tokenizer in tiktoken, if it is a plain byte-level BPE whose ids follow its merges."""
+    model, splitter, spellings = settings["model"], settings["pre_tokenizer"] or {}, byte_spellings()
+    if unsupported_options(settings) or settings["normalizer"] or model["end_of_word_suffix"]:
+        return None
+    ids, special = model["vocab"], {token["content"]: token["id"] for token in settings["added_tokens"]}
+    merged = [ids[left + right] for left, right in merge_pairs(model)]
+    if not splitter.get("use_regex") or merged != sorted(set(merged)) or not ids.keys() >= spellings.keys():
+        return None
+    ranks = {bytes(map(spellings.get, token)): rank for token, rank in ids.items() if token not in special}
+    return tiktoken.Encoding("corpus", pat_str=BYTE_LEVEL_WORD, mergeable_ranks=ranks, special_tokens=special)
+
+
 def library_encoder(definition: str) -> Callable[[str], bytes]:
-    """Encoding by the ``tokenizers`` library, without truncation, padding or added special tokens."""
-    settings, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
+    """The ids that the ``tokenizers`` library gives, without truncation, padding or added special tokens.
+
+    tiktoken gets the same ids several times faster, and is used wherever it applies.
+    """
+    ranked, tokenizer = _as_ranks(json.loads(definition)), Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return remembering(lambda text: tokenizer.encode(text, add_special_tokens=False).ids, settings)
+
+    def encode(text: str) -> bytes:
+        if ranked and has_settled_characters(text):
+            # Its pattern engine gives up on a run of about a million spaces.
+            with suppress(ValueError):
+                return ranked.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        return packed_ids(tokenizer.encode(text, add_special_tokens=False).ids)
+
+    return encode

@@ -8,7 +8,6 @@ from collections import Counter
 import pytest
 from tokenizers import Tokenizer
 
-from airtally.llm import tokenizing
 from airtally.llm.bpe import BpeCodec, merge_symbols
 from airtally.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, token_digests
 from airtally.llm.tokenizing import library_encoder, packed_ids, read_definition, tokenizer_path
@@ -24,6 +23,12 @@ def jumbled_texts(count: int) -> list[str]:
     return ["".join(draw.choices(parts, k=draw.randint(1, 20))) for _ in range(count)]
 
 
+def texts_across_unicode() -> list[str]:
+    """Characters from all over Unicode, each between letters, digits, marks and punctuation."""
+    points = [*range(0x300), *range(0x300, 0xD800, 13), *range(0xE000, 0x20000, 13)]
+    return ["A{0}a 1{0}1 !{0}'s e\u0301{0}\u0316".format(chr(point)) for point in points]
+
+
 def test_merges_go_by_rank_then_from_the_left_and_skip_what_is_stale():
     merges = {(2, 3): (0, 23), (1, 2): (1, 12), (1, 1): (2, 11), (1, 23): (3, 123), (11, 11): (4, 1111)}
     assert merge_symbols([1, 2, 3], merges) == [123]
@@ -58,12 +63,11 @@ def test_digests_of_a_whole_corpus(spark, mixed_dir, mixed_rows, empty_dir):
 
 
 @pytest.mark.parametrize("prefix_space", [False, True])
-def test_the_memo_never_changes_the_ids(monkeypatch, prefix_space):
-    monkeypatch.setattr(tokenizing, "_REMEMBERED_CHUNKS", 50)
+def test_the_fast_encoder_never_changes_the_ids(prefix_space):
     settings = json.loads(read_definition(tokenizer_path(BYTE_TOKENIZER)))
     settings["pre_tokenizer"]["add_prefix_space"] = prefix_space
     library, encode = Tokenizer.from_str(json.dumps(settings)), library_encoder(json.dumps(settings))
-    for text in jumbled_texts(2_000):
+    for text in [*jumbled_texts(2_000), *texts_across_unicode(), "", " " * 1_100_000 + "a"]:
         assert encode(text) == packed_ids(library.encode(text, add_special_tokens=False).ids)
 
 
