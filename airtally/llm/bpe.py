@@ -1,27 +1,39 @@
 """Byte-pair encoding and decoding with the vocabulary and merges of a ``tokenizer.json`` file.
 
-The file's own normalizer and pre-tokenizer cut a text into words, so that character classes agree with
-the ``tokenizers`` library in every Unicode version. Merging and decoding are done here.
+Each worker remembers the ids of the words that it has met, so most words are merged only once.
 """
 
 import heapq
 import json
-import re
-from collections.abc import Mapping
+import unicodedata
+from collections.abc import Callable, Mapping
+from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from airtally.llm.expressions import whole_text
-from airtally.llm.tokenizing import ID_BYTES, read_definition, remembering
+from airtally.llm.tokenizing import (
+    BYTE_LEVEL_WORD,
+    ID_BYTES,
+    byte_spellings,
+    has_settled_characters,
+    merge_pairs,
+    packed_ids,
+    read_definition,
+    steps_of,
+    unsupported_options,
+)
 from airtally.llm.workers import map_slices, per_worker
 
-_UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
-_UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
+_REMEMBERED_WORDS = 600_000
+_REMEMBERED_CHARS = 32
 
 
 def merge_symbols(symbols: list[int], merges: Mapping[tuple[int, int], tuple[int, int]]) -> list[int]:
@@ -32,86 +44,128 @@ def merge_symbols(symbols: list[int], merges: Mapping[tuple[int, int], tuple[int
     """
     ids = [None, *symbols, None]
     before, after = list(range(-1, len(ids) - 1)), list(range(1, len(ids) + 1))
-    queue = []
-
-    def offer(left: int) -> None:
-        if merge := merges.get((ids[left], ids[after[left]])):
-            heapq.heappush(queue, (merge, left))
-
-    for left in range(1, len(symbols)):
-        offer(left)
+    queue = [(merge, left) for left, merge in enumerate(map(merges.get, zip(ids, ids[1:]))) if merge]
+    heapq.heapify(queue)
     while queue:
         merge, left = heapq.heappop(queue)
         right = after[left]
-        if merges.get((ids[left], ids[right])) != merge:
+        if merges.get((ids[left], ids[right])) is not merge:
             continue
-        ids[left], ids[right] = merge[1], None
-        after[left] = after[right]
-        before[after[left]] = left
-        offer(before[left])
-        offer(left)
+        previous, merged, following = before[left], merge[1], after[right]
+        ids[left], ids[right] = merged, None
+        after[left], before[following] = following, left
+        if merge := merges.get((ids[previous], merged)):
+            heapq.heappush(queue, (merge, previous))
+        if merge := merges.get((merged, ids[following])):
+            heapq.heappush(queue, (merge, left))
     return [symbol for symbol in ids if symbol is not None]
 
 
-def _byte_spellings() -> dict[str, int]:
-    """Byte-level vocabularies spell visible Latin-1 bytes as themselves and the rest from U+0100 on."""
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [byte for byte in range(0x100) if byte not in visible]
-    return {chr(byte): byte for byte in visible} | {chr(0x100 + at): byte for at, byte in enumerate(hidden)}
+def _normalizing_step(step: dict) -> Callable[[str], str]:
+    match step:
+        case {"type": "NFC"}:
+            return partial(unicodedata.normalize, "NFC")
+        case {"type": "Lowercase"}:
+            # Tokenizers lower-case one character at a time, and so know no final sigma.
+            return lambda text: text.replace("Σ", "σ").lower()
+        case {"type": "Replace", "pattern": {"Regex": pattern}, "content": content} if "\\" not in content:
+            return partial(regex.sub, pattern, content)
+    raise ValueError(f"The normalizer {step} is not supported")
+
 
+def _word_pattern(settings: dict) -> str:
+    match steps_of(settings["pre_tokenizer"]):
+        case [{"type": "ByteLevel", "use_regex": True}]:
+            return BYTE_LEVEL_WORD
+        case [
+            {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "use_regex": False},
+        ]:
+            return pattern
+    raise ValueError(f"The pre-tokenizer {settings['pre_tokenizer']} is not supported")
 
-def _check_supported(settings: dict) -> None:
-    model, decoder = settings["model"], (settings["decoder"] or {}).get("type")
-    used = [name for name in _UNSUPPORTED_OPTIONS if model.get(name)]
-    used += [name for name in _UNSUPPORTED_TOKEN_OPTIONS if any(it[name] for it in settings["added_tokens"])]
-    used += [kind for kind in (model["type"], decoder) if kind not in ("BPE", "ByteLevel", None)]
-    if used:
-        raise ValueError(f"The tokenizer uses what is not supported: {', '.join(used)}")
+
+def _word_splitter(settings: dict) -> Callable[[str], list[str]]:
+    """A function from a text to its normalized words. It is an error if the settings are not supported.
+
+    Where the result could depend on the Unicode version, the tables of the ``tokenizers`` library decide.
+    """
+    decoders = [step["type"] for step in steps_of(settings["decoder"]) if step["type"] != "ByteLevel"]
+    if unsupported := unsupported_options(settings) + decoders:
+        raise ValueError(f"The tokenizer uses what is not supported: {', '.join(unsupported)}")
+    steps = [_normalizing_step(step) for step in steps_of(settings["normalizer"])]
+    pattern = regex.compile(_word_pattern(settings))
+    without_model = settings | {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+    normalizer = Tokenizer.from_str(json.dumps(without_model)).normalizer
+    splitter = pre_tokenizers.Split(Regex(pattern.pattern), "removed", invert=True)
+
+    def words(text: str) -> list[str]:
+        if not has_settled_characters(text):
+            normal = normalizer.normalize_str(text) if normalizer else text
+            return [word for word, _ in splitter.pre_tokenize_str(normal)]
+        for step in steps:
+            text = step(text)
+        return [match[0] for match in pattern.finditer(text)] if pattern.groups else pattern.findall(text)
+
+    return words
+
+
+class _Memo(dict):
+    """The ids of short words. When full it keeps its older half, where the frequent words are."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self._encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._encode(word)
+        if len(self) == _REMEMBERED_WORDS:
+            for newer in list(islice(self, _REMEMBERED_WORDS // 2, None)):
+                del self[newer]
+        if len(word) <= _REMEMBERED_CHARS:
+            self[word] = ids
+        return ids
 
 
 class _Vocabulary:
     """One worker's tables for a tokenizer."""
 
     def __init__(self, definition: str):
-        settings, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
+        settings, spellings = json.loads(definition), byte_spellings()
         model = settings["model"]
-        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
-        self._ids, self._word_end = model["vocab"], model["end_of_word_suffix"] or ""
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self._merges = {
-            (self._ids[left], self._ids[right]): (rank, self._ids[left + right])
-            for rank, (left, right) in enumerate(pairs)
-        }
+        ids, word_end = model["vocab"], model["end_of_word_suffix"] or ""
+        self._words, self._memo = _word_splitter(settings), _Memo(self._encode_word)
+        self._inner_bytes = {byte: ids.get(letter) for letter, byte in spellings.items()}
+        self._last_bytes = {byte: ids.get(letter + word_end) for letter, byte in spellings.items()}
+        ranked = enumerate(merge_pairs(model))
+        self._merges = {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in ranked}
         self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        longest_first = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
-        self._added_pattern = re.compile(f"({longest_first or '(?!)'})")
-        self._encode = remembering(self._encode_text, settings)
+        longest_first = "|".join(map(regex.escape, sorted(self._added, key=len, reverse=True)))
+        self._added_pattern = regex.compile(f"({longest_first or '(?!)'})")
 
         self._spells_bytes = settings["decoder"] is not None
-        spellings = _byte_spellings() if self._spells_bytes else {}
+        letters = spellings.keys() if self._spells_bytes else set()
         tokens = {
-            number: bytes(map(spellings.get, token)) if spellings.keys() >= set(token) else token.encode()
-            for token, number in (self._ids | self._added).items()
+            number: bytes(map(spellings.get, token)) if letters >= set(token) else token.encode()
+            for token, number in (ids | self._added).items()
         }
         self._tokens = pa.array([tokens.get(number, b"") for number in range(max(tokens) + 1)], pa.binary())
 
-    def _encode_word(self, word: str) -> list[int]:
-        letters = [*word[:-1], word[-1:] + self._word_end]
-        return merge_symbols([self._ids[letter] for letter in letters if letter in self._ids], self._merges)
+    def _encode_word(self, word: str) -> bytes:
+        spelled = word.encode()
+        symbols = [*map(self._inner_bytes.get, spelled[:-1]), *map(self._last_bytes.get, spelled[-1:])]
+        return packed_ids(merge_symbols([symbol for symbol in symbols if symbol is not None], self._merges))
 
-    def _encode_text(self, text: str) -> list[int]:
-        ids = []
-        for part in filter(None, self._added_pattern.split(text)):
+    def _encode_text(self, text: str) -> bytes:
+        pieces = []
+        for part in self._added_pattern.split(text):
             if part in self._added:
-                ids.append(self._added[part])
-                continue
-            normal = self._normalizer.normalize_str(part) if self._normalizer else part
-            for word, _ in self._splitter.pre_tokenize_str(normal) if self._splitter else [(normal, None)]:
-                ids += self._encode_word(word)
-        return ids
+                pieces.append(packed_ids([self._added[part]]))
+            else:
+                pieces += map(self._memo.__getitem__, self._words(part))
+        return b"".join(pieces)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        return pa.array(map(self._encode, texts.to_pylist()), pa.binary())
+        return pa.array(map(self._encode_text, texts.to_pylist()), pa.binary())
 
     def decode(self, encoded: pa.Array) -> pa.Array:
         rows = encoded.to_pylist()
@@ -135,7 +189,8 @@ class BpeCodec:
 
     def __init__(self, spark: SparkSession, path: str):
         definition = read_definition(path)
-        _check_supported(json.loads(definition))
+        # Unsupported settings fail here, not in the first task.
+        _word_splitter(json.loads(definition))
         self._vocabulary = per_worker(spark, definition, _Vocabulary)
 
     def encode(self, text: Column | str) -> Column:

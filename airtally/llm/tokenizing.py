@@ -1,4 +1,4 @@
-"""Tokenizer files, and encoding that works each distinct word out only once.
+"""Reading ``tokenizer.json`` files, and encoding with the installed libraries.
 
 Token ids travel as binary values of little-endian unsigned 32-bit integers, which a trainer can map
 straight into memory.
@@ -6,7 +6,6 @@ straight into memory.
 
 import json
 import os
-import re
 import struct
 import unicodedata
 from collections.abc import Callable, Sequence
@@ -21,20 +20,6 @@ ID_BYTES = 4
 BYTE_LEVEL_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
-_REMEMBERED_CHUNKS = 500_000
-_REMEMBERED_CHARS = 64
-
-# The characters with the Unicode property White_Space.
-_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-
-# The normalizers and the split pattern that are known to look no further than the end of a word.
-_LOCAL_NORMALIZERS = (
-    {"type": "NFC"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
-_LOCAL_SPLIT = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -74,44 +59,6 @@ def unsupported_options(settings: dict) -> list[str]:
     return used if model["type"] == "BPE" else [model["type"]]
 
 
-def _encodes_word_by_word(settings: dict) -> bool:
-    """Whether cutting a text at the end of each word is sure to leave its tokens unchanged."""
-    normalizer, splitter = settings["normalizer"], settings["pre_tokenizer"] or {}
-    normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
-    first, *later = splitter.get("pretokenizers", [splitter])
-    by_bytes = first.get("type") == "ByteLevel" and first["use_regex"] and not first["add_prefix_space"]
-    by_pattern = first.get("pattern") == _LOCAL_SPLIT and first["invert"] and first["behavior"] == "Removed"
-    return (
-        (by_bytes or by_pattern)
-        and all(step["type"] == "ByteLevel" for step in later)
-        and all(step in _LOCAL_NORMALIZERS for step in normalizers)
-        and not any(it["rstrip"] or re.search(r"\s", it["content"]) for it in settings["added_tokens"])
-    )
-
-
-class _Memo(dict):
-    """The ids of short chunks of text. It starts afresh when full, which bounds its size."""
-
-    def __init__(self, encode: Callable[[str], Sequence[int]]):
-        self._encode = encode
-
-    def __missing__(self, chunk: str) -> bytes:
-        ids = packed_ids(self._encode(chunk))
-        if len(self) == _REMEMBERED_CHUNKS:
-            self.clear()
-        if len(chunk) <= _REMEMBERED_CHARS:
-            self[chunk] = ids
-        return ids
-
-
-def remembering(encode: Callable[[str], Sequence[int]], settings: dict) -> Callable[[str], bytes]:
-    """``encode`` with binary results, and a memo of words if the tokenizer's ``settings`` allow one."""
-    if not _encodes_word_by_word(settings):
-        return lambda text: packed_ids(encode(text))
-    memo = _Memo(encode)
-    return lambda text: b"".join(map(memo.__getitem__, _CHUNK.findall(text)))
-
-
 def byte_spellings() -> dict[str, int]:
     """Byte-level vocabularies spell visible Latin-1 bytes as themselves and the rest from U+0100 on."""
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]

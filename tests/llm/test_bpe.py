@@ -38,9 +38,10 @@ def test_merges_go_by_rank_then_from_the_left_and_skip_what_is_stale():
 
 
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
-def test_ids_and_decoded_texts_equal_the_library(spark, name):
+def test_ids_and_decoded_texts_equal_the_library(spark, monkeypatch, name):
+    monkeypatch.setattr("airtally.llm.bpe._REMEMBERED_WORDS", 1_000)
     library, codec = Tokenizer.from_file(tokenizer_path(name)), BpeCodec(spark, tokenizer_path(name))
-    texts = [*ODD_TEXTS, *jumbled_texts(3_000)]
+    texts = [*ODD_TEXTS, *jumbled_texts(3_000), *texts_across_unicode()]
     ids = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
     encoded = frame(spark, document_rows(texts)).select("doc_id", codec.encode("text"))
     assert dict(encoded.collect()) == dict(enumerate(map(packed_ids, ids)))

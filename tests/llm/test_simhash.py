@@ -12,7 +12,7 @@ from xxhash import xxh64_intdigest
 from airtally.llm.hamming_trie import _task_sized_pairs, spanning_links
 from airtally.llm.queries import near_duplicates
 from airtally.llm.simhash import drop_near_duplicates
-from tests.llm.corpora import document_rows, frame, prose, tally, with_clashing_columns
+from tests.llm.corpora import document_rows, frame, prose, tally, with_clashing_columns, write_dataset
 
 FINGERPRINT = pa.schema({"fingerprint": pa.int64()})
 ALL_BITS = 2**64 - 1
