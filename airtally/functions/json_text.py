@@ -1,5 +1,7 @@
 """Strict readings of JSON text, built on ``from_json``."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
@@ -7,6 +9,9 @@ from pyspark.sql.types import ArrayType, DataType
 from airtally.functions.evaluation import evaluated_once
 
 _STANDARD_JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+_KEY = rf'"{_REST_OF_STRING}(?=\s*+:)'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 
 def with_json_object(
@@ -29,11 +34,39 @@ def with_json_object(
     )
 
 
+def needs_marking(text: Column, text_keys: Iterable[str], number_keys: Iterable[str]) -> Column:
+    """Whether reading every value as a string might confuse or respell those under these keys.
+
+    ``from_json`` reads ``7`` and ``"7"`` as the same string, and passes ``1.50`` through a double. Neither
+    matters unless a number key has a string, a text key has something else, or a key is hidden by escapes.
+    """
+
+    def key_before(keys: Iterable[str], initial: str) -> str:
+        return rf'(?=\s*+:\s*+{initial})(?<="(?:{"|".join(keys)})")'
+
+    mistyped = key_before(text_keys, '[^"n]'), key_before(number_keys, '"')
+    return text.contains("\\u00") | text.rlike(f'"(?:{"|".join(mistyped)})')
+
+
+def mark_values(text: Column) -> Column:
+    """JSON ``text`` with an ``s`` in front of each string value, and each number in quotes."""
+    strings = F.regexp_replace(text, rf'\G((?:[^"]++|{_KEY})*+)"({_REST_OF_STRING})', '$1"s$2')
+    next_number = rf'\G((?:[^"0-9-]++|"{_REST_OF_STRING})*+)({_NUMBER})(?=\s*+[,}}\]])'
+    return F.regexp_replace(strings, next_number, '$1"$2"')
+
+
+def unmarked(value: Column) -> Column:
+    """A value read from marked JSON as it was written: a string's content, or else its JSON text."""
+    numbers = F.regexp_replace(value, rf'\G((?:[^"]++|{_KEY}|"s{_REST_OF_STRING})*+)"([^"]*+)"', "$1$2")
+    nested = F.regexp_replace(numbers, rf'\G((?:[^"]++|{_KEY})*+)"s({_REST_OF_STRING})', '$1"$2')
+    return F.when(value.startswith("s"), F.substr(value, F.lit(2))).otherwise(nested)
+
+
 def json_integer(value: Column) -> Column:
-    """The variant ``value`` if it is a JSON integer of 32 bits, else null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
+    """The JSON text ``value`` if it is an integer of 32 bits, else null."""
+    return value.try_cast("int")
 
 
 def json_number(value: Column) -> Column:
-    """The variant ``value`` if it is a JSON number, else null. Quoted digits are no number."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+    """The JSON text ``value`` if it is a number, else null. One too large has come back as "Infinity"."""
+    return F.btrim(value, F.lit('"')).try_cast("double")

@@ -1,26 +1,48 @@
 """Usage records to JSON messages and back."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, VariantType
+from pyspark.sql.types import StructField
 
 from airtally.functions.evaluation import evaluated_once
-from airtally.functions.json_text import json_integer, json_number, with_json_object
+from airtally.functions.json_text import (
+    json_integer,
+    json_number,
+    mark_values,
+    needs_marking,
+    unmarked,
+    with_json_object,
+)
 from airtally.functions.utc import parse_instant
 from airtally.schemas import DOUBLE, INSTANT, INT, JSON_KEYS, RECORD, TEXT, struct_of
 
-# Measures are read as variants and times as text, which accept any JSON value. A value of the
-# wrong kind then costs only its own field, and a parse error always means broken JSON.
-_WIRE_SCHEMA = struct_of(
-    **{
-        JSON_KEYS[field.name]: VariantType() if field.dataType in (INT, DOUBLE) else TEXT
-        for field in RECORD
-    }
-)
+# Every field is read as text, which accepts any JSON value. A value of the wrong kind then costs
+# only its own field, and a parse error always means broken JSON.
+_WIRE_SCHEMA = struct_of(**dict.fromkeys(JSON_KEYS.values(), TEXT))
+_NUMBER_KEYS = [JSON_KEYS[field.name] for field in RECORD if field.dataType in (INT, DOUBLE)]
+_TEXT_KEYS = [key for key in JSON_KEYS.values() if key not in _NUMBER_KEYS]
 _CONVERTERS = {INT: json_integer, DOUBLE: json_number, INSTANT: parse_instant}
 _TIME_ON_THE_WIRE = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
 
+def _with_wire_fields(messages: DataFrame) -> DataFrame:
+    """Add ``_json``, the fields as text. The few messages with mistyped values take a longer way."""
+    text, marked, fields = F.col("msg_value"), F.col("_marked"), F.col("_json")
+    flagged = messages.withColumn("_marked", needs_marking(text, _TEXT_KEYS, _NUMBER_KEYS))
+    readable = F.when(marked, mark_values(text)).otherwise(text)
+    parsed = with_json_object(flagged, "_json", readable, _WIRE_SCHEMA, JSON_KEYS["record_id"])
+
+    def restored(texts: Column) -> Column:
+        values = {key: texts[at] for at, key in enumerate(_TEXT_KEYS)}
+        return F.struct(*(values.get(key, fields[key]).alias(key) for key in _WIRE_SCHEMA.names))
+
+    texts = F.transform(F.array(*(fields[key] for key in _TEXT_KEYS)), unmarked)
+    as_written = F.when(marked & fields.isNotNull(), F.transform(F.array(texts), restored)[0])
+    return parsed.withColumn("_json", as_written.otherwise(fields))
+
+
 def _typed(field: StructField) -> Column:
     value = F.col(f"_json.{JSON_KEYS[field.name]}")
     convert = _CONVERTERS.get(field.dataType)
@@ -33,14 +55,13 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     No message is dropped. One that is not exactly one JSON object gets 14 nulls; in the others, a
     missing or unfit value nulls that field alone. Keys are case-sensitive and extra ones ignored.
     """
-    id_key = JSON_KEYS["record_id"]
-    parsed = with_json_object(messages, "_json", F.col("msg_value"), _WIRE_SCHEMA, id_key)
+    parsed = _with_wire_fields(messages)
     record = F.struct(*map(_typed, RECORD), F.col("_json").isNotNull().alias("decodable"))
     return parsed.withColumn("_record", evaluated_once(record)).select(*messages.columns, "_record.*")
 
 
-def encode_records(records: DataFrame, key: str = "record_id") -> DataFrame:
-    """One message per record: the column ``key`` as ``msg_key``, and JSON as ``msg_value``.
+def encode_records(records: DataFrame, key: str = "record_id", keep: Sequence[str] = ()) -> DataFrame:
+    """One message per record: the column ``key`` as ``msg_key``, JSON as ``msg_value``, and any to ``keep``.
 
     Decoding gives the record back exactly, except that JSON has no way to write an infinite or NaN
     volume, which is left out like a null.
@@ -52,4 +73,5 @@ def encode_records(records: DataFrame, key: str = "record_id") -> DataFrame:
     return records.select(
         F.col(key).cast("string").alias("msg_key"),
         F.to_json(payload, _TIME_ON_THE_WIRE).alias("msg_value"),
+        *keep,
     )

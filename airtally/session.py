@@ -11,8 +11,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Otherwise a repeated key deep inside a mistyped measure spoils the whole message.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a Python call site for every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Let iterations, micro-batches and restarted queries reuse the code already generated for them.

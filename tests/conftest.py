@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from airtally.session import build_session, session_settings
+from airtally.session import RECOMMENDED_SETTINGS, build_session, session_settings
 from tests.awkward_dataset import AS_IF_LARGE, write_awkward_dataset
 
 
@@ -25,8 +25,19 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def plain_spark(spark):
+    """A session with Spark's own defaults for all that a session can set."""
+    session = spark.newSession()
+    for key in filter(session.conf.isModifiable, RECOMMENDED_SETTINGS):
+        session.conf.unset(key)
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample datasets sf0.01 and sf0.1", 2)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
