@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airtally.operators.metrics import count_by_type
 from airtally.scratch import scratch_path
 from airtally.sources.channels import MessageFolder
-from airtally.sources.csv_files import read_subscriptions, write_lookup
+from airtally.sources.csv_files import has_line_breaks, read_subscriptions, write_lookup
 from airtally.sources.dataset import archived_messages, read_table
 from airtally.sources.store import read_cleaned, write_cleaned
 from airtally.streaming.runner import StreamRun, wait_for
@@ -33,6 +33,6 @@ def records_per_store_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscriptions_via_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subscriptions as read back from a CSV export."""
-    path = scratch_path(spark, "subscriptions")
-    write_lookup(read_table(spark, data_dir, "subscriptions"), path)
-    return read_subscriptions(spark, path, multiline=True)
+    path, subscriptions = scratch_path(spark, "subscriptions"), read_table(spark, data_dir, "subscriptions")
+    write_lookup(subscriptions, path)
+    return read_subscriptions(spark, path, has_line_breaks(subscriptions))

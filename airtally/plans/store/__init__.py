@@ -1 +1 @@
-"""Upkeep of the cleaned store: late corrections, rebuilt days and compaction."""
+"""Upkeep of the cleaned store: late corrections, rebuilt days, erasure and compaction."""

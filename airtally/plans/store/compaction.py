@@ -1,14 +1,12 @@
 """Rewriting the many small files that continuous appends leave into a few large ones."""
 
-import math
-from functools import reduce
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.utc import utc_month
+from airtally.operators.skew import join_lookup, shuffle_partitions
 from airtally.scratch import materialize
-from airtally.sources.table import ParquetTable
+from airtally.sources.store import CleanedStore
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -23,49 +21,62 @@ def _control_totals(rows: DataFrame) -> Row:
     return rows.agg(F.count("*").alias("records"), F.sum(digest).alias("checksum")).first()
 
 
-def compact(table: ParquetTable, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Merge each partition's small files into files of about ``target_file_bytes``.
+def _plan_merges(store: CleanedStore, located: DataFrame, target_file_bytes: int) -> DataFrame:
+    """Each small ``_file`` that has others to merge with, its ``_size``, and the ``_task`` that does so."""
+    size = F.col("_size")
+    files = located.select(*store.partition_by, "_file", size)
+    bytes_before = F.sum(size).over(Window.partitionBy(*store.partition_by).orderBy("_file")) - size
+    # A partition's new files get consecutive tasks, so that no two of them are written as one.
+    task = F.pmod(F.hash(*store.partition_by), F.lit(1 << 30)) + F.floor(bytes_before / target_file_bytes)
+    together = F.count("*").over(Window.partitionBy(*store.partition_by, "_task"))
+    planned = files.distinct().withColumn("_task", task.cast("int")).withColumn("together", together)
+    return materialize(planned.where(F.col("together") > 1).select("_file", size, "_task"), "merges")
+
 
-    Files of three quarters of the target or more are left alone, and nothing is shuffled. The old
-    files give way only once the new ones have been read back with equal control totals.
+def compact(store: CleanedStore, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Fold the corrections in, and merge each partition's small files to about ``target_file_bytes``.
+
+    Files of three quarters of the target or more are not merged. The old files give way only once
+    the new ones have been read back with equal control totals.
     """
     if target_file_bytes <= 0:
         raise ValueError("The target file size must be positive")
-    table.recover()
-    merged, replaced = [], []
-    for sizes in table.file_sizes().values():
-        small = {file: size for file, size in sizes.items() if size < 0.75 * target_file_bytes}
-        wanted = math.ceil(sum(small.values()) / target_file_bytes)
-        if wanted < len(small):
-            merged.append(table.read_files(list(small)).coalesce(wanted))
-            replaced.extend(small)
-    if not merged:
+    store.recover()
+    store.fold_corrections()
+    small = store.read_located().where(F.col("_size") < 0.75 * target_file_bytes)
+    merges = _plan_merges(store, small, target_file_bytes)
+    merged_bytes = merges.agg(F.sum("_size")).first()[0]
+    if not merged_bytes:
         return
-    staged = table.stage(reduce(DataFrame.union, merged), rebalance=False)
-    expected = _control_totals(table.read_files(replaced))
-    found = _control_totals(table.read_folder(staged))
+    rows = join_lookup(small, merges.drop("_size"), ["_file"])
+    tasks = max(shuffle_partitions(store.spark), merged_bytes // target_file_bytes + 1)
+    staged = store.stage(rows.repartitionById(tasks, "_task"), rebalance=False)
+    expected = _control_totals(rows.select(store.schema.names))
+    found = _control_totals(store.read_folder(staged))
     if found != expected:
-        raise ControlTotalsError(f"Expected {expected} but wrote {found}; the table is unchanged")
-    table.commit(staged, replaced)
+        raise ControlTotalsError(f"Expected {expected} but wrote {found}; no file was merged")
+    store.commit(staged, store.files_of(merges))
 
 
-def compact_with_report(store: ParquetTable, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+def compact_with_report(store: CleanedStore, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact a cleaned store; returns control totals and file counts per record type and month."""
     keys = ["record_type", "usage_month"]
 
     def months() -> DataFrame:
         return store.read_located().withColumn("usage_month", utc_month())
 
-    def file_counts(name: str) -> DataFrame:
-        return months().groupBy(keys).agg(F.count_distinct("_file").alias(name))
+    def file_counts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(keys).agg(F.count_distinct("_file").alias(name))
 
     store.recover()
-    files_before = materialize(file_counts("files_before"), "file-counts")
+    store.fold_corrections()
+    files_before = materialize(file_counts(months(), "files_before"), "file-counts")
     compact(store, target_file_bytes)
-    totals = months().groupBy(keys).agg(
+    compacted = months()
+    totals = compacted.groupBy(keys).agg(
         F.count("*").alias("records"),
         F.count_distinct("record_id").alias("record_ids"),
         F.min("event_ts").alias("first_ts"),
         F.max("event_ts").alias("last_ts"),
     )
-    return totals.join(files_before, keys).join(file_counts("files_after"), keys)
+    return totals.join(files_before, keys).join(file_counts(compacted, "files_after"), keys)

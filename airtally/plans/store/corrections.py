@@ -12,7 +12,7 @@ from airtally.operators.skew import join_lookup
 from airtally.schemas import CLEANED, INSTANT, struct_of
 from airtally.scratch import materialize, scratch_path
 from airtally.sources.dataset import read_table
-from airtally.sources.store import cleaned_store
+from airtally.sources.store import CleanedStore, cleaned_store
 from airtally.sources.table import ParquetTable
 
 CHANGE = struct_of(CLEANED, received_ts=INSTANT)
@@ -23,16 +23,26 @@ def mediate_days(raw: DataFrame, first_day: date, last_day: date) -> DataFrame:
     return mediate(raw.where(dated_within(first_day, last_day)), cutoff=first_day)
 
 
-def merge_corrections(store: ParquetTable, changes: DataFrame, unidentified_path: str) -> DataFrame:
+def winning_changes(changes: DataFrame) -> DataFrame:
+    """For each record id, the change received last; of those that tie, the greatest row."""
+    latest = F.max(F.struct("received_ts", *CLEANED.names)).alias("latest")
+    return changes.dropna(subset="record_id").groupBy("record_id").agg(latest).select("latest.*")
+
+
+def set_aside_unidentified(changes: DataFrame, path: str) -> None:
+    """Keep the changes without a record id, which could never be matched, in a table of their own."""
+    unidentified = changes.where(F.col("record_id").isNull())
+    ParquetTable(changes.sparkSession, path, CHANGE).upsert(unidentified, CHANGE.names)
+
+
+def merge_corrections(store: CleanedStore, changes: DataFrame, unidentified_path: str) -> DataFrame:
     """Upsert cleaned ``changes`` by record id; returns each id with its ``merge_action``.
 
-    Of several changes to an id, the last one received wins, and it replaces every stored copy.
-    Only files that hold such a copy are rewritten. Changes without an id could never be matched or
-    corrected again, so they go to the table at ``unidentified_path`` instead.
+    The winning change replaces every stored copy of its id. Only the winners are written, and the
+    store's ids are read once, to tell updates from inserts. Changes without an id go to the table at
+    ``unidentified_path`` instead.
     """
-    latest = F.max(F.struct("received_ts", *CLEANED.names)).alias("latest")
-    winners = changes.dropna(subset="record_id").groupBy("record_id").agg(latest).select("latest.*")
-    winners = materialize(winners, "winning-changes")
+    winners = materialize(winning_changes(changes), "winning-changes")
     ids = winners.select("record_id")
 
     stored_ids = join_lookup(store.read().select("record_id"), ids, ["record_id"], "semi")
@@ -40,9 +50,8 @@ def merge_corrections(store: ParquetTable, changes: DataFrame, unidentified_path
     actions = ids.union(stored_ids).groupBy("record_id").agg(action.alias("merge_action"))
     actions = materialize(actions, "merge-actions")
 
-    unidentified = ParquetTable(store.spark, unidentified_path, CHANGE)
-    unidentified.upsert(changes.where(F.col("record_id").isNull()), CHANGE.names)
-    store.upsert(winners, ["record_id"])
+    set_aside_unidentified(changes, unidentified_path)
+    store.correct(winners)
     return actions
 
 
@@ -59,22 +68,18 @@ def merge_late_cdrs(
     )
 
 
-def with_event_date(cleaned: DataFrame) -> DataFrame:
-    """Add the ``event_date`` by which a daily store is partitioned."""
-    return cleaned.withColumn("event_date", utc_date())
-
-
-def rebuild_days(store: ParquetTable, raw: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Mediate some event days of a daily store again from ``raw``; other days' files stay put.
+def rebuild_days(store: CleanedStore, raw: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Mediate some event days again from ``raw``; returns counts per day and type, before and after.
 
-    Returns the store's record counts per day and type, before and after.
+    Corrections that are still waiting are folded in first. Apart from that, other days' files stay put.
     """
-    keys = ["event_date", "record_type"]
+    keys, records = ["event_date", "record_type"], mediate_days(raw, first_day, last_day)
 
     def counts(name: str) -> DataFrame:
-        return store.read().groupBy(keys).agg(F.count("*").alias(name))
+        return store.read().withColumn("event_date", utc_date()).groupBy(keys).agg(F.count("*").alias(name))
 
+    store.fold_corrections()
     before = materialize(counts("records_before"), "daily-counts")
     rebuilt = F.col("event_date").between(first_day, last_day)
-    store.replace_where(rebuilt, with_event_date(mediate_days(raw, first_day, last_day)))
+    store.replace_where(rebuilt, records)
     return before.join(counts("records_after"), keys, "full").fillna(0).withColumn("rebuilt", rebuilt)

@@ -1,7 +1,7 @@
-"""Taking over a store that was written in the older, untyped layout.
+"""Taking over a store that was written in an older layout.
 
-That layout names its columns after the JSON keys, and keeps volumes and session lengths as text so
-that it can write the unknown marker in them.
+The untyped layout names its columns after the JSON keys, and keeps volumes and session lengths as text
+so that it can write the unknown marker in them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,3 +30,8 @@ def read_untyped_store(spark: SparkSession, path: str) -> DataFrame:
     """An untyped store's rows as cleaned records, with nulls for the unknown measures."""
     untyped = spark.read.schema(StructType(list(map(_untyped_field, CLEANED)))).parquet(path)
     return untyped.select(*map(_typed, CLEANED))
+
+
+def read_typed_store(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a store that has the cleaned columns, however it is partitioned."""
+    return spark.read.schema(CLEANED).parquet(path).select(CLEANED.names)

@@ -18,11 +18,14 @@ _PARTITION_BITS = 16
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. Spark's ``spark-sql-kafka-0-10`` package must be on the class path."""
+    """A Kafka topic. Spark's ``spark-sql-kafka-0-10`` package must be on the class path.
+
+    A job without a checkpoint begins at ``starting_offsets``: "earliest", "latest" or Spark's JSON form.
+    """
 
     servers: str
     topic: str
-    starting_offsets: str = "latest"
+    starting_offsets: str = "earliest"
     max_messages_per_batch: int = 50_000_000
     max_messages_per_task: int = 250_000
 
@@ -124,11 +127,11 @@ class MessageFolder:
 Channel = KafkaTopic | MessageFolder
 
 
-def open_channel(address: str, file_format: str = "parquet") -> Channel:
+def open_channel(address: str, file_format: str = "parquet", starting_offsets: str = "earliest") -> Channel:
     """The channel at ``kafka://host:port[,host:port]/topic`` or at a folder path."""
     if not address.startswith(_KAFKA_SCHEME):
         return MessageFolder(address, file_format)
     servers, _, topic = address.removeprefix(_KAFKA_SCHEME).partition("/")
     if not servers or not topic:
         raise ValueError(f"Expected kafka://host:port/topic, got {address}")
-    return KafkaTopic(servers, topic)
+    return KafkaTopic(servers, topic, starting_offsets)

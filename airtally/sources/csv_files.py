@@ -62,6 +62,11 @@ def read_rate_plans(spark: SparkSession, path: str, multiline: bool = False) ->
     return read_lookup(spark, path, RATE_PLANS, multiline)
 
 
+def has_line_breaks(rows: DataFrame) -> bool:
+    """Whether an export of ``rows`` has to be read with ``multiline``."""
+    return not rows.where(F.concat_ws("", *rows.columns).rlike(r"[\r\n]")).isEmpty()
+
+
 def write_lookup(rows: DataFrame, path: str) -> None:
     """Export a lookup to a new folder of CSV files from which ``read_lookup`` restores it."""
     rows.write.options(**_DIALECT).csv(path)

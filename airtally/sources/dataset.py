@@ -9,6 +9,7 @@ TABLES = {
     "cdr_messages": schemas.MESSAGE,
     "raw_cdrs": schemas.RAW,
     "cdr_history": schemas.CLEANED,
+    "cdr_later": schemas.CLEANED,
     "subscriptions": schemas.SUBSCRIPTION,
     "product_catalog": schemas.PRODUCT,
     "rate_plans": schemas.RATE_PLAN,
@@ -28,6 +29,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name)).selectExpr(*schema.names)
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the dataset as a stream."""
+    return spark.readStream.schema(TABLES[name]).parquet(table_path(data_dir, f"{{{name}}}"))
+
+
 def archived_messages(data_dir: str) -> MessageFolder:
     """The message table as a channel. The path is a glob, as streams cannot name a single file."""
     return MessageFolder(table_path(data_dir, "{cdr_messages}"))

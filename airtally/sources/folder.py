@@ -1,6 +1,6 @@
 """File operations that Spark has no API for, on whichever Hadoop file system a path names."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from py4j.protocol import Py4JJavaError
@@ -10,6 +10,18 @@ _MOVES_PER_THREAD = 64
 _MAX_THREADS = 32
 
 
+def is_visible(name: str) -> bool:
+    """Whether Spark takes a file or folder of this name for data."""
+    return not name.startswith(("_", "."))
+
+
+def absent_files(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """Those of the full ``paths`` at which there is nothing."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    return [path for path in paths if not (file := hadoop_path(path)).getFileSystem(settings).exists(file)]
+
+
 class Folder:
     """A folder whose entries are addressed by relative paths. It offers no way to delete."""
 
@@ -26,6 +38,20 @@ class Folder:
         """Whether there is a file or folder at this path."""
         return self._fs.exists(self._at(relative))
 
+    def holds(self, other: "Folder") -> bool:
+        """Whether ``other`` is this folder or lies within it."""
+        own, theirs = (f"{folder._fs.makeQualified(folder._at(''))}/" for folder in (self, other))
+        return theirs.startswith(own)
+
+    def any_visible(self, relative: str) -> str | None:
+        """The name of one visible entry of a subfolder, found without listing all of it."""
+        if self.exists(relative):
+            entries = self._fs.listStatusIterator(self._at(relative))
+            while entries.hasNext():
+                if is_visible(name := entries.next().getPath().getName()):
+                    return name
+        return None
+
     def sizes(self, relative: str) -> dict[str, int]:
         """The names of a subfolder's entries with their sizes in bytes; none if it is missing."""
         if not self.exists(relative):
@@ -35,10 +61,14 @@ class Folder:
 
     def move(self, source: str, target: str) -> None:
         """Rename an entry, creating the folders that lead to ``target``."""
-        destination = self._at(target)
+        self.hand_over(source, self, target)
+
+    def hand_over(self, source: str, other: "Folder", target: str) -> None:
+        """Like ``move``, to a ``target`` in an ``other`` folder on the same file system."""
+        destination = other._at(target)
         self._fs.mkdirs(destination.getParent())
         if not self._fs.rename(self._at(source), destination):
-            raise OSError(f"Could not move {source} to {target} within {self.path}")
+            raise OSError(f"Could not move {self.path}/{source} to {other.path}/{target}")
 
     def move_all(self, targets: Mapping[str, str]) -> None:
         """Move each source that is still there to its target; many at a time if there are many."""

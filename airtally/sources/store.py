@@ -1,10 +1,17 @@
 """The raw file feed and the store of cleaned records."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airtally.schemas import CLEANED, DATE, RAW, struct_of
+from airtally.functions.utc import utc_date
+from airtally.operators.skew import join_lookup
+from airtally.schemas import CLEANED, DATE, INT, RAW, struct_of
 from airtally.sources.table import ParquetTable
 
+STORED = struct_of(CLEANED, revision=INT, event_date=DATE)
+
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """Decoded but uncleaned records from Parquet files."""
@@ -16,12 +23,69 @@ def stream_raw(spark: SparkSession, path: str) -> DataFrame:
     return spark.readStream.schema(RAW).parquet(path)
 
 
-def cleaned_store(spark: SparkSession, path: str) -> ParquetTable:
-    """The store, with a folder per record type: jobs on one service read only that service."""
-    return ParquetTable(spark, path, CLEANED, ["record_type"])
+class CleanedStore(ParquetTable):
+    """Cleaned records, in a folder per record type and within that per UTC event day.
+
+    Corrections match on the record id alone, so a few of them would touch every file. They are
+    appended to a small table within the store instead. ``read`` applies them, and compaction folds them
+    into the records; other Parquet readers see them only then. Each row bears the ``revision`` of that
+    table at which it was written, so a correction replaces only what was stored before it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, STORED, ["record_type", "event_date"])
+        self.corrections = ParquetTable(spark, f"{self.folder.path}/_late/records", STORED, ["record_type"])
+
+    def read(self, days: tuple[date, date] | None = None) -> DataFrame:
+        """The corrected records. With a first and last of ``days``, only their folders are read."""
+        rows = super().read()
+        if self._has_corrections():
+            rows = self._corrected(rows)
+        return (rows.where(F.col("event_date").between(*days)) if days else rows).select(CLEANED.names)
+
+    def correct(self, records: DataFrame, change_id: str | None = None) -> None:
+        """Let ``records``, which have distinct ids, replace all stored records with those ids."""
+        self.recover()
+        revised = records.withColumn("revision", F.lit(self.corrections.change_count() + 1))
+        self.corrections.append(self._conform(revised), change_id)
+
+    def fold_corrections(self) -> None:
+        """Rewrite the files that hold corrected records, and then withdraw the corrections.
+
+        Between the two steps a correction hides its own copy, so a stop changes nothing for readers.
+        """
+        self.corrections.recover()
+        if self._has_corrections():
+            self.rewrite(lambda stored: self._judged(stored).where("superseded"), self._corrected)
+            self.corrections.rewrite(lambda stored: stored, lambda stored: stored.limit(0))
 
+    def _has_corrections(self) -> bool:
+        return self.corrections.folder.exists() and bool(self.corrections.read().inputFiles())
 
-def existing_store(spark: SparkSession, path: str) -> ParquetTable:
+    def _judged(self, rows: DataFrame) -> DataFrame:
+        revisions = self.corrections.read().select("record_id", "revision")
+        latest = revisions.groupBy("record_id").agg(F.max("revision").alias("corrected_in"))
+        superseded = F.zeroifnull("revision") < F.zeroifnull("corrected_in")
+        return join_lookup(rows, latest, ["record_id"], "left").withColumn("superseded", superseded)
+
+    def _corrected(self, rows: DataFrame) -> DataFrame:
+        last = F.max_by(F.struct(*STORED.names), "revision").alias("last")
+        winners = self.corrections.read().groupBy("record_id").agg(last).select("last.*")
+        untouched = self._judged(rows).where(~F.col("superseded")).select(STORED.names)
+        return untouched.union(winners.withColumn("revision", F.lit(0)))
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        if "revision" not in rows.columns:
+            rows = rows.withColumn("revision", F.lit(self.corrections.change_count()))
+        return super()._conform(rows.withColumn("event_date", utc_date()))
+
+
+def cleaned_store(spark: SparkSession, path: str) -> CleanedStore:
+    """The store at ``path``, which its first write creates."""
+    return CleanedStore(spark, path)
+
+
+def existing_store(spark: SparkSession, path: str) -> CleanedStore:
     """The store at ``path``, which must be there: a mistyped path must not pass for an empty store."""
     store = cleaned_store(spark, path)
     if not store.folder.exists():
@@ -29,12 +93,6 @@ def existing_store(spark: SparkSession, path: str) -> ParquetTable:
     return store
 
 
-def daily_store(spark: SparkSession, path: str) -> ParquetTable:
-    """A store with a folder per event day and record type, in which days can be rebuilt singly."""
-    schema = struct_of(CLEANED, event_date=DATE)
-    return ParquetTable(spark, path, schema, ["event_date", "record_type"])
-
-
 def write_cleaned(cleaned: DataFrame, path: str, delivery_id: str | None = None) -> None:
     """Append cleaned records to the store; only once for each ``delivery_id``, if one is given."""
     cleaned_store(cleaned.sparkSession, path).append(cleaned, delivery_id)

@@ -10,7 +10,7 @@ writer if need be; one without has not touched the table. Replaced files are kep
 import json
 import posixpath
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from urllib.parse import quote, unquote
 
@@ -20,7 +20,7 @@ from pyspark.sql.types import MapType, StructType
 
 from airtally.operators.skew import join_lookup
 from airtally.schemas import DATE, LONG, TEXT, struct_of
-from airtally.sources.folder import Folder
+from airtally.sources.folder import Folder, is_visible
 
 _STAGED = "_changes/staged"
 _PENDING = "_changes/pending"
@@ -29,6 +29,10 @@ _REPLACED = "_changes/replaced"
 _COUNTERS = struct_of(change_id=TEXT, counters=MapType(TEXT, LONG))
 
 
+class LayoutError(ValueError):
+    """A folder is partitioned otherwise than the table that was expected there."""
+
+
 @dataclass(frozen=True)
 class _Change:
     change_id: str
@@ -61,6 +65,7 @@ class ParquetTable:
 
         The rows of an append show as their files arrive, so reading beside a stream is safe.
         """
+        self._check_layout()
         pending = [change for change in self._pending() if change.replaces]
         if not pending:
             return self.read_folder("") if self.folder.exists() else self._empty()
@@ -89,9 +94,7 @@ class ParquetTable:
         """Put ``rows`` in place of all that the partitions they fall into hold."""
         self.recover()
         staged = self.stage(rows)
-        partitions = {posixpath.dirname(file) for file in self._files_in(staged)}
-        stored = self._files_in("")
-        self.commit(staged, [file for file in stored if posixpath.dirname(file) in partitions])
+        self.commit(staged, [file for name in self.partitions(staged) for file in self.file_sizes(name)])
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], change_id: str | None = None) -> None:
         """Put ``rows`` in place of all stored rows with the same keys. Null keys are equal."""
@@ -126,10 +129,7 @@ class ParquetTable:
         """Replace the files that hold an ``affected`` row by ``change`` of all their rows."""
         if not self.needs(change_id):
             return
-        files = []
-        if self.folder.exists():
-            touched = affected(self.read_located()).select("_file").distinct()
-            files = [self._relative(row[0]) for row in touched.collect()]
+        files = self.files_of(affected(self.read_located())) if self.folder.exists() else []
         self.commit(self.stage(change(self.read_files(files))), files, change_id)
 
     def needs(self, change_id: str | None) -> bool:
@@ -143,6 +143,7 @@ class ParquetTable:
         Rows for date partitions are first brought together, unless ``rebalance`` is off. Every task
         would otherwise leave a small file in every date's folder.
         """
+        self._check_layout()
         staged = f"{_STAGED}/{uuid.uuid4().hex}"
         rows = self._conform(rows)
         if rebalance and any(self.schema[name].dataType == DATE for name in self.partition_by):
@@ -158,7 +159,7 @@ class ParquetTable:
         counters: Mapping[str, int] | None = None,
     ) -> None:
         """Put staged files in place of the files ``replaces``, recording ``counters`` with them."""
-        if replaces and not set(replaces) <= set(self._files_in("")):
+        if not all(map(self.folder.exists, replaces)):
             raise RuntimeError(f"Another writer has rewritten {self.folder.path}; run the job again")
         change = _Change(change_id or uuid.uuid4().hex, staged, replaces, counters or {})
         self.folder.write_text(f"{staged}/_note", json.dumps(asdict(change)))
@@ -167,26 +168,34 @@ class ParquetTable:
 
     def recover(self) -> None:
         """Complete any change that was stopped midway."""
+        self._check_layout()
         for change in self._pending():
             self._complete(change)
 
+    def hand_over_old_files(self, target: Folder) -> None:
+        """Move the replaced files, and those of abandoned changes, out of the table to ``target``."""
+        self.recover()
+        for kept in filter(self.folder.exists, (_REPLACED, _STAGED)):
+            self.folder.hand_over(kept, target, uuid.uuid4().hex)
+
+    def change_count(self) -> int:
+        """How many changes have been applied, or are sure to be."""
+        return len(self.folder.sizes(_PENDING)) + len(self.folder.sizes(_APPLIED))
+
     def counters(self) -> DataFrame:
         """One row per applied change: its ``change_id`` and the map of its ``counters``."""
         if not self.folder.exists(_APPLIED):
             return self._empty(_COUNTERS)
         return self.spark.read.schema(_COUNTERS).json(f"{self.folder.path}/{_APPLIED}")
 
-    def file_sizes(self) -> dict[str, dict[str, int]]:
-        """For each partition folder, its data files and their sizes in bytes."""
-        if not self.folder.exists():
-            return {}
-        sizes, listings = {}, {}
-        for file in self._files_in(""):
-            partition, name = posixpath.split(file)
-            if partition not in listings:
-                listings[partition] = self.folder.sizes(partition)
-            sizes.setdefault(partition, {})[file] = listings[partition][name]
-        return sizes
+    def partitions(self, subfolder: str = "") -> list[str]:
+        """The partitions that hold files, in the table's own folder or in a staged one."""
+        return sorted({posixpath.dirname(file) for file in self._files_in(subfolder)})
+
+    def file_sizes(self, partition: str) -> dict[str, int]:
+        """The data files of one partition, with their sizes in bytes."""
+        sizes = self.folder.sizes(partition)
+        return {posixpath.join(partition, name): sizes[name] for name in filter(is_visible, sizes)}
 
     def read_files(self, files: Sequence[str]) -> DataFrame:
         """The rows of some of the table's data files."""
@@ -201,9 +210,24 @@ class ParquetTable:
         return self._scan(subfolder).select(self._stored_columns())
 
     def read_located(self) -> DataFrame:
-        """The rows in the table's own folder, each with the ``_file`` that holds it."""
-        file = F.col("_metadata.file_path").alias("_file")
-        return self._scan("").select(*self._stored_columns(), file)
+        """The rows in the table's own folder, each with the ``_file`` that holds it and its ``_size``."""
+        file, size = F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_size")
+        return self._scan("").select(*self._stored_columns(), file, size)
+
+    def files_of(self, located: DataFrame) -> list[str]:
+        """The files that hold some rows of ``read_located``."""
+        return [self._relative(uri) for (uri,) in located.select("_file").distinct().collect()]
+
+    def _check_layout(self) -> None:
+        """Follow one path down to a file. Mixing two layouts would leave the folder unreadable."""
+        path = ""
+        for expected in [*self.partition_by, None]:
+            if (name := self.folder.any_visible(path)) is None:
+                return
+            path = posixpath.join(path, name)
+            if (name.partition("=")[0] if "=" in name else None) != expected:
+                wanted = "/".join(self.partition_by) or "nothing"
+                raise LayoutError(f"{self.folder.path} holds {path}, but must be partitioned by {wanted}")
 
     def _scan(self, subfolder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.folder.path}/{subfolder}")
@@ -233,8 +257,17 @@ class ParquetTable:
         notes = (self.folder.read_text(f"{_PENDING}/{name}") for name in self.folder.sizes(_PENDING))
         return [_Change(**json.loads(note)) for note in notes if note is not None]
 
+    def _arrivals(self, staged: str, partition: str = "") -> Iterator[str]:
+        """What to move in from a staged folder: single files, but whole partitions if they are new."""
+        for name in filter(is_visible, self.folder.sizes(f"{staged}/{partition}")):
+            entry = posixpath.join(partition, name)
+            if "=" in name and self.folder.exists(entry):
+                yield from self._arrivals(staged, entry)
+            else:
+                yield entry
+
     def _complete(self, change: _Change) -> None:
-        self.folder.move_all({f"{change.staged}/{file}": file for file in self._files_in(change.staged)})
+        self.folder.move_all({f"{change.staged}/{entry}": entry for entry in self._arrivals(change.staged)})
         self.folder.move_all({file: f"{_REPLACED}/{file}" for file in change.replaces})
         note = _note_name(change.change_id)
         self.folder.move(f"{_PENDING}/{note}", f"{_APPLIED}/{note}")

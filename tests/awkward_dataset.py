@@ -127,6 +127,7 @@ def _subscriptions(rng: random.Random) -> list[dict]:
     rows[16]["status"], rows[17]["status"], rows[18]["status"] = "suspended", None, "Active"
     rows[19]["subscription_type"], rows[20]["subscription_type"] = "prepaid", None
     rows[21]["region"] = None
+    rows += [subscriber(number, status="closed") for number in (NUMBERS[22], FOREIGN[0], "inconnu")]
     return [*rows, rows[1], rows[21] | {"region": ""}, subscriber(None), subscriber("")]
 
 
@@ -199,4 +200,5 @@ def write_awkward_dataset(folder: Path, seed: int = 0) -> str:
         product_catalog=catalog,
         rate_plans=_rate_plans(),
         tariff_lines=_tariff_files(),
+        cdr_later=[_record(rng, ["2024-01-03", "2024-01-12", "2024-02-01"]) for _ in range(400)],
     )

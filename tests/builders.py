@@ -134,3 +134,8 @@ def data_files(table_folder: Path) -> set[str]:
     """The Parquet files that a plain reader sees in a table."""
     files = (file.relative_to(table_folder).as_posix() for file in table_folder.rglob("*.parquet"))
     return {file for file in files if not file.startswith("_")}
+
+
+def bytes_under(folder: Path) -> int:
+    """The size of all Parquet files in a folder, replaced ones included."""
+    return sum(file.stat().st_size for file in folder.rglob("*.parquet"))

@@ -13,15 +13,15 @@ from airtally.sources.folder import Folder
 @contextmanager
 def stopping_after(moves: int) -> Iterator[None]:
     """Expect the block to be stopped when it tries to rename more than ``moves`` files."""
-    move, made = Folder.move, count()
+    move, made = Folder.hand_over, count()
 
-    def move_or_stop(folder: Folder, source: str, target: str) -> None:
+    def move_or_stop(folder: Folder, source: str, other: Folder, target: str) -> None:
         if next(made) == moves:
             raise OSError("stopped by the test")
-        move(folder, source, target)
+        move(folder, source, other, target)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(Folder, "move", move_or_stop)
+        patch.setattr(Folder, "hand_over", move_or_stop)
         yield
 
 

@@ -2,16 +2,18 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from airtally.plans.store.compaction import ControlTotalsError, compact, compact_with_report
 from airtally.plans.store.corrections import CHANGE, merge_corrections, rebuild_days
+from airtally.plans.store.erasure import PARTY_FIELDS, erase_numbers
 from airtally.schemas import CLEANED, RAW
 from airtally.sources.dataset import read_table
-from airtally.sources.store import cleaned_store, daily_store
-from airtally.sources.table import ParquetTable
-from tests.builders import at, call, data, data_files, frame, rows_of, text
+from airtally.sources.store import cleaned_store
+from airtally.sources.table import LayoutError, ParquetTable
+from tests.builders import ALICE, BOB, CAROL, at, bytes_under, call, data, data_files, frame, rows_of, text
 from tests.comparison import assert_same_rows
 from tests.faults import stopping_after
 
@@ -82,11 +84,81 @@ def test_the_last_correction_wins_and_those_without_id_are_set_aside_once(spark,
         assert spark.read.parquet(str(tmp_path / "aside")).count() == 2
 
 
+@pytest.mark.parametrize("layout", [[], ["record_type"], ["event_date", "record_type"]])
+def test_another_layout_is_refused_before_anything_is_written(spark, tmp_path, layout):
+    records, store = frame(spark, [call()], CHANGE), cleaned_store(spark, str(tmp_path / "s"))
+    records.withColumn("event_date", F.lit(at().date())).write.partitionBy(*layout).parquet(store.folder.path)
+    before = set(tmp_path.rglob("*"))
+    for job in (
+        lambda: store.append(records),
+        lambda: rebuild_days(store, records, at().date(), at().date()),
+        lambda: merge_corrections(store, records, str(tmp_path / "aside")),
+        lambda: compact(store),
+    ):
+        with pytest.raises(LayoutError, match="record_type/event_date"):
+            job()
+    assert set(tmp_path.rglob("*")) == before
+
+
+def test_a_merge_writes_the_same_few_bytes_into_a_store_ten_times_as_large(spark, tmp_path):
+    changes, written = frame(spark, [text(record_id=f"r{n}") for n in range(0, 500, 50)], CHANGE), []
+    for size in (500, 5_000):
+        folder = tmp_path / str(size)
+        records = [call(record_id=f"r{n}", event_ts=at(days=n % 3, seconds=n)) for n in range(size)]
+        store = store_of(spark, folder, records)
+        files, before = data_files(folder), bytes_under(folder)
+        merge_corrections(store, changes, str(tmp_path / "aside"))
+        written.append(bytes_under(folder) - before)
+        assert data_files(folder) == files and store.read().count() == size
+    assert written[0] == written[1]
+
+
+@pytest.mark.parametrize("moves", [0, 2, 4, 5])
+def test_a_correction_replaces_only_earlier_rows_however_folding_is_stopped(spark, tmp_path, moves):
+    store = store_of(spark, tmp_path, [call(record_id="a", duration_sec=1), call(record_id=None)])
+    for seconds in (2, 3):
+        store.correct(frame(spark, [call(record_id="a", duration_sec=seconds)], CLEANED))
+    store.append(frame(spark, [call(record_id="a", duration_sec=4)], CLEANED))
+    expected = [(None, 60), ("a", 3), ("a", 4)]
+    with stopping_after(moves):
+        compact(store)
+    assert rows_of(store.read(), "record_id", "duration_sec") == expected
+    compact(store)
+    assert rows_of(spark.read.parquet(str(tmp_path)), "record_id", "duration_sec") == expected
+    assert store.corrections.read().isEmpty()
+
+
+@pytest.mark.parametrize("moves", [3, 9, 13])
+def test_erasure_leaves_the_number_in_no_file_of_the_store(spark, tmp_path, moves):
+    records = [call(caller_id=BOB, callee_id=ALICE), call(), call(caller_id=None), call(callee_id=CAROL)]
+    store = store_of(spark, tmp_path / "store", records, [call(callee_id=CAROL, user_id=BOB)])
+    compact(store)
+    store.stage(frame(spark, [call()], CLEANED))
+    store.correct(frame(spark, [text(record_id="late")], CLEANED))
+    numbers = spark.sql(f"VALUES ('{BOB}'), ('{BOB}'), (NULL)")
+    with pytest.raises(ValueError, match="outside"):
+        erase_numbers(store, numbers, str(tmp_path / "store" / "old"))
+    with stopping_after(moves):
+        erase_numbers(store, numbers, str(tmp_path / "store-old"))
+    erase_numbers(store, numbers, str(tmp_path / "store-old"))
+
+    assert rows_of(store.read(), *PARTY_FIELDS) == [
+        (None, None, ALICE, "inconnu", None),
+        (None, "inconnu", None, None, None),
+        (ALICE, CAROL, None, None, None),
+        (ALICE, CAROL, None, None, "inconnu"),
+        (ALICE, "inconnu", None, None, None),
+    ]
+    for file in (tmp_path / "store").rglob("*.parquet"):
+        assert BOB not in str(pq.ParquetFile(file).read().to_pylist())
+
+
 def test_rebuilding_days_replaces_them_whole_and_touches_no_other_file(spark, tmp_path):
-    store, first, second = daily_store(spark, str(tmp_path / "s")), date(2024, 1, 3), date(2024, 1, 4)
+    store, first, second = cleaned_store(spark, str(tmp_path / "s")), date(2024, 1, 3), date(2024, 1, 4)
     next_day = {"event_ts": at(days=1)}
     rebuild_days(store, frame(spark, [call(), call(**next_day), text(**next_day)], RAW), first, second)
-    untouched = data_files(tmp_path / "s" / "event_date=2024-01-03")
+    first_folder = tmp_path / "s" / "record_type=voice" / "event_date=2024-01-03"
+    untouched = data_files(first_folder)
 
     complete = frame(spark, [call(), call(), call(**next_day), call(**next_day)], RAW)
     assert rows_of(rebuild_days(store, complete, second, second)) == [
@@ -95,14 +167,14 @@ def test_rebuilding_days_replaces_them_whole_and_touches_no_other_file(spark, tm
         (second, "voice", 1, 2, True),
     ]
     assert rows_of(rebuild_days(store, complete, second, second))[1] == (second, "voice", 2, 2, True)
-    assert data_files(tmp_path / "s" / "event_date=2024-01-03") == untouched
+    assert untouched and data_files(first_folder) == untouched
 
 
 def test_compaction_keeps_every_row_and_heeds_the_target_size(spark, awkward_dir, tmp_path):
-    history = read_table(spark, awkward_dir, "cdr_history")
+    history = read_table(spark, awkward_dir, "cdr_history").withColumn("event_ts", F.lit(at()))
     store = cleaned_store(spark, str(tmp_path))
-    store.append(history.repartition(8))
-    voice_bytes = sum(store.file_sizes()["record_type=voice"].values())
+    store.commit(store.stage(history.repartition(8), rebalance=False))
+    voice_bytes = bytes_under(tmp_path / "record_type=voice")
 
     compact(store, voice_bytes // 2 + 1)
     assert len(data_files(tmp_path / "record_type=voice")) == 2
@@ -127,7 +199,8 @@ def test_a_stopped_compaction_loses_and_repeats_no_row(spark, tmp_path, moves):
 
 def test_compacting_hundreds_of_files(spark, tmp_path):
     records = frame(spark, [call(duration_sec=seconds) for seconds in range(200)], CLEANED)
-    records.write.option("maxRecordsPerFile", 1).partitionBy("record_type").parquet(str(tmp_path / "s"))
+    writer = records.withColumn("event_date", F.lit(at().date())).write.option("maxRecordsPerFile", 1)
+    writer.partitionBy("record_type", "event_date").parquet(str(tmp_path / "s"))
     store = cleaned_store(spark, str(tmp_path / "s"))
     compact(store)
     assert len(data_files(tmp_path / "s")) == 1
