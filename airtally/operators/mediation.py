@@ -144,13 +144,10 @@ def _repair(routed: DataFrame, rules: NetworkRules) -> DataFrame:
     )
 
 
-def mediate(
-    raw: DataFrame, cutoff: date | None = None, rules: NetworkRules = DEFAULT_RULES
-) -> DataFrame:
-    """The billable records of ``raw`` dated ``cutoff`` or later, repaired and classified."""
+def mediate_any_day(raw: DataFrame, rules: NetworkRules = DEFAULT_RULES) -> DataFrame:
+    """The billable records of ``raw``, however old, repaired and classified."""
     return (
         raw.transform(require_envelope)
-        .transform(keep_fresh, cutoff)
         .transform(require_originator)
         .transform(keep_positive_calls)
         .transform(keep_valid_originator, rules)
@@ -159,6 +156,13 @@ def mediate(
     )
 
 
+def mediate(
+    raw: DataFrame, cutoff: date | None = None, rules: NetworkRules = DEFAULT_RULES
+) -> DataFrame:
+    """The billable records of ``raw`` dated ``cutoff`` or later, repaired and classified."""
+    return mediate_any_day(keep_fresh(raw, cutoff), rules)
+
+
 def mediate_with_verdicts(
     raw: DataFrame, cutoff: date | None = None, rules: NetworkRules = DEFAULT_RULES
 ) -> DataFrame:

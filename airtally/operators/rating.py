@@ -125,13 +125,14 @@ def measure(usage: DataFrame) -> DataFrame:
     return usage.withColumns({"billable_units": units, "units_source": source})
 
 
+def with_cost(terms: DataFrame) -> DataFrame:
+    """Add the ``cost`` of ``billable_units`` under the tariff columns beside them."""
+    return terms.withColumn("cost", tariff_cost(F.col("billable_units")))
+
+
 def apply_tariff(measured: DataFrame, tariff: Tariff) -> DataFrame:
     """Add the tariff's columns and the ``cost`` of ``billable_units`` under the row's plan."""
-    return (
-        measured.transform(attach_product, tariff.catalog)
-        .transform(attach_tariff, tariff.plans)
-        .withColumn("cost", tariff_cost(F.col("billable_units")))
-    )
+    return with_cost(attach_tariff(attach_product(measured, tariff.catalog), tariff.plans))
 
 
 def final_status(priced: DataFrame, legacy: bool = False) -> DataFrame:

@@ -91,3 +91,33 @@ def join_lookup(
     if fits_broadcast(measured, shuffle_partitions(facts.sparkSession)):
         lookup = lookup.hint("shuffle_hash")
     return facts.join(lookup, list(keys), how).drop("_salt")
+
+
+class ReusedLookup:
+    """A ``join_lookup`` for batch after batch, without looking at any batch twice.
+
+    A lookup too large to broadcast is salted for the hot keys of ``profile``, which should resemble
+    the batches. It is then partitioned, sorted and cached once, so that only the batches are shuffled.
+    """
+
+    def __init__(self, lookup: DataFrame, keys: Sequence[str], how: str, profile: DataFrame):
+        self._keys, self._how, self._hot = list(keys), how, None
+        if fits_broadcast(lookup):
+            self._lookup = F.broadcast(lookup)
+            return
+        self._hot = hot_key_filter(profile, keys)
+        if self._hot is not None:
+            lookup, self._keys = with_every_salt(lookup, self._hot), [*keys, "_salt"]
+        partitioned = lookup.repartition(shuffle_partitions(lookup.sparkSession), *self._keys)
+        self._lookup = partitioned.sortWithinPartitions(*self._keys).persist()
+        # Spark relies on the partitioning of a cache only once it is filled.
+        self._lookup.count()
+
+    def join(self, facts: DataFrame) -> DataFrame:
+        """Join one batch of ``facts``."""
+        salted = facts if self._hot is None else with_one_salt(facts, self._hot)
+        return salted.join(self._lookup, self._keys, self._how).drop("_salt")
+
+    def release(self) -> None:
+        """Free the cache."""
+        self._lookup.unpersist()

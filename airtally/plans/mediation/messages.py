@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airtally.config import FEED_START
@@ -11,9 +12,9 @@ from airtally.operators.messages import decode_messages, encode_records
 from airtally.schemas import INSTANT, LONG, RECORD, TEXT, struct_of
 from airtally.scratch import scratch_path
 from airtally.sources.channels import Channel, MessageFolder
-from airtally.sources.dataset import read_table
+from airtally.sources.dataset import archived_messages, read_table
 from airtally.sources.table import ParquetTable
-from airtally.streaming.runner import StreamRun
+from airtally.streaming.runner import StreamRun, wait_for
 
 QUARANTINE = struct_of(
     message_id=LONG, received_ts=INSTANT, record_id=TEXT, reason=TEXT, msg_value=TEXT
@@ -26,37 +27,44 @@ def decode_cdrs(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("message_id", *RECORD.names)
 
 
-def quarantine(messages: DataFrame, path: str, cutoff: date | None = None) -> DataFrame:
+def quarantine(spark: SparkSession, source: Channel, path: str, cutoff: date | None = None) -> DataFrame:
     """Add the messages that mediation drops to the table at ``path``, and return that table.
 
     It has a folder per ``reason`` and keeps the original text, so that the messages lost to one
-    fault can be looked at, and fed in again once the fault is mended.
+    fault can be looked at, and fed in again once the fault is mended. The table keeps its own
+    checkpoint, so each run takes only what has come since the last.
     """
-    judged = decode_messages(messages).withColumn("reason", rejection_reason(cutoff))
-    table = ParquetTable(messages.sparkSession, path, QUARANTINE, ["reason"])
-    table.append(judged.dropna(subset="reason"))
+    judged = decode_messages(source.read_stream(spark))
+    reason = F.when(~F.col("decodable"), "undecodable").otherwise(rejection_reason(cutoff))
+    rejects = judged.withColumn("reason", reason).dropna(subset="reason").select(QUARANTINE.names)
+    table = ParquetTable(spark, path, QUARANTINE, ["reason"])
+    wait_for(StreamRun(f"{table.folder.path}/_checkpoint").for_each_batch(rejects, table.append))
     return table.read()
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str, cutoff: date = FEED_START) -> DataFrame:
     """The dataset's messages that mediation drops, each with the first check it fails."""
-    messages = read_table(spark, data_dir, "cdr_messages")
-    return quarantine(messages, scratch_path(spark, "quarantine"), cutoff)
+    return quarantine(spark, archived_messages(data_dir), scratch_path(spark, "quarantine"), cutoff)
+
+
+def _as_messages(records: DataFrame, key: str) -> DataFrame:
+    return encode_records(records, key, keep=[name for name in records.columns if name == "received_ts"])
 
 
 def publish(records: DataFrame, target: Channel, key: str = "record_id") -> None:
     """Send a table of records as JSON messages keyed by the column ``key``.
 
-    The call returns once every message is delivered, and raises if any could not be.
+    The call returns once every message is delivered, and raises if any could not be. A Parquet
+    folder also keeps the records' ``received_ts``, by which the live jobs tell what is late.
     """
-    target.write(encode_records(records, key))
+    target.write(_as_messages(records, key))
 
 
 def start_publishing(
     records: DataFrame, target: Channel, run: StreamRun, key: str = "record_id"
 ) -> StreamingQuery:
     """Like ``publish``, for a stream of records. A failed delivery fails the query."""
-    return run.start(records.sparkSession, target.stream_writer(encode_records(records, key)))
+    return run.start(records.sparkSession, target.stream_writer(_as_messages(records, key)))
 
 
 def publish_cdrs(spark: SparkSession, data_dir: str) -> DataFrame:

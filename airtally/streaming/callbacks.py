@@ -1,4 +1,8 @@
-"""Calls and their call-backs: the raw material for spotting one-ring scams."""
+"""Calls and their call-backs: the raw material for spotting one-ring scams.
+
+The calls seen so far wait in a narrow table, not in the state of a join between two streams. So each
+message is decoded once, batches may come in any order, and a busy pair of numbers can be salted.
+"""
 
 from datetime import date
 
@@ -8,17 +12,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airtally.config import FEED_START
 from airtally.functions.records import is_type, known
-from airtally.functions.utc import MINUTE, slot_of
+from airtally.functions.utc import DAY, MICROS, MINUTE, micros_between, slot_of, utc_date
 from airtally.operators.mediation import mediate
 from airtally.operators.messages import decode_messages
-from airtally.schemas import INSTANT, INT, LONG, TEXT, struct_of
-from airtally.scratch import scratch_path
-from airtally.sources.dataset import read_table
+from airtally.operators.skew import join_lookup
+from airtally.schemas import DATE, INSTANT, INT, LONG, TEXT, struct_of
+from airtally.scratch import cached, scratch_path
+from airtally.sources.journal import Journal
 from airtally.sources.table import ParquetTable
 from airtally.streaming.lateness import on_time
-from airtally.streaming.replay import replay
-from airtally.streaming.runner import NO_IDLE_BATCHES, StreamRun, computed_once
+from airtally.streaming.replay import stream_messages
+from airtally.streaming.runner import StreamRun, computed_once
 
+_CALL = struct_of(message_id=LONG, caller_id=TEXT, callee_id=TEXT, event_ts=INSTANT, duration_sec=INT)
 RETURNED_CALL = struct_of(
     message_id=LONG,
     return_message_id=LONG,
@@ -29,6 +35,55 @@ RETURNED_CALL = struct_of(
     return_ts=INSTANT,
     return_duration_sec=INT,
 )
+_DIRECTION = ["caller_id", "callee_id"]
+
+
+def _turned(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"caller_id": F.col("callee_id"), "callee_id": F.col("caller_id")})
+
+
+def pair_calls(calls: DataFrame, within_sec: int) -> DataFrame:
+    """Each call with each call back within ``within_sec``, where at least one of the two ``is_new``.
+
+    Between two numbers, the direction with more calls looks up the other in three time slots. It is
+    thus always the larger side that a hot pair spreads over tasks.
+    """
+    counts = calls.groupBy(_DIRECTION).count()
+    both_ways = counts.join(_turned(counts.withColumnRenamed("count", "back")), _DIRECTION)
+    busier = F.when(F.col("count") == F.col("back"), F.col("caller_id") < F.col("callee_id"))
+    sides = both_ways.select(*_DIRECTION, busier.otherwise(F.col("count") > F.col("back")).alias("busier"))
+    mutual = join_lookup(calls, sides, _DIRECTION, sized_like=counts)
+
+    call, slot = F.struct(*_CALL.names, "is_new"), slot_of("event_ts", within_sec)
+    busy = mutual.where("busier").select(*_DIRECTION, slot.alias("slot"), call.alias("one"))
+    nearby = F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")
+    quiet = _turned(mutual.where(~F.col("busier")).select(*_DIRECTION, nearby, call.alias("other")))
+    profile = calls.withColumn("slot", slot)
+    met = join_lookup(busy, quiet, [*_DIRECTION, "slot"], sized_like=calls, profile=profile)
+
+    gap = micros_between("one.event_ts", "other.event_ts")
+    in_order = F.when(gap > 0, F.array("one", "other")).otherwise(F.array("other", "one"))
+    returned = F.abs(gap).between(1, within_sec * MICROS) & (F.col("one.is_new") | F.col("other.is_new"))
+    return (
+        met.where(returned)
+        .select(in_order[0].alias("first"), in_order[1].alias("back"))
+        .select(
+            "first.*",
+            F.col("back.message_id").alias("return_message_id"),
+            F.col("back.event_ts").alias("return_ts"),
+            F.col("back.duration_sec").alias("return_duration_sec"),
+        )
+        .select(RETURNED_CALL.names)
+    )
+
+
+def _possible_partners(seen: DataFrame, new: DataFrame, within_sec: int) -> DataFrame:
+    """The ``seen`` calls in the opposite direction to a ``new`` one, on the days that those reach."""
+    first, last = (F.floor((F.unix_seconds("event_ts") + shift) / DAY) for shift in (-within_sec, within_sec))
+    reached = new.select(F.explode(F.sequence(first, last)).alias("day")).distinct()
+    days = [day for (day,) in reached.select(F.date_from_unix_date(F.col("day").cast("int"))).collect()]
+    opposite = _turned(new.select(_DIRECTION)).distinct()
+    return join_lookup(seen.where(F.col("call_date").isin(days)), opposite, _DIRECTION, "semi")
 
 
 def start_returned_calls(
@@ -40,38 +95,30 @@ def start_returned_calls(
 ) -> StreamingQuery:
     """Append each call with every call back that starts after it, by ``within_sec`` at most.
 
-    Either may arrive first. The join key holds a time slot besides the two numbers, so a call is
-    compared with the calls of two slots, not with a whole day's traffic between a busy pair.
+    Either may arrive first. A batch writes its pairs before it adds its calls to those seen, so a
+    replay either finds the same pairs or skips both steps.
     """
-    table = ParquetTable(messages.sparkSession, path, RETURNED_CALL)
+    spark = messages.sparkSession
+    pairs = ParquetTable(spark, path, RETURNED_CALL)
+    by_day = ParquetTable(spark, f"{run.checkpoint}/calls", struct_of(_CALL, call_date=DATE), ["call_date"])
+    seen = Journal(by_day, combine=lambda calls: calls)
+
+    def pair_batch(new: DataFrame, batch_id: str) -> None:
+        if by_day.needs(batch_id):
+            earlier = _possible_partners(seen.read(), new, within_sec).select(*_CALL.names, F.lit(False))
+            with cached(new.withColumn("is_new", F.lit(True)).union(earlier)) as calls:
+                # Once the cache is filled, its true size decides how the calls are joined.
+                calls.count()
+                pairs.append(pair_calls(calls, within_sec), batch_id)
+            seen.add(new.withColumn("call_date", utc_date()), batch_id)
+
     voice = mediate(decode_messages(messages).where(is_type("voice")), cutoff)
-    calls = on_time(voice.where(known(F.col("callee_id")) != F.col("caller_id")))
-    slot = slot_of("event_ts", within_sec)
-    first = calls.select(
-        *("message_id", "caller_id", "callee_id", "event_ts", "duration_sec"),
-        F.explode(F.array(slot, slot + 1)).alias("slot"),
-    )
-    back = calls.select(
-        F.col("message_id").alias("return_message_id"),
-        F.col("caller_id").alias("return_caller"),
-        F.col("callee_id").alias("return_callee"),
-        F.col("event_ts").alias("return_ts"),
-        F.col("duration_sec").alias("return_duration_sec"),
-        slot.alias("return_slot"),
-    )
-    returned = F.expr(
-        f"""caller_id = return_callee AND callee_id = return_caller AND slot = return_slot
-        AND return_ts > event_ts AND return_ts <= event_ts + INTERVAL {within_sec:d} SECONDS"""
-    )
-    pairs = first.join(back, returned).select(RETURNED_CALL.names)
-    return run.for_each_batch(pairs, computed_once(table.append), settings=NO_IDLE_BATCHES)
+    timely = on_time(voice.where(known(F.col("callee_id")) != F.col("caller_id")))
+    return run.for_each_batch(timely.select(_CALL.names), computed_once(pair_batch))
 
 
-def stream_returned_calls(
-    spark: SparkSession, data_dir: str, cutoff: date = FEED_START, batches: int | None = None
-) -> DataFrame:
+def stream_returned_calls(spark: SparkSession, data_dir: str, cutoff: date = FEED_START) -> DataFrame:
     """The calls among the dataset's messages that were returned within 15 minutes."""
     path = scratch_path(spark, "returned-calls")
-    messages = read_table(spark, data_dir, "cdr_messages")
-    replay(messages, lambda stream, run: start_returned_calls(stream, path, run, cutoff), batches)
+    stream_messages(spark, data_dir, lambda stream, run: start_returned_calls(stream, path, run, cutoff))
     return ParquetTable(spark, path, RETURNED_CALL).read()

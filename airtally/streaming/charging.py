@@ -1,6 +1,7 @@
 """Pricing records as they arrive, and the balances and spending alerts that follow from it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,17 +12,28 @@ from pyspark.sql.streaming import StreamingQuery
 from airtally.config import FEED_START
 from airtally.functions.aggregates import total
 from airtally.functions.utc import utc_month
+from airtally.operators.lookups import CATALOG, RATE_PLANS, SUBSCRIPTIONS
 from airtally.operators.mediation import mediate
 from airtally.operators.messages import decode_messages
-from airtally.operators.rating import Tariff, attach_plan, mean_volume, price, with_customer
+from airtally.operators.rating import (
+    Tariff,
+    final_status,
+    mean_volume,
+    measure,
+    tariff_columns,
+    with_cost,
+    with_customer,
+)
 from airtally.operators.running import with_total_before
-from airtally.operators.skew import join_lookup
+from airtally.operators.skew import ReusedLookup, join_lookup
 from airtally.plans.inputs import billed_subscribers, current_tariff
 from airtally.schemas import AMOUNT, DATE, INSTANT, INT, LONG, PRICE, TEXT, TOTAL, struct_of
 from airtally.scratch import cached, materialize, scratch_path
 from airtally.sources.dataset import read_table
+from airtally.sources.journal import Journal
 from airtally.sources.table import ParquetTable
-from airtally.streaming.replay import replay, stream_messages
+from airtally.streaming.ordering import OrderedQuery
+from airtally.streaming.replay import stream_messages
 from airtally.streaming.runner import StreamRun
 
 SPEND_LEVELS = (10, 50, 200)
@@ -50,26 +62,45 @@ _MONTH_TO_DATE = struct_of(_CUSTOMER_MONTH, spent=TOTAL, peak=TOTAL)
 class PriceList:
     """Subscribers, their mean volumes and a tariff, fixed so that a price never changes later."""
 
-    accounts: DataFrame
-    tariff: Tariff
+    accounts: ReusedLookup
+    products: ReusedLookup
+    plans: ReusedLookup
 
     @classmethod
     def fix(cls, history: DataFrame, subscribers: DataFrame, tariff: Tariff) -> "PriceList":
-        """Take a copy of the terms. Left lazy, ``history`` would be read again for every batch."""
+        """Take a copy of the terms, and learn from ``history`` which keys are hot."""
         plans = subscribers.select("customer_id", "rate_plan_id")
-        accounts = plans.join(mean_volume(history), "customer_id", "left")
-        fixed_tariff = Tariff(materialize(tariff.catalog, "catalog"), materialize(tariff.plans, "plans"))
-        return cls(materialize(accounts, "accounts"), fixed_tariff)
+        tables = [
+            (plans.join(mean_volume(history), "customer_id", "left"), SUBSCRIPTIONS, "inner"),
+            (tariff_columns(tariff.catalog), CATALOG, "left"),
+            (tariff_columns(tariff.plans), RATE_PLANS, "left"),
+        ]
+        lookups, usage = [], with_customer(history)
+        for table, lookup, how in tables:
+            lookups.append(ReusedLookup(materialize(table, lookup.name), lookup.keys, how, usage))
+            usage = lookups[-1].join(usage)
+        return cls(*lookups)
 
     def charge(self, cleaned: DataFrame) -> DataFrame:
-        """Price the records of billed subscribers."""
-        return price(attach_plan(with_customer(cleaned), self.accounts), self.tariff)
+        """Price the records of billed subscribers, reading them once."""
+        terms = self.plans.join(self.products.join(measure(self.accounts.join(with_customer(cleaned)))))
+        return final_status(with_cost(terms))
+
+    def release(self) -> None:
+        """Free what is cached of the terms."""
+        for lookup in (self.accounts, self.products, self.plans):
+            lookup.release()
 
 
-def dataset_prices(spark: SparkSession, data_dir: str) -> PriceList:
+@contextmanager
+def dataset_prices(spark: SparkSession, data_dir: str) -> Iterator[PriceList]:
     """The price list that follows from a dataset's history, subscribers and tariff."""
     history = read_table(spark, data_dir, "cdr_history")
-    return PriceList.fix(history, billed_subscribers(spark, data_dir), current_tariff(spark, data_dir))
+    prices = PriceList.fix(history, billed_subscribers(spark, data_dir), current_tariff(spark, data_dir))
+    try:
+        yield prices
+    finally:
+        prices.release()
 
 
 def _usage(messages: DataFrame, cutoff: date | None) -> DataFrame:
@@ -92,14 +123,15 @@ def start_rating(
 
 def stream_rate_usage(spark: SparkSession, data_dir: str, cutoff: date = FEED_START) -> DataFrame:
     """The dataset's messages priced on arrival, with unknown volumes estimated from its history."""
-    path, prices = scratch_path(spark, "live-charges"), dataset_prices(spark, data_dir)
-    stream_messages(spark, data_dir, lambda stream, run: start_rating(stream, path, run, prices, cutoff))
+    path = scratch_path(spark, "live-charges")
+    with dataset_prices(spark, data_dir) as prices:
+        stream_messages(spark, data_dir, lambda stream, run: start_rating(stream, path, run, prices, cutoff))
     return ParquetTable(spark, path, LIVE_CHARGE).read()
 
 
-def balance_table(spark: SparkSession, path: str) -> ParquetTable:
-    """Units and charges per customer, month and product. Only months with new usage are touched."""
-    return ParquetTable(spark, path, BALANCE, ["usage_month"])
+def balance_table(spark: SparkSession, path: str) -> Journal:
+    """Units and charges per customer, month and product, as the sum of what each batch added."""
+    return Journal(ParquetTable(spark, path, BALANCE, ["usage_month"]), _add_balances)
 
 
 def _as_balances(charges: DataFrame) -> DataFrame:
@@ -112,16 +144,15 @@ def _as_balances(charges: DataFrame) -> DataFrame:
     )
 
 
-def _add_balances(stored: DataFrame, added: DataFrame) -> DataFrame:
+def _add_balances(entries: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("records", "unmatched_records", "units", "cost")]
-    both = stored.unionByName(added)
-    return both.groupBy(_BALANCE_KEY.names).agg(*sums, F.max("last_ts").alias("last_ts"))
+    return entries.groupBy(_BALANCE_KEY.names).agg(*sums, F.max("last_ts").alias("last_ts"))
 
 
 def open_balances(history: DataFrame, path: str, prices: PriceList) -> None:
     """Fill the balance table from stored usage, unless that has been done before."""
     opening = _as_balances(prices.charge(history))
-    balance_table(history.sparkSession, path).append(opening, "opening-balances")
+    balance_table(history.sparkSession, path).add(opening, "opening-balances")
 
 
 def start_balances(
@@ -131,8 +162,7 @@ def start_balances(
     table = balance_table(messages.sparkSession, path)
 
     def add_batch(batch: DataFrame, batch_id: str) -> None:
-        with cached(_as_balances(prices.charge(batch))) as added:
-            table.merge(added, _BALANCE_KEY.names, lambda old: _add_balances(old, added), batch_id)
+        table.add(_as_balances(prices.charge(batch)), batch_id)
 
     return run.for_each_batch(_usage(messages, cutoff), add_batch)
 
@@ -141,9 +171,10 @@ def stream_usage_balances(
     spark: SparkSession, data_dir: str, cutoff: date = FEED_START
 ) -> DataFrame:
     """Balances opened from the dataset's history and kept up to date from its messages."""
-    path, prices = scratch_path(spark, "balances"), dataset_prices(spark, data_dir)
-    open_balances(read_table(spark, data_dir, "cdr_history"), path, prices)
-    stream_messages(spark, data_dir, lambda stream, run: start_balances(stream, path, run, prices, cutoff))
+    path = scratch_path(spark, "balances")
+    with dataset_prices(spark, data_dir) as prices:
+        open_balances(read_table(spark, data_dir, "cdr_history"), path, prices)
+        stream_messages(spark, data_dir, lambda feed, run: start_balances(feed, path, run, prices, cutoff))
     return balance_table(spark, path).read()
 
 
@@ -152,8 +183,26 @@ def alert_table(spark: SparkSession, path: str) -> ParquetTable:
     return ParquetTable(spark, f"{path}/alerts", ALERT)
 
 
+def _add_spend(entries: DataFrame) -> DataFrame:
+    spent, peak = F.sum("spent").cast(TOTAL).alias("spent"), F.max("peak").alias("peak")
+    return entries.groupBy(_CUSTOMER_MONTH.names).agg(spent, peak)
+
+
+def spend_table(spark: SparkSession, path: str) -> Journal:
+    """What each customer has spent in a month and at most, as kept by ``start_spend_alerts``."""
+    return Journal(ParquetTable(spark, f"{path}/totals", _MONTH_TO_DATE, ["usage_month"]), _add_spend)
+
+
+def _spend_so_far(totals: Journal, charges: DataFrame) -> DataFrame:
+    """The stored totals of just the customers and months that have ``charges``."""
+    months = charges.agg(F.collect_set("usage_month")).first()[0]
+    entries = totals.entries.read().where(F.col("usage_month").isin(months))
+    charged = charges.select(_CUSTOMER_MONTH.names).distinct()
+    return _add_spend(join_lookup(entries, charged, _CUSTOMER_MONTH.names, "semi"))
+
+
 def _advance_spend(charges: DataFrame, so_far: DataFrame, levels: Sequence[int]) -> DataFrame:
-    """Per customer and month with charges: the new total and peak, and the ``alerts`` raised.
+    """Per customer and month with charges: what they add, the new peak, and the ``alerts`` raised.
 
     The peak is kept because an ill-ordered tariff can give negative costs, and a total that falls
     and rises again must not raise the same alert twice.
@@ -172,10 +221,10 @@ def _advance_spend(charges: DataFrame, so_far: DataFrame, levels: Sequence[int])
         for level in levels
     ]
     return (
-        join_lookup(ordered, so_far, keys, "left", profile=charges)
+        join_lookup(ordered, so_far, keys, "left", sized_like=charges, profile=charges)
         .groupBy(keys)
         .agg(
-            (F.max(opening) + F.sum("cost")).alias("spent"),
+            F.sum("cost").alias("spent"),
             F.greatest(F.max(peak), F.max(spend)).alias("peak"),
             F.array_compact(F.array(*alerts)).alias("alerts"),
         )
@@ -189,7 +238,7 @@ def start_spend_alerts(
     prices: PriceList,
     cutoff: date | None = None,
     levels: Sequence[int] = SPEND_LEVELS,
-) -> StreamingQuery:
+) -> OrderedQuery:
     """Raise one alert when a customer's streamed charges for a month reach each positive level.
 
     A batch writes its alerts before it moves the totals. If it is replayed, either the totals are
@@ -197,28 +246,35 @@ def start_spend_alerts(
     """
     spark = messages.sparkSession
     alerts = alert_table(spark, path)
-    totals = ParquetTable(spark, f"{path}/totals", _MONTH_TO_DATE, ["usage_month"])
+    totals = spend_table(spark, path)
 
     def watch_batch(batch: DataFrame, batch_id: str) -> None:
-        if not totals.needs(batch_id):
+        if not totals.entries.needs(batch_id):
             return
         charges = (
             prices.charge(batch)
             .where(F.col("cost") != 0)
             .select("customer_id", utc_month().alias("usage_month"), "received_ts", "message_id", "cost")
         )
-        with cached(charges), cached(_advance_spend(charges, totals.read(), levels)) as progress:
-            alerts.append(progress.select(*_CUSTOMER_MONTH.names, F.inline("alerts")), batch_id)
-            totals.upsert(progress, _CUSTOMER_MONTH.names, batch_id)
+        with cached(charges):
+            so_far = _spend_so_far(totals, charges)
+            with cached(_advance_spend(charges, so_far, levels)) as progress:
+                alerts.append(progress.select(*_CUSTOMER_MONTH.names, F.inline("alerts")), batch_id)
+                totals.add(progress, batch_id)
 
-    return run.for_each_batch(_usage(messages, cutoff), watch_batch)
+    def start(usage: DataFrame, own_run: StreamRun) -> StreamingQuery:
+        return own_run.for_each_batch(usage, watch_batch)
+
+    return OrderedQuery(_usage(messages, cutoff), run, start)
 
 
 def stream_spend_alerts(
-    spark: SparkSession, data_dir: str, cutoff: date = FEED_START, batches: int | None = None
+    spark: SparkSession, data_dir: str, cutoff: date = FEED_START, batches: int = 1
 ) -> DataFrame:
     """The spending alerts that the dataset's messages raise in their order of arrival."""
-    path, prices = scratch_path(spark, "spend"), dataset_prices(spark, data_dir)
-    messages = read_table(spark, data_dir, "cdr_messages")
-    replay(messages, lambda stream, run: start_spend_alerts(stream, path, run, prices, cutoff), batches)
+    path = scratch_path(spark, "spend")
+    with dataset_prices(spark, data_dir) as prices:
+        stream_messages(
+            spark, data_dir, lambda feed, run: start_spend_alerts(feed, path, run, prices, cutoff), batches
+        )
     return alert_table(spark, path).read()

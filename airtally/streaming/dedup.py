@@ -11,9 +11,9 @@ from airtally.operators.mediation import mediate
 from airtally.operators.messages import decode_messages
 from airtally.schemas import CLEANED, LONG, struct_of
 from airtally.scratch import scratch_path
-from airtally.sources.dataset import read_table
 from airtally.sources.table import ParquetTable
-from airtally.streaming.replay import replay
+from airtally.streaming.ordering import OrderedQuery
+from airtally.streaming.replay import stream_messages
 from airtally.streaming.runner import StreamRun, computed_once
 
 FIRST_COPY = struct_of(struct_of(message_id=LONG), CLEANED)
@@ -26,7 +26,7 @@ def first_copy_store(spark: SparkSession, path: str) -> ParquetTable:
 
 def start_dedup(
     messages: DataFrame, store_path: str, run: StreamRun, cutoff: date | None = None
-) -> StreamingQuery:
+) -> OrderedQuery:
     """Store the first usable message of each record id, however much later its copies come.
 
     First means by ``received_ts``, then ``message_id``. Records without an id all stay.
@@ -36,8 +36,6 @@ def start_dedup(
     id is new exactly when all the copies ever counted are in the current batch.
     """
     store = first_copy_store(messages.sparkSession, store_path)
-    records = mediate(decode_messages(messages), cutoff).select("received_ts", *FIRST_COPY.names)
-    tallies = records.dropna(subset="record_id").groupBy("record_id").agg(F.count("*").alias("ever"))
 
     def store_first_copies(batch: DataFrame, batch_id: str) -> None:
         arrival = F.when(F.col("ever").isNull(), F.struct("received_ts", "message_id"))
@@ -54,15 +52,19 @@ def start_dedup(
         without_id = batch.where(F.col("record_id").isNull()).select(FIRST_COPY.names)
         store.append(first_copies.union(without_id), batch_id)
 
-    both = records.unionByName(tallies, allowMissingColumns=True)
-    return run.for_each_batch(both, computed_once(store_first_copies), "update")
+    def start(records: DataFrame, own_run: StreamRun) -> StreamingQuery:
+        tallies = records.dropna(subset="record_id").groupBy("record_id").agg(F.count("*").alias("ever"))
+        both = records.unionByName(tallies, allowMissingColumns=True)
+        return own_run.for_each_batch(both, computed_once(store_first_copies), "update")
+
+    cleaned = mediate(decode_messages(messages), cutoff).select("received_ts", *FIRST_COPY.names)
+    return OrderedQuery(cleaned, run, start)
 
 
 def stream_dedup_cdrs(
-    spark: SparkSession, data_dir: str, cutoff: date = FEED_START, batches: int | None = None
+    spark: SparkSession, data_dir: str, cutoff: date = FEED_START, batches: int = 1
 ) -> DataFrame:
     """The dataset's messages mediated in order of arrival, with resent record ids left out."""
     path = scratch_path(spark, "first-copies")
-    messages = read_table(spark, data_dir, "cdr_messages")
-    replay(messages, lambda stream, run: start_dedup(stream, path, run, cutoff), batches)
+    stream_messages(spark, data_dir, lambda stream, run: start_dedup(stream, path, run, cutoff), batches)
     return first_copy_store(spark, path).read()

@@ -3,19 +3,24 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airtally.functions.utc import micros_between
 
 MAX_DELAY = timedelta(hours=24)
+NO_ARRIVAL_TIME = "This job needs each record's received_ts; read a topic, or Parquet files that have it"
 
 
 def on_time(records: DataFrame, max_delay: timedelta = MAX_DELAY) -> DataFrame:
-    """The records received from 0 to ``max_delay`` after their event, with a watermark to match.
+    """The records received from 0 to ``max_delay`` after their event. An unknown arrival fails the job.
 
     Lateness is decided by each record's own two times, so the outcome does not depend on where
-    batches end, and a record dated in the future cannot push the watermark past all others. The
-    watermark, which trails by an extra second, only serves to free old state.
+    batches end, and a record dated in the future cannot push a watermark past all others.
     """
-    delay = micros_between("event_ts", "received_ts")
-    timely = records.where(delay.between(0, max_delay // timedelta(microseconds=1)))
+    delay = micros_between("event_ts", F.coalesce("received_ts", F.raise_error(NO_ARRIVAL_TIME)))
+    return records.where(delay.between(0, max_delay // timedelta(microseconds=1)))
+
+
+def with_watermark(timely: DataFrame, max_delay: timedelta = MAX_DELAY) -> DataFrame:
+    """A watermark that frees old state, and drops none of the ``on_time`` records if they come in order."""
     return timely.withWatermark("event_ts", f"{max_delay // timedelta(seconds=1) + 1} seconds")

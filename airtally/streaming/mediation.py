@@ -1,7 +1,9 @@
 """Continuous mediation: from JSON messages to the cleaned store."""
 
 import logging
+from collections.abc import Callable, Mapping
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,17 +12,29 @@ from pyspark.sql.streaming import StreamingQuery
 from airtally.config import DEFAULT_RULES, FEED_START, NetworkRules
 from airtally.functions.aggregates import sum_or_zero
 from airtally.functions.records import NEEDS_REVIEW, is_type
+from airtally.operators.groups import first_of_each_group
 from airtally.operators.mediation import mediate_with_verdicts
 from airtally.operators.messages import decode_messages
-from airtally.schemas import RECORD_TYPES
-from airtally.scratch import scratch_path
+from airtally.operators.metrics import PREVIEW_ROWS
+from airtally.schemas import CLEANED, DATE, INT, LONG, RECORD_TYPES, struct_of
+from airtally.scratch import cached, materialize, scratch_path
+from airtally.session import session_settings
+from airtally.sources.dataset import read_table
 from airtally.sources.store import cleaned_store
 from airtally.sources.table import ParquetTable
-from airtally.streaming.replay import stream_messages
+from airtally.streaming.replay import replay_weeks, stream_messages
 from airtally.streaming.runner import StreamRun
 
 log = logging.getLogger(__name__)
 
+SAMPLE = struct_of(struct_of(row_no=INT, batch_records=LONG), CLEANED)
+# Spark would drop the stage of a batch that keeps no record from the plan, and its counts with it.
+_KEEP_EMPTY_STAGES = {
+    "spark.sql.adaptive.optimizer.excludedRules": (
+        "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+    )
+}
+
 
 def _counted() -> dict[str, Column]:
     kept = F.col("kept")
@@ -32,28 +46,56 @@ def _counted() -> dict[str, Column]:
     }
 
 
+def _sample(cleaned: DataFrame, counters: Mapping[str, int]) -> DataFrame:
+    """Up to twenty records of each type, numbered, with the batch's count of that type."""
+    parts = (
+        cleaned.where(is_type(name)).limit(PREVIEW_ROWS).withColumn("batch_records", F.lit(counters[name]))
+        for name in RECORD_TYPES
+    )
+    few = reduce(DataFrame.union, parts)
+    return first_of_each_group(few, ["record_type"], ["event_ts"], PREVIEW_ROWS, "row_no").to(SAMPLE)
+
+
+def print_sample(sample: DataFrame) -> None:
+    """Print a batch's sample, untruncated, as one table per record type."""
+    for record_type, records in sorted(set(sample.select("record_type", "batch_records").collect())):
+        print(f"{record_type}: {records} cleaned record(s) in this batch")
+        own = sample.where(is_type(record_type)).orderBy("row_no").select(CLEANED.names)
+        own.show(PREVIEW_ROWS, truncate=False)
+
+
 def start_mediation(
     messages: DataFrame,
     store_path: str,
     run: StreamRun,
     cutoff: date | None = None,
     rules: NetworkRules = DEFAULT_RULES,
+    show: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
     """Decode, clean and append a stream of messages to the store, each exactly once.
 
     Without a ``cutoff``, records dated before the day of their batch are dropped. The counts of a
     batch are taken in the pass that writes it, logged, and committed together with its files.
     Spark's file sink is not used because it would hide what batch jobs add to the same store.
+
+    ``show``, such as ``print_sample``, gets a ``SAMPLE`` of each batch that is valid during the call.
+    It is taken from the files just written, so the source is still read once.
     """
     store = cleaned_store(messages.sparkSession, store_path)
+    store.recover()
     counts = [F.count_if(condition).alias(name) for name, condition in _counted().items()]
 
     def store_batch(batch: DataFrame, batch_id: str) -> None:
         if store.needs(batch_id):
             observed = Observation()
-            staged = store.stage(batch.observe(observed, *counts).where("kept"))
-            store.commit(staged, change_id=batch_id, counters=observed.get)
-            log.info("Batch %s: %s", batch_id, observed.get)
+            with session_settings(batch.sparkSession, _KEEP_EMPTY_STAGES):
+                staged = store.stage(batch.observe(observed, *counts).where("kept"))
+            counters = observed.get | {"missing_files": len(run.missing_files(store.spark, batch_id))}
+            if show:
+                with cached(_sample(store.read_folder(staged), counters)) as sample:
+                    show(sample)
+            store.commit(staged, change_id=batch_id, counters=counters)
+            log.info("Batch %s: %s", batch_id, counters)
 
     judged = mediate_with_verdicts(decode_messages(messages.select("msg_value")), cutoff, rules)
     return run.for_each_batch(judged.drop("msg_value"), store_batch)
@@ -81,3 +123,20 @@ def stream_intake_counts(
 ) -> DataFrame:
     """Messages read, records accepted and records stored while streaming the dataset's messages."""
     return intake_totals(_mediate_archive(spark, data_dir, cutoff))
+
+
+def stream_batch_samples(spark: SparkSession, data_dir: str, cutoff: date = FEED_START) -> DataFrame:
+    """All that an operator is shown while the dataset's messages are mediated, a week to a batch."""
+    store_path, latest = scratch_path(spark, "cleaned"), []
+    shown = ParquetTable(spark, scratch_path(spark, "shown"), struct_of(struct_of(batch_week=DATE), SAMPLE))
+
+    def show(sample: DataFrame) -> None:
+        latest.append(materialize(sample, "sample"))
+        print_sample(latest[-1])
+
+    def start(stream: DataFrame, run: StreamRun) -> StreamingQuery:
+        return start_mediation(stream, store_path, run, cutoff, show=show)
+
+    for week in replay_weeks(read_table(spark, data_dir, "cdr_messages"), start):
+        shown.append(latest.pop().withColumn("batch_week", F.lit(week)))
+    return shown.read()

@@ -1,51 +1,38 @@
 """Backfills: playing an archived feed, unchanged, through a streaming job."""
 
-import math
-from collections.abc import Callable
+from collections.abc import Iterator
+from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from airtally.operators.skew import estimated_bytes
-from airtally.scratch import scratch_path
-from airtally.sources.dataset import archived_messages, read_table
-from airtally.sources.folder import Folder
+from airtally.functions.utc import utc_week
+from airtally.sources.dataset import archived_messages, read_table, stream_table
+from airtally.streaming.ordering import BatchQueue, JobStarter
 from airtally.streaming.runner import StreamRun, wait_for
 
-JobStarter = Callable[[DataFrame, StreamRun], StreamingQuery]
 
-MIN_BATCHES = 2
-BYTES_PER_BATCH = 64 * 2**30
+def stream_messages(spark: SparkSession, data_dir: str, start: JobStarter, batches: int = 1) -> None:
+    """Stream a dataset's messages. A job that orders them takes at least so many ``batches``."""
+    run = StreamRun.for_archive(read_table(spark, data_dir, "cdr_messages"))
+    wait_for(start(archived_messages(data_dir).read_stream(spark), replace(run, min_batches=batches)))
 
 
-def stream_messages(spark: SparkSession, data_dir: str, start: JobStarter) -> None:
-    """Stream a dataset's messages straight from their files, for jobs that need no order."""
-    run = StreamRun.for_archive(read_table(spark, data_dir, "cdr_messages"))
-    wait_for(start(archived_messages(data_dir).read_stream(spark), run))
-
-
-def replay(archive: DataFrame, start: JobStarter, batches: int | None = None) -> StreamRun:
-    """Stream ``archive`` through a job in its order of arrival; returns the run that was used.
-
-    The archive is cut by ``received_ts`` into equal periods, by default as many as its files call
-    for. The file source does not order files reliably, so each period is put in place whole and
-    worked off as one batch, by a restart from the checkpoint, before the next is shown.
-    """
-    spark = archive.sparkSession
-    batches = batches or max(MIN_BATCHES, math.ceil(estimated_bytes(archive) / BYTES_PER_BATCH))
-    arrival = F.unix_seconds("received_ts")
-    first, last = archive.agg(F.min(arrival), F.max(arrival)).fillna(0).first()
-    period = F.floor((arrival - first) / (last - first + 1) * batches)
-
-    folder = Folder(spark, scratch_path(spark, "replay"))
-    archive.withColumn("period", period).write.partitionBy("period").parquet(f"{folder.path}/held")
-    periods = sorted(
-        int(name.removeprefix("period=")) for name in folder.sizes("held") if "period=" in name
-    )
-    run = StreamRun.for_archive(archive)
-    for number in periods:
-        folder.move(f"held/period={number}", f"inbox/{number}")
-        stream = spark.readStream.schema(archive.schema).parquet(f"{folder.path}/inbox/*")
-        wait_for(start(stream, run))
+def stream_feed(spark: SparkSession, data_dir: str, start: JobStarter, batches: int = 1) -> StreamRun:
+    """Like ``stream_messages``, for a dataset's raw records. Returns the run that was used."""
+    run = StreamRun.for_archive(read_table(spark, data_dir, "raw_cdrs"))
+    wait_for(start(stream_table(spark, data_dir, "raw_cdrs"), replace(run, min_batches=batches)))
     return run
+
+
+def replay_weeks(archive: DataFrame, start: JobStarter) -> Iterator[date]:
+    """Stream ``archive`` in one batch per UTC week of arrival. Yields each Monday as its batch ends."""
+    queue = BatchQueue(archive.sparkSession, archive.schema, StreamRun.for_archive(archive), start)
+    try:
+        queue.waiting.append(archive.withColumn("turn", F.unix_date(utc_week("received_ts"))))
+        for turn in queue.turns():
+            queue.work_off(turn)
+            yield date(1970, 1, 1) + timedelta(days=turn)
+    finally:
+        queue.job.stop()

@@ -1,10 +1,12 @@
 """Starting and stopping streaming queries."""
 
 import json
+import logging
 import signal
 import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,7 +14,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from airtally.operators.skew import estimated_bytes, shuffle_partitions
 from airtally.scratch import cached, scratch_path
 from airtally.session import session_settings
-from airtally.sources.folder import Folder
+from airtally.sources.folder import Folder, absent_files
+
+log = logging.getLogger(__name__)
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -38,12 +42,16 @@ class StreamRun:
 
     With an ``interval`` such as ``"1 minute"`` the job runs until it is stopped. Without one it
     works off what has arrived and ends, to be started again by a scheduler. ``partitions``, by
-    default the session's shuffle partitions, is fixed for good when the checkpoint is created.
+    default the session's shuffle partitions, is fixed for good when the checkpoint is created. A job
+    that needs its records in order of arrival works off a backlog in periods of about ``batch_bytes``,
+    and in no fewer than ``min_batches``; neither changes its result.
     """
 
     checkpoint: str
     interval: str | None = None
     partitions: int | None = None
+    batch_bytes: int = 16 * 2**30
+    min_batches: int = 1
 
     @classmethod
     def for_archive(cls, archive: DataFrame) -> "StreamRun":
@@ -78,11 +86,24 @@ class StreamRun:
 
         def on_batch(batch: DataFrame, number: int) -> None:
             query_id = json.loads(progress.read_text("metadata"))["id"]
-            handle(batch, f"{query_id}-{number}")
+            batch_id = f"{query_id}-{number}"
+            handle(batch, batch_id)
+            if missing := self.missing_files(stream.sparkSession, batch_id):
+                log.warning("Batch %s: %d file(s) are gone, such as %s", batch_id, len(missing), missing[0])
 
         writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
         return self.start(stream.sparkSession, writer, settings)
 
+    def missing_files(self, spark: SparkSession, batch_id: str) -> list[str]:
+        """The files that the checkpoint assigns to a batch but that are gone; none for a topic."""
+        progress = Folder(spark, self.checkpoint)
+        position = json.loads(progress.read_text(f"offsets/{batch_id.rpartition('-')[2]}").splitlines()[-1])
+        if not isinstance(position, dict) or not isinstance(number := position.get("logOffset"), int):
+            return []
+        listing = next(filter(progress.exists, (f"sources/0/{number}", f"sources/0/{number}.compact")))
+        entries = map(json.loads, progress.read_text(listing).splitlines()[1:])
+        return absent_files(spark, (unquote(it["path"]) for it in entries if it["batchId"] == number))
+
 
 def computed_once(handle: BatchHandler) -> BatchHandler:
     """Compute each batch in full and cache it for ``handle``, which is spared the empty ones.

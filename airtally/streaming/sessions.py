@@ -12,14 +12,15 @@ from airtally.operators.mediation import mediate
 from airtally.operators.rating import with_customer
 from airtally.schemas import FLAG, INSTANT, LONG, TEXT, struct_of
 from airtally.scratch import scratch_path
-from airtally.sources.dataset import read_table
 from airtally.sources.folder import Folder
 from airtally.sources.table import ParquetTable
-from airtally.streaming.lateness import on_time
-from airtally.streaming.replay import replay
+from airtally.streaming.lateness import on_time, with_watermark
+from airtally.streaming.ordering import OrderedQuery
+from airtally.streaming.replay import stream_feed
 from airtally.streaming.runner import StreamRun, computed_once
 
 MAX_PAUSE = "30 minutes"
+_SNAPSHOT = "still_open=true"
 _ACTIVITY = struct_of(first_ts=INSTANT, last_ts=INSTANT, calls=LONG, texts=LONG, data_sessions=LONG)
 SESSION = struct_of(struct_of(customer_id=TEXT), _ACTIVITY)
 # A session in the query's state: the grouping columns, then the aggregates in their order.
@@ -40,28 +41,33 @@ def session_table(spark: SparkSession, path: str) -> ParquetTable:
 
 def start_activity_sessions(
     raw: DataFrame, path: str, run: StreamRun, cutoff: date | None = None
-) -> StreamingQuery:
+) -> OrderedQuery:
     """Write each session once no late record can extend it or join it to another.
 
     Until then it lives in the query's state; ``snapshot_open_sessions`` copies those to the table.
     Closing sessions withdraws that snapshot, so the table never holds a record twice.
     """
     table = session_table(raw.sparkSession, path)
-    sessions = (
-        on_time(with_customer(mediate(raw, cutoff)))
-        .groupBy("customer_id", F.session_window("event_ts", MAX_PAUSE))
-        .agg(
-            F.min("event_ts").alias("first_ts"),
-            F.max("event_ts").alias("last_ts"),
-            *counts_by_service(),
-        )
-        .select(*SESSION.names, F.lit(False).alias("still_open"))
-    )
 
     def close(batch: DataFrame, batch_id: str) -> None:
-        table.replace_where(F.col("still_open"), batch, batch_id)
+        if table.needs(batch_id):
+            table.commit(table.stage(batch), list(table.file_sizes(_SNAPSHOT)), batch_id)
+
+    def start(records: DataFrame, own_run: StreamRun) -> StreamingQuery:
+        sessions = (
+            with_watermark(records)
+            .groupBy("customer_id", F.session_window("event_ts", MAX_PAUSE))
+            .agg(
+                F.min("event_ts").alias("first_ts"),
+                F.max("event_ts").alias("last_ts"),
+                *counts_by_service(),
+            )
+            .select(*SESSION.names, F.lit(False).alias("still_open"))
+        )
+        return own_run.for_each_batch(sessions, computed_once(close), settings=_MERGE_BEFORE_SHUFFLE)
 
-    return run.for_each_batch(sessions, computed_once(close), settings=_MERGE_BEFORE_SHUFFLE)
+    timely = on_time(with_customer(mediate(raw, cutoff)))
+    return OrderedQuery(timely.select("received_ts", "customer_id", "record_type", "event_ts"), run, start)
 
 
 def snapshot_open_sessions(spark: SparkSession, path: str, run: StreamRun) -> None:
@@ -70,16 +76,19 @@ def snapshot_open_sessions(spark: SparkSession, path: str, run: StreamRun) -> No
         return
     state = spark.read.format("statestore").load(run.checkpoint)
     sessions = state.select(F.col("value").cast(_SESSION_STATE).alias("session")).select("session.*")
-    snapshot = sessions.withColumn("still_open", F.lit(True))
-    session_table(spark, path).replace_where(F.col("still_open"), snapshot)
+    table = session_table(spark, path)
+    table.recover()
+    staged = table.stage(sessions.withColumn("still_open", F.lit(True)))
+    table.commit(staged, list(table.file_sizes(_SNAPSHOT)))
 
 
 def stream_activity_sessions(
-    spark: SparkSession, data_dir: str, cutoff: date = FEED_START, batches: int | None = None
+    spark: SparkSession, data_dir: str, cutoff: date = FEED_START, batches: int = 1
 ) -> DataFrame:
     """All spells of activity in the dataset's raw feed, those open at its end included."""
     path = scratch_path(spark, "sessions")
-    raw = read_table(spark, data_dir, "raw_cdrs")
-    run = replay(raw, lambda stream, run: start_activity_sessions(stream, path, run, cutoff), batches)
+    run = stream_feed(
+        spark, data_dir, lambda stream, run: start_activity_sessions(stream, path, run, cutoff), batches
+    )
     snapshot_open_sessions(spark, path, run)
     return session_table(spark, path).read().select(SESSION.names)

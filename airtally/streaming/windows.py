@@ -1,11 +1,14 @@
 """Totals over clock windows on the live feed: traffic per cell, and bursts of calls.
 
-Both jobs upsert a window whenever it changes. Their tables therefore show the current hour at once,
-instead of a day later when the window can take no more late records.
+Both jobs write a window whenever it changes. Their tables therefore show the current hour at once,
+instead of a day later when the window can take no more late records. Changes are appended, and a day
+is folded to one row per window when it closes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from datetime import date
+from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +23,12 @@ from airtally.functions.utc import utc_date
 from airtally.operators.mediation import mediate
 from airtally.schemas import DATE, INSTANT, LONG, TEXT, TOTAL, struct_of
 from airtally.scratch import scratch_path
-from airtally.sources.dataset import read_table
+from airtally.sources.folder import is_visible
+from airtally.sources.journal import Journal
 from airtally.sources.table import ParquetTable
-from airtally.streaming.lateness import on_time
-from airtally.streaming.replay import replay
+from airtally.streaming.lateness import MAX_DELAY, on_time, with_watermark
+from airtally.streaming.ordering import OrderedQuery
+from airtally.streaming.replay import stream_feed
 from airtally.streaming.runner import NO_IDLE_BATCHES, StreamRun, computed_once
 
 CELL_TRAFFIC = struct_of(
@@ -40,72 +45,97 @@ CALL_BURST = struct_of(
 )
 
 
-def window_table(spark: SparkSession, path: str, schema: StructType) -> ParquetTable:
-    """A table of windows with a folder per ``window_date``, so that closed days are left alone."""
-    return ParquetTable(spark, path, struct_of(schema, window_date=DATE), ["window_date"])
+def _by_day(
+    spark: SparkSession, path: str, schema: StructType, combine: Callable[[DataFrame], DataFrame]
+) -> Journal:
+    return Journal(ParquetTable(spark, path, struct_of(schema, window_date=DATE), ["window_date"]), combine)
 
 
-def _upsert_windows(
-    windows: DataFrame, path: str, schema: StructType, keys: Sequence[str], run: StreamRun
-) -> StreamingQuery:
-    table = window_table(windows.sparkSession, path, schema)
+def _add_windows(table: Journal, windows: DataFrame, batch_id: str) -> None:
+    """Append changed windows, and fold the days that their arrival has closed."""
     start = F.col("window.start")
-    rows = windows.withColumns({"window_start": start, "window_date": utc_date(start)})
+    dated = windows.withColumns({"window_start": start, "window_date": utc_date(start)})
+    if touched := table.add(dated, batch_id):
+        newest = date.fromisoformat(max(touched).removeprefix("window_date="))
+        days = sorted(filter(is_visible, table.entries.folder.sizes("")), reverse=True)
+        closed = [day for day in days if day < f"window_date={newest - MAX_DELAY}"]
+        table.fold(takewhile(lambda day: day in touched or not table.is_folded(day), closed))
 
-    def upsert(batch: DataFrame, batch_id: str) -> None:
-        table.upsert(batch, [*keys, "window_start", "window_date"], batch_id)
 
-    return run.for_each_batch(rows.drop("window"), computed_once(upsert), "update", NO_IDLE_BATCHES)
+def traffic_table(spark: SparkSession, path: str) -> Journal:
+    """Totals per cell and hour, as the sum of what each batch added."""
+    sums = [F.sum(name).alias(name) for name in CELL_TRAFFIC.names[2:]]
+    keys = ["window_date", *CELL_TRAFFIC.names[:2]]
+    return _by_day(spark, path, CELL_TRAFFIC, lambda entries: entries.groupBy(keys).agg(*sums))
 
 
 def start_cell_traffic(
     raw: DataFrame, path: str, run: StreamRun, cutoff: date | None = None
 ) -> StreamingQuery:
-    """Keep each cell's records, call time and data volume per hour. A call counts where it starts."""
-    hours = (
-        on_time(mediate(raw, cutoff))
-        .groupBy(F.window("event_ts", "1 hour"), "cell_id")
-        .agg(
+    """Keep each cell's records, call time and data volume per hour. A call counts where it starts.
+
+    Totals simply add up, so the job keeps no state and its batches may come in any order.
+    """
+    table = traffic_table(raw.sparkSession, path)
+
+    def add_batch(batch: DataFrame, batch_id: str) -> None:
+        hours = batch.groupBy(F.window("event_ts", "1 hour"), "cell_id").agg(
             *counts_by_service(),
             sum_or_zero("duration_sec").alias("call_sec"),
             total(known_volume()).alias("data_mb"),
         )
-    )
-    return _upsert_windows(hours, path, CELL_TRAFFIC, ["cell_id"], run)
+        _add_windows(table, hours, batch_id)
 
+    measures = "event_ts", "cell_id", "record_type", "duration_sec", "data_volume_mb"
+    return run.for_each_batch(on_time(mediate(raw, cutoff)).select(*measures), add_batch)
 
-def stream_cell_traffic(
-    spark: SparkSession, data_dir: str, cutoff: date = FEED_START, batches: int | None = None
-) -> DataFrame:
+
+def stream_cell_traffic(spark: SparkSession, data_dir: str, cutoff: date = FEED_START) -> DataFrame:
     """Hourly traffic per cell from the dataset's raw feed, taking in records up to a day late."""
     path = scratch_path(spark, "cell-traffic")
-    raw = read_table(spark, data_dir, "raw_cdrs")
-    replay(raw, lambda stream, run: start_cell_traffic(stream, path, run, cutoff), batches)
-    return window_table(spark, path, CELL_TRAFFIC).read().select(CELL_TRAFFIC.names)
+    stream_feed(spark, data_dir, lambda stream, run: start_cell_traffic(stream, path, run, cutoff))
+    return traffic_table(spark, path).read().select(CELL_TRAFFIC.names)
+
+
+def burst_table(spark: SparkSession, path: str) -> Journal:
+    """Flagged windows. A window only ever gains calls, so its entry with the most is the latest."""
+    keys = ["window_date", *CALL_BURST.names[:2]]
+
+    def latest(entries: DataFrame) -> DataFrame:
+        fullest = F.max(F.struct(*CALL_BURST.names[2:])).alias("fullest")
+        return entries.groupBy(keys).agg(fullest).select(*keys, "fullest.*")
+
+    return _by_day(spark, path, CALL_BURST, latest)
 
 
 def start_call_bursts(
     raw: DataFrame, path: str, run: StreamRun, cutoff: date | None = None, min_calls: int = 6
-) -> StreamingQuery:
+) -> OrderedQuery:
     """Flag numbers with ``min_calls`` calls or more in ten minutes, looking every five minutes."""
-    bursts = (
-        on_time(mediate(raw.where(is_type("voice")), cutoff))
-        .groupBy(F.window("event_ts", "10 minutes", "5 minutes"), "caller_id")
-        .agg(
-            F.count("*").alias("calls"),
-            F.count_if(F.col("product_code") == INTERNATIONAL_CALL).alias("international_calls"),
-            F.sum("duration_sec").alias("call_sec"),
+    add_batch = computed_once(partial(_add_windows, burst_table(raw.sparkSession, path)))
+
+    def start(calls: DataFrame, own_run: StreamRun) -> StreamingQuery:
+        bursts = (
+            with_watermark(calls)
+            .groupBy(F.window("event_ts", "10 minutes", "5 minutes"), "caller_id")
+            .agg(
+                F.count("*").alias("calls"),
+                F.count_if(F.col("product_code") == INTERNATIONAL_CALL).alias("international_calls"),
+                F.sum("duration_sec").alias("call_sec"),
+            )
+            .where(F.col("calls") >= min_calls)
         )
-        .where(F.col("calls") >= min_calls)
-    )
-    return _upsert_windows(bursts, path, CALL_BURST, ["caller_id"], run)
+        return own_run.for_each_batch(bursts, add_batch, "update", NO_IDLE_BATCHES)
+
+    timely = on_time(mediate(raw.where(is_type("voice")), cutoff))
+    needed = "received_ts", "event_ts", "caller_id", "product_code", "duration_sec"
+    return OrderedQuery(timely.select(*needed), run, start)
 
 
 def stream_call_bursts(
-    spark: SparkSession, data_dir: str, cutoff: date = FEED_START, batches: int | None = None
+    spark: SparkSession, data_dir: str, cutoff: date = FEED_START, batches: int = 1
 ) -> DataFrame:
     """The ten-minute windows of the dataset's raw feed in which one number placed many calls."""
     path = scratch_path(spark, "call-bursts")
-    raw = read_table(spark, data_dir, "raw_cdrs")
-    replay(raw, lambda stream, run: start_call_bursts(stream, path, run, cutoff), batches)
-    return window_table(spark, path, CALL_BURST).read().select(CALL_BURST.names)
+    stream_feed(spark, data_dir, lambda stream, run: start_call_bursts(stream, path, run, cutoff), batches)
+    return burst_table(spark, path).read().select(CALL_BURST.names)

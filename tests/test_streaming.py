@@ -4,25 +4,34 @@ import os
 import signal
 import threading
 import time
+from collections import Counter
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from airtally.config import FEED_START
 from airtally.operators.rating import Tariff, eligible_subscribers
 from airtally.schemas import CLEANED, MESSAGE, PRODUCT, RATE_PLAN, RAW, SUBSCRIPTION
+from airtally.sources import journal
 from airtally.sources.channels import MessageFolder
+from airtally.sources.dataset import read_table
 from airtally.sources.store import cleaned_store
 from airtally.sources.table import ParquetTable
 from airtally.sqlspec import statement
 from airtally.streaming import callbacks, charging, dedup, sessions, windows
-from airtally.streaming.mediation import intake_totals, start_mediation
+from airtally.streaming.mediation import intake_totals, print_sample, start_mediation, stream_batch_samples
+from airtally.streaming.ordering import LateArrivalError
 from airtally.streaming.runner import StreamRun, run_until_interrupted, wait_for
 from tests.builders import (
     ALICE,
     BOB,
     DAY,
     at,
+    bytes_under,
     call,
     data,
+    data_files,
     frame,
     messages,
     product,
@@ -32,7 +41,7 @@ from tests.builders import (
     text,
     write_file,
 )
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, run_sql
 from tests.faults import forget_last_commit, stopping_after
 
 
@@ -106,7 +115,9 @@ def test_a_file_that_expired_during_a_stop_does_not_block_the_job(spark, tmp_pat
     (tmp_path / "inbox" / "a.parquet").unlink()
     write_file(tmp_path / "inbox" / "b.parquet", messages([text()]), MESSAGE)
     resume()
-    assert rows_of(cleaned_store(spark, str(tmp_path / "store")).read(), "record_type") == [("sms",)]
+    store = cleaned_store(spark, str(tmp_path / "store"))
+    assert rows_of(store.read(), "record_type") == [("sms",)]
+    assert rows_of(store.counters(), "counters.messages", "counters.missing_files") == [(0, 1), (1, 0)]
 
 
 def test_a_signal_lets_the_batch_finish_and_the_session_is_left_as_it_was(spark, tmp_path):
@@ -155,10 +166,11 @@ def test_balances_count_the_opening_and_each_batch_once(spark, tmp_path, prices)
     ]
 
 
-def test_no_alert_comes_twice_even_after_a_refund_or_a_stop(spark, tmp_path, prices):
+@pytest.mark.parametrize("moves", [3, 7], ids=["in the queue", "between alerts and totals"])
+def test_no_alert_comes_twice_even_after_a_refund_or_a_stop(spark, tmp_path, prices, moves):
     job = Job(spark, tmp_path, charging.start_spend_alerts, prices)
     job.send(call(duration_sec=9), call(duration_sec=1), data(data_volume_mb=5.0))
-    with stopping_after(3):
+    with stopping_after(moves):
         job.resume()
     job.deliver(call(duration_sec=5), call(duration_sec=190))
     alerts = charging.alert_table(spark, job.path).read()
@@ -172,7 +184,7 @@ def test_a_window_takes_records_a_full_day_late_despite_future_dates(spark, tmp_
     job.deliver(call(), call(event_ts=at(days=99), received_ts=at()), text(event_ts=day_later))
     job.deliver(text(event_ts=day_later))
     job.deliver(call(event_ts=last_moment, received_ts=day_later), call(received_ts=day_later))
-    hours = windows.window_table(spark, job.path, windows.CELL_TRAFFIC).read()
+    hours = windows.traffic_table(spark, job.path).read()
     assert rows_of(hours, "window_start", "calls", "texts") == [(at(), 2, 0), (at(days=1), 0, 2)]
 
 
@@ -181,7 +193,7 @@ def test_a_burst_can_be_completed_and_extended_by_later_batches(spark, tmp_path)
     job.deliver(*[call()] * 5, call(event_ts=at(minutes=10)))
     for _ in range(2):
         job.deliver(call(event_ts=at(minutes=9), received_ts=at(hours=3)))
-    bursts = windows.window_table(spark, job.path, windows.CALL_BURST).read()
+    bursts = windows.burst_table(spark, job.path).read()
     assert rows_of(bursts, "window_start", "calls") == [(at(), 7)]
 
 
@@ -211,16 +223,169 @@ def test_a_call_back_may_arrive_before_the_call(spark, tmp_path):
     assert rows_of(pairs, "message_id", "return_message_id") == [(4, 2)]
 
 
+def test_a_late_file_that_the_watermark_drops_is_an_error(spark, tmp_path):
+    job = Job(spark, tmp_path, windows.start_call_bursts, schema=RAW)
+    for _ in range(2):
+        job.send(call(event_ts=at(days=9)))
+        job.resume()
+    job.send(call())
+    with pytest.raises(LateArrivalError, match="left out"):
+        job.resume()
+
+
+def test_an_ordered_job_follows_its_source_until_it_is_stopped(spark, tmp_path):
+    (tmp_path / "live").mkdir()
+    stream, path = MessageFolder(str(tmp_path / "live")).read_stream(spark), str(tmp_path / "table")
+    query = dedup.start_dedup(stream, path, StreamRun(str(tmp_path / "run"), "1 second", 2), DAY)
+    for number in (1, 2):
+        write_file(tmp_path / "next.parquet", messages([call(record_id=str(number))] * 2), MESSAGE)
+        (tmp_path / "next.parquet").rename(tmp_path / "live" / f"{number}.parquet")
+        deadline = time.monotonic() + 120
+        while len(data_files(tmp_path / "table")) < number:
+            assert not query.awaitTermination(0.2) and time.monotonic() < deadline
+    threading.Timer(0.5, os.kill, [os.getpid(), signal.SIGTERM]).start()
+    run_until_interrupted(query)
+    assert rows_of(dedup.first_copy_store(spark, path).read(), "record_id") == [("1",), ("2",)]
+    assert not spark.streams.active
+
+
+@pytest.fixture
+def started(monkeypatch):
+    """Every query that is started, under the name of its checkpoint folder."""
+    queries, start = {}, StreamRun.start
+
+    def start_and_note(run, *arguments):
+        return queries.setdefault(Path(run.checkpoint).name, start(run, *arguments))
+
+    monkeypatch.setattr(StreamRun, "start", start_and_note)
+    return queries
+
+
+def plain_table(schema):
+    return lambda spark, path: ParquetTable(spark, path, schema)
+
+
+@pytest.mark.parametrize(
+    ("name", "start", "table"),
+    [
+        ("stream_dedup_cdrs", dedup.start_dedup, dedup.first_copy_store),
+        ("stream_returned_calls", callbacks.start_returned_calls, plain_table(callbacks.RETURNED_CALL)),
+        ("stream_rate_usage", charging.start_rating, plain_table(charging.LIVE_CHARGE)),
+        ("stream_usage_balances", charging.start_balances, charging.balance_table),
+        ("stream_spend_alerts", charging.start_spend_alerts, charging.alert_table),
+        ("stream_cell_traffic", windows.start_cell_traffic, windows.traffic_table),
+        ("stream_call_bursts", windows.start_call_bursts, windows.burst_table),
+    ],
+)
+@pytest.mark.usefixtures("as_if_large")
+def test_a_backlog_cut_across_time_gives_the_same_result_from_one_reading(
+    spark, awkward_dir, tmp_path, started, name, start, table
+):
+    feed = read_table(spark, awkward_dir, "raw_cdrs" if start in vars(windows).values() else "cdr_messages")
+    feed.repartition(3).write.parquet(str(tmp_path / "feed"))
+    stream = spark.readStream.schema(feed.schema).option("maxBytesPerTrigger", 1).parquet(f"{tmp_path}/feed")
+    path, run = str(tmp_path / "table"), StreamRun(str(tmp_path / "run"), batch_bytes=12_000)
+    if start in vars(charging).values():
+        with charging.dataset_prices(spark, awkward_dir) as prices:
+            if start is charging.start_balances:
+                charging.open_balances(read_table(spark, awkward_dir, "cdr_history"), path, prices)
+            wait_for(start(stream, path, run, prices, FEED_START))
+    else:
+        wait_for(start(stream, path, run, FEED_START))
+
+    assert_matches_sql(table(spark, path).read().drop("window_date"), statement(name), awkward_dir)
+    batches = [batch.numInputRows for batch in started.get("intake", started["run"]).recentProgress]
+    assert len(batches) == 3 and sum(batches) == feed.count()
+
+
 @pytest.mark.parametrize(
     "report",
     [
         dedup.stream_dedup_cdrs,
         charging.stream_spend_alerts,
-        windows.stream_cell_traffic,
         windows.stream_call_bursts,
         sessions.stream_activity_sessions,
-        callbacks.stream_returned_calls,
     ],
 )
 def test_batch_boundaries_do_not_matter(spark, sample_dir, report):
     assert_matches_sql(report(spark, sample_dir, batches=5), statement(report.__name__), sample_dir)
+
+
+@pytest.mark.parametrize(
+    ("start", "table", "key"),
+    [
+        (charging.start_balances, charging.balance_table, "customer_id"),
+        (charging.start_spend_alerts, charging.spend_table, "customer_id"),
+        (windows.start_cell_traffic, windows.traffic_table, "cell_id"),
+        (windows.start_call_bursts, windows.burst_table, "caller_id"),
+    ],
+)
+def test_a_batch_writes_as_much_into_a_table_ten_times_as_large(spark, tmp_path, prices, start, table, key):
+    written = []
+    for size in (2_000, 20_000):
+        (folder := tmp_path / str(size)).mkdir()
+        priced = key == "customer_id"
+        job = Job(spark, folder, start, prices) if priced else Job(spark, folder, start, schema=RAW)
+        totals = table(spark, job.path)
+        place = {"usage_month": DAY.replace(day=1), "window_date": DAY, "window_start": at()}
+        keys = [ALICE, "NORTH_1", *map(str, range(size))]
+        totals.add(frame(spark, [{key: value, **place} for value in keys], totals.entries.schema))
+        before = bytes_under(Path(job.path))
+        job.send(*[call()] * 6)
+        job.resume()
+        written.append(bytes_under(Path(job.path)) - before)
+    assert 0 < written[1] < 1.1 * written[0]
+
+
+def test_small_entries_are_folded_without_rewriting_or_listing_the_rest(spark, tmp_path, monkeypatch):
+    def entries(cells):
+        rows = [{"cell_id": str(cell), "window_date": DAY, "calls": 1} for cell in range(cells)]
+        return frame(spark, rows, table.entries.schema)
+
+    def scan_only_staged(own, subfolder):
+        assert subfolder, "the whole table was listed"
+        return scan(own, subfolder)
+
+    table, scan = windows.traffic_table(spark, str(tmp_path)), ParquetTable._scan
+    table.add(entries(20_000))
+    large = data_files(tmp_path)
+    with monkeypatch.context() as patch:
+        patch.setattr(journal, "FOLD_AT_WRITES", 3)
+        patch.setattr(ParquetTable, "_scan", scan_only_staged)
+        for _ in range(5):
+            table.add(entries(1))
+    assert large < data_files(tmp_path) and len(data_files(tmp_path) - large) == 1
+    assert rows_of(table.read().where("calls > 1"), "cell_id", "calls") == [("0", 6)]
+
+
+def test_a_closed_day_is_folded_to_one_row_per_window(spark, tmp_path):
+    job = Job(spark, tmp_path, windows.start_cell_traffic, schema=RAW)
+    for day in (0, 0, 1, 1, 2):
+        job.send(call(event_ts=at(days=day)))
+        job.resume()
+    stored = spark.read.parquet(job.path).select(F.day("window_date"), "calls").toDF("day", "calls")
+    assert rows_of(stored) == [(3, 2), (4, 1), (4, 1), (5, 1)]
+
+
+def test_samples_are_shown_by_type_without_reading_the_source_again(spark, tmp_path, capsys):
+    records = [*[call()] * 25, text(cell_id="C" * 60), data(user_id=None)]
+    write_file(tmp_path / "inbox" / "a.parquet", messages(records), MESSAGE)
+    stream, run = MessageFolder(str(tmp_path / "inbox")).read_stream(spark), StreamRun(str(tmp_path / "run"))
+    wait_for(query := start_mediation(stream, str(tmp_path / "store"), run, DAY, show=print_sample))
+    shown = capsys.readouterr().out
+    assert (shown.count("VOICE_NAT"), shown.count("C" * 60)) == (20, 1)
+    assert "voice: 25 cleaned" in shown and "data:" not in shown
+    assert [batch.numInputRows for batch in query.recentProgress] == [len(records)]
+
+
+def test_each_weeks_sample_comes_from_that_weeks_batch(spark, awkward_dir):
+    batches = {}
+    for row in run_sql(statement("mediated_messages"), awkward_dir).to_pylist():
+        monday = DAY.fromisocalendar(*row["received_ts"].isocalendar()[:2], 1)
+        batches.setdefault((monday, row["record_type"]), Counter())[tuple(map(row.get, CLEANED.names))] += 1
+    shown = rows_of(stream_batch_samples(spark, awkward_dir))
+    assert {(row[0], row[4]) for row in shown} == set(batches)
+    for key, kept in batches.items():
+        own = [row for row in shown if (row[0], row[4]) == key]
+        assert [row[1:3] for row in own] == [(n + 1, kept.total()) for n in range(min(20, kept.total()))]
+        assert Counter(row[3:] for row in own) <= kept
