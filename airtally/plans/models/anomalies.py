@@ -82,10 +82,9 @@ def rank_unusual_days(usage: DataFrame) -> DataFrame:
         F.round(F.sqrt(squares), 6).alias("anomaly_score"),
         F.when(strongest["excess"] > 0, strongest["measure"]).alias("main_signal"),
     )
-    one_group = materialize(scored, "anomaly-scores").withColumn("everyone", F.lit(True))
     order = [F.desc("anomaly_score"), "customer_id", "usage_date"]
-    ranked = with_total_before(one_group, "ahead", F.lit(1), ["everyone"], order)
-    return ranked.withColumn("anomaly_rank", F.col("ahead") + 1).drop("ahead", "everyone")
+    ranked = with_total_before(materialize(scored, "anomaly-scores"), "ahead", F.lit(1), [], order)
+    return ranked.withColumn("anomaly_rank", F.col("ahead") + 1).drop("ahead")
 
 
 def score_usage_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

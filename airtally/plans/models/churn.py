@@ -1,6 +1,5 @@
 """Scoring how likely a subscriber is to fall silent."""
 
-import logging
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -11,10 +10,9 @@ from pyspark.sql import functions as F
 
 from airtally.functions.utc import dated_within, utc_date
 from airtally.plans.inputs import stored_usage
+from airtally.plans.models.reporting import report_quality
 from airtally.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 _FEATURES = ("log_records", "log_idle_days", "mean_age_days", "missed_records")
 
 
@@ -71,7 +69,7 @@ def area_under_roc(scores: DataFrame) -> float | None:
 
 
 def predict_churn(spark: SparkSession, data_dir: str, as_of: date = date(2023, 12, 6)) -> DataFrame:
-    """How likely each recent customer was to be silent for four weeks; logs the area under ROC."""
+    """How likely each recent customer was to be silent for four weeks; reports the area under ROC."""
     scores = score_churn(stored_usage(spark, data_dir), as_of)
-    log.info("Area under the ROC curve of the churn score: %s", area_under_roc(scores))
+    report_quality("Area under the ROC curve of the churn score", area_under_roc(scores))
     return scores

@@ -1,6 +1,5 @@
 """Forecasting each cell's daily record count, to plan capacity and to notice missing usage."""
 
-import logging
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -9,11 +8,10 @@ from pyspark.sql import functions as F
 from airtally.config import HISTORY_START, UNKNOWN
 from airtally.functions.aggregates import sum_or_zero
 from airtally.functions.utc import dated_within, utc_date
+from airtally.plans.models.reporting import report_quality
 from airtally.scratch import materialize
 from airtally.sources.dataset import read_table
 
-log = logging.getLogger(__name__)
-
 _WEEKDAYS = range(7)
 _HALF_LIFE_DAYS = 21
 # The network's weekly rhythm counts as much as this many records of the cell's own.
@@ -102,7 +100,7 @@ def forecast_cell_traffic(
     first_day: date = HISTORY_START,
     origin: date = date(2023, 12, 20),
 ) -> DataFrame:
-    """A two-week forecast for each cell of the history, beside what happened; logs both errors."""
+    """A two-week forecast for each cell of the history, beside what happened; reports both errors."""
     forecasts = forecast_cells(read_table(spark, data_dir, "cdr_history"), first_day, origin)
-    log.info("Summed absolute error of the cell forecast: %s", forecast_errors(forecasts).asDict())
+    report_quality("Summed absolute error of the cell forecast", forecast_errors(forecasts).asDict())
     return forecasts

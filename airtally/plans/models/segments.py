@@ -13,7 +13,7 @@ from airtally.plans.inputs import stored_usage
 from airtally.scratch import materialize, scratch_path
 
 SHARES = ("sms_share", "data_share", "international_share", "night_share")
-_GRID_STEPS = 40
+GRID_STEPS = 40
 _ATTEMPTS = 3
 
 
@@ -38,13 +38,13 @@ def _nearest_centre(centres: Sequence[Sequence[float]]) -> Column:
     return F.array_position(distances, F.array_min(distances)).cast("int") - 1
 
 
-def _fit_segments(shares: DataFrame, segments: int) -> Column:
+def _fit_segments(shares: DataFrame, segments: int, grid_steps: int) -> Column:
     """The best of a few k-means runs, as an expression of the shares.
 
     Customers are first pooled on a grid, so that the many passes of k-means go over a bounded
     number of weighted points.
     """
-    cells = shares.groupBy(*(F.floor(F.col(name) * _GRID_STEPS) for name in SHARES)).agg(
+    cells = shares.groupBy(*(F.floor(F.col(name) * grid_steps) for name in SHARES)).agg(
         array_to_vector(F.array(*map(F.avg, SHARES))).alias("features"), F.count("*").alias("weight")
     )
     points = materialize(cells.select("features", "weight"), "segment-points")
@@ -55,13 +55,16 @@ def _fit_segments(shares: DataFrame, segments: int) -> Column:
     return _nearest_centre(best.clusterCenters())
 
 
-def segment_customers(usage: DataFrame, summary_path: str, segments: int = 5) -> DataFrame:
+def segment_customers(
+    usage: DataFrame, summary_path: str, segments: int = 5, grid_steps: int = GRID_STEPS
+) -> DataFrame:
     """Each customer's shares, and the ``segment`` that k-means makes of them.
 
+    The centres are fitted to all customers, pooled on a grid with ``grid_steps`` steps per share.
     The size and mean shares of each segment are written to the new folder ``summary_path``.
     """
     shares = materialize(usage_shares(usage), "usage-shares")
-    assigned = shares.withColumn("segment", _fit_segments(shares, segments))
+    assigned = shares.withColumn("segment", _fit_segments(shares, segments, grid_steps))
     means = [F.avg(name).alias(name) for name in SHARES]
     assigned.groupBy("segment").agg(F.count("*").alias("customers"), *means).write.parquet(summary_path)
     return assigned

@@ -1,6 +1,5 @@
 """Predicting a record's missing network generation, where mediation just assumes the default."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -11,11 +10,10 @@ from airtally.functions.utc import midnight
 from airtally.operators.mediation import mediate
 from airtally.operators.rating import with_customer
 from airtally.operators.skew import join_lookup
+from airtally.plans.models.reporting import report_quality
 from airtally.scratch import materialize
 from airtally.sources.dataset import read_table
 
-log = logging.getLogger(__name__)
-
 GENERATIONS = ("2G", "3G", "4G", "5G")
 # At each level of detail, the coarser estimate counts as much as this many records.
 _PRIOR_RECORDS = 2.0
@@ -71,7 +69,7 @@ def learn_missing_technology(
     cutoff: date = FEED_START,
     train_before: date = date(2024, 1, 24),
 ) -> DataFrame:
-    """Predicted generations for the feed's unlabelled and held-out records; logs both accuracies."""
+    """Predicted generations for the feed's unlabelled and held-out records; reports both accuracies."""
     raw = read_table(spark, data_dir, "raw_cdrs")
     technology = F.col("technology")
     cleaned = with_customer(mediate(raw.withColumn("reported", technology.isNotNull()), cutoff))
@@ -79,5 +77,5 @@ def learn_missing_technology(
     labelled = cleaned.select("record_id", "customer_id", "cell_id", "event_ts", actual.alias("actual"))
     predictions = predict_generations(labelled, train_before).drop("cell_id")
     predictions = materialize(predictions, "generation-predictions")
-    log.info("Accuracy of the network generation: %s", generation_accuracies(predictions).asDict())
+    report_quality("Accuracy of the network generation", generation_accuracies(predictions).asDict())
     return predictions

@@ -1,6 +1,6 @@
 """Estimating a data record's volume better than the customer's mean does."""
 
-import logging
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
@@ -11,19 +11,29 @@ from pyspark.sql import functions as F
 from airtally.functions.records import is_type
 from airtally.functions.utc import midnight
 from airtally.operators.skew import join_lookup
+from airtally.plans.models.reporting import report_quality
 from airtally.scratch import materialize
 from airtally.sources.dataset import read_table
 
-log = logging.getLogger(__name__)
-
 # A customer's own appetite is damped as if they also had this many perfectly average records.
 _PRIOR_RECORDS = 1
-_MAX_LOG_MB = 25
-# Products and technologies are hashed into slots, so misspellings cannot make the model grow.
-_SLOTS = 128
 
 
-def _fit_typical_log_mb(training: DataFrame) -> Column:
+@dataclass(frozen=True)
+class Resolution:
+    """How finely the model sees. Every training record contributes at any resolution.
+
+    Products and technologies are each hashed into ``slots``, so misspellings cannot make the model
+    grow. Records are pooled by their log session length to ``length_decimals``. No estimate exceeds
+    ``exp(max_log_mb)`` megabytes.
+    """
+
+    slots: int = 128
+    length_decimals: int = 1
+    max_log_mb: float = 25.0
+
+
+def _fit_typical_log_mb(training: DataFrame, resolution: Resolution) -> Column:
     """The log volume to expect of a record's product, technology and session length.
 
     Records that nearly agree in these are averaged first, so the regression sees few, weighted rows.
@@ -31,20 +41,20 @@ def _fit_typical_log_mb(training: DataFrame) -> Column:
     """
     seconds = F.col("session_duration_sec")
     slots = {
-        "product": F.pmod(F.hash("product_code"), F.lit(_SLOTS)),
-        "generation": F.pmod(F.hash("technology"), F.lit(_SLOTS)) + _SLOTS,
+        "product": F.pmod(F.hash("product_code"), F.lit(resolution.slots)),
+        "generation": F.pmod(F.hash("technology"), F.lit(resolution.slots)) + resolution.slots,
     }
     numbers = {
         "log_seconds": F.when(seconds > 0, F.log(seconds)).otherwise(0.0),
         "timed": F.when(seconds > 0, 1.0).otherwise(0.0),
     }
     one_hot = F.transform(
-        F.sequence(F.lit(0), F.lit(2 * _SLOTS - 1)),
+        F.sequence(F.lit(0), F.lit(2 * resolution.slots - 1)),
         lambda slot: slot.isin(*map(F.col, slots)).cast("double"),
     )
     groups = (
         training.withColumns(slots | numbers)
-        .groupBy(*slots, "timed", F.round("log_seconds", 1))
+        .groupBy(*slots, "timed", F.round("log_seconds", resolution.length_decimals))
         .agg(
             F.avg("log_seconds").alias("log_seconds"),
             F.avg("log_mb").alias("label"),
@@ -62,7 +72,9 @@ def _fit_typical_log_mb(training: DataFrame) -> Column:
     return sum(F.get(effects, slot) for slot in slots.values()) + of_length + model.intercept
 
 
-def estimate_volumes(cleaned: DataFrame, train_before: date) -> DataFrame:
+def estimate_volumes(
+    cleaned: DataFrame, train_before: date, resolution: Resolution = Resolution()
+) -> DataFrame:
     """``predicted_mb`` and the customer's mean ``baseline_mb`` for data records not learned from.
 
     The model learns from usable volumes dated before ``train_before``; later ones are ``held_out``.
@@ -75,7 +87,7 @@ def estimate_volumes(cleaned: DataFrame, train_before: date) -> DataFrame:
     usable = ((volume >= 0) & (volume < float("inf"))).eqNullSafe(True)
     records = cleaned.where(is_type("data")).withColumns({"usable": usable, "log_mb": F.log1p(volume)})
     learned_from = F.col("usable") & (F.col("event_ts") < midnight(train_before))
-    fitted = records.withColumn("typical", _fit_typical_log_mb(records.where(learned_from)))
+    fitted = records.withColumn("typical", _fit_typical_log_mb(records.where(learned_from), resolution))
 
     residual = F.col("log_mb") - F.col("typical")
     customers = (
@@ -87,12 +99,12 @@ def estimate_volumes(cleaned: DataFrame, train_before: date) -> DataFrame:
         )
     )
     customers = materialize(customers, "appetites")
-    log_mb = F.col("typical") + F.coalesce("appetite", F.lit(0.0))
+    log_mb = F.greatest(F.col("typical") + F.coalesce("appetite", F.lit(0.0)), F.lit(0.0))
     return join_lookup(fitted.where(~learned_from), customers, ["user_id"], "left").select(
         *("record_id", "user_id", "event_ts", "data_volume_mb"),
         F.col("usable").alias("held_out"),
         F.coalesce("mean_mb", F.lit(0.0)).alias("baseline_mb"),
-        F.expm1(F.least(F.greatest(log_mb, F.lit(0.0)), F.lit(_MAX_LOG_MB))).alias("predicted_mb"),
+        F.expm1(F.least(log_mb, F.lit(resolution.max_log_mb))).alias("predicted_mb"),
     )
 
 
@@ -113,8 +125,8 @@ def volume_errors(estimates: DataFrame) -> Row:
 def learn_missing_volume(
     spark: SparkSession, data_dir: str, train_before: date = date(2023, 12, 15)
 ) -> DataFrame:
-    """Volume estimates for the history's unknown and held-out data records; logs both errors."""
+    """Volume estimates for the history's unknown and held-out data records; reports both errors."""
     history = read_table(spark, data_dir, "cdr_history")
     estimates = materialize(estimate_volumes(history, train_before), "volume-estimates")
-    log.info("Mean absolute error in MB: %s", volume_errors(estimates).asDict())
+    report_quality("Mean absolute error in MB", volume_errors(estimates).asDict())
     return estimates

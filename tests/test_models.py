@@ -1,6 +1,9 @@
 """Models beat their baselines on held-out records, never peek at them, and survive odd input."""
 
+import ast
+import logging
 import random
+import re
 from collections import Counter
 from datetime import date, timedelta
 
@@ -26,6 +29,13 @@ LEARNED = [
 ]
 
 
+@pytest.fixture
+def reported(capsys, caplog):
+    """The figures that a caller who has not set up logging is shown for a measure."""
+    caplog.set_level(logging.WARNING, "airtally")
+    return lambda measure: ast.literal_eval(re.search(f"{measure}: (.*)", capsys.readouterr().err)[1])
+
+
 @pytest.mark.parametrize(("report", "facts", "learned", "bounds"), LEARNED)
 @pytest.mark.usefixtures("as_if_large")
 def test_facts_are_exact_and_estimates_in_range(spark, awkward_dir, report, facts, learned, bounds):
@@ -34,9 +44,10 @@ def test_facts_are_exact_and_estimates_in_range(spark, awkward_dir, report, fact
     assert set(rows_of(result.selectExpr(f"{learned} {bounds} AS in_range"))) == {(True,)}
 
 
-def test_volume_estimates_beat_the_customers_mean(spark, sample_dir):
+def test_volume_estimates_beat_the_customers_mean(spark, sample_dir, reported):
     errors = volume.volume_errors(volume.learn_missing_volume(spark, sample_dir))
     assert errors.records >= 500 and errors.model <= 0.7 * errors.baseline
+    assert reported("Mean absolute error in MB") == pytest.approx(errors.asDict())
 
 
 def test_volume_estimates_ignore_the_volume_they_estimate(spark, sample_dir):
@@ -53,9 +64,10 @@ def test_one_example_is_enough_for_a_volume_estimate(spark):
     assert rows_of(estimates, "baseline_mb", "predicted_mb") == [(0, pytest.approx(10))]
 
 
-def test_predicted_generations_beat_the_default(spark, sample_dir):
+def test_predicted_generations_beat_the_default(spark, sample_dir, reported):
     accuracy = technology.generation_accuracies(technology.learn_missing_technology(spark, sample_dir))
     assert accuracy.records >= 500 and accuracy.model >= accuracy.baseline + 0.15
+    assert reported("Accuracy of the network generation") == pytest.approx(accuracy.asDict())
 
 
 def test_generations_fall_back_from_customer_to_cell_to_network(spark):
@@ -76,12 +88,13 @@ def test_segments_are_all_used_tight_and_summarised(spark, sample_dir, tmp_path)
     assert sizes == Counter(customers.segment) and set(sizes) == set(range(5))
 
 
-def test_churn_scores_rank_those_who_left_first(spark, sample_dir):
+def test_churn_scores_rank_those_who_left_first(spark, sample_dir, reported):
     scores = churn.predict_churn(spark, sample_dir)
     table = scores.toPandas()
     left, stayed = table.churn_score[table.churned].to_numpy(), table.churn_score[~table.churned].to_numpy()
     area = (np.sign(np.subtract.outer(left, stayed)).mean() + 1) / 2
     assert area >= 0.8 and churn.area_under_roc(scores) == pytest.approx(area)
+    assert reported("Area under the ROC curve of the churn score") == pytest.approx(area)
 
 
 def test_churn_scores_ignore_later_usage(spark, sample_dir):
@@ -91,9 +104,10 @@ def test_churn_scores_ignore_later_usage(spark, sample_dir):
     assert_same_rows(first.drop("churned"), second.drop("churned"))
 
 
-def test_forecasts_beat_repeating_last_week(spark, sample_dir):
+def test_forecasts_beat_repeating_last_week(spark, sample_dir, reported):
     errors = forecast.forecast_errors(forecast.forecast_cell_traffic(spark, sample_dir))
     assert errors.records >= 1000 and errors.model <= 0.9 * errors.baseline
+    assert reported("Summed absolute error of the cell forecast") == pytest.approx(errors.asDict())
 
 
 def test_a_steady_weekly_rhythm_is_carried_forward_whatever_comes_after(spark):
