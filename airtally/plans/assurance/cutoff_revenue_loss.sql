@@ -9,7 +9,7 @@ WITH totals AS (
            coalesce(sum(cost) FILTER (event_ts::DATE + 1 = received_ts::DATE), 0)::DECIMAL(28, 6)
                AS next_day_cost
     FROM priced_usage
-    WHERE scope = 'files'
+    WHERE scope = 'files of any day'
     GROUP BY ALL
 )
 SELECT *, lost_cost::DOUBLE / nullif(cost, 0)::DOUBLE AS lost_share FROM totals

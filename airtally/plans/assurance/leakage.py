@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtally.config import FEED_START, UNKNOWN
@@ -11,7 +11,7 @@ from airtally.functions.pricing import TIERED, has_known_rate_type, known_volume
 from airtally.functions.records import INTERNATIONAL_CALL, call_seconds, is_type
 from airtally.functions.utc import utc_date, utc_month
 from airtally.operators.lookups import CATALOG, RATE_PLANS, SUBSCRIPTIONS, one_row_per_key, unambiguous
-from airtally.operators.mediation import mediate, rejection_reason
+from airtally.operators.mediation import mediate, mediate_any_day, rejection_reason
 from airtally.operators.rating import (
     ACTIVE,
     POSTPAID,
@@ -24,7 +24,7 @@ from airtally.operators.rating import (
     rate,
     with_customer,
 )
-from airtally.operators.skew import shuffle_partitions
+from airtally.operators.skew import fits_broadcast
 from airtally.plans.inputs import (
     billed_subscribers,
     current_tariff,
@@ -32,6 +32,7 @@ from airtally.plans.inputs import (
     rated_history,
     stored_usage,
 )
+from airtally.scratch import materialize
 from airtally.sources.dataset import read_table
 
 
@@ -83,9 +84,9 @@ def lost_to_cutoff(rated: DataFrame) -> DataFrame:
     )
 
 
-def cutoff_revenue_loss(spark: SparkSession, data_dir: str, cutoff: date = FEED_START) -> DataFrame:
+def cutoff_revenue_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """What mediation's default cut-off, today, would cost in revenue on each day of the raw feed."""
-    cleaned = mediate(read_table(spark, data_dir, "raw_cdrs"), cutoff)
+    cleaned = mediate_any_day(read_table(spark, data_dir, "raw_cdrs"))
     return lost_to_cutoff(rate(cleaned, *lookup_tables(spark, data_dir)))
 
 
@@ -93,8 +94,9 @@ def unknown_destinations(rated_calls: DataFrame, tariff: Tariff) -> DataFrame:
     """Per month and plan, the revenue at stake in charging calls to unknown numbers as national.
 
     ``worst_loss`` is what they would have cost in addition had they all gone abroad. ``likely_loss``
-    scales that, customer by customer, by the share of the month's other calls that did. Only calls
-    with a price both ways add to the amounts.
+    scales that, customer by customer, by the share of the month's other calls that did. For a
+    customer without such calls it takes the plan's share in that month, else everyone's, else a half.
+    Only calls with a price both ways add to the amounts.
     """
     unknown = F.col("callee_id") == UNKNOWN
     calls = rated_calls.select(
@@ -109,20 +111,23 @@ def unknown_destinations(rated_calls: DataFrame, tariff: Tariff) -> DataFrame:
         .agg(
             F.count_if(unknown).alias("calls"),
             total(F.col("cost") - F.col("charged")).alias("loss"),
-            ratio(F.count_if(~unknown & F.col("abroad")), F.count_if(~unknown)).alias("share_abroad"),
+            F.count_if(~unknown & F.col("abroad")).alias("abroad"),
+            F.count_if(~unknown).alias("known"),
         )
     )
-    likely = F.col("loss").cast("double") * F.col("share_abroad")
-    return (
-        per_customer.where(F.col("calls") > 0)
-        .groupBy("usage_month", "rate_plan_id")
-        .agg(
-            F.count("*").alias("customers"),
-            F.sum("calls").alias("calls"),
-            total("loss").alias("worst_loss"),
-            sum_or_zero(likely).alias("likely_loss"),
-        )
+    own_share, loss = ratio(F.col("abroad"), F.col("known")), F.col("loss").cast("double")
+    per_plan = per_customer.groupBy("usage_month", "rate_plan_id").agg(
+        F.count_if(F.col("calls") > 0).alias("customers"),
+        *(F.sum(name).alias(name) for name in ("calls", "abroad", "known")),
+        total("loss").alias("worst_loss"),
+        sum_or_zero(loss * own_share).alias("estimated"),
+        sum_or_zero(F.when(own_share.isNull(), loss)).alias("open"),
     )
+    month = Window.partitionBy("usage_month")
+    overall = ratio(F.sum("abroad").over(month), F.sum("known").over(month))
+    likely = F.col("estimated") + F.col("open") * F.coalesce(own_share, overall, F.lit(0.5))
+    shown = "usage_month", "rate_plan_id", "customers", "calls", "worst_loss"
+    return per_plan.select(*shown, likely.alias("likely_loss")).where(F.col("calls") > 0)
 
 
 def unknown_callee_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,11 +196,13 @@ def unmatched_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _plan_product_grid(plan_ids: DataFrame, product_codes: DataFrame) -> DataFrame:
-    """Each plan with each product. Products are dealt into shards and every plan visits each."""
-    shards = shuffle_partitions(plan_ids.sparkSession)
-    visits = plan_ids.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    dealt = product_codes.withColumn("shard", F.pmod(F.hash("product_code"), F.lit(shards)))
-    return visits.join(dealt, "shard").drop("shard")
+    """Each plan with each product: a cross join, since those pairs are the very rows of the report.
+
+    The products are broadcast if their written size allows it. Otherwise both lists are joined in blocks.
+    """
+    products = materialize(product_codes, "product-codes")
+    strategy = "broadcast" if fits_broadcast(products) else "shuffle_replicate_nl"
+    return plan_ids.crossJoin(products.hint(strategy))
 
 
 def check_tariff(subscriptions: DataFrame, catalog: DataFrame, plans: DataFrame) -> DataFrame:

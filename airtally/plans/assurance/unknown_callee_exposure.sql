@@ -1,8 +1,10 @@
 -- uses: rated_history
 WITH calls AS (
     SELECT *,
-           avg(if(product_code = 'VOICE_INT', 1, 0)) FILTER (callee_id <> 'inconnu')
-               OVER (PARTITION BY customer_id, usage_month) AS share_abroad
+           CASE WHEN callee_id <> 'inconnu' THEN if(product_code = 'VOICE_INT', 1, 0) END AS went_abroad,
+           coalesce(avg(went_abroad) OVER (PARTITION BY usage_month, customer_id),
+                    avg(went_abroad) OVER (PARTITION BY usage_month, rate_plan_id),
+                    avg(went_abroad) OVER (PARTITION BY usage_month), 0.5) AS share_abroad
     FROM rated_history
     WHERE record_type = 'voice'
 ), doubtful AS (

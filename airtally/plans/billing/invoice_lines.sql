@@ -8,13 +8,19 @@ WITH split AS (
            if(band = 'tier', billable_units - in_free - in_base, 0) AS in_tier
     FROM rating_audit_trail
 )
-SELECT customer_id, date_trunc('month', event_ts)::DATE AS usage_month, product_code, unit,
+SELECT customer_id, date_trunc('month', event_ts)::DATE AS usage_month, rate_plan_id, product_code, unit,
+       unit_price, tier_price,
        count(*) AS records,
        sum(billable_units)::DECIMAL(28, 6) AS units,
-       sum(in_free)::DECIMAL(28, 6) AS free_units,
+       sum(greatest(in_free, 0))::DECIMAL(28, 6) AS free_units,
        sum(in_base)::DECIMAL(28, 6) AS base_units,
        sum(in_tier)::DECIMAL(28, 6) AS tier_units,
-       sum(if(cost IS NULL, billable_units, 0))::DECIMAL(28, 6) AS unpriced_units,
-       coalesce(sum(cost), 0)::DECIMAL(28, 6) AS cost
+       sum(least(in_free, 0))::DECIMAL(28, 6) AS negative_units,
+       sum(if(split.cost IS NULL, billable_units, 0))::DECIMAL(28, 6) AS unpriced_units,
+       sum(if(band = 'tier', billable_units - tier_threshold - in_tier, 0))::DECIMAL(28, 6) AS overlap_units,
+       coalesce(sum(split.cost), 0)::DECIMAL(28, 6) AS cost,
+       coalesce(overlap_units * (tier_price - unit_price), 0)::DECIMAL(28, 6) AS adjustment,
+       (coalesce(sum(split.cost), 0) - adjustment - coalesce(round(base_units * unit_price, 6), 0)
+            - coalesce(round(tier_units * tier_price, 6), 0))::DECIMAL(28, 6) AS rounding
 FROM split
-GROUP BY ALL
+GROUP BY customer_id, usage_month, rate_plan_id, product_code, unit, unit_price, tier_price

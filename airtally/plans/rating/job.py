@@ -1,6 +1,7 @@
 """The rating job: price a cleaned store with lookups kept as CSV files."""
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 
 from airtally.config import FEED_START
 from airtally.functions.pricing import legacy_status, price_band
-from airtally.operators.lookups import LOOKUPS, conflicting_keys
+from airtally.operators.lookups import CATALOG, LOOKUPS, RATE_PLANS, SUBSCRIPTIONS, conflicting_keys
 from airtally.operators.rating import RATED_COLUMNS, rate, rated_report
 from airtally.plans.inputs import lookup_tables, rated_history
 from airtally.scratch import scratch_path
 from airtally.sources.channels import Channel
 from airtally.sources.csv_files import (
+    has_line_breaks,
     read_catalog,
     read_rate_plans,
     read_subscriptions,
@@ -31,19 +33,19 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LookupFiles:
-    """Paths of the three CSV lookups; ``multiline`` if their fields may hold line breaks."""
+    """Paths of the three CSV lookups; ``multiline`` names those whose fields may hold line breaks."""
 
     subscriptions: str
     catalog: str
     rate_plans: str
-    multiline: bool = False
+    multiline: Collection[str] = ()
 
     def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The subscriptions, the catalog and the rate plans."""
         return (
-            read_subscriptions(spark, self.subscriptions, self.multiline),
-            read_catalog(spark, self.catalog, self.multiline),
-            read_rate_plans(spark, self.rate_plans, self.multiline),
+            read_subscriptions(spark, self.subscriptions, SUBSCRIPTIONS.name in self.multiline),
+            read_catalog(spark, self.catalog, CATALOG.name in self.multiline),
+            read_rate_plans(spark, self.rate_plans, RATE_PLANS.name in self.multiline),
         )
 
 
@@ -93,9 +95,12 @@ def install_dataset(spark: SparkSession, data_dir: str, folder: str) -> tuple[st
     store_path = f"{folder}/cleaned"
     write_cleaned(read_table(spark, data_dir, "cdr_history"), store_path)
     paths = [f"{folder}/{lookup.name}" for lookup in LOOKUPS]
-    for rows, path in zip(lookup_tables(spark, data_dir), paths):
+    tables = lookup_tables(spark, data_dir)
+    for rows, path in zip(tables, paths):
         write_lookup(rows, path)
-    return store_path, LookupFiles(*paths, multiline=True)
+    # A multiline file cannot be split, which matters only for the subscribers.
+    multiline = LOOKUPS if has_line_breaks(tables[0]) else (CATALOG, RATE_PLANS)
+    return store_path, LookupFiles(*paths, multiline=[lookup.name for lookup in multiline])
 
 
 def rate_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
--- uses: repaired_records
+-- uses: repaired_records, late_winners
 -- Cleaned records with their billable units, once for each scope in which they are rated. A scope
 -- names the feeds that are rated together, and those of them that count towards the mean volume.
 WITH scopes(scope, feed, in_mean) AS (
@@ -6,20 +6,32 @@ WITH scopes(scope, feed, in_mean) AS (
            ('files', 'files', true),
            ('history and files', 'history', true), ('history and files', 'files', true),
            ('history and messages', 'history', true), ('history and messages', 'messages', true),
-           ('live', 'history', true), ('live', 'messages', false)
+           ('live', 'history', true), ('live', 'messages', false),
+           ('files of any day', 'files', true), ('files of any day', 'stale files', true),
+           ('history and later', 'history', true), ('history and later', 'later', true),
+           ('closed books', 'history', true), ('closed books', 'files', true),
+           ('closed books', 'later', true), ('closed books', 'corrections', true)
+), kept AS (
+    SELECT 'history' AS feed, * FROM cdr_history
+    UNION ALL
+    SELECT 'later', * FROM cdr_later
+    UNION ALL
+    SELECT 'corrections', * FROM late_winners
 ), cleaned AS (
-    SELECT 'history' AS feed, *,
+    SELECT *,
            CASE record_type WHEN 'voice' THEN caller_id WHEN 'sms' THEN sender_id ELSE user_id END
                AS customer_id
-    FROM cdr_history
+    FROM kept
     UNION ALL BY NAME
-    SELECT * EXCLUDE (fresh) FROM repaired_records WHERE fresh
+    SELECT * EXCLUDE (fresh) REPLACE (if(fresh, feed, 'stale ' || feed) AS feed) FROM repaired_records
 ), volumes AS (
     SELECT *,
            try_cast(data_volume_mb::VARCHAR AS DECIMAL(18, 6)) AS volume,
            if(in_mean AND record_type = 'data' AND customer_id IS NOT NULL,
               volume::DECIMAL(28, 6) * 1000000, NULL)::HUGEINT AS millionths
     FROM cleaned JOIN scopes USING (feed)
+    WHERE scope <> 'closed books' OR feed = 'corrections'
+       OR NOT coalesce(record_id IN (SELECT record_id FROM late_winners), false)
 ), means AS (
     SELECT *,
            sum(millionths) OVER customer AS summed,

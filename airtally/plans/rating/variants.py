@@ -20,9 +20,10 @@ from airtally.operators.rating import (
     with_customer,
 )
 from airtally.operators.running import with_total_before
-from airtally.plans.inputs import current_tariff, rated_history, stored_usage
+from airtally.plans.inputs import billed_subscribers, current_tariff
 from airtally.plans.subscribers.accounts import subscription_versions
 from airtally.schemas import AMOUNT, TOTAL
+from airtally.scratch import materialize
 from airtally.sources.dataset import read_table
 
 # The widest count of units that Spark multiplies by a price without dropping decimals.
@@ -60,13 +61,26 @@ def pool_allowances(rated: DataFrame, profile: DataFrame | None = None) -> DataF
     )
 
 
+def rate_in_pools(cleaned: DataFrame, subscribers: DataFrame, tariff: Tariff) -> DataFrame:
+    """Price the usage of the billed ``subscribers`` with monthly allowances.
+
+    Hot pools and the others take separate ways from the scan on, so the accounts that both need,
+    with their mean volumes, are worked out beforehand.
+    """
+    plans = subscribers.select("customer_id", "rate_plan_id")
+    accounts = materialize(plans.join(mean_volume(cleaned), "customer_id", "left"), "accounts")
+    usage = with_customer(cleaned)
+    return pool_allowances(price(attach_plan(usage, accounts), tariff), usage)
+
+
 def rate_pooled_allowance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history priced with monthly allowances, instead of a new allowance for each record."""
-    return pool_allowances(rated_history(spark, data_dir), stored_usage(spark, data_dir))
+    history = read_table(spark, data_dir, "cdr_history")
+    return rate_in_pools(history, billed_subscribers(spark, data_dir), current_tariff(spark, data_dir))
 
 
-def rate_as_of_day(cleaned: DataFrame, versions: DataFrame, tariff: Tariff) -> DataFrame:
-    """Price each record under the subscriber version valid on its day, if that version is billed.
+def attach_version(cleaned: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each record with its mean volume and the subscriber version of its day, if that version is billed.
 
     A customer has a version per extract at most, so all of them are joined and one is kept.
     """
@@ -74,7 +88,12 @@ def rate_as_of_day(cleaned: DataFrame, versions: DataFrame, tariff: Tariff) -> D
     begun = F.col("valid_from").isNull() | (F.col("valid_from") <= day)
     not_ended = F.col("valid_to").isNull() | (day < F.col("valid_to"))
     usage = attach_plan(with_customer(cleaned), eligible_subscribers(versions), mean_volume(cleaned))
-    priced = price(usage.where(begun & not_ended), tariff)
+    return usage.where(begun & not_ended)
+
+
+def rate_as_of_day(cleaned: DataFrame, versions: DataFrame, tariff: Tariff) -> DataFrame:
+    """Price each record under the subscriber version valid on its day."""
+    priced = price(attach_version(cleaned, versions), tariff)
     return priced.select(*RATED_COLUMNS, "event_ts", "rate_plan_id", "version_no")
 
 

@@ -73,6 +73,15 @@ def _number_versions(states: DataFrame) -> DataFrame:
     )
 
 
+def _version_table(spark: SparkSession, path: str) -> ParquetTable:
+    return ParquetTable(spark, path, struct_of(VERSION, opens_version=FLAG), ["opens_version"])
+
+
+def read_versions(spark: SparkSession, path: str) -> DataFrame:
+    """All versions in the table at ``path``."""
+    return _version_table(spark, path).read().where("opens_version").select(VERSION.names)
+
+
 def update_versions(states: DataFrame, path: str) -> DataFrame:
     """Add ``states`` to the version table at ``path``, and return all versions.
 
@@ -80,8 +89,7 @@ def update_versions(states: DataFrame, path: str) -> DataFrame:
     state equal to the one before opens no version. It is still stored, in a folder of its own,
     because it would open one if a delayed extract came to lie between the two.
     """
-    schema = struct_of(VERSION, opens_version=FLAG)
-    table = ParquetTable(states.sparkSession, path, schema, ["opens_version"])
+    table = _version_table(states.sparkSession, path)
     incoming = states.select(STATE.names).withColumnRenamed("file_date", "valid_from")
 
     def renumber(stored: DataFrame) -> DataFrame:
@@ -95,7 +103,7 @@ def update_versions(states: DataFrame, path: str) -> DataFrame:
         return _number_versions(one_per_date.select("customer_id", "row.*", "valid_from"))
 
     table.merge(incoming, ["customer_id"], renumber)
-    return table.read().where("opens_version").select(VERSION.names)
+    return read_versions(states.sparkSession, path)
 
 
 def subscription_versions(spark: SparkSession, data_dir: str) -> DataFrame:

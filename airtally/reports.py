@@ -6,16 +6,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.plans.assurance import doubtful_charges, fraud, leakage
-from airtally.plans.billing import bills, revenue
+from airtally.plans.billing import bills, closing, revenue
 from airtally.plans.contacts import social
 from airtally.plans.mediation import feed, messages
 from airtally.plans.models import anomalies, churn, forecast, segments, technology, volume
 from airtally.plans.network import journeys, load, traffic
 from airtally.plans.quality import history, raw_feed, topic
-from airtally.plans.rating import job, ledger, variants, what_if
+from airtally.plans.rating import job, ledger, tariff_changes, variants, what_if
 from airtally.plans.sketches import summaries
 from airtally.plans.steps import mediation_steps, rating_steps, storage_steps
-from airtally.plans.store import corrections, inspection
+from airtally.plans.store import corrections, erasure, inspection
 from airtally.plans.subscribers import accounts, loading
 from airtally.streaming import callbacks, charging, dedup, mediation, sessions, windows
 
@@ -23,12 +23,12 @@ Report = Callable[[SparkSession, str], DataFrame]
 
 _MODULES_BY_AREA = {
     "Mediation": (feed, mediation, messages),
-    "Rating": (job, ledger, variants, what_if),
+    "Rating": (job, ledger, tariff_changes, variants, what_if),
     "Lookups": (loading, accounts),
-    "Store upkeep": (corrections, inspection),
+    "Store upkeep": (corrections, erasure, inspection),
     "Data quality": (topic, raw_feed, history),
     "Revenue assurance": (leakage, doubtful_charges, fraud),
-    "Billing": (bills, revenue),
+    "Billing": (bills, closing, revenue),
     "Network": (load, traffic, journeys),
     "Live feed": (dedup, charging, windows, sessions, callbacks),
     "Contact graph": (social,),

@@ -12,11 +12,15 @@ from airtally.operators.graph import Adjacency
 from airtally.operators.groups import contenders_for_least, first_of_each_group
 from airtally.operators.rating import mean_volume
 from airtally.operators.running import with_last_before, with_total_before
-from airtally.operators.skew import HOT_KEY_SETTING, join_lookup
+from airtally.operators.skew import HOT_KEY_SETTING, ReusedLookup, hot_key_filter, join_lookup
+from airtally.plans.billing.bills import rate_month
+from airtally.plans.inputs import billed_subscribers, current_tariff
 from airtally.reports import all_reports
 from airtally.scratch import SHARED_FOLDER_SETTING, materialize, scratch_path
 from airtally.session import session_settings
 from airtally.sources.dataset import read_table
+from airtally.sources.store import cleaned_store
+from airtally.streaming.callbacks import pair_calls
 from tests.builders import DAY
 from tests.comparison import assert_same_rows
 
@@ -111,7 +115,7 @@ def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, explain):
         "rating_audit_trail",
         "record_reconciliation",
         "rerate_next_tariff",
-        "tariff_coverage",
+        "rate_with_tariff_changes",
         "unknown_callee_exposure",
     ],
 )
@@ -122,6 +126,56 @@ def test_the_heaviest_plans_stay_native_and_compilable(spark, sample_dir, explai
     assert max(map(int, sizes)) < MAX_COMPILED_METHOD_BYTES
 
 
+def test_a_month_is_billed_from_its_own_folders(spark, awkward_dir, tmp_path, explain):
+    store = cleaned_store(spark, str(tmp_path))
+    store.append(read_table(spark, awkward_dir, "cdr_later"))
+    terms = billed_subscribers(spark, awkward_dir), current_tariff(spark, awkward_dir)
+    plan = explain(rate_month(store, *terms, DAY))
+    assert re.search(r"PartitionFilters: \[[^\]]*>= 2024-01-01[^\]]*<= 2024-01-31", plan)
+
+
+def test_hot_pools_do_not_compute_the_mean_volumes_again(spark, awkward_dir, as_if_large, explain):
+    plan = explain(REPORTS["rate_pooled_allowance"](spark, awkward_dir))
+    assert "hot-slices" in plan and "sum(volume" not in plan and plan.count("cdr_history") == 1
+
+
+def test_anomalies_are_ranked_in_slices_at_any_size(spark, awkward_dir, either_size, explain):
+    plan = explain(REPORTS["score_usage_anomalies"](spark, awkward_dir))
+    gathered = re.findall(r"Exchange SinglePartition.*\n(.*)", plan)
+    assert "hot-slices" in plan and all("HashAggregate(keys=[_slice" in child for child in gathered)
+
+
+@pytest.mark.parametrize(("threshold", "strategy"), [("1m", "BroadcastNestedLoop"), ("10", "Cartesian")])
+def test_the_tariff_grid_broadcasts_only_a_small_list(spark, sample_dir, explain, threshold, strategy):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        plan = explain(REPORTS["tariff_coverage"](spark, sample_dir))
+    assert re.findall("BroadcastNestedLoop|Cartesian|Python|Generate", plan) == [strategy]
+
+
+def test_thousands_of_hot_keys_are_all_found(spark):
+    rows = spark.range(25_000).select((F.col("id") % 2_500).alias("key"))
+    with session_settings(spark, {HOT_KEY_SETTING: "10", "spark.sql.shuffle.partitions": "1000"}):
+        hot = hot_key_filter(rows, ["key"])
+    assert rows.where(~hot).isEmpty()
+
+
+def test_a_reused_lookup_is_not_shuffled_again(spark, lopsided, explain):
+    lookup = ReusedLookup(spark.range(1000).toDF("key"), ["key"], "inner", lopsided)
+    assert explain(lookup.join(lopsided)).count("ENSURE_REQUIREMENTS") == 1
+    assert busiest_task_share(lookup.join(lopsided)) < 0.3
+    lookup.release()
+
+
+@pytest.mark.parametrize("single", [0, 23_999], ids=["called first", "called back"])
+def test_a_hot_pair_of_numbers_is_spread_over_tasks(spark, lopsided, single):
+    calls = spark.range(0, 24_000, 1, 16).selectExpr(
+        *("id AS message_id", "timestamp_millis(id) AS event_ts", "1 AS duration_sec", "true AS is_new"),
+        *(f"if(id = {single}, 'a', 'b') AS caller_id", f"if(id = {single}, 'b', 'a') AS callee_id"),
+    )
+    pairs = pair_calls(calls, 900)
+    assert pairs.count() == 23_999 and busiest_task_share(pairs) < 0.4
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_the_plain_one(spark, lopsided, how):
     lookup = spark.range(0, 1000, 3).select(F.col("id").alias("key"), (-F.col("id")).alias("found"))
