@@ -3,31 +3,35 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.operators.lookups import CATALOG, RATE_PLANS, SUBSCRIPTIONS, unambiguous
+from airtally.operators.lookups import CATALOG, LOOKUPS, RATE_PLANS, SUBSCRIPTIONS, Lookup, unambiguous
 from airtally.operators.mediation import mediate
 from airtally.operators.metrics import PREVIEW_ROWS, count_by_type, preview
-from airtally.operators.rating import Tariff, eligible_subscribers, rate
-from airtally.plans.billing.bills import write_bills
+from airtally.operators.rating import Tariff, eligible_subscribers
+from airtally.plans.billing.bills import bill_table, rate_month, write_bills
+from airtally.plans.billing.closing import Closing, close_books
 from airtally.plans.mediation.feed import mediate_files
 from airtally.plans.mediation.messages import publish, quarantine, start_publishing
 from airtally.plans.rating.job import LookupFiles, mediate_then_rate, rate_store
 from airtally.plans.rating.ledger import RatedLedger
+from airtally.plans.rating.tariff_changes import ChangingTariff, Editions, load_edition
 from airtally.plans.store.compaction import TARGET_FILE_BYTES, compact_with_report
 from airtally.plans.store.corrections import mediate_days, merge_corrections, rebuild_days
-from airtally.plans.store.migration import read_untyped_store
-from airtally.plans.subscribers.accounts import update_accounts, update_versions
+from airtally.plans.store.erasure import closed_numbers, erase_numbers
+from airtally.plans.store.migration import read_typed_store, read_untyped_store
+from airtally.plans.subscribers.accounts import read_versions, update_accounts, update_versions
 from airtally.plans.subscribers.loading import accepted, load_extracts, load_lines, rejected
 from airtally.reports import all_reports, reports_by_area
 from airtally.session import build_session
-from airtally.sources.channels import open_channel
-from airtally.sources.csv_files import read_lines
+from airtally.sources.channels import Channel, open_channel
+from airtally.sources.csv_files import read_lines, read_lookup, read_subscriptions
+from airtally.sources.folder import absent_files
 from airtally.sources.store import (
-    daily_store,
+    cleaned_store,
     existing_store,
     read_cleaned,
     read_raw,
@@ -35,12 +39,20 @@ from airtally.sources.store import (
     write_cleaned,
 )
 from airtally.streaming import callbacks, charging, dedup, sessions, windows
-from airtally.streaming.mediation import start_mediation
+from airtally.streaming.lateness import NO_ARRIVAL_TIME
+from airtally.streaming.mediation import print_sample, start_mediation
+from airtally.streaming.ordering import LateArrivalError
 from airtally.streaming.runner import StreamRun, run_until_interrupted
 
 Args = argparse.Namespace
 Command = Callable[[SparkSession, Args], None]
 
+_JOURNALS = {
+    "balances": charging.balance_table,
+    "traffic": windows.traffic_table,
+    "bursts": windows.burst_table,
+}
+_EDITION = {"nargs": 2, "action": "append", "default": [], "metavar": ("YYYY-MM-DD", "CSV")}
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _ARGUMENTS = {
     "raw": {"help": "Parquet files of raw records"},
@@ -52,13 +64,17 @@ _ARGUMENTS = {
     "rate_plans": {"help": "rate plans CSV"},
     "extract": {"help": "CSV files of one subscriber extract"},
     "delivery": {"help": "name of this delivery, so that it is posted only once"},
-    "untyped_store": {"help": "folder of the store to take over"},
+    "old_store": {"help": "folder of the store to take over"},
+    "closing": {"help": "name of this closing, so that it is made only once"},
+    "bills": {"help": "folder of the bills that have been issued"},
+    "kind": {"choices": tuple(_JOURNALS), "help": "which live job writes the table"},
     "name": {"help": "a name from 'airtally reports'"},
     "data_dir": {"help": "dataset folder"},
     "--accounts": {"required": True, "help": "folder of the subscriber table"},
     "--checkpoint": {"required": True, "help": "shared folder that keeps the job's progress"},
     "--cutoff": {**_DAY, "help": "drop records dated before this UTC day (default: today)"},
     "--delivery-id": {"help": "name of this delivery, so that it is stored only once"},
+    "--disposal": {"required": True, "help": "folder outside the store that receives its old files"},
     "--file-date": {**_DAY, "required": True, "help": "day on which the extract takes effect"},
     "--first-day": {**_DAY, "required": True, "help": "first event day"},
     "--format": {"choices": ("parquet", "text"), "default": "parquet", "help": "of message files"},
@@ -66,18 +82,32 @@ _ARGUMENTS = {
     "--judged": {"required": True, "help": "new folder for all lines, by verdict"},
     "--last-day": {**_DAY, "required": True, "help": "last event day, included"},
     "--month": {**_DAY, "help": "any day of the one month to bill (default: all months)"},
-    "--multiline": {"action": "store_true", "help": "allow line breaks in quoted CSV fields"},
+    "--multiline": {
+        "action": "append",
+        "default": [],
+        "choices": [lookup.name for lookup in LOOKUPS],
+        "help": "a lookup with line breaks in quoted fields, whose files then cannot be split; repeatable",
+    },
+    "--next-catalog": {**_EDITION, "help": "a catalog that takes effect on that day; repeatable"},
+    "--next-plans": {**_EDITION, "help": "rate plans that take effect on that day; repeatable"},
     "--once": {"action": "store_true", "help": "work off what has arrived, then end"},
     "--output": {"help": "new folder for the whole result, as Parquet"},
     "--rejects": {"help": "new folder for the lookup keys that were ignored"},
+    "--show": {"action": "store_true", "help": "print up to 20 records of each type from every batch"},
+    "--starting-offsets": {
+        "help": "where a new checkpoint begins in a topic: earliest, latest or Spark's JSON form "
+        "(default: earliest for a run that ends, else latest)"
+    },
     "--target-mb": {"type": int, "default": TARGET_FILE_BYTES >> 20, "help": "size of new files"},
+    "--typed": {"action": "store_true", "help": "the old store has today's columns, in another layout"},
     "--unidentified": {"required": True, "help": "table for changes without a record id"},
     "--versions": {"required": True, "help": "folder of the subscriber version table"},
 }
 _LOOKUPS = ("subscriptions", "catalog", "rate_plans", "--multiline")
 _STREAMING = ("--checkpoint", "--interval", "--once")
 _FROM_FILES = ("raw", "table", *_STREAMING, "--cutoff")
-_FROM_MESSAGES = ("channel", "table", *_STREAMING, "--format", "--cutoff")
+_READING = ("--format", "--starting-offsets", "--cutoff")
+_FROM_MESSAGES = ("channel", "table", *_STREAMING, *_READING)
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
@@ -97,8 +127,14 @@ def _stream_run(args: Args) -> StreamRun:
     return StreamRun(args.checkpoint, None if args.once else args.interval)
 
 
+def _source(args: Args) -> Channel:
+    """A run that ends would read nothing at all if it began at the latest offsets."""
+    default = "earliest" if getattr(args, "once", True) else "latest"
+    return open_channel(args.channel, args.format, args.starting_offsets or default)
+
+
 def _message_stream(spark: SparkSession, args: Args) -> DataFrame:
-    return open_channel(args.channel, args.format).read_stream(spark)
+    return _source(args).read_stream(spark)
 
 
 def _billing_terms(spark: SparkSession, args: Args) -> tuple[DataFrame, Tariff]:
@@ -127,11 +163,11 @@ def _mediate(spark: SparkSession, args: Args) -> None:
     _show(count_by_type(mediate_files(spark, args.raw, args.store, args.cutoff, args.delivery_id)))
 
 
-@_command("mediate-stream", "channel", "store", *_STREAMING, "--format", "--cutoff")
+@_command("mediate-stream", "channel", "store", *_STREAMING, *_READING, "--show")
 def _mediate_stream(spark: SparkSession, args: Args) -> None:
     """Clean messages into the store until interrupted."""
-    messages = _message_stream(spark, args)
-    run_until_interrupted(start_mediation(messages, args.store, _stream_run(args), args.cutoff))
+    messages, show = _message_stream(spark, args), print_sample if args.show else None
+    run_until_interrupted(start_mediation(messages, args.store, _stream_run(args), args.cutoff, show=show))
 
 
 @_command("rate", "store", *_LOOKUPS, "--output", "--rejects")
@@ -142,11 +178,11 @@ def _rate(spark: SparkSession, args: Args) -> None:
 
 @_command(
     "mediate-and-rate",
-    *("channel", "store", *_LOOKUPS, "--checkpoint", "--format", "--cutoff", "--output", "--rejects"),
+    *("channel", "store", *_LOOKUPS, "--checkpoint", *_READING, "--output", "--rejects"),
 )
 def _mediate_and_rate(spark: SparkSession, args: Args) -> None:
     """Clean the messages that have arrived into the store, then price all of it."""
-    source, files = open_channel(args.channel, args.format), _lookup_files(args)
+    source, files = _source(args), _lookup_files(args)
     charges = mediate_then_rate(
         spark, source, args.store, args.checkpoint, files, args.cutoff, args.rejects
     )
@@ -156,10 +192,37 @@ def _mediate_and_rate(spark: SparkSession, args: Args) -> None:
 @_command("bill", "store", *_LOOKUPS, "table", "--month")
 def _bill(spark: SparkSession, args: Args) -> None:
     """Price the store and write monthly bills."""
-    rated = rate(read_cleaned(spark, args.store), *_lookup_files(args).read(spark))
+    rated = rate_month(existing_store(spark, args.store), *_billing_terms(spark, args), args.month)
     _show(write_bills(rated, args.table, args.month))
 
 
+@_command(
+    "close",
+    *("closing", "raw", "store", "catalog", "rate_plans", "bills", "table", "--versions", "--multiline"),
+    *("--first-day", "--last-day", "--next-catalog", "--next-plans"),
+)
+def _close(spark: SparkSession, args: Args) -> None:
+    """Take in corrections to some billed days and the usage after them, and issue invoices and notes."""
+
+    def editions(files: list[list[str]], lookup: Lookup) -> Editions:
+        lines = (read_lines(spark, path, date.fromisoformat(day)) for day, path in files)
+        return {day: rows for file in lines for day, rows in load_edition(file, lookup).items()}
+
+    if absent := absent_files(spark, [args.bills, args.versions]):
+        raise FileNotFoundError(f"There is no table at {absent[0]}")
+    store, paths = existing_store(spark, args.store), ((args.catalog, CATALOG), (args.rate_plans, RATE_PLANS))
+    tables = (read_lookup(spark, path, lookup, lookup.name in args.multiline) for path, lookup in paths)
+    tariff = ChangingTariff(
+        Tariff.from_tables(*tables),
+        editions(args.next_catalog, CATALOG),
+        editions(args.next_plans, RATE_PLANS),
+    )
+    closing = Closing(args.closing, args.first_day, args.last_day + timedelta(days=1))
+    terms = read_versions(spark, args.versions), tariff, bill_table(spark, args.bills).read()
+    documents = close_books(closing, store, read_raw(spark, args.raw), {}, *terms, args.table)
+    _show(documents.groupBy("document").sum("balance").toDF("document", "balance"))
+
+
 @_command("post", "delivery", "raw", "table", *_LOOKUPS, "--cutoff")
 def _post(spark: SparkSession, args: Args) -> None:
     """Clean and price a delivery into a ledger, adjusting earlier charges for estimated volumes."""
@@ -181,11 +244,10 @@ def _publish_stream(spark: SparkSession, args: Args) -> None:
     run_until_interrupted(start_publishing(stream_raw(spark, args.raw), target, _stream_run(args)))
 
 
-@_command("quarantine", "channel", "table", "--format", "--cutoff")
+@_command("quarantine", "channel", "table", *_READING)
 def _quarantine(spark: SparkSession, args: Args) -> None:
-    """Keep the messages that mediation drops, with the reason."""
-    messages = open_channel(args.channel, args.format).read(spark)
-    _show(quarantine(messages, args.table, args.cutoff).groupBy("reason").count())
+    """Keep the messages that mediation drops, with the reason; each of them once."""
+    _show(quarantine(spark, _source(args), args.table, args.cutoff).groupBy("reason").count())
 
 
 @_command("merge-late", "raw", "store", "--first-day", "--last-day", "--unidentified")
@@ -198,22 +260,40 @@ def _merge_late(spark: SparkSession, args: Args) -> None:
 
 @_command("rebuild-days", "raw", "store", "--first-day", "--last-day")
 def _rebuild_days(spark: SparkSession, args: Args) -> None:
-    """Mediate some event days into a store partitioned by day, replacing what it has for them."""
-    store = daily_store(spark, args.store)
+    """Mediate some event days into the store again, replacing what it has for them."""
+    store = cleaned_store(spark, args.store)
     counts = rebuild_days(store, read_raw(spark, args.raw), args.first_day, args.last_day)
     _show(counts.where("rebuilt"))
 
 
 @_command("compact", "store", "--target-mb")
 def _compact(spark: SparkSession, args: Args) -> None:
-    """Merge the store's small files."""
+    """Fold the store's corrections into its files, and merge the small ones."""
     _show(compact_with_report(existing_store(spark, args.store), args.target_mb << 20))
 
 
-@_command("import-store", "untyped_store", "store", "--delivery-id")
+@_command("erase-closed", "store", "subscriptions", "--disposal", "--multiline")
+def _erase_closed(spark: SparkSession, args: Args) -> None:
+    """Erase the usage and the numbers of closed accounts from the store."""
+    store = existing_store(spark, args.store)
+    subscriptions = read_subscriptions(spark, args.subscriptions, SUBSCRIPTIONS.name in args.multiline)
+    erase_numbers(store, closed_numbers(unambiguous(subscriptions, SUBSCRIPTIONS)), args.disposal)
+    print(f"The store is clean. Its old files, which hold the erased values, are now in {args.disposal}.")
+
+
+@_command("fold", "kind", "table")
+def _fold(spark: SparkSession, args: Args) -> None:
+    """Reduce a live job's table to one row per key, for readers of plain Parquet."""
+    table = _JOURNALS[args.kind](spark, args.table)
+    table.fold()
+    _show(table.read())
+
+
+@_command("import-store", "old_store", "store", "--typed", "--delivery-id")
 def _import_store(spark: SparkSession, args: Args) -> None:
-    """Append the records of a store that keeps its measures as text."""
-    write_cleaned(read_untyped_store(spark, args.untyped_store), args.store, args.delivery_id)
+    """Append the records of a store that has another layout, or keeps its measures as text."""
+    read = read_typed_store if args.typed else read_untyped_store
+    write_cleaned(read(spark, args.old_store), args.store, args.delivery_id)
     _show(count_by_type(read_cleaned(spark, args.store)))
 
 
@@ -323,5 +403,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     command, _ = _COMMANDS[args.command]
     try:
         command(build_session(f"airtally {args.command}"), args)
-    except (AnalysisException, FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, LateArrivalError, ValueError) as error:
         parser.exit(1, f"airtally {args.command}: {error}\n")
+    except StreamingQueryException as error:
+        if NO_ARRIVAL_TIME not in str(error):
+            raise
+        parser.exit(1, f"airtally {args.command}: {NO_ARRIVAL_TIME}\n")

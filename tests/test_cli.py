@@ -4,7 +4,7 @@ import pytest
 
 from airtally.cli import main
 from airtally.schemas import PRODUCT, RATE_PLAN, RAW, SUBSCRIPTION
-from tests.builders import ALICE, at, call, data_files, rows_of, text, write_file
+from tests.builders import ALICE, BOB, at, call, data_files, rows_of, text, write_file
 
 LOOKUPS = "@subscriptions.csv @catalog.csv @plans.csv"
 CUTOFF = "--cutoff 2024-01-03"
@@ -33,8 +33,10 @@ def test_from_a_file_feed_to_a_bill(spark, tmp_path, run):
     run(f"mediate @raw @store {CUTOFF}")
     days = "--first-day 2024-01-01 --last-day 2024-01-02"
     assert "inserted" in run(f"merge-late @raw @store {days} --unidentified @aside")
+    assert "2024-01-03" in run("rebuild-days @raw @store --first-day 2024-01-03 --last-day 2024-01-03")
+    assert "updated" in run(f"merge-late @raw @store {days} --unidentified @aside")
     run("compact @store")
-    assert len(data_files(tmp_path / "store")) == 2
+    assert len(data_files(tmp_path / "store")) == 3
     assert "25.000000" in run(f"rate @store {LOOKUPS}")
     run(f"bill @store {LOOKUPS} @bills --month 2024-01-15")
     bills = spark.read.parquet(str(tmp_path / "bills"))
@@ -44,11 +46,53 @@ def test_from_a_file_feed_to_a_bill(spark, tmp_path, run):
 def test_from_messages_to_charges_without_repeats(spark, tmp_path, run):
     run("publish @raw @messages --format text")
     options = f"--checkpoint @progress --format text {CUTOFF}"
-    run(f"mediate-stream @messages @store {options} --once")
+    shown = run(f"mediate-stream @messages @store {options} --once --show")
+    assert "voice: 1 cleaned" in shown and "SMS_STD" in shown
     run(f"mediate-and-rate @messages @store {LOOKUPS} {options} --output @charges")
     charges = spark.read.parquet(str(tmp_path / "charges"))
     assert rows_of(charges, "record_id", "cost") == [("a", 25), ("b", None)]
-    assert "stale" in run(f"quarantine @messages @quarantine --format text {CUTOFF}")
+    for _ in range(2):
+        assert "stale" in run(f"quarantine @messages @quarantine --format text {CUTOFF}")
+        assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 1
+
+
+def test_published_calls_find_their_call_backs_or_say_why_not(spark, tmp_path, run, capsys):
+    back = call(caller_id=BOB, callee_id=ALICE, event_ts=at(minutes=1))
+    write_file(tmp_path / "raw" / "more.parquet", [back], RAW)
+    run("publish @raw @messages")
+    run(f"live-callbacks @messages @pairs --checkpoint @progress --once {CUTOFF}")
+    assert rows_of(spark.read.parquet(str(tmp_path / "pairs")), "caller_id", "callee_id") == [(ALICE, BOB)]
+    run("publish @raw @lines --format text")
+    with pytest.raises(SystemExit):
+        run(f"live-callbacks @lines @none --checkpoint @other --once --format text {CUTOFF}")
+    assert "needs each record's received_ts" in capsys.readouterr().err
+
+
+def test_closing_the_books_again_adds_nothing_and_erasure_follows(spark, tmp_path, run):
+    write_file(tmp_path / "billed" / "feed.parquet", [call(record_id="late", event_ts=at(days=-9))], RAW)
+    (tmp_path / "next.csv").write_text((tmp_path / "plans.csv").read_text().replace("0.5", "1"))
+    run("mediate @billed @store --cutoff 2023-12-01")
+    run(f"bill @store {LOOKUPS} @bills")
+    run("load-extract @subscriptions.csv --file-date 2023-01-01 --judged @j --accounts @a --versions @v")
+    issued = data_files(tmp_path / "bills")
+    terms = "@store @catalog.csv @plans.csv @bills @books --versions @v --next-plans 2024-01-03 @next.csv"
+    for _ in range(2):
+        run(f"close first @raw {terms} --first-day 2023-12-01 --last-day 2024-01-02")
+    run(f"close second @raw {terms} --first-day 2024-02-01 --last-day 2024-02-02")
+    documents = spark.read.parquet(str(tmp_path / "books" / "documents"))
+    # The late call moves from December to 2 January at 25. The call of the 3rd costs 50 at the new price.
+    assert rows_of(documents, "closing", "document", "records", "balance") == [
+        ("first", "credit_note", 0, -25),
+        ("first", "invoice", 3, 75),
+        ("second", "unchanged", 0, 0),
+        ("second", "unchanged", 3, 0),
+    ]
+    assert data_files(tmp_path / "bills") == issued
+
+    accounts = (tmp_path / "subscriptions.csv").read_text()
+    (tmp_path / "gone.csv").write_text(accounts.replace("active", "closed"))
+    run("erase-closed @store @gone.csv --disposal @old")
+    assert data_files(tmp_path / "store") == set()
 
 
 def test_streaming_export_daily_store_and_extracts(spark, tmp_path, run):
@@ -77,6 +121,7 @@ def test_an_untyped_store_is_imported_with_nulls_for_its_markers(spark, tmp_path
         ("a", at(), "inconnu", None, 60),
         ("b", at(), "A", 1500, None),
     ]
+    assert "|data       |2 " in run("import-store @store @copy --typed")
 
 
 @pytest.mark.parametrize(
@@ -92,6 +137,8 @@ def test_live_jobs(spark, tmp_path, run, line, rows):
     run("publish @raw @messages")
     run(f"mediate @raw @store {CUTOFF}")
     run(f"{line} --checkpoint @progress --once {CUTOFF}")
+    if line.startswith("live-balances"):
+        run("fold balances @out")
     assert spark.read.parquet(str(tmp_path / "out")).count() == rows
 
 

@@ -3,10 +3,12 @@
 import json
 import math
 import random
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
 
+from airtally import cli
 from airtally.operators.messages import decode_messages, encode_records
 from airtally.plans.mediation.messages import publish, publish_cdrs, start_publishing
 from airtally.plans.quality.topic import key_inventory, offset_gaps
@@ -63,21 +65,49 @@ def test_keys_are_exact_and_the_last_of_a_repeated_key_counts(spark):
     ]
 
 
-def test_integers_must_be_json_integers_of_32_bits(spark):
+def test_integers_must_be_json_integers_of_32_bits(plain_spark):
     fit = {"7": 7, "-2147483648": -(2**31), "0": 0}
     unfit = dict.fromkeys(["2147483648", "7.0", "7.5", "1e2", '"7"', "true", "[7]", "{}", "null"])
-    assert_decodes(spark, "duration_sec", fit | unfit)
+    assert_decodes(plain_spark, "duration_sec", fit | unfit | {'{"x": {"k": 1, "k": 2}}': None})
 
 
-def test_volumes_must_be_json_numbers(spark):
+def test_volumes_must_be_json_numbers(plain_spark):
     fit = {"7": 7.0, "-0.1": -0.1, "1e-7": 1e-7, "0.30000000000000004": 0.1 + 0.2}
     unfit = dict.fromkeys(['"7"', '"NaN"', "true", "[7]", '{"mb": 7}', '{"a": {"b": 7, "b": 8}}', "null"])
-    assert_decodes(spark, "data_volume_mb", fit | unfit)
+    assert_decodes(plain_spark, "data_volume_mb", fit | unfit | {"1e400": math.inf, '"Infinity"': None})
 
 
-def test_text_fields_take_other_values_as_their_json_text(spark):
+def test_text_fields_take_other_values_as_their_json_text(plain_spark):
     cases = {'" x "': " x ", '""': "", "212600000001": "212600000001", "true": "true", "[1]": "[1]"}
-    assert_decodes(spark, "caller_id", cases | {"null": None})
+    as_written = ["212600000001.0", "12345678901234567890.5", "1e400", "-0", '{"s":[1.50,"s\\"2",null]}']
+    assert_decodes(plain_spark, "caller_id", cases | {"null": None} | dict(zip(as_written, as_written)))
+
+
+def test_decoding_agrees_with_a_plain_json_parser_on_mangled_messages(plain_spark):
+    class Number(str):
+        """A JSON number as it was written."""
+
+    def expected(value: str) -> tuple:
+        try:
+            record = json.loads(value, parse_int=Number, parse_float=Number)
+            cell, seconds, volume = map(record.get, ("cell_id", "duration_sec", "data_volume_mb"))
+        except (ValueError, AttributeError):
+            return False, None, None, None
+        whole = isinstance(seconds, Number) and seconds.lstrip("-").isdigit()
+        cell = cell if cell is None or isinstance(cell, str) else json.dumps(cell)
+        return True, cell, int(seconds) if whole else None, float(volume) if type(volume) is Number else None
+
+    rng = random.Random(3)
+    keys = ["cell_id", "duration_sec", "data_volume_mb", "duration\\u005fsec", 'x\\"cell_id', "other"]
+    contents = ["7", "-10", "1.50", "2E3", '"7"', '"s"', '"a\\": 1.0, \\\\"', '""', "true", "null", "[]"]
+    values = []
+    for _ in range(4_000):
+        members = (f'"{rng.choice(keys)}"{rng.choice([":", " : "])}{rng.choice(contents)}' for _ in range(3))
+        value, cut = "{" + ",".join(members) + "}", rng.randrange(120)
+        values.append(value[:cut] + rng.choice(["", "", *'"0.,: ']) + value[cut + 1 :])
+    decoded = decode_messages(as_messages(plain_spark, values))
+    found = rows_of(decoded, "message_id", "decodable", "cell_id", "duration_sec", "data_volume_mb")
+    assert dict(zip(values, (row[1:] for row in found))) == {value: expected(value) for value in values}
 
 
 def test_times_are_utc_unless_they_bear_an_offset(spark, either_size):
@@ -150,6 +180,25 @@ def test_an_address_chooses_the_channel():
         open_channel("kafka://one:9092")
 
 
+@pytest.mark.parametrize(
+    ("line", "offsets"),
+    [
+        ("mediate-and-rate kafka://b:1/t store s c p --checkpoint k", "earliest"),
+        ("mediate-stream kafka://b:1/t store --checkpoint k --once", "earliest"),
+        ("mediate-stream kafka://b:1/t store --checkpoint k", "latest"),
+        ('quarantine kafka://b:1/t table --starting-offsets {"t":{"0":5}}', '{"t":{"0":5}}'),
+    ],
+)
+def test_the_starting_offsets_reach_the_kafka_reader(monkeypatch, line, offsets):
+    session = MagicMock()
+    options = session.readStream.format("kafka").options
+    options.side_effect = ValueError("no broker in the tests")
+    monkeypatch.setattr(cli, "build_session", lambda name: session)
+    with pytest.raises(SystemExit):
+        cli.main(line.split())
+    assert options.call_args.kwargs["startingOffsets"] == offsets
+
+
 def test_kafka_rows_become_messages_with_unique_ids(spark):
     schema = "key binary, value binary, partition int, offset long, timestamp timestamp"
     rows = [(b"k", "é".encode(), partition, offset, at()) for partition in (0, 1) for offset in (0, 1)]
