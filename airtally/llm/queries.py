@@ -22,10 +22,13 @@ from airtally.llm.simhash import near_duplicate_groups
 from airtally.llm.tokenizing import ID_BYTES, tokenizer_path
 from airtally.llm.unigram import train_unigram
 from airtally.llm.url_rules import ALLOW, BLOCK, judge_urls, rule_table
+from airtally.operators.skew import estimated_bytes
+from airtally.scratch import materialize
 from airtally.sources.dataset import table_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+_ROW_GROUP_BYTES = range(4 << 20, 128 << 20)
 
 # The default URL rules: verdict, host and path.
 URL_RULES = (
@@ -38,8 +41,14 @@ URL_RULES = (
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dataset's corpus: doc_id, text, lang, source and n_chars."""
-    return spark.read.parquet(table_path(data_dir, "documents"))
+    """The dataset's corpus: doc_id, text, lang, source and n_chars.
+
+    Work on text is slow per byte, so one file of a single row group's size is first dealt out to all cores.
+    """
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    if estimated_bytes(docs) in _ROW_GROUP_BYTES and len(docs.inputFiles()) == 1:
+        return materialize(docs.repartition(spark.sparkContext.defaultParallelism), "documents")
+    return docs
 
 
 def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Near-duplicate detection with 64-bit SimHash fingerprints (Charikar, 2002)."""
 
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +18,19 @@ from airtally.scratch import materialize
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 HASH_SEED = 42
+_SHINGLES_AT_ONCE = 1 << 15
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     # On bytes, lower() and split() know only A-Z and ASCII white space.
     words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), dtype=np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.int32)
-    return np.packbits(votes > len(hashes) // 2).view(np.int64).item()
+    shifted = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
+    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(HASH_SEED)), np.uint64)
+    votes = np.zeros(BITS, dtype=np.int64)
+    for first in range(0, len(hashes), _SHINGLES_AT_ONCE):
+        bits = np.unpackbits(hashes[first : first + _SHINGLES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
+    return np.packbits(2 * votes > len(hashes)).view(np.int64).item()
 
 
 def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:

@@ -16,7 +16,7 @@ from airtally.llm.language_id import keep_identified, train_language_classifier
 from airtally.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from airtally.llm.quality_rules import keep_good_documents
 from airtally.llm.queries import BYTE_TOKENIZER, read_documents
-from airtally.llm.secret_scan import redact_secrets
+from airtally.llm.secret_scan import REDACTION, redact_secrets
 from airtally.llm.simhash import drop_near_duplicates
 from airtally.llm.tokenizing import tokenizer_path
 from airtally.scratch import materialize
@@ -42,8 +42,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a marker and count ``n_chars`` anew. Every row stays, and so do null texts."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Replace credentials by a marker, counting ``n_chars`` anew. All other rows stay as they are."""
+    n_chars = F.when(F.col("text").contains(REDACTION), F.length("text")).otherwise(F.col("n_chars"))
+    return redact_secrets(docs).withColumn("n_chars", n_chars)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
