@@ -8,6 +8,7 @@ part of the sample is held back to calibrate the probabilities by temperature (G
 import sys
 from dataclasses import dataclass
 from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,9 @@ MAX_NGRAM = 3
 FEATURE_BITS = 18
 FEATURES = 1 << FEATURE_BITS
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
-_CALIBRATION_EVERY = 5
+# Every fifth example of each language.
+_HELD_BACK = slice(4, None, 5)
+_AVERAGED_LEADERS = 30
 
 
 @dataclass(frozen=True)
@@ -38,10 +41,10 @@ class Training:
     sample_bytes: int = 32 << 20
     max_languages: int = 256
     epochs: int = 2
-    alpha: float = 0.3
-    beta: float = 0.1
-    l1: float = 0.05
-    l2: float = 1.0
+    alpha: float = 1.0
+    beta: float = 0.01
+    l1: float = 0.005
+    l2: float = 0.1
 
 
 @dataclass(frozen=True)
@@ -99,7 +102,7 @@ def _inverse_frequencies(labelled: DataFrame, n_texts: int) -> np.ndarray:
 
 
 def _sample(labelled: DataFrame, rates: dict[str, float], limit: int) -> pa.Table:
-    """Distinct texts, drawn by their hash at their language's rate, in an order that mixes languages."""
+    """Distinct texts, drawn by their hash at their language's rate, in the order of the draw."""
     rate = F.create_map(*(F.lit(part) for entry in rates.items() for part in entry))[F.col("lang")]
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / (1 << 53) / rate
     return labelled.where(draw < 1).distinct().orderBy(draw, "lang").limit(limit).toArrow()
@@ -116,14 +119,31 @@ def _examples(sample: pa.Table, languages: list[str], idf: np.ndarray) -> list[E
     return [(*vector, languages.index(lang)) for vector, lang in zip(vectors, sample["lang"].to_pylist())]
 
 
+def _stratified(examples: list[Example]) -> tuple[list[Example], list[Example]]:
+    """The examples to fit on, with each language spread evenly among them, and those to calibrate on.
+
+    An online learner leans towards what it saw last, so a chance run of one language would tilt it.
+    """
+    placed, held_back = [], []
+    for label in sorted({label for *_, label in examples}):
+        own = [example for example in examples if example[2] == label]
+        held_back += own[_HELD_BACK]
+        del own[_HELD_BACK]
+        placed += [((at + 0.5) / len(own), example) for at, example in enumerate(own)]
+    return [example for _, example in sorted(placed, key=itemgetter(0))], held_back
+
+
 def _follow_the_regularised_leader(examples: list[Example], classes: int, training: Training) -> np.ndarray:
-    pull, squares = np.zeros((2, FEATURES, classes), dtype=np.float32)
+    """The mean of some leaders of the last epoch, which is steadier than the last, and as sparse."""
+    pull, squares, summed = np.zeros((3, FEATURES, classes), dtype=np.float32)
+    steps = len(examples) * training.epochs
+    averaged = range(steps, steps - len(examples), -max(1, len(examples) // _AVERAGED_LEADERS))
 
     def leader(pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
         beyond_l1 = np.clip(pull, -training.l1, training.l1) - pull
         return beyond_l1 / ((training.beta + np.sqrt(squares)) / training.alpha + training.l2)
 
-    for features, values, label in examples * training.epochs:
+    for step, (features, values, label) in enumerate(examples * training.epochs, start=1):
         own_pull, before = pull[features], squares[features]
         weights = leader(own_pull, before)
         error = _softmax(values @ weights)
@@ -132,7 +152,9 @@ def _follow_the_regularised_leader(examples: list[Example], classes: int, traini
         after = before + gradient * gradient
         pull[features] = own_pull + gradient - (np.sqrt(after) - np.sqrt(before)) / training.alpha * weights
         squares[features] = after
-    return leader(pull, squares)
+        if step in averaged:
+            summed += leader(pull, squares)
+    return np.where(np.abs(pull) > training.l1, summed / max(1, len(averaged)), 0)
 
 
 def _temperature(examples: list[Example], weights: np.ndarray) -> float:
@@ -171,10 +193,7 @@ def train_language_classifier(docs: DataFrame, training: Training = Training())
         for lang, texts, size in sizes
     }
     examples = _examples(_sample(labelled, rates, training.max_examples), list(rates), idf)
-    fitted, held_back, met = [], [], [0] * len(rates)
-    for example in examples:
-        met[example[2]] += 1
-        (fitted if met[example[2]] % _CALIBRATION_EVERY else held_back).append(example)
+    fitted, held_back = _stratified(examples)
     weights = _follow_the_regularised_leader(fitted, len(rates), training)
     return LanguageClassifier(tuple(rates), idf, weights, _temperature(held_back, weights))
 
