@@ -1,13 +1,11 @@
 """Strict readings of JSON text, built on ``from_json``."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from airtally.functions.evaluation import evaluated_once
-
 _STANDARD_JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
 _KEY = rf'"{_REST_OF_STRING}(?=\s*+:)'
@@ -15,22 +13,31 @@ _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 
 def with_json_object(
-    rows: DataFrame, name: str, text: Column, schema: DataType, text_field: str
+    rows: DataFrame,
+    name: str,
+    text: Column,
+    schema: DataType,
+    text_field: str,
+    finish: Callable[[Column], Column] = lambda parsed: parsed,
 ) -> DataFrame:
     """Add ``name``: ``text`` as a struct or map, or null unless it is exactly one JSON object.
 
     ``from_json`` stops after the first value and overlooks whatever follows it. So the text is
     parsed as the first element of an array whose second element carries a checksum under the key
     ``text_field``. The checksum comes out in second place only if the text was just one value.
+    ``finish`` is applied to each sound object. As a generator, the parse is not repeated by later steps.
     """
     pieces = F.lit("["), "_text", F.lit(f',{{"{text_field}":"'), "_checksum", F.lit('"}]')
     pair = F.from_json(F.concat(*pieces), ArrayType(schema), _STANDARD_JSON_ONLY)
-    intact = F.get("_pair", 1)[text_field] == F.col("_checksum")
+
+    def if_intact(parsed: Column) -> Column:
+        first = F.get(parsed, 0)
+        return F.when((F.get(parsed, 1)[text_field] == F.col("_checksum")) & first.isNotNull(), finish(first))
+
     return (
         rows.withColumn("_text", text)
         .withColumn("_checksum", F.xxhash64("_text").cast("string"))
-        .withColumn("_pair", evaluated_once(pair))
-        .select(*rows.columns, F.when(intact, F.get("_pair", 0)).alias(name))
+        .select(*rows.columns, F.explode(F.transform(F.array(pair), if_intact)).alias(name))
     )
 
 
@@ -39,13 +46,14 @@ def needs_marking(text: Column, text_keys: Iterable[str], number_keys: Iterable[
 
     ``from_json`` reads ``7`` and ``"7"`` as the same string, and passes ``1.50`` through a double. Neither
     matters unless a number key has a string, a text key has something else, or a key is hidden by escapes.
+    For speed only the ends of keys are looked at, and a space before a colon counts as doubt.
     """
 
-    def key_before(keys: Iterable[str], initial: str) -> str:
-        return rf'(?=\s*+:\s*+{initial})(?<="(?:{"|".join(keys)})")'
+    def after(keys: Iterable[str]) -> str:
+        return f'(?<=(?:{"|".join(sorted({key[-2:] for key in keys}))})":)'
 
-    mistyped = key_before(text_keys, '[^"n]'), key_before(number_keys, '"')
-    return text.contains("\\u00") | text.rlike(f'"(?:{"|".join(mistyped)})')
+    doubts = rf'(?=\s*+[^"n]){after(text_keys)}', rf'{after(number_keys)}\s*+"', r"(?<=\s:)"
+    return text.contains("\\u00") | text.rlike(f':(?:{"|".join(doubts)})')
 
 
 def mark_values(text: Column) -> Column:

@@ -29,18 +29,20 @@ _TIME_ON_THE_WIRE = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZon
 
 def _with_wire_fields(messages: DataFrame) -> DataFrame:
     """Add ``_json``, the fields as text. The few messages with mistyped values take a longer way."""
-    text, marked, fields = F.col("msg_value"), F.col("_marked"), F.col("_json")
-    flagged = messages.withColumn("_marked", needs_marking(text, _TEXT_KEYS, _NUMBER_KEYS))
-    readable = F.when(marked, mark_values(text)).otherwise(text)
-    parsed = with_json_object(flagged, "_json", readable, _WIRE_SCHEMA, JSON_KEYS["record_id"])
+    text, marked = F.col("msg_value"), F.col("_marked")
+
+    def as_written(fields: Column) -> Column:
+        def restored(texts: Column) -> Column:
+            values = {key: texts[at] for at, key in enumerate(_TEXT_KEYS)}
+            values |= {key: fields[key] for key in _NUMBER_KEYS}
+            return F.struct(*(values[key].alias(key) for key in _WIRE_SCHEMA.names))
 
-    def restored(texts: Column) -> Column:
-        values = {key: texts[at] for at, key in enumerate(_TEXT_KEYS)}
-        return F.struct(*(values.get(key, fields[key]).alias(key) for key in _WIRE_SCHEMA.names))
+        texts = F.transform(F.array(*(fields[key] for key in _TEXT_KEYS)), unmarked)
+        return F.when(marked, F.transform(F.array(texts), restored)[0]).otherwise(fields)
 
-    texts = F.transform(F.array(*(fields[key] for key in _TEXT_KEYS)), unmarked)
-    as_written = F.when(marked & fields.isNotNull(), F.transform(F.array(texts), restored)[0])
-    return parsed.withColumn("_json", as_written.otherwise(fields))
+    flagged = messages.withColumn("_marked", needs_marking(text, _TEXT_KEYS, _NUMBER_KEYS))
+    readable = F.when(marked, mark_values(text)).otherwise(text)
+    return with_json_object(flagged, "_json", readable, _WIRE_SCHEMA, JSON_KEYS["record_id"], as_written)
 
 
 def _typed(field: StructField) -> Column:
