@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -92,14 +93,14 @@ def mediate_then_rate(
 
 def install_dataset(spark: SparkSession, data_dir: str, folder: str) -> tuple[str, LookupFiles]:
     """Lay a dataset out in a new ``folder`` as a cleaned store and CSV lookups, rows unchanged."""
-    store_path = f"{folder}/cleaned"
-    write_cleaned(read_table(spark, data_dir, "cdr_history"), store_path)
-    paths = [f"{folder}/{lookup.name}" for lookup in LOOKUPS]
+    store_path, paths = f"{folder}/cleaned", [f"{folder}/{lookup.name}" for lookup in LOOKUPS]
     tables = lookup_tables(spark, data_dir)
-    for rows, path in zip(tables, paths):
-        write_lookup(rows, path)
+    with ThreadPoolExecutor(len(tables) + 1) as beside:
+        exports, broken = beside.map(write_lookup, tables, paths), beside.submit(has_line_breaks, tables[0])
+        write_cleaned(read_table(spark, data_dir, "cdr_history"), store_path)
+        list(exports)
     # A multiline file cannot be split, which matters only for the subscribers.
-    multiline = LOOKUPS if has_line_breaks(tables[0]) else (CATALOG, RATE_PLANS)
+    multiline = LOOKUPS if broken.result() else (CATALOG, RATE_PLANS)
     return store_path, LookupFiles(*paths, multiline=[lookup.name for lookup in multiline])
 
 

@@ -20,6 +20,7 @@ from pyspark.sql.types import MapType, StructType
 
 from airtally.operators.skew import join_lookup
 from airtally.schemas import DATE, LONG, TEXT, struct_of
+from airtally.session import session_settings
 from airtally.sources.folder import Folder, is_visible
 
 _STAGED = "_changes/staged"
@@ -27,6 +28,12 @@ _PENDING = "_changes/pending"
 _APPLIED = "_changes/applied"
 _REPLACED = "_changes/replaced"
 _COUNTERS = struct_of(change_id=TEXT, counters=MapType(TEXT, LONG))
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Adaptive execution splits a large date over tasks. Small dates cost by their files, not by their bytes.
+_WRITE_ON_ALL_CORES = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+}
 
 
 class LayoutError(ValueError):
@@ -145,10 +152,11 @@ class ParquetTable:
         """
         self._check_layout()
         staged = f"{_STAGED}/{uuid.uuid4().hex}"
-        rows = self._conform(rows)
+        rows, settings = self._conform(rows), {}
         if rebalance and any(self.schema[name].dataType == DATE for name in self.partition_by):
-            rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.folder.path}/{staged}")
+            rows, settings = rows.hint("rebalance", *self.partition_by), _WRITE_ON_ALL_CORES
+        with session_settings(rows.sparkSession, settings):
+            rows.write.partitionBy(*self.partition_by).parquet(f"{self.folder.path}/{staged}")
         return staged
 
     def commit(
@@ -230,7 +238,10 @@ class ParquetTable:
                 raise LayoutError(f"{self.folder.path} holds {path}, but must be partitioned by {wanted}")
 
     def _scan(self, subfolder: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.folder.path}/{subfolder}")
+        # Spark would otherwise start a task for each single partition folder, just to list it.
+        listers = {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
+        with session_settings(self.spark, listers):
+            return self.spark.read.schema(self.schema).parquet(f"{self.folder.path}/{subfolder}")
 
     def _stored_columns(self) -> list[Column | str]:
         """Partition folders write empty text as null; text partition values are never null here."""
