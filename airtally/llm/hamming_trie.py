@@ -21,7 +21,8 @@ from airtally.operators.skew import join_lookup
 from airtally.scratch import materialize
 
 BITS = 64
-DEFAULT_TASK_ROWS = 200_000
+# Evenly spread fingerprints stay below this, and need no descent in Spark, up to 3 * 10**10 of them.
+DEFAULT_TASK_ROWS = 500_000
 _LEVELS_PER_JOIN = 4
 _PAIRS_AT_ONCE = 20_000
 # A node is named by the bits on the way to it, followed by zeros.

@@ -13,12 +13,15 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.llm.expressions import bind, positions, whole_text
+from airtally.llm.expressions import bind, whole_text
 from airtally.operators.skew import join_lookup
 from airtally.scratch import materialize
 
 REDACTION = "[SECRET]"
 LIVE, EXAMPLE, PLACEHOLDER = "live", "example", "placeholder"
+# Finding a code point takes a scan from the start, so pieces of a long text are cut from short blocks.
+_BLOCK_CHARS = 256
+_BLOCK = f"(?s).{{1,{_BLOCK_CHARS}}}+"
 
 
 @dataclass(frozen=True)
@@ -174,14 +177,16 @@ def _redacted(text: Column, spans: Column, marker: str) -> Column:
     )
     uncovered = F.filter(stretches, lambda it, at: (it["start"] < it["stop"]) | at.isin(0, F.size(spans)))
 
-    def pieces(characters: Column) -> Column:
+    def pieces(blocks: Column) -> Column:
         def piece(stretch: Column) -> Column:
-            places = positions(stretch["start"], stretch["stop"])
-            return F.array_join(F.transform(places, lambda at: characters[at]), "")
+            start, stop = stretch["start"], stretch["stop"]
+            numbers = F.sequence(F.floor(start / _BLOCK_CHARS), F.floor(stop / _BLOCK_CHARS))
+            around = F.array_join(F.transform(numbers, lambda at: F.get(blocks, at.cast("int"))), "")
+            return F.substring(around, start % _BLOCK_CHARS + 1, stop - start)
 
         return F.transform(uncovered, piece)
 
-    return F.array_join(bind(F.split(text, ""), pieces), marker)
+    return F.array_join(bind(F.regexp_extract_all(text, F.lit(_BLOCK), 0), pieces), marker)
 
 
 def redact_secrets(
