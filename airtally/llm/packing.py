@@ -1,14 +1,14 @@
 """Packing documents into training sequences by best fit, cutting only those too long for one."""
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.llm.best_fit import Placement, best_fit_decreasing
 from airtally.llm.expressions import whole_text
 from airtally.llm.tokenizing import ID_BYTES, library_encoder, packed_ids, read_definition
 from airtally.llm.workers import map_slices, per_worker
-from airtally.operators.running import with_total_before
+from airtally.operators.skew import shuffle_partitions
 from airtally.scratch import materialize
 
 SEQUENCE_TOKENS = 1024
@@ -47,31 +47,42 @@ def cut_into_pieces(
     return encoded.select("doc_id", F.inline_outer(F.transform(stops, piece)))
 
 
+def _ranked(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add ``rank``, from 0 among the rows of a length: those of earlier salts, plus the place in its own."""
+    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
+    starts = sizes.select("length", "salt", earlier.alias("earlier"))
+    within = Window.partitionBy("length", "salt").orderBy("row.doc_id", "row.piece", "serial")
+    rank = F.col("earlier") + F.row_number().over(within) - 1
+    return rows.join(starts, ["length", "salt"]).withColumn("rank", rank)
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, by best-fit decreasing over all pieces.
 
     ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. Other columns are
-    kept, unless they bear one of the two new names. Pieces of equal length are placed in order of id and
-    piece. Sequence ids are not consecutive. Only the histogram of lengths is collected, and pieces that
-    fill a sequence on their own are not shuffled.
+    kept, unless they bear one of the two new names. Pieces of equal length take their turns by a hash of
+    the id, which spreads a frequent length over tasks. Sequence ids are not consecutive. Only the
+    histogram of lengths is collected, and pieces that fill a sequence on their own are not shuffled.
     """
-    row = F.struct("*").dropFields("sequence_id", "offset").alias("row")
-    serial = F.monotonically_increasing_id().alias("serial")
-    rows = materialize(pieces.select(row, "length", serial), "pieces")
+    spark, row = pieces.sparkSession, F.struct("*").dropFields("sequence_id", "offset").alias("row")
+    numbered = pieces.select(row, "length", F.monotonically_increasing_id().alias("serial"))
+    identity = F.xxhash64("row.doc_id", F.when(F.isnull("row.doc_id"), F.col("serial")))
+    rows = materialize(numbered.withColumn("salt", F.pmod(identity, shuffle_partitions(spark))), "pieces")
+    sizes = materialize(rows.groupBy("length", "salt").count(), "piece-counts")
+
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
-    counts = dict(rows.groupBy(valid_length).count().collect())
+    counts = dict(sizes.groupBy(valid_length).sum("count").collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have no length from 1 to {capacity}")
     counts.pop(capacity, None)
     placements, n_shared = best_fit_decreasing(counts, capacity)
     schema = pa.schema([(name, pa.int64()) for name in Placement._fields])
-    plan = pa.Table.from_pylist([placement._asdict() for placement in placements], schema)
+    plan = spark.createDataFrame(pa.Table.from_pylist([it._asdict() for it in placements], schema))
 
-    is_full, order = F.col("length") == capacity, ["row.doc_id", "row.piece", "serial"]
-    ranked = with_total_before(rows.where(~is_full), "rank", F.lit(1), ["length"], order)
-    turn = F.col("rank") - F.col("first_rank")
+    is_full, turn = F.col("length") == capacity, F.col("rank") - F.col("first_rank")
     shared = (
-        ranked.join(F.broadcast(pieces.sparkSession.createDataFrame(plan)), "length")
+        _ranked(rows.where(~is_full), sizes)
+        .join(F.broadcast(plan), "length")
         .where((turn >= 0) & (F.col("rank") < F.col("end_rank")))
         .select(
             "row.*",
