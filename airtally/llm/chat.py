@@ -15,7 +15,7 @@ from airtally.operators.skew import join_lookup
 from airtally.scratch import materialize
 
 UNKNOWN_ROLE = "unknown"
-_TURN_KEY = ["conv_id", "turn_key"]
+_PART = ["conv_id", "part"]
 
 
 @dataclass(frozen=True)
@@ -34,11 +34,15 @@ class ChatTemplate:
 
 
 def _logged_turns(log: DataFrame) -> DataFrame:
-    role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), whole_text()
-    content = F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256))
-    key = F.struct(F.isnull("turn").alias("unnumbered"), "turn", content.alias("content"))
-    owned = log.where(F.isnotnull("conv_id"))
-    return owned.select("conv_id", key.alias("turn_key"), role.alias("role"), text.alias("text"))
+    role = F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role")
+    return log.where(F.isnotnull("conv_id")).select("conv_id", "turn", role, whole_text().alias("text"))
+
+
+def _turn_key() -> Column:
+    """What orders the turns of a conversation and tells them apart."""
+    spelled = F.concat_ws(":", F.length("role"), "role", "text")
+    content = F.substring(F.unhex(F.sha2(spelled, 256)), 1, 12).alias("content")
+    return F.struct(F.isnull("turn").alias("unnumbered"), "turn", content).alias("turn_key")
 
 
 def _with_prefix_hashes(turns: DataFrame) -> DataFrame:
@@ -53,7 +57,8 @@ def _with_prefix_hashes(turns: DataFrame) -> DataFrame:
 
     digest = F.sha2(F.concat_ws(":", "position", F.hex("turn_key.content")), 256)
     high, low = (F.conv(F.substring(digest, start, 12), 16, 10).cast("decimal(15,0)") for start in (1, 13))
-    rows = turns.select(*_TURN_KEY, (F.length("role") + F.length("text") + 1).alias("size")).distinct()
+    size = (F.length("role") + F.length("text") + 1).alias("size")
+    rows = turns.select("conv_id", _turn_key(), size).distinct()
     rows = running(rows, "position", F.lit(1)).withColumn("term", high * (1 << 48) + low)
     rows = running(running(rows, "prefix", F.col("term")), "size_before", F.col("size"))
     return materialize(rows, "turn-hashes")
@@ -71,14 +76,15 @@ def _maximal(hashed: DataFrame) -> DataFrame:
 def _render(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     header = F.concat(F.lit(template.opening), template.escaped(F.col("role")), F.lit("\n"))
     body = F.concat(template.escaped(F.col("text")), F.lit(template.closing))
-    written = turns.withColumns({"text": F.concat(header, body, F.lit("\n")), "body_chars": F.length(body)})
-    end = F.sum(F.length("text")).over(Window.partitionBy("conv_id", "part").orderBy("position")) - 1
+    keyed = turns.select("*", _turn_key())
+    written = keyed.withColumns({"text": F.concat(header, body, F.lit("\n")), "body_chars": F.length(body)})
+    end = F.sum(F.length("text")).over(Window.partitionBy(_PART).orderBy("turn_key")) - 1
     span = F.struct((F.col("end") - F.col("body_chars")).alias("start"), "end")
     trained = F.when(F.col("role").isin(*template.trained_roles), span)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "text")))
+    in_order = F.sort_array(F.collect_list(F.struct("turn_key", "text")))
     return (
         written.withColumn("end", end)
-        .groupBy("conv_id", "part")
+        .groupBy(_PART)
         .agg(
             F.count("*").alias("n_turns"),
             F.max("n_copies").alias("n_copies"),
@@ -96,7 +102,7 @@ def format_conversations(
     Returns ``conv_id``, ``part``, ``n_turns``, ``n_copies``, the rendered ``text`` and its ``loss_spans``:
     what the trained roles say, with the closing marker, in code points, end exclusive. A conversation
     is one row, part 0, unless it exceeds ``part_chars``. It then goes on, between two turns, in higher
-    parts, so that nothing is lost and no task has to hold all of it.
+    parts, so that nothing is lost and no task has to hold all of it. Texts are shuffled once.
 
     Conversations compare by their roles and texts in order, not by their turn numbers; of equal ones
     the smallest id stays. Repeated rows count once. Turns without a number come last, and those that
@@ -105,6 +111,12 @@ def format_conversations(
     """
     turns = _logged_turns(log)
     hashed = _with_prefix_hashes(turns)
-    placed = hashed.select(*_TURN_KEY, "position", F.floor(F.col("size_before") / part_chars).alias("part"))
-    kept = join_lookup(placed, _maximal(hashed), ["conv_id"])
-    return _render(turns.join(kept, _TURN_KEY).drop("turn_key").distinct(), template)
+    part = F.floor(F.col("size_before") / part_chars).alias("part")
+    overflow = materialize(hashed.select("conv_id", "turn_key", part).where(F.col("part") > 0), "later-parts")
+    placed = join_lookup(turns.select("*", _turn_key()), overflow, ["conv_id", "turn_key"], "left")
+    said = F.collect_set(F.struct("turn", "role", "text")).alias("said")
+    parts = placed.fillna({"part": 0}).groupBy(_PART).agg(said)
+    part_numbers = overflow.groupBy("conv_id").agg(F.collect_set("part").alias("later"))
+    every_part = F.explode(F.array_prepend(F.coalesce("later", F.array()), F.lit(0).cast("long")))
+    kept = _maximal(hashed).join(part_numbers, "conv_id", "left").withColumn("part", every_part)
+    return _render(parts.join(kept, _PART).select(*_PART, "n_copies", F.inline("said")), template)
