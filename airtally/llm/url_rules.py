@@ -77,13 +77,21 @@ def judge_urls(
     compiled = _compiled(rules, prefix_bytes)
     labels, path_chars = compiled.agg(F.collect_set("labels"), F.collect_set("path_chars")).first()
     host, path = (F.regexp_extract(whole_text("url"), _ADDRESS, group) for group in (1, 2))
+    # Equal rows are counted per input partition, which keeps even very many of them spread over tasks.
+    page = F.struct("page_id", "host", "path", F.spark_partition_id().alias("origin")).alias("page")
     addresses = pages.select("page_id", _lower_ascii(host).alias("host"), path.alias("path"))
 
-    expanded = addresses.withColumn("expression", F.explode(_expressions(labels, path_chars)))
-    hits = join_lookup(_with_hashes(expanded, "expression", prefix_bytes), compiled, ["hash_prefix"])
-    confirmed = hits.where(F.col("expression_digest") == F.col("rule_digest"))
+    # A null expression stands for the page itself, so that it is there whether or not a rule fits.
+    expressions = F.array_append(_expressions(labels, path_chars), F.lit(None).cast("string"))
+    expanded = addresses.select("*", page).select("page", F.explode(expressions).alias("expression"))
+    hits = join_lookup(_with_hashes(expanded, "expression", prefix_bytes), compiled, ["hash_prefix"], "left")
+    itself, confirmed = F.isnull("expression_digest"), F.col("expression_digest") == F.col("rule_digest")
     precedence = F.struct(F.length("rule"), "labels", F.col("verdict") == BLOCK, "rule", "verdict")
-    winners = confirmed.groupBy("host", "path").agg(F.max(precedence).alias("winner"))
-    decided = materialize(winners.select("host", "path", "winner.rule", "winner.verdict"), "url-verdicts")
-    judged = join_lookup(addresses, decided, ["host", "path"], "left").fillna({"verdict": default})
-    return judged.select("page_id", "host", "path", "rule", "verdict")
+    return (
+        hits.where(itself | confirmed)
+        .groupBy("page")
+        .agg(F.max(precedence).alias("winner"), F.count_if(itself).alias("copies"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        .select("page.page_id", "page.host", "page.path", "winner.rule", "winner.verdict")
+        .fillna({"verdict": default})
+    )
