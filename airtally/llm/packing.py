@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.llm.best_fit import Placement, best_fit_decreasing
-from airtally.llm.expressions import whole_text
+from airtally.llm.expressions import bind, whole_text
 from airtally.llm.tokenizing import ID_BYTES, library_encoder, packed_ids, read_definition
 from airtally.llm.workers import map_slices, per_worker
 from airtally.operators.skew import shuffle_partitions
@@ -34,17 +34,20 @@ def cut_into_pieces(
     tokens = (F.length("ids") / ID_BYTES).cast("int")
     stops = F.sequence((tokens - 1) % capacity + 1, tokens, F.lit(capacity))
 
-    def piece(stop: Column, number: Column) -> Column:
-        start = F.greatest(stop - capacity, F.lit(0))
-        return F.struct(
-            number.alias("piece"),
-            start.cast("long").alias("start"),
-            (stop - start).cast("long").alias("length"),
-            F.substring("ids", ID_BYTES * start + 1, ID_BYTES * (stop - start)).alias("token_ids"),
-        )
+    def pieces(ids: Column) -> Column:
+        def piece(stop: Column, number: Column) -> Column:
+            start = F.greatest(stop - capacity, F.lit(0))
+            return F.struct(
+                number.alias("piece"),
+                start.cast("long").alias("start"),
+                (stop - start).cast("long").alias("length"),
+                F.substring(ids, ID_BYTES * start + 1, ID_BYTES * (stop - start)).alias("token_ids"),
+            )
+
+        return F.transform(stops, piece)
 
     # Every document has a piece. The outer form keeps Spark from tokenizing twice to make sure of that.
-    return encoded.select("doc_id", F.inline_outer(F.transform(stops, piece)))
+    return encoded.select("doc_id", F.inline_outer(bind(F.col("ids"), pieces)))
 
 
 def _ranked(rows: DataFrame, sizes: DataFrame) -> DataFrame:
