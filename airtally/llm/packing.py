@@ -56,7 +56,8 @@ def _ranked(rows: DataFrame, sizes: DataFrame) -> DataFrame:
     starts = sizes.select("length", "salt", earlier.alias("earlier"))
     within = Window.partitionBy("length", "salt").orderBy("row.doc_id", "row.piece", "serial")
     rank = F.col("earlier") + F.row_number().over(within) - 1
-    return rows.join(starts, ["length", "salt"]).withColumn("rank", rank)
+    # The window needs this shuffle anyway, so nothing is gained by a broadcast.
+    return rows.join(starts.hint("shuffle_hash"), ["length", "salt"]).withColumn("rank", rank)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
