@@ -28,7 +28,7 @@ def with_json_object(
     ``finish`` is applied to each sound object. As a generator, the parse is not repeated by later steps.
     """
     pieces = F.lit("["), "_text", F.lit(f',{{"{text_field}":"'), "_checksum", F.lit('"}]')
-    pair = F.from_json(F.concat(*pieces), ArrayType(schema), _STANDARD_JSON_ONLY)
+    pair = F.from_json("_text", ArrayType(schema), _STANDARD_JSON_ONLY)
 
     def if_intact(parsed: Column) -> Column:
         first = F.get(parsed, 0)
@@ -37,6 +37,7 @@ def with_json_object(
     return (
         rows.withColumn("_text", text)
         .withColumn("_checksum", F.xxhash64("_text").cast("string"))
+        .withColumn("_text", F.concat(*pieces))
         .select(*rows.columns, F.explode(F.transform(F.array(pair), if_intact)).alias(name))
     )
 

@@ -12,6 +12,7 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 MICROS = 1_000_000
 
+_ORDINARY_TIME = r"^\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?\z"
 _ISO_DATE_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
 _ISO_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)\z"
 
@@ -80,8 +81,10 @@ def parse_instant(text: Column) -> Column:
 
     A bare cast would also accept ``2024`` and ``12:30``, and would apply the session time zone.
     """
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    on_utc_clock = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, text.try_cast("timestamp_ntz")))
-    with_seconds = F.regexp_replace(text, r"^(.{16})(?=[Z+-])", "$1:00")
-    plain, with_offset = text.rlike(_ISO_DATE_TIME + r"\z"), text.rlike(_ISO_DATE_TIME + _ISO_OFFSET)
-    return F.when(plain, on_utc_clock).when(with_offset, with_seconds.try_cast("timestamp_ltz"))
+    with_seconds = F.regexp_replace(text, r"^(.{16})(?=[Z+-]|\z)", "$1:00")
+    return (
+        F.when(text.rlike(_ORDINARY_TIME), F.concat(text, F.lit("Z")))
+        .when(text.rlike(_ISO_DATE_TIME + r"\z"), F.concat(with_seconds, F.lit("Z")))
+        .when(text.rlike(_ISO_DATE_TIME + _ISO_OFFSET), with_seconds)
+        .try_cast("timestamp_ltz")
+    )

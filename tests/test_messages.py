@@ -13,6 +13,7 @@ from airtally.operators.messages import decode_messages, encode_records
 from airtally.plans.mediation.messages import publish, publish_cdrs, start_publishing
 from airtally.plans.quality.topic import key_inventory, offset_gaps
 from airtally.schemas import JSON_KEYS, MESSAGE, RAW, RECORD
+from airtally.session import session_settings
 from airtally.sources.channels import (
     KafkaTopic,
     MessageFolder,
@@ -123,6 +124,11 @@ def test_times_are_utc_unless_they_bear_an_offset(spark, either_size):
     assert_decodes(spark, "event_ts", fit | dict.fromkeys(unfit))
 
 
+def test_a_time_that_the_sessions_clock_skips_is_kept(spark):
+    with session_settings(spark, {"spark.sql.session.timeZone": "Europe/Paris"}):
+        assert_decodes(spark, "event_ts", {'"2024-03-31T02:30:00"': at("2024-03-31T02:30")})
+
+
 def test_decoding_reverses_encoding_exactly(spark, either_size):
     rng = random.Random(1)
     texts = [None, "", " ", 'a"b\\c', "line\nbreak", "\x00", "é😀 ", "null"]
