@@ -1,11 +1,14 @@
 """Stopping a job at a chosen moment, as a crash would."""
 
+import threading
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from airtally.sources.folder import Folder
 
@@ -25,6 +28,29 @@ def stopping_after(moves: int) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def killing_tasks(spark: SparkSession, one_in: int = 3) -> Iterator[None]:
+    """Kill every ``one_in``-th task attempt if it is still running. Spark then has to run it again."""
+    context, finished = spark.sparkContext._jsc.sc(), threading.Event()
+    next_id = context.taskScheduler().nextTaskId
+
+    def kill() -> int:
+        killed, passed = 0, next_id()
+        while not finished.wait(0.05):
+            started = range(passed, passed := next_id())
+            doomed = (task for task in started if task % one_in == 0)
+            killed += sum(context.killTaskAttempt(task, False, "killed by the test") for task in doomed)
+        return killed
+
+    with ThreadPoolExecutor(1) as beside:
+        kills = beside.submit(kill)
+        try:
+            yield
+        finally:
+            finished.set()
+    assert kills.result() > 0
+
+
 def forget_last_commit(checkpoint: str) -> None:
     """Leave a checkpoint as if its job had died between writing a batch and recording that."""
     commits = Path(checkpoint, "commits")
