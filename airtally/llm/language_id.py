@@ -101,6 +101,12 @@ def _inverse_frequencies(labelled: DataFrame, n_texts: int) -> np.ndarray:
     return (1 + np.log((1 + n_texts) / (1 + frequencies))).astype(np.float32)
 
 
+def _language_sizes(labelled: DataFrame) -> DataFrame:
+    """Per language: its rows, and the number and bytes of its distinct texts. No text is shuffled."""
+    distinct = labelled.groupBy("lang", F.xxhash64("text"), F.octet_length("text").alias("bytes")).count()
+    return distinct.groupBy("lang").agg(F.sum("count"), F.count("*"), F.sum("bytes"))
+
+
 def _sample(labelled: DataFrame, rates: dict[str, float], limit: int) -> pa.Table:
     """Distinct texts, drawn by their hash at their language's rate, in the order of the draw."""
     rate = F.create_map(*(F.lit(part) for entry in rates.items() for part in entry))[F.col("lang")]
@@ -176,21 +182,21 @@ def train_language_classifier(docs: DataFrame, training: Training = Training())
     """Fit a classifier on the ``text`` and ``lang`` of ``docs``; no other column is read.
 
     Rows without a language or without a letter are passed over. Repeated rows count each time in the
-    document frequencies and once in the sample. Without usable rows the model knows no language.
+    document frequencies and once in the sample, so copies never crowd other texts out of it. Without
+    usable rows the model knows no language.
     """
     labelled = docs.select("lang", whole_text().alias("text"))
     labelled = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    sizes = labelled.groupBy("lang").agg(F.count("*"), F.sum(F.octet_length("text")))
-    sizes = sizes.orderBy("lang").take(training.max_languages + 1)
+    sizes = _language_sizes(labelled).orderBy("lang").take(training.max_languages + 1)
     if len(sizes) > training.max_languages:
         raise ValueError(f"There are more than {training.max_languages} languages")
     if not sizes:
         return LanguageClassifier((), np.ones(FEATURES, np.float32), np.zeros((FEATURES, 0), np.float32), 1.0)
 
-    idf = _inverse_frequencies(labelled, sum(texts for _, texts, _ in sizes))
+    idf = _inverse_frequencies(labelled, sum(rows for _, rows, *_ in sizes))
     rates = {
         lang: min(len(sizes), training.max_examples / texts, training.sample_bytes / size) / len(sizes)
-        for lang, texts, size in sizes
+        for lang, _, texts, size in sizes
     }
     examples = _examples(_sample(labelled, rates, training.max_examples), list(rates), idf)
     fitted, held_back = _stratified(examples)

@@ -60,6 +60,14 @@ def test_the_l1_penalty_makes_the_weights_sparse(spark):
     assert all(lang == guess for lang, guess in guesses)
 
 
+def test_a_flood_of_copies_does_not_crowd_their_language_out_of_the_sample(spark):
+    copies = [(at, prose(0, 10, "de"), "de", "mirror", 0) for at in range(1_000, 21_000)]
+    model = train_language_classifier(frame(spark, labelled(range(90)) + copies), Training(max_examples=90))
+    unseen = frame(spark, labelled(range(500, 560)))
+    guesses = unseen.select("lang", predict_language(spark, model)["lang_pred"]).collect()
+    assert all(lang == guess for lang, guess in guesses)
+
+
 def test_the_filter_keeps_wanted_languages_whatever_their_label(spark):
     model = train_language_classifier(frame(spark, labelled(range(150))))
     texts = [prose(500), prose(501, lang="fr"), None, "", "12 34"]
