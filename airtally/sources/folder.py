@@ -38,6 +38,10 @@ class Folder:
         """Whether there is a file or folder at this path."""
         return self._fs.exists(self._at(relative))
 
+    def is_local(self) -> bool:
+        """Whether this folder lies on a mounted disk, and not behind a remote file system's interface."""
+        return self._fs.getUri().getScheme() == "file"
+
     def holds(self, other: "Folder") -> bool:
         """Whether ``other`` is this folder or lies within it."""
         own, theirs = (f"{folder._fs.makeQualified(folder._at(''))}/" for folder in (self, other))

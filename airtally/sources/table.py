@@ -29,6 +29,8 @@ _APPLIED = "_changes/applied"
 _REPLACED = "_changes/replaced"
 _COUNTERS = struct_of(change_id=TEXT, counters=MapType(TEXT, LONG))
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# A local disk lists thousands of folders in less time than it takes to start a job.
+_LIST_WITHOUT_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
 # Adaptive execution splits a large date over tasks. Small dates cost by their files, not by their bytes.
 _WRITE_ON_ALL_CORES = {
     "spark.sql.adaptive.enabled": "true",
@@ -240,7 +242,7 @@ class ParquetTable:
     def _scan(self, subfolder: str) -> DataFrame:
         # Spark would otherwise start a task for each single partition folder, just to list it.
         listers = {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
-        with session_settings(self.spark, listers):
+        with session_settings(self.spark, listers | (_LIST_WITHOUT_TASKS if self.folder.is_local() else {})):
             return self.spark.read.schema(self.schema).parquet(f"{self.folder.path}/{subfolder}")
 
     def _stored_columns(self) -> list[Column | str]:

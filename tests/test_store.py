@@ -100,6 +100,13 @@ def test_another_layout_is_refused_before_anything_is_written(spark, tmp_path, l
     assert set(tmp_path.rglob("*")) == before
 
 
+def test_a_local_store_of_many_days_is_listed_without_a_task(spark, tmp_path):
+    store = store_of(spark, tmp_path, [call(event_ts=at(days=day)) for day in range(40)])
+    scheduler = spark.sparkContext._jsc.sc().taskScheduler()
+    before = scheduler.nextTaskId()
+    assert len(store.read().inputFiles()) == 40 and scheduler.nextTaskId() == before
+
+
 def test_a_merge_writes_the_same_few_bytes_into_a_store_ten_times_as_large(spark, tmp_path):
     changes, written = frame(spark, [text(record_id=f"r{n}") for n in range(0, 500, 50)], CHANGE), []
     for size in (500, 5_000):
